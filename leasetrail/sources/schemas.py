@@ -1,0 +1,104 @@
+"""Declared schemas of the input tables and of the stored Live and Lost state."""
+
+from collections.abc import Mapping
+
+TIME = "timestamp_ntz"
+MONEY = "decimal(12,2)"
+
+PAGE_FIELDS = {
+    "raw_address": "string",
+    "address": "string",
+    "unit_details": "string",
+    "price": "string",
+    "sqft": "string",
+    "included": "string",
+    "included_count": "int",
+}
+TRANSIT_CELLS = {
+    "min_transfers_duration": "string",
+    "min_transfers_count": "string",
+    "min_transfers_routes": "string",
+    "min_transfers_frequency": "string",
+    "shortest_duration": "string",
+    "shortest_transfers": "string",
+    "shortest_routes": "string",
+    "shortest_frequency": "string",
+}
+LOCATION_FIELDS = {"lat": "double", "lon": "double", "transit_status": "string"}
+LOSS_FIELDS = {"lost_date": TIME, "status": "string"}
+
+SHEET_FIELDS = {**PAGE_FIELDS, "url": "string", "first_seen": TIME, **TRANSIT_CELLS}
+LIVE_STATE = {**SHEET_FIELDS, **LOCATION_FIELDS}
+LOST_STATE = {**LIVE_STATE, **LOSS_FIELDS}
+
+_RESPONSE = {"fetched_ts": TIME, "http_status": "int"}
+
+TABLES = {
+    "crawl_runs": {"run_ts": TIME, "finished_ts": TIME},
+    "destinations": {"dest_code": "string", "lat": "double", "lon": "double"},
+    "saved_searches": {"search_id": "bigint", "params": "array<struct<param:string,vals:array<string>>>"},
+    "search_pages": {
+        "capture_id": "bigint",
+        "run_ts": TIME,
+        "search_id": "bigint",
+        "page_skip": "int",
+        **_RESPONSE,
+        "html": "string",
+    },
+    "detail_pages": {"fetch_id": "bigint", "run_ts": TIME, "url": "string", **_RESPONSE, "html": "string"},
+    "geocode_responses": {"lookup_id": "bigint", "address": "string", **_RESPONSE, "body": "string"},
+    "plan_responses": {
+        "plan_id": "bigint",
+        "run_ts": TIME,
+        "url": "string",
+        "dest_code": "string",
+        **_RESPONSE,
+        "body": "string",
+    },
+    "trip_legs": {
+        "url": "string",
+        "dest_code": "string",
+        "run_ts": TIME,
+        "itin_pos": "int",
+        "leg_pos": "int",
+        "duration_sec": "bigint",
+        "leg_mode": "string",
+        "start_ms": "bigint",
+        "end_ms": "bigint",
+        "short_name": "string",
+        "long_name": "string",
+    },
+    "sightings": {
+        "sighting_id": "bigint",
+        "run_ts": TIME,
+        "url": "string",
+        "raw_address": "string",
+        "neighbourhood": "string",
+        "price": "string",
+        "sqft": "string",
+        "included": "string",
+        "logged_ts": TIME,
+    },
+    "listing_attrs": {
+        "url": "string",
+        "raw_address": "string",
+        "neighbourhood": "string",
+        "area": "string",
+        "lat": "double",
+        "lon": "double",
+        "listing_class": "string",
+        "availability": "string",
+        "sale_or_rent": "string",
+        "laundry": "string",
+        "price": MONEY,
+        "bedrooms": "int",
+        "bathrooms": "int",
+    },
+    "live_listings": {"row_no": "bigint", **SHEET_FIELDS},
+    "lost_listings": {"row_no": "bigint", **SHEET_FIELDS, **LOSS_FIELDS},
+}
+
+
+def ddl(columns: Mapping[str, str]) -> str:
+    """Columns and their types in the form that Spark takes as a schema."""
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items())

@@ -1,0 +1,103 @@
+"""Matching points to latitude/longitude boxes through grid cells, so that a large box need not visit every point.
+
+A box is first laid over cells about its own size. Where these hold many points, the cells that lie wholly inside are
+marked, so that callers can use totals per cell, and only those on the rim are cut into finer ones.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from leasetrail.session import materialize
+from leasetrail.toolkit.keyed import attach
+
+CELL = ["lat_level", "lon_level", "inside", "lat_cell", "lon_cell"]
+POINTS_PER_BOX = 20_000
+
+_AXES = ("lat", "lon")
+_STEPS_PER_DEGREE = 2**15
+_TOP_LEVEL = 24
+_BITS_PER_LEVEL = 3
+_CHILDREN_PER_AXIS = 2**_BITS_PER_LEVEL
+
+
+def cover_boxes(boxes: DataFrame, key: str, points: DataFrame, points_per_box: int = POINTS_PER_BOX) -> DataFrame:
+    """Each box once per `CELL` of a set of disjoint cells that covers it; all points of an `inside` cell are in it.
+
+    A box has a unique `key` and the bounds `lat_min`, `lat_max`, `lon_min` and `lon_max`, null where it is open.
+    """
+    cells = _starting_cells(boxes)
+    census = place_points(points.select(*_AXES), cells).groupBy(*CELL).count()
+    crowding = F.log(float(_CHILDREN_PER_AXIS**2), F.sum("count") / points_per_box)
+    occupied = attach(cells.select(key, *CELL), census, CELL, "inner")
+    crowds = materialize(occupied.groupBy(key).agg(crowding.alias("crowding")))
+
+    cells = _starting_cells(boxes.join(crowds, key))
+    for depth in range(1, int(crowds.agg(F.max("crowding")).first()[0] or 0) + 1):
+        cells = _subdivide(cells, (F.col("crowding") >= depth) & ~_is_inside())
+    return cells.withColumn("inside", (F.col("crowding") > 0) & _is_inside()).select(*boxes.columns, *CELL)
+
+
+def place_points(points: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each point once per grid that `cells` use, with its `CELL` there."""
+    # Nine levels per axis make at most 162 grids.
+    grids = [list(grid) for grid in cells.select(*(F.col(c).cast("int") for c in CELL[:3])).distinct().collect()]
+    placed = points.withColumn("_grid", F.explode(F.lit(grids).cast("array<array<int>>")))
+    columns = {"inside": F.col("_grid")[2] == 1}
+    for index, axis in enumerate(_AXES):
+        columns[f"{axis}_level"] = F.col("_grid")[index]
+        columns[f"{axis}_cell"] = _cell(F.coalesce(_step(F.col(axis)), F.lit(0)), F.col("_grid")[index])
+    return placed.withColumns(columns).drop("_grid")
+
+
+def _step(degrees: Column) -> Column:
+    """The finest cell of a coordinate. Step 0 is kept for missing ones, and impossible ones go to the map's ends."""
+    on_map = F.greatest(F.least(degrees, F.lit(255.0)), F.lit(-255.0))
+    return F.when(degrees.isNotNull(), F.floor((on_map + 256) * _STEPS_PER_DEGREE).cast("int"))
+
+
+def _cell(step: Column, level: Column) -> Column:
+    return F.call_function("shiftright", step, level)
+
+
+def _rim_cells(axis: str) -> tuple[Column, Column]:
+    """The cells, at the row's level, that hold the box's two bounds."""
+    level = F.col(f"{axis}_level")
+    return _cell(F.col(f"{axis}_low"), level), _cell(F.col(f"{axis}_high"), level)
+
+
+def _is_inside() -> Column:
+    (south, north), (west, east) = _rim_cells("lat"), _rim_cells("lon")
+    return F.col("lat_cell").between(south + 1, north - 1) & F.col("lon_cell").between(west + 1, east - 1)
+
+
+def _starting_cells(boxes: DataFrame) -> DataFrame:
+    """At most nine by nine cells per box. An axis without bounds has one cell, whose rim lies off the map."""
+    cells = boxes.withColumn("inside", F.lit(False))
+    for axis in _AXES:
+        least, greatest = F.col(f"{axis}_min"), F.col(f"{axis}_max")
+        low = F.coalesce(_step(least), F.when(greatest.isNotNull(), 0).otherwise(-1))
+        high = F.coalesce(_step(greatest), F.lit(2**_TOP_LEVEL))
+        width = F.col(f"{axis}_high") - F.col(f"{axis}_low")
+        level = (F.floor((F.length(F.bin(width)) - 1) / _BITS_PER_LEVEL) * _BITS_PER_LEVEL).cast("int")
+        cells = cells.withColumns({f"{axis}_low": low, f"{axis}_high": high}).where(width >= 0)
+        cells = cells.withColumn(f"{axis}_level", level)
+        cells = _explode_axis(cells, axis, F.lit(0), _cell(F.lit(2**_TOP_LEVEL - 1), F.col(f"{axis}_level")))
+    return cells
+
+
+def _subdivide(cells: DataFrame, chosen: Column) -> DataFrame:
+    """Replace the chosen cells by those of their children that touch the box."""
+    cells = cells.withColumn("_chosen", chosen)
+    for axis in _AXES:
+        level, cell = F.col(f"{axis}_level"), F.col(f"{axis}_cell")
+        splits = F.col("_chosen") & level.between(1, _TOP_LEVEL - 1)
+        children = F.when(splits, _CHILDREN_PER_AXIS).otherwise(1)
+        finer = F.when(splits, level - _BITS_PER_LEVEL).otherwise(level)
+        cells = cells.withColumns({"_first": cell * children, "_last": (cell + 1) * children - 1, f"{axis}_level": finer})
+        cells = _explode_axis(cells, axis, F.col("_first"), F.col("_last"))
+    return cells
+
+
+def _explode_axis(cells: DataFrame, axis: str, first: Column, last: Column) -> DataFrame:
+    low, high = _rim_cells(axis)
+    return cells.withColumn(f"{axis}_cell", F.explode(F.sequence(F.greatest(first, low), F.least(last, high))))
