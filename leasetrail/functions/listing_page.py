@@ -59,7 +59,9 @@ class _Page:
                 while still_open and open_count[name] == still_open:
                     open_count[current.name] -= 1
                     current.end, current = position, current.parent
-            elif name not in _VOID_ELEMENTS and not (attributes.endswith("/") and _closes_itself(attributes)):
+            elif name in _VOID_ELEMENTS or (attributes.endswith("/") and _closes_itself(attributes)):
+                self.elements.append(_Element(name, attributes, current, position, position))
+            else:
                 current = _Element(name, attributes, current, position, len(self.nodes))
                 open_count[name] += 1
                 self.elements.append(current)

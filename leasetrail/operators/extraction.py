@@ -21,23 +21,30 @@ def fetches(captures: DataFrame) -> DataFrame:
     return captures.withColumns({"url": absolute_url(F.col("url")), "ok": succeeded(F.col("http_status"))})
 
 
-def latest_pages(fetched: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The parsed `page` of each key's latest successful fetch.
+def parse_pages(fetched: DataFrame) -> DataFrame:
+    """`url`, `fetch_id`, `run_ts` and the parsed `page` of every successful fetch."""
+    return fetched.where("ok").select("url", "fetch_id", "run_ts", listing_fields(F.col("html")).alias("page"))
+
+
+def latest_pages(fetched: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:
+    """The parsed page of each key's latest successful fetch.
 
     Pages are parsed where they are read, so that only their few fields are shuffled and never the HTML.
     """
-    parsed = fetched.where("ok").select("run_ts", "url", "fetch_id", listing_fields(F.col("html")).alias("page"))
-    return latest(parsed, keys, "fetch_id")
+    return latest(parse_pages(fetched), keys, "fetch_id")
 
 
-def extract_listings(fetched: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:
-    """`run_ts`, `url`, `fetch_id` and the listing's fields, from each key's latest successful fetch."""
+def listing_records(pages: DataFrame) -> DataFrame:
+    """Replace the parsed `page` by the listing's fields as the sheets show them."""
+    keys, items = pages.drop("page").columns, F.col("page.items")
     texts = [F.coalesce(f"page.{name}", F.lit(MISSING)).alias(name) for name in ("raw_address", "price", "sqft")]
-    items = F.col("page.items")
-    records = latest_pages(fetched, keys).select(
-        *PAGE, "fetch_id", *texts, included_text(items).alias("included"), F.size(items).alias("included_count")
-    )
-    return with_address_parts(records).select(*PAGE, "fetch_id", *PAGE_FIELDS)
+    records = pages.select(*keys, *texts, included_text(items).alias("included"), F.size(items).alias("included_count"))
+    return with_address_parts(records).select(*keys, *PAGE_FIELDS)
+
+
+def extract_listings(fetched: DataFrame) -> DataFrame:
+    """One record per run and url that was fetched successfully."""
+    return listing_records(latest_pages(fetched).drop("fetch_id"))
 
 
 def unfetched(fetched: DataFrame) -> DataFrame:

@@ -85,6 +85,25 @@ def spells_of_run_lists(urls: DataFrame, runs: DataFrame) -> DataFrame:
     return spans.join(starts, "first_run").join(ends.drop("run_count"), "last_run")
 
 
+def with_current_state(urls: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add the `state`, `first_seen` and `lost_date` of each url's latest spell, given the list of runs that `sighted` it.
+
+    All three are null for a url that no finished run has seen.
+    """
+    calendar = runs.agg(F.sort_array(F.collect_list("run_ts"))).scalar()
+    places = F.transform("sighted", lambda run_ts: F.array_position("_calendar", run_ts))
+    run_nos = F.col("_run_nos")
+    last_run = F.get(run_nos, 0)
+    first_run = F.array_min(F.filter(run_nos, lambda run_no, runs_back: run_no + runs_back == last_run))
+    return (
+        urls.withColumn("_calendar", calendar)
+        .withColumn("_run_nos", F.sort_array(F.array_remove(places, 0), asc=False).cast("array<int>"))
+        .withColumns({"first_seen": F.get("_calendar", first_run - 1), "lost_date": F.get("_calendar", last_run)})
+        .withColumn("state", F.when(last_run.isNotNull(), spell_state()))
+        .drop("_calendar", "_run_nos")
+    )
+
+
 def with_first_sighting(spans: DataFrame, sightings: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add the given fields of the counted sighting with which each spell began."""
     key = ["url", "first_seen"]

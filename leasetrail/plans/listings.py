@@ -20,7 +20,7 @@ def listing_extract(spark: SparkSession, data_dir: str, out_dir: str | None = No
     tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
     records = extraction.extract_listings(extraction.fetches(tables.read_for_parsing("detail_pages")))
     failures = extraction.unfetched(extraction.fetches(tables.read("detail_pages")))
-    out.publish({"listings": ReplaceRuns(records.drop("fetch_id")), "unfetched": ReplaceRuns(failures)})
+    out.publish({"listings": ReplaceRuns(records), "unfetched": ReplaceRuns(failures)})
     return out.read("listings")
 
 

@@ -58,7 +58,7 @@ def extraction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     found = {name: ~F.col("page")[name].isin("", MISSING) for name in ("raw_address", "price", "sqft")}
     found["included"] = F.size("page.items") > 0
     return (
-        extraction.latest_pages(fetched, extraction.PAGE)
+        extraction.latest_pages(fetched)
         .groupBy("run_ts")
         .agg(F.count("*").alias("record_count"), *(F.count_if(is_found).alias(name) for name, is_found in found.items()))
         .unpivot(["run_ts", "record_count"], list(found), "field_name", "found_count")

@@ -23,8 +23,8 @@ class Location:
         """Bytes in the file, or in all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def file_count(self) -> int:
-        return self._fs.getContentSummary(self._path).getFileCount()
+    def count_files(self, pattern: str) -> int:
+        return len(self._fs.globStatus(self._path.suffix(f"/{pattern}")))
 
     def children(self) -> list[str]:
         """Sorted names in the folder, without hidden ones; a missing folder has none."""

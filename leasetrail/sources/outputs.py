@@ -10,16 +10,15 @@ overwritten or deleted, readers of the previous version are not disturbed either
 
 import json
 import uuid
-from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasetrail.session import scratch_folder
+from leasetrail.session import in_parallel, scratch_folder
 from leasetrail.sources.files import Location
 from leasetrail.sources.schemas import ddl
 from leasetrail.sources.tables import empty_table
@@ -83,8 +82,9 @@ class OutputFolder:
         self._tables: dict[str, dict] = manifest["tables"]
         self.notes: dict[str, Any] = manifest["notes"]
 
-    def __contains__(self, table: str) -> bool:
-        return table in self._tables
+    def __iter__(self) -> Iterator[str]:
+        """The names of the tables."""
+        return iter(self._tables)
 
     def folders(self, table: str) -> list[str]:
         """The folders that hold the table's current files."""
@@ -105,13 +105,9 @@ class OutputFolder:
     def publish(self, changes: Mapping[str, Change], **notes: Any) -> None:
         """Apply all changes and record the notes as one new version; fails if another writer got there first."""
         version = self.version + 1
-        targets = {table: f"{table}/{version:08d}-{uuid.uuid4().hex[:8]}" for table in changes}
-        with ThreadPoolExecutor() as pool:
-            writes = {
-                table: pool.submit(inheritable_thread_target(self.spark)(self._write), change, targets[table])
-                for table, change in changes.items()
-            }
-        written = {table: write.result() for table, write in writes.items()}
+        folder = f"{version:08d}-{uuid.uuid4().hex[:8]}"
+        writes = [partial(self._write, change, f"{table}/{folder}") for table, change in changes.items()]
+        written = dict(zip(changes, in_parallel(self.spark, writes)))
         replaced = {name for parts in written.values() for name in parts}
 
         tables = dict(self._tables)

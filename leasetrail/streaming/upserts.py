@@ -1,0 +1,45 @@
+"""A stored table that takes updates by key, at a cost that follows the batch rather than the table."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from leasetrail.sources.outputs import Append, OutputFolder
+from leasetrail.sources.tables import empty_table
+from leasetrail.streaming.feeds import for_each_batch
+from leasetrail.toolkit.keyed import latest
+
+MAX_PARTS = 16
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """Every batch is stored as a part, and of a key's rows the one with the greatest `version` counts.
+
+    By default that is the row of the latest batch. Once there are more than `max_parts`, they are merged into one.
+    """
+
+    out: OutputFolder
+    name: str
+    keys: Sequence[str]
+    version: str = "batch_id"
+    max_parts: int = MAX_PARTS
+
+    def follow(self, stream: DataFrame, mode: str) -> DataFrame:
+        """Upsert the stream's rows until it has caught up, and return the table."""
+        for_each_batch(stream, self.out, self.upsert, mode)
+        return self.read() if self.name in self.out else empty_table(self.out.spark, dict(stream.dtypes))
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        self.out.publish({self.name: Append(rows.withColumn("batch_id", F.lit(batch_id)), f"batch {batch_id}")})
+        if len(self.out.folders(self.name)) > self.max_parts:
+            self.out.save(self.name, self._current())
+
+    def read(self) -> DataFrame:
+        return self._current().drop("batch_id")
+
+    def _current(self) -> DataFrame:
+        parts = self.out.read(self.name)
+        return latest(parts, self.keys, self.version).select(*parts.columns)
