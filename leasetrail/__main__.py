@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or look into an output folder."""
+"""The command line: list the jobs, run one, look into an output folder, or bring in a sheet saved as CSV."""
 
 import argparse
 import inspect
@@ -7,63 +7,87 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from leasetrail.catalog import jobs
+from leasetrail.plans.crawl_run import IncompleteSnapshot
 from leasetrail.session import build_session
 from leasetrail.sources.outputs import OutputFolder
+from leasetrail.sources.sheet_csv import read_csv_sheet
+from leasetrail.sources.tables import SchemaMismatch, Tables
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    parser = _parser()
-    options = parser.parse_args(arguments)
+    options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("leasetrail").setLevel(logging.INFO)
-
-    if options.command == "list":
-        for name, job in jobs().items():
-            print(f"{name:<27}{inspect.getdoc(job).splitlines()[0]}")
-        return
-    if options.command == "run":
-        _run(parser, options)
-    _describe(OutputFolder(build_session(), options.out), options.command == "show" and options.unused)
+    try:
+        options.command(options)
+    except (IncompleteSnapshot, SchemaMismatch) as refusal:
+        raise SystemExit(f"leasetrail: {refusal}") from refusal
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="leasetrail", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
     run = commands.add_parser("run", help="run a job")
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--out", required=True, help="the job's own output or state folder")
     run.add_argument("--run", type=datetime.fromisoformat, help="the run to process, for jobs that take one")
+    run.set_defaults(command=_run)
 
     show = commands.add_parser("show", help="print where an output folder's current tables are")
     show.add_argument("out", metavar="FOLDER")
-    show.add_argument("--unused", action="store_true", help="print the folders that are no longer needed instead")
+    show.set_defaults(command=_show)
+
+    unused = commands.add_parser("unused", help="print the parts of an output folder that are no longer needed")
+    unused.add_argument("out", metavar="FOLDER")
+    unused.set_defaults(command=_unused)
+
+    sheet = commands.add_parser("import-sheet", help="turn a sheet saved as CSV into an input table")
+    sheet.add_argument("table", choices=("live_listings", "lost_listings"))
+    sheet.add_argument("csv", metavar="CSV")
+    sheet.add_argument("--data", required=True, help="folder of the input tables")
+    sheet.set_defaults(command=_import_sheet)
     return parser
 
 
-def _run(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
+def _list(options: argparse.Namespace) -> None:
+    for name, job in jobs().items():
+        print(f"{name:<27}{inspect.getdoc(job).splitlines()[0]}")
+
+
+def _run(options: argparse.Namespace) -> None:
     """A job with outputs of its own publishes them; any other's result is saved under the job's name."""
     job = jobs()[options.job]
     accepted = inspect.signature(job).parameters
     if options.run and "run_ts" not in accepted:
-        parser.error(f"{options.job} does not take --run")
+        raise SystemExit(f"leasetrail: {options.job} does not take --run")
     spark, settings = build_session(), {"run_ts": options.run} if options.run else {}
     if "out_dir" in accepted:
         job(spark, options.data, out_dir=options.out, **settings)
     else:
         OutputFolder(spark, options.out).save(options.job, job(spark, options.data, **settings))
+    _show(options)
 
 
-def _describe(out: OutputFolder, unused: bool) -> None:
-    if unused:
-        lines = out.unused_folders()
-    else:
-        lines = [f"{note}: {value}" for note, value in {"version": out.version, **out.notes}.items()]
-        lines += [f"{table}\t{folder}" for table in out for folder in out.folders(table)]
-    for line in lines:
-        print(line)
+def _show(options: argparse.Namespace) -> None:
+    out = OutputFolder(build_session(), options.out)
+    for note, value in {"version": out.version, **out.notes}.items():
+        print(f"{note}: {value}")
+    for table in out:
+        for folder in out.folders(table):
+            print(f"{table}\t{folder}")
+
+
+def _unused(options: argparse.Namespace) -> None:
+    for folder in OutputFolder(build_session(), options.out).unused_folders():
+        print(folder)
+
+
+def _import_sheet(options: argparse.Namespace) -> None:
+    spark = build_session()
+    read_csv_sheet(spark, options.csv, options.table).write.parquet(Tables(spark, options.data).path(options.table))
 
 
 if __name__ == "__main__":

@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from leasetrail.schemas import MONEY
 from leasetrail.settings import NOTHING_INCLUDED
-from leasetrail.sources.schemas import MONEY
 
 
 def rent(price: Column) -> Column:

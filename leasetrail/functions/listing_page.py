@@ -19,7 +19,8 @@ from leasetrail.functions.markup import ATTRIBUTE_NAME, ATTRIBUTES, EQUALS, HIDD
 # This module travels with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_MARKUP = re.compile(rf"<(?:{HIDDEN}|(/?)({TAG_NAME})({ATTRIBUTES})>?|/[^>]*+>)", re.I | re.S | re.A)
+_CUT_OFF_OR_NAMELESS = r"/?[a-z].*|/[^>]*+>"
+_MARKUP = re.compile(rf"<(?:{HIDDEN}|(/?)({TAG_NAME})({ATTRIBUTES})>|{_CUT_OFF_OR_NAMELESS})", re.I | re.S | re.A)
 _ATTRIBUTE = re.compile(rf"({ATTRIBUTE_NAME})(?:{EQUALS}({VALUE}))?")
 _VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in "\x1c\x1d\x1e\x1f")
@@ -144,5 +145,5 @@ def _decode(text: str) -> str:
     try:
         return unescape(text)
     except ValueError:
-        # Python refuses to convert a numeric reference of thousands of digits.
+        # Python refuses to convert a numeric entity of thousands of digits.
         return text

@@ -36,39 +36,39 @@ _ANCHOR = rf"a{NAME_END}{_BEFORE_HREF}href{EQUALS}({VALUE}){ATTRIBUTES}>"
 # Other markup is matched as well, so that look-alikes inside it are passed over; only anchors fill the group.
 _MARKUP = rf"(?is)<(?:{_ANCHOR}|{HIDDEN}|{TAG_NAME}{ATTRIBUTES})"
 
-_REFERENCE = r"^&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z0-9]+[;=]?)"
+_ENTITY = r"^&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z0-9]+[;=]?)"
 _REPLACEMENT_CHARACTER = 0xFFFD
 
 
 def listing_links(html: Column, mark: str = LISTING_LINK_MARK) -> Column:
     """The distinct absolute urls that the page's anchors point to and that contain `mark`; none for a null page."""
     values = F.array_remove(F.regexp_extract_all(F.coalesce(html, F.lit("")), F.lit(_MARKUP), 1), "")
-    hrefs = F.transform(values, lambda value: decode_references(_unquoted(value)))
+    hrefs = F.transform(values, lambda value: decode_entities(_unquoted(value)))
     return F.array_distinct(F.transform(F.filter(hrefs, lambda href: href.contains(mark)), lambda h: absolute_url(h)))
 
 
-def decode_references(value: Column) -> Column:
-    """An attribute value with its character references decoded; as in browsers, "&copy=1" is not one."""
+def decode_entities(value: Column) -> Column:
+    """An attribute value with its entities decoded; as in browsers, "&copy=1" is not one."""
 
     def decode_piece(piece: Column) -> Column:
-        def replace(reference: Column) -> Column:
-            return F.coalesce(F.concat(_character(reference), F.substr(piece, F.length(reference) + 2)), piece)
+        def replace(entity: Column) -> Column:
+            return F.coalesce(F.concat(_character(entity), F.substr(piece, F.length(entity) + 2)), piece)
 
-        return bind(F.regexp_extract(piece, _REFERENCE, 1), replace)
+        return bind(F.regexp_extract(piece, _ENTITY, 1), replace)
 
     decoded = F.array_join(F.transform(F.split(value, "(?=&)"), decode_piece), "")
     return F.when(value.contains("&"), decoded).otherwise(value)
 
 
-def _character(reference: Column) -> Column:
+def _character(entity: Column) -> Column:
     """What "amp;", "#45;" or "#x2D;" stands for; null for an unknown name."""
-    digits = F.translate(reference, "#xX;", "")
+    digits = F.translate(entity, "#xX;", "")
     from_hex = F.conv(F.regexp_extract(digits, "^0*(.{1,6})$", 1), 16, 10)
-    code = F.when(reference.rlike("^#[xX]"), from_hex).otherwise(digits).try_cast("int")
+    code = F.when(entity.rlike("^#[xX]"), from_hex).otherwise(digits).try_cast("int")
     code = F.when(code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF), code).otherwise(_REPLACEMENT_CHARACTER)
     numbered = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
-    named = F.try_element_at(F.from_json(F.lit(json.dumps(html5)), "map<string,string>"), reference)
-    return F.when(reference.startswith("#"), numbered).otherwise(named)
+    named = F.try_element_at(F.from_json(F.lit(json.dumps(html5)), "map<string,string>"), entity)
+    return F.when(entity.startswith("#"), numbered).otherwise(named)
 
 
 def _unquoted(value: Column) -> Column:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leasetrail.sources.schemas import TIME
+from leasetrail.schemas import TIME
 
 EPOCH = datetime(1970, 1, 1)
 

@@ -19,7 +19,7 @@ def route_name(short_name: Column, long_name: Column, mode: Column) -> Column:
 
 
 def whole_seconds(milliseconds: Column) -> Column:
-    return F.floor(milliseconds / 1000)
+    return _floor_divide(milliseconds, 1000)
 
 
 def departure_second(start_ms: Column) -> Column:
@@ -46,7 +46,7 @@ def headway_text(minutes: Column) -> Column:
 def duration_text(seconds: Column) -> Column:
     """Hours, a dot and two digits of minutes, both floored: 3665 reads "1.01"."""
     minutes = F.floor(F.pmod(seconds, F.lit(3600)) / 60)
-    return F.concat(F.floor(seconds / 3600).cast("string"), F.lit("."), F.lpad(minutes.cast("string"), 2, "0"))
+    return F.concat(_floor_divide(seconds, 3600).cast("string"), F.lit("."), F.lpad(minutes.cast("string"), 2, "0"))
 
 
 def routes_text(routes: Column) -> Column:
@@ -57,6 +57,11 @@ def frequency_text(headway_texts: Column) -> Column:
     return _list_text(headway_texts, MISSING)
 
 
+def _floor_divide(value: Column, divisor: int) -> Column:
+    """Exact for every bigint, which a division of doubles is not; Spark's `div` alone rounds towards zero."""
+    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
+
+
 def _list_text(values: Column, if_none: str) -> Column:
     """One value bare, several as "[a, b]"."""
     joined, count = F.array_join(values, ", "), F.size(values)

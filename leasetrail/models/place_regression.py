@@ -49,7 +49,8 @@ def cross_fitted(
         )
     )
     training = _training_sets(data, math.log(gross_error_factor))
-    fits = dict(zip(training, in_parallel(rows.sparkSession, [partial(_fit, data.where(t)) for t in training.values()])))
+    fitted = in_parallel(rows.sparkSession, [partial(_fit, data.where(learns)) for learns in training.values()])
+    fits = dict(zip(training, fitted))
     weights = [fits.get(fold, [0.0] * (len(features) + 1)) for fold in range(FOLDS)]
 
     effects = materialize(_place_residuals(data, training, weights))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from leasetrail.session import materialize
 
-ROWS_PER_PARTITION = 250_000
+ROWS_PER_PARTITION = 2_000_000
+MIN_PARTITIONS = 8
 
 _SEED = 1
 _MAX_ITERATIONS = 50
@@ -23,12 +24,18 @@ def assign_segments(rows: DataFrame, features: Sequence[Column], count: int) ->
     total, *moments = data.agg(F.count("*"), *(F.struct(F.avg(f), F.stddev_pop(f)) for f in features)).first()
     if not total:
         return data.withColumn("segment", F.lit(0))
-    scaled = [(f - round(mean, 9)) / (round(deviation, 9) or math.inf) for f, (mean, deviation) in zip(features, moments)]
+    scaled = [_standardized(feature, *moment) for feature, moment in zip(features, moments)]
     points = data.withColumn("_point", array_to_vector(F.array(*scaled)))
 
     # The seeded start depends on how the rows are laid out, so the layout is made to depend on the rows alone.
-    laid_out = points.repartition(math.ceil(total / ROWS_PER_PARTITION), "url").sortWithinPartitions("url")
+    partitions = max(math.ceil(total / ROWS_PER_PARTITION), MIN_PARTITIONS)
+    laid_out = points.repartition(partitions, "url").sortWithinPartitions("url")
     k_means = KMeans(
         featuresCol="_point", predictionCol="segment", k=count, seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_SETTLED_SHIFT
     )
     return k_means.fit(laid_out).transform(points).drop("_point")
+
+
+def _standardized(feature: Column, mean: float, deviation: float) -> Column:
+    """A constant feature becomes 0. Rounding removes the noise that the order of summation leaves."""
+    return (feature - round(mean, 9)) / (round(deviation, 9) or math.inf)

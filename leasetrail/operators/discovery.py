@@ -19,6 +19,13 @@ SCAN = ["run_ts", "search_id"]
 _PAGES_PER_BAND = 10_000
 
 
+def plausible_runs(captures: DataFrame) -> DataFrame:
+    """The runs in which every scan got its first page. No other can be complete, and this reads no HTML."""
+    got_first_page = F.bool_or((F.col("page_skip") == 0) & succeeded(F.col("http_status")))
+    scans = captures.groupBy(*SCAN).agg(got_first_page.alias("started"))
+    return scans.groupBy("run_ts").agg(F.bool_and("started").alias("started")).where("started").select("run_ts")
+
+
 def result_pages(captures: DataFrame) -> DataFrame:
     """One row per scan and captured offset, with `links` and `link_count` of its latest successful capture, if any."""
     parsed = with_bound_column(captures, "links", F.when(succeeded(F.col("http_status")), listing_links(F.col("html"))))
@@ -35,11 +42,12 @@ def scan_ends(pages: DataFrame) -> DataFrame:
     """
     skip, link_count = F.col("page_skip"), F.col("link_count")
     called_for = F.when(link_count > 0, skip.cast("bigint") + PAGE_SIZE)
-    offsets = pages.select(*SCAN, "link_count", F.posexplode(F.array(skip, called_for, F.lit(0))).alias("role", "offset"))
+    mentions = F.posexplode(F.array(skip, called_for, F.lit(0))).alias("role", "offset")
     is_own = F.col("role") == 0
     outcome = F.when(link_count == 0, "complete").when(F.col("captured"), "failed").otherwise("missing")
     return (
-        offsets.where(_on_page_grid(F.col("offset")))
+        pages.select(*SCAN, "link_count", mentions)
+        .where(_on_page_grid(F.col("offset")))
         .groupBy(*SCAN, "offset")
         .agg(F.bool_or(is_own).alias("captured"), F.max(F.when(is_own, link_count)).alias("link_count"))
         .where(link_count.isNull() | (link_count == 0))
@@ -78,7 +86,8 @@ def page_progress(pages: DataFrame, ends: DataFrame) -> DataFrame:
         .agg(F.sum("link_count").alias("page_listings"), F.count("url").alias("new_unique"))
     )
     skip = F.col("page_skip")
-    running = with_sum_before(counts, "earlier", "new_unique", SCAN, skip, F.floor(skip / (PAGE_SIZE * _PAGES_PER_BAND)))
+    band = F.floor(skip / (PAGE_SIZE * _PAGES_PER_BAND))
+    running = with_sum_before(counts, "earlier", "new_unique", SCAN, skip, band)
     return running.select(*counts.columns, (F.col("earlier") + F.col("new_unique")).alias("total_discovered"))
 
 

@@ -6,27 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasetrail.operators import geocoding, planner
+from leasetrail.schemas import LOCATION_FIELDS, TRANSIT_CELLS
 from leasetrail.settings import MAIN_DESTINATION
-from leasetrail.sources.schemas import LOCATION_FIELDS, TRANSIT_CELLS
 from leasetrail.toolkit.keyed import attach, latest
 
 
 def enrich(
     listings: DataFrame,
-    geocode_responses: DataFrame,
+    places: DataFrame,
     plan_responses: DataFrame,
     plan_keys: Sequence[str] = ("url",),
     destination: str = MAIN_DESTINATION,
 ) -> DataFrame:
     """Add `lat`, `lon`, `transit_status` and the eight transit cells; no listing is dropped or multiplied.
 
-    The trips come from the latest planner answer that shares `plan_keys` with the listing. A listing without
-    coordinates is GEOCODE_FAIL whatever plans exist, and a located one without an answer is ERROR. Answers that
-    concern none of the listings are not parsed.
+    Coordinates come from `places`, a gazetteer or the geocode cache, and trips from the latest planner answer that
+    shares `plan_keys` with the listing. A listing without coordinates is GEOCODE_FAIL whatever plans exist, and a
+    located one without an answer is ERROR. Answers that concern none of the listings are not parsed.
     """
-    lookups = attach(geocode_responses, listings.select("address").distinct(), ["address"], "left_semi")
-    located = geocoding.locate(listings, geocoding.gazetteer(lookups))
-
+    located = geocoding.locate(listings, places)
     plans = plan_responses.where(F.col("dest_code") == destination)
     plans = attach(plans, listings.select(*plan_keys).distinct(), plan_keys, "left_semi")
     best = latest(planner.best_trips(planner.parse_answers(plans), [*plan_keys, "plan_id"]), plan_keys, "plan_id")

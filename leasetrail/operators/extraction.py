@@ -9,8 +9,8 @@ from leasetrail.functions.address import with_address_parts
 from leasetrail.functions.display import included_text
 from leasetrail.functions.listing_page import listing_fields
 from leasetrail.functions.web import absolute_url, succeeded
+from leasetrail.schemas import PAGE_FIELDS
 from leasetrail.settings import MISSING
-from leasetrail.sources.schemas import PAGE_FIELDS
 from leasetrail.toolkit.keyed import attach, latest
 
 PAGE = ("run_ts", "url")

@@ -62,8 +62,8 @@ def locate_with_fallback(addresses: DataFrame, places: DataFrame) -> DataFrame:
     for tier, (wanted, points) in tiers.items():
         found = attach(found.withColumn("_key", wanted), points.toDF("_key", tier), ["_key"])
     tier_used = F.coalesce(*(F.when(F.col(tier).isNotNull(), tier) for tier in tiers), F.lit("none"))
-    best = F.coalesce(*tiers)
-    return found.select(*addresses.columns, tier_used.alias("geocode_tier"), *(best[c].alias(c) for c in ("lat", "lon")))
+    best = found.withColumns({"geocode_tier": tier_used, "point": F.coalesce(*tiers)})
+    return best.select(*addresses.columns, "geocode_tier", "point.*")
 
 
 def locate_by_spelling(addresses: DataFrame, places: DataFrame, max_edits: int) -> DataFrame:
@@ -88,7 +88,7 @@ def locate_by_spelling(addresses: DataFrame, places: DataFrame, max_edits: int)
 
 
 def upsert_cache(cache: DataFrame | None, responses: DataFrame) -> DataFrame:
-    """The cache after one more load of answers. It remembers each hit's id, so loads may repeat and come in any order."""
+    """The cache after one more load of answers. It keeps each hit's id, so loads may repeat and come in any order."""
     is_hit = F.col("outcome") == "hit"
     entries = parse_answers(responses).select(
         "address",

@@ -13,8 +13,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from leasetrail.functions.binding import with_bound_column
+from leasetrail.functions.times import timestamp
 from leasetrail.toolkit import bitsets
-from leasetrail.toolkit.keyed import latest
+from leasetrail.toolkit.keyed import attach, latest
 
 TRACKED_FIELDS = ("raw_address", "neighbourhood", "price", "sqft", "included")
 
@@ -48,9 +50,15 @@ def in_runs(sightings: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def counted(sightings: DataFrame, runs: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per url and run, with the given fields of the sighting that was recorded last."""
+    """One row per url and run, with the id and the given fields of the sighting that was recorded last."""
     key = ["url", "run_no", "run_ts"]
-    return latest(in_runs(sightings, runs).select(*key, "sighting_id", *fields), key, "sighting_id").drop("sighting_id")
+    return latest(in_runs(sightings, runs).select(*key, "sighting_id", *fields), key, "sighting_id")
+
+
+def snapshot(sightings: DataFrame, run_ts: datetime | None, fields: Sequence[str]) -> DataFrame:
+    """One row per url that the run saw, with the given fields of its last sighting there."""
+    sighted = sightings.where((F.col("run_ts") == timestamp(run_ts)) & F.col("url").isNotNull())
+    return latest(sighted.select("url", "sighting_id", *fields), ["url"], "sighting_id").drop("sighting_id")
 
 
 def url_timeline() -> WindowSpec:
@@ -59,25 +67,20 @@ def url_timeline() -> WindowSpec:
 
 
 def spells(sightings: DataFrame, runs: DataFrame) -> DataFrame:
-    """One row per spell; see `spells_of_run_lists` for the columns. Only urls and run bitmaps are shuffled."""
-    words = bitsets.pack(in_runs(sightings, runs), ["url"], "run_no")
-    by_url = words.groupBy("url").agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("words"))
-    run_nos = F.flatten(F.transform("words", lambda packed: bitsets.unpack(packed["word"], packed["bits"])))
-    return spells_of_run_lists(by_url.select("url", run_nos.alias("run_nos")), runs)
-
-
-def spells_of_run_lists(urls: DataFrame, runs: DataFrame) -> DataFrame:
-    """Cut each url's ascending `run_nos` into spells.
+    """One row per url and spell. Only urls and bitmaps of their runs are shuffled.
 
     Gives `spell_no` of `spell_count`, the run numbers `first_run` and `last_run`, and the times `first_seen`,
     `last_seen`, `lost_date` (null while open) and `latest_run_ts`.
     """
-    run_nos = F.col("run_nos")
+    words = bitsets.pack(in_runs(sightings, runs), ["url"], "run_no")
+    in_order = F.sort_array(F.collect_list(F.struct("word", "bits")))
+    unpacked = F.flatten(F.transform(in_order, lambda packed: bitsets.unpack(packed["word"], packed["bits"])))
+    urls, run_nos = words.groupBy("url").agg(unpacked.alias("run_nos")), F.col("run_nos")
 
     def edges(step: int) -> Column:
         return F.filter(run_nos, lambda run_no, index: ~F.get(run_nos, index + step).eqNullSafe(run_no + step))
 
-    listed = urls.select("url", F.arrays_zip(edges(-1).alias("first_run"), edges(1).alias("last_run")).alias("spells"))
+    listed = with_bound_column(urls, "spells", F.arrays_zip(edges(-1).alias("first_run"), edges(1).alias("last_run")))
     numbered = listed.select("url", F.size("spells").alias("spell_count"), F.posexplode_outer("spells"))
     starts = runs.select("run_no", "run_ts").toDF("first_run", "first_seen")
     ends = runs.withColumnsRenamed({"run_no": "last_run", "run_ts": "last_seen", "next_run_ts": "lost_date"})
@@ -86,7 +89,7 @@ def spells_of_run_lists(urls: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def with_current_state(urls: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add the `state`, `first_seen` and `lost_date` of each url's latest spell, given the list of runs that `sighted` it.
+    """Add the `state`, `first_seen` and `lost_date` of each url's latest spell, given the runs that `sighted` it.
 
     All three are null for a url that no finished run has seen.
     """
@@ -108,7 +111,7 @@ def with_first_sighting(spans: DataFrame, sightings: DataFrame, fields: Sequence
     """Add the given fields of the counted sighting with which each spell began."""
     key = ["url", "first_seen"]
     seen = sightings.select("url", F.col("run_ts").alias("first_seen"), "sighting_id", *fields)
-    return latest(seen.join(spans, key), key, "sighting_id").drop("sighting_id")
+    return latest(attach(seen.dropna(subset="url"), spans, key, "inner"), key, "sighting_id").drop("sighting_id")
 
 
 def is_latest_spell() -> Column:

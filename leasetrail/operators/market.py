@@ -15,7 +15,7 @@ PEERS = ["neighbourhood", "bedrooms"]
 
 
 def weekly_rents(sightings: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per week and neighbourhood: listings, priced listings and median rent, each url by its last sighting that week."""
+    """Per week and neighbourhood: listings, priced listings and median rent, by each url's last sighting that week."""
     seen = history.in_runs(sightings, runs).select(
         "url", week_start("run_ts").alias("week_start"), "run_no", "sighting_id", "neighbourhood", "price"
     )
@@ -32,7 +32,8 @@ def with_peer_median(rentals: DataFrame) -> DataFrame:
     """
     priced = rentals.dropna(subset=PEERS).withColumn("cents", (F.col("price") * 100).cast("bigint"))
     peers = exact_quantiles(priced, PEERS, "cents", {"median_cents": 0.5})
-    return attach(priced, materialize(peers.select(*PEERS, F.col("row_count").alias("peer_count"), "median_cents")), PEERS)
+    medians = materialize(peers.select(*PEERS, F.col("row_count").alias("peer_count"), "median_cents"))
+    return attach(priced, medians, PEERS)
 
 
 def relistings(live_sheet: DataFrame, lost_sheet: DataFrame) -> DataFrame:

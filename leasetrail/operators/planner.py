@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from leasetrail.functions import trips
 from leasetrail.functions.binding import bind, with_bound_column
 from leasetrail.functions.web import json_body
+from leasetrail.schemas import TRANSIT_CELLS
 from leasetrail.settings import GEOCODE_FAIL, MISSING, NO_ROUTE
-from leasetrail.sources.schemas import TRANSIT_CELLS
 
 _ANSWER = "struct<errors:variant,data:variant>"
 _DATA = "struct<plan:struct<itineraries:array<struct<duration:variant,legs:variant>>>>"
@@ -33,14 +33,16 @@ def flatten_legs(answers: DataFrame, keys: list[str]) -> DataFrame:
     """One row per leg of the parsed answers, in the form of the trip archive."""
     itineraries = answers.select(*keys, F.posexplode("itineraries").alias("itin_pos", "itinerary"))
     legs = itineraries.select("*", F.posexplode("itinerary.legs").alias("leg_pos", "leg"))
-    fields = [f"leg.{name}" for name in ("leg_mode", "start_ms", "end_ms", "short_name", "long_name")]
+    end_ms = _only_if(F.col("leg.end"), "bigint").alias("end_ms")
+    fields = ["leg.leg_mode", "leg.start_ms", end_ms, "leg.short_name", "leg.long_name"]
     return legs.select(*keys, "itin_pos", "leg_pos", "itinerary.duration_sec", *fields)
 
 
 def best_trips(answers: DataFrame, keys: list[str]) -> DataFrame:
     """The keys, `transit_status` and the eight cells that describe the fewest-transfer and the shortest trip."""
     options = F.transform("itineraries", _option)
-    described = with_bound_column(answers, "_cells", bind(options, _describe_best))
+    is_usable = F.col("transit_status") == "OK"
+    described = with_bound_column(answers, "_cells", F.when(is_usable, bind(options, _describe_best)))
     cells = {name: F.get("_cells", index) for index, name in enumerate(TRANSIT_CELLS)}
     return with_placeholders(described.withColumns(cells)).select(*keys, "transit_status", *TRANSIT_CELLS)
 
@@ -49,9 +51,8 @@ def with_placeholders(rows: DataFrame) -> DataFrame:
     """Fill empty transit cells with the text that the sheets show for the row's `transit_status`."""
     status = F.col("transit_status")
     no_duration = F.when(status == "NO_ROUTE", NO_ROUTE).when(status == "GEOCODE_FAIL", GEOCODE_FAIL).otherwise(MISSING)
-    return rows.withColumns(
-        {name: F.coalesce(name, no_duration if name.endswith("_duration") else F.lit(MISSING)) for name in TRANSIT_CELLS}
-    )
+    texts = {name: no_duration if name.endswith("_duration") else F.lit(MISSING) for name in TRANSIT_CELLS}
+    return rows.withColumns({name: F.coalesce(name, text) for name, text in texts.items()})
 
 
 def _read_answer(answer: Column) -> Column:
@@ -62,7 +63,7 @@ def _read_answer(answer: Column) -> Column:
             .when(answer["data"].isNotNull() & data.isNull(), "bad_data")
             .when(itineraries.isNull() | (F.size(itineraries) == 0), "no_itineraries")
             .when(F.exists(itineraries, lambda it: it["duration_sec"].isNull() | it["legs"].isNull()), "bad_itinerary")
-            .when(F.exists(itineraries, lambda it: F.array_contains(it["legs"]["is_bad"], True)), "bad_leg")
+            .when(F.exists(itineraries, lambda it: F.exists(it["legs"], _is_bad)), "bad_leg")
             .otherwise("ok")
         )
         return F.struct(reason.alias("reason"), itineraries.alias("itineraries"))
@@ -80,18 +81,19 @@ def _read_itinerary(itinerary: Column) -> Column:
 
 
 def _read_leg(leg: Column) -> Column:
-    def check(typed: Column) -> Column:
-        bad_start = leg["startTime"].isNotNull() & typed["start_ms"].isNull() & trips.is_transit(typed["leg_mode"])
-        return typed.withField("is_bad", typed["leg_mode"].isNull() | bad_start)
-
-    fields = F.struct(
+    return F.struct(
         _only_if(leg["mode"], "string").alias("leg_mode"),
         _only_if(leg["startTime"], "bigint").alias("start_ms"),
-        _only_if(leg["endTime"], "bigint").alias("end_ms"),
+        leg["startTime"].isNotNull().alias("has_start"),
+        leg["endTime"].alias("end"),
         leg["route"]["shortName"].alias("short_name"),
         leg["route"]["longName"].alias("long_name"),
     )
-    return bind(fields, check)
+
+
+def _is_bad(leg: Column) -> Column:
+    bad_start = leg["has_start"] & leg["start_ms"].isNull() & trips.is_transit(leg["leg_mode"])
+    return leg["leg_mode"].isNull() | bad_start
 
 
 def _only_if(member: Column, kind: str) -> Column:
@@ -133,4 +135,4 @@ def _describe_best(options: Column) -> Column:
         ranks = F.transform(options, lambda option: F.struct(*(option[c].alias(c) for c in (*criteria, "position"))))
         return F.get(options, F.array_min(ranks)["position"])
 
-    return F.flatten(F.transform(F.array_compact(F.array(least("transfers", "duration"), least("duration", "transfers"))), cells))
+    return F.flatten(F.transform(F.array(least("transfers", "duration"), least("duration", "transfers")), cells))

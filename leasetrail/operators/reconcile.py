@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leasetrail.functions.times import timestamp
+from leasetrail.schemas import LIVE_STATE, LOST_STATE, TIME
 from leasetrail.settings import LOST_REMARK
-from leasetrail.sources.schemas import LIVE_STATE, LOST_STATE, TIME
 from leasetrail.toolkit.keyed import latest, stack
 
 

@@ -1,6 +1,6 @@
 """Evaluating searches over the site's listing index, and spelling them as request urls."""
 
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from leasetrail.functions.web import form_encode
 from leasetrail.session import materialize
-from leasetrail.settings import SEARCH_URL, SearchSpec
+from leasetrail.settings import PAGE_SIZE, SEARCH_URL, SearchSpec
 from leasetrail.toolkit import boxes
 from leasetrail.toolkit.keyed import attach
 
@@ -25,6 +25,9 @@ CHOICE_PARAMS = {
 RANGE_PARAMS = {"latitude": "lat", "longitude": "lon", "price": "price"}
 OFFSET_PARAM = "$skip"
 
+_CHOICES = list(CHOICE_PARAMS.values())
+_NO_ANCHOR = ""
+
 
 def search(listings: DataFrame, spec: SearchSpec) -> DataFrame:
     """The listings that meet every condition; null and NaN meet none. All of it is pushed down to the scan."""
@@ -38,6 +41,16 @@ def search(listings: DataFrame, spec: SearchSpec) -> DataFrame:
     return listings.where(reduce(and_, conditions, F.lit(True)))
 
 
+def result_order() -> list[Column]:
+    """The order in which the site lists results."""
+    return [F.asc_nulls_last("raw_address"), F.asc("url")]
+
+
+def result_page(matches: DataFrame, page_skip: int) -> DataFrame:
+    """The one page of results at an offset. Each task keeps only its own first rows, so nothing is sorted in full."""
+    return matches.orderBy(*result_order()).offset(page_skip).limit(PAGE_SIZE)
+
+
 def for_rent(listings: DataFrame) -> DataFrame:
     return listings.where(F.col("sale_or_rent") == "RENT")
 
@@ -56,7 +69,8 @@ def request_url(params: Column, page_skip: Column) -> Column:
     offset = F.concat(form_encode(F.lit(OFFSET_PARAM)), F.lit("="), page_skip.cast("string"))
 
     def pairs(entry: Column) -> Column:
-        listed = F.transform(entry["vals"], lambda value: F.concat(form_encode(entry["param"]), F.lit("="), form_encode(value)))
+        name = form_encode(entry["param"])
+        listed = F.transform(entry["vals"], lambda value: F.concat(name, F.lit("="), form_encode(value)))
         return F.when(entry["param"] == OFFSET_PARAM, F.array(offset)).otherwise(listed)
 
     has_offset = F.array_contains(params["param"], OFFSET_PARAM).eqNullSafe(True)
@@ -67,14 +81,15 @@ def request_url(params: Column, page_skip: Column) -> Column:
 def count_matches(searches: DataFrame, listings: DataFrame, points_per_box: int = boxes.POINTS_PER_BOX) -> DataFrame:
     """Per saved search: `match_count`, `min_price` and `cheapest_url`.
 
-    Searches that ask the same are evaluated once. They meet the listings through the grid cells of their map box,
-    and listings that a search cannot tell apart are counted together before the join.
+    Searches that ask the same are evaluated once. They meet the listings through the grid cells of their map box or,
+    lacking one, through the values of their first choice. Listings that a search cannot tell apart are counted
+    together before the join.
     """
     criteria = searches.select("search_id", _criteria(F.col("params")).alias("criteria"))
     criteria = materialize(criteria.select("search_id", F.sha2(F.to_json("criteria"), 256).alias("key"), "criteria.*"))
 
     points = listings.select(
-        *(F.col(column).cast("string") for column in CHOICE_PARAMS.values()),
+        *(F.col(column).cast("string") for column in _CHOICES),
         *(F.nanvl(axis, F.lit(None)).alias(axis) for axis in ("lat", "lon")),
         "price",
         "url",
@@ -83,16 +98,17 @@ def count_matches(searches: DataFrame, listings: DataFrame, points_per_box: int
     position = [F.when(~F.col("inside"), F.col(axis)).alias(axis) for axis in ("lat", "lon")]
     alike = (
         boxes.place_points(points, cells)
-        .groupBy(*boxes.CELL, *CHOICE_PARAMS.values(), *position, "price")
+        .groupBy(*boxes.CELL, *_CHOICES, *position, "price")
         .agg(F.count("*").alias("count"), F.min("url").alias("url"))
     )
+    offered = _with_anchors(alike, F.array(F.lit(_NO_ANCHOR), *(_anchor(c, F.col(c)) for c in _CHOICES)))
+    wanted = _with_anchors(cells, F.coalesce(*(F.transform(f"{c}_choices", partial(_anchor, c)) for c in _CHOICES)))
 
-    chosen = [F.col(f"{c}_choices").isNull() | F.array_contains(f"{c}_choices", F.col(c)) for c in CHOICE_PARAMS.values()]
     in_box = F.col("inside") | (_in_range("lat") & _in_range("lon"))
     cheapest = F.min(F.when(F.col("price").isNotNull(), F.struct("price", "url")))
     totals = (
-        alike.join(cells, boxes.CELL)
-        .where(reduce(and_, chosen, in_box & _in_range("price")))
+        offered.join(wanted, [*boxes.CELL, "anchor"])
+        .where(reduce(and_, map(_is_chosen, _CHOICES), in_box & _in_range("price")))
         .groupBy("key")
         .agg(F.sum("count").alias("count"), cheapest.alias("cheapest"))
     )
@@ -104,6 +120,16 @@ def count_matches(searches: DataFrame, listings: DataFrame, points_per_box: int
     )
 
 
+def _anchor(column: str, value: Column) -> Column:
+    return F.concat(F.lit(f"{column}="), value)
+
+
+def _with_anchors(cells: DataFrame, values: Column) -> DataFrame:
+    """Add a further join key, `anchor`: each of the values where the cell is the whole map and so narrows nothing."""
+    anchors = F.coalesce(F.when(boxes.is_whole_map(), values), F.array(F.lit(_NO_ANCHOR)))
+    return cells.withColumn("anchor", F.explode(anchors))
+
+
 def _criteria(params: Column) -> Column:
     """What a parameter list asks for, as `<column>_choices`, `<column>_min` and `<column>_max`; null asks nothing."""
 
@@ -128,6 +154,11 @@ def _criteria(params: Column) -> Column:
     )
 
 
+def _is_chosen(column: str) -> Column:
+    choices = F.col(f"{column}_choices")
+    return choices.isNull() | F.array_contains(choices, F.col(column))
+
+
 def _in_range(column: str) -> Column:
     value, least, greatest = F.col(column), F.col(f"{column}_min"), F.col(f"{column}_max")
     return (least.isNull() | (value >= least)) & (greatest.isNull() | (value <= greatest))

@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasetrail.functions.times import timestamp
-from leasetrail.operators import discovery, extraction, reconcile
+from leasetrail.operators import discovery, extraction, geocoding, reconcile
 from leasetrail.operators.enrichment import enrich
 from leasetrail.operators.reconcile import Runs, State
-from leasetrail.plans.state import StateFolder, csv_export
+from leasetrail.schemas import LOCATION_FIELDS, LOSS_FIELDS, PAGE_FIELDS, TIME, TRANSIT_CELLS
 from leasetrail.session import materialize
 from leasetrail.sources.outputs import Append, OutputFolder, ReplaceRuns
-from leasetrail.sources.schemas import LOCATION_FIELDS, LOSS_FIELDS, PAGE_FIELDS, TRANSIT_CELLS
-from leasetrail.sources.tables import Tables
+from leasetrail.sources.sheet_csv import csv_export
+from leasetrail.sources.state import StateFolder
+from leasetrail.sources.tables import Tables, empty_table
 from leasetrail.toolkit.keyed import attach
 
 RUNS_PER_VERSION = 30
@@ -57,12 +58,11 @@ def apply_run(
     applied changes nothing, and an incomplete one is refused.
     """
     tables, folder = Tables(spark, data_dir), StateFolder(spark, state_dir)
-    captures = tables.read_for_parsing("search_pages")
-    snapshots = Snapshots(captures.where(F.col("run_ts") == timestamp(run_ts)) if run_ts else captures)
-    if run_ts and not snapshots.complete:
-        raise IncompleteSnapshot(f"The search pages of run {run_ts} are missing or incomplete.")
-    if snapshots.complete and folder.is_pending(snapshots.complete[0]):
-        _advance(tables, folder, folder.load(sheets_dir), snapshots, Runs(snapshots.complete[:1]))
+    if run_ts and not folder.is_pending(run_ts):
+        return folder
+    snapshot = _complete_snapshot(tables, run_ts)
+    if snapshot and folder.is_pending(*snapshot.complete):
+        _advance(tables, folder, folder.load(sheets_dir), snapshot, Runs(snapshot.complete))
     return folder
 
 
@@ -100,7 +100,7 @@ def catch_up_runs(
     for run_ts in snapshots.incomplete:
         log.warning("Skipping run %s: its snapshot is incomplete.", run_ts)
     if skipped != recorded:
-        folder.publish({}, skipped_runs=skipped)
+        folder.publish(skipped_runs=skipped)
 
     for start in range(0, len(snapshots.complete), runs_per_version):
         runs = Runs(snapshots.complete[start : start + runs_per_version])
@@ -115,22 +115,50 @@ def run_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
     snapshots = Snapshots(tables.read_for_parsing("search_pages"))
-    urls = (tables.read_sheet(name).select("url").dropna() for name in ("live_listings", "lost_listings"))
+    urls = (sheet.select("url").dropna() for sheet in tables.read_sheets())
     runs, fetched = Runs(snapshots.complete), extraction.fetches(tables.read("detail_pages")).where("ok")
     stays = reconcile.find_stays(State(*urls), snapshots.links(), fetched, runs)
     out.publish({"summary": ReplaceRuns(reconcile.summarize(stays, runs))})
     return out.read("summary")
 
 
+def detail_fetch_queue(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_ts: datetime | None = None
+) -> DataFrame:
+    """Write `fetch_queue` for the crawler: the urls in a run's snapshot that are not live, and if they were lost.
+
+    This is the step between scanning the searches and `incremental_run`, whose state folder and run it takes. Only
+    these pages need fetching, however many listings the snapshot holds.
+    """
+    tables, folder = Tables(spark, data_dir), StateFolder(spark, out_dir)
+    snapshot, state = _complete_snapshot(tables, run_ts), folder.load(data_dir)
+    seen = snapshot.links().distinct() if snapshot else empty_table(spark, {"run_ts": TIME, "url": "string"})
+    lost = state.lost.select("url", F.lit(True).alias("was_lost"))
+    queue = seen.join(state.live, "url", "left_anti").join(lost, "url", "left").fillna(False, "was_lost")
+    return folder.save("fetch_queue", queue)
+
+
+def _complete_snapshot(tables: Tables, run_ts: datetime | None) -> Snapshots | None:
+    """The snapshot of the given run, which must be complete, or else of the earliest complete run if there is one."""
+    candidates = [(run_ts,)] if run_ts else sorted(discovery.plausible_runs(tables.read("search_pages")).collect())
+    for (candidate,) in candidates:
+        snapshot = Snapshots(tables.read_for_parsing("search_pages").where(F.col("run_ts") == timestamp(candidate)))
+        if snapshot.complete:
+            return snapshot
+    if run_ts:
+        raise IncompleteSnapshot(f"The search pages of run {run_ts} are missing or incomplete.")
+    return None
+
+
 def _advance(tables: Tables, folder: StateFolder, before: State, snapshots: Snapshots, runs: Runs) -> None:
     fetched = extraction.fetches(tables.read("detail_pages")).where("ok")
     stays = materialize(reconcile.find_stays(before, snapshots.links(), fetched, runs))
     after = reconcile.next_state(before, stays, _new_records(tables, stays, runs), runs)
-    summary = Append(reconcile.summarize(stays, runs), str(runs.times[-1]))
-    has_live = not stays.where(F.col("admitted_run").isNotNull() & (F.col("last_run") == len(runs))).isEmpty()
-    export = {"live_csv": csv_export(after.live)} if has_live else {}
-    folder.store(after, runs.times[-1], summary=summary, **export)
-    log.info("Applied %d run(s) up to %s to %s.", len(runs), runs.times[-1], folder.path)
+    last_run = runs.times[-1]
+    folder.stage_state(after, last_run, summary=Append(reconcile.summarize(stays, runs), str(last_run)))
+    live = folder.read("live")
+    folder.publish({} if live.isEmpty() else {"live_csv": csv_export(live)})
+    log.info("Applied %d run(s) up to %s to %s.", len(runs), last_run, folder.path)
 
 
 def _new_records(tables: Tables, stays: DataFrame, runs: Runs) -> DataFrame:
@@ -139,7 +167,8 @@ def _new_records(tables: Tables, stays: DataFrame, runs: Runs) -> DataFrame:
     wanted = attach(pages, reconcile.wanted_pages(stays, runs), extraction.PAGE, "left_semi")
     listings = materialize(extraction.extract_listings(wanted))
     plans = runs.select(tables.read_for_parsing("plan_responses"))
-    enriched = enrich(listings, tables.read_for_parsing("geocode_responses"), plans, extraction.PAGE)
+    places = geocoding.gazetteer(tables.read_for_parsing("geocode_responses"))
+    enriched = enrich(listings, places, plans, extraction.PAGE)
     return materialize(enriched.withColumnRenamed("run_ts", "first_seen"))
 
 

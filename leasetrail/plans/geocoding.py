@@ -54,7 +54,7 @@ def geocode_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geocode_request_queue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write `geocode_queue`: each cleaned address without a hit or a definite miss, and how many listings wait on it."""
+    """Write `geocode_queue`: each cleaned address without a hit or a definite miss, and the listings waiting on it."""
     spellings = Tables(spark, data_dir).read("listing_attrs").groupBy("raw_address").count()
     wanted = (
         with_address_parts(spellings)
@@ -94,5 +94,5 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sheet_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    live, lost = (Tables(spark, data_dir).read_sheet(n).select("address") for n in ("live_listings", "lost_listings"))
+    live, lost = (sheet.select("address") for sheet in Tables(spark, data_dir).read_sheets())
     return live.union(lost).dropna().distinct()

@@ -9,21 +9,16 @@ from leasetrail.functions.display import rent
 from leasetrail.functions.times import timestamp
 from leasetrail.operators import history
 from leasetrail.operators.history import TRACKED_FIELDS
+from leasetrail.plans.inputs import read_log
+from leasetrail.schemas import MONEY
 from leasetrail.session import materialize
 from leasetrail.sources.outputs import OutputFolder, Replace, ReplaceRuns
-from leasetrail.sources.schemas import MONEY
 from leasetrail.sources.tables import Tables
 from leasetrail.toolkit.keyed import attach
 
 LATE_AFTER = timedelta(hours=24)
 
 
-def read_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The sightings and the calendar of finished runs."""
-    tables = Tables(spark, data_dir)
-    return tables.read("sightings"), history.finished_runs(tables.read("crawl_runs"))
-
-
 def sightings_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_ts: datetime | None = None
 ) -> DataFrame:
@@ -36,14 +31,12 @@ def sightings_ingest(
     log = tables.read("sightings")
     if run_ts:
         log = log.where(F.col("run_ts") == timestamp(run_ts))
-    judged = _with_verdicts(log, tables.read("crawl_runs"))
-    is_accepted = F.col("verdict") == "accepted"
-    OutputFolder(spark, out_dir).publish(
-        {
-            "sightings": ReplaceRuns(judged.where(is_accepted).drop("verdict").distinct()),
-            "quarantined_sightings": ReplaceRuns(judged.where(~is_accepted).distinct()),
-        }
-    )
+    crawl_runs, fields = tables.read("crawl_runs"), [*TRACKED_FIELDS, "logged_ts"]
+    judged = _with_verdicts(log, crawl_runs)
+    accepted = history.counted(log, history.finished_runs(crawl_runs), fields).select(*log.columns)
+    rejected = judged.where(F.col("verdict") != "accepted").distinct()
+    out = OutputFolder(spark, out_dir)
+    out.publish({"sightings": ReplaceRuns(accepted), "quarantined_sightings": ReplaceRuns(rejected)})
     is_late = F.col("logged_ts") > F.col("run_ts") + LATE_AFTER
     return (
         judged.groupBy("run_ts", "verdict", "sighting_id", is_late.alias("is_late"))
@@ -75,7 +68,7 @@ def listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reappeared_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find listings that disappeared and came back under the same url: how often, when last, and the longest absence."""
+    """Find listings that vanished and came back under the same url: how often, when last, and the longest absence."""
     previous_end = F.lag("last_run").over(Window.partitionBy("url").orderBy("spell_no"))
     return (
         history.spells(*read_log(spark, data_dir))
@@ -134,7 +127,8 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
             "new_rent",
         )
         .where(change != 0)
-        .withColumns({"rent_change": change.cast(MONEY), "change_ratio": F.try_divide(change.cast("double"), "old_rent")})
+        .withColumn("rent_change", change.cast(MONEY))
+        .withColumn("change_ratio", F.try_divide(change.cast("double"), "old_rent"))
     )
 
 

@@ -9,7 +9,7 @@ from leasetrail.functions.display import included_list, rent
 from leasetrail.functions.times import month_start, week_start
 from leasetrail.operators import itineraries, market, search
 from leasetrail.operators.market import PEERS
-from leasetrail.plans.history import read_log
+from leasetrail.plans.inputs import read_log
 from leasetrail.settings import NOTHING_INCLUDED
 from leasetrail.sources.outputs import OutputFolder
 from leasetrail.sources.tables import Tables

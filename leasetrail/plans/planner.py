@@ -5,22 +5,23 @@ from pyspark.sql import functions as F
 
 from leasetrail.operators import geocoding, planner, reconcile
 from leasetrail.operators.enrichment import enrich
+from leasetrail.schemas import LOCATION_FIELDS, TRANSIT_CELLS
 from leasetrail.session import materialize
 from leasetrail.settings import MAX_ITINERARIES, TRIP_TIME
 from leasetrail.sources.outputs import OutputFolder, ReplaceRuns
-from leasetrail.sources.schemas import LOCATION_FIELDS, TRANSIT_CELLS
 from leasetrail.sources.tables import Tables
 from leasetrail.toolkit.ordered import with_row_numbers
 
 
 def transit_enrich(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Give every row of the Live sheet coordinates and fresh fewest-transfer and shortest trips to the main destination.
+    """Give every row of the Live sheet coordinates, and its fewest-transfer and shortest trip to the main destination.
 
     Writes `enriched_listings`. A failed lookup or a bad answer marks its own listing in `transit_status`, and no other.
     """
     tables = Tables(spark, data_dir)
     listings = tables.read_sheet("live_listings").drop(*TRANSIT_CELLS)
-    enriched = enrich(listings, tables.read_for_parsing("geocode_responses"), tables.read_for_parsing("plan_responses"))
+    places = geocoding.gazetteer(tables.read_for_parsing("geocode_responses"))
+    enriched = enrich(listings, places, tables.read_for_parsing("plan_responses"))
     stored = OutputFolder(spark, out_dir).save("enriched_listings", enriched)
     return stored.select("row_no", "url", "address", *LOCATION_FIELDS, *TRANSIT_CELLS)
 

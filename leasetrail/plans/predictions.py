@@ -15,7 +15,7 @@ from leasetrail.models.rent import fair_rents
 from leasetrail.models.rent_index import fit_index
 from leasetrail.models.segments import assign_segments
 from leasetrail.operators import history, itineraries, market, search
-from leasetrail.plans.history import read_log
+from leasetrail.plans.inputs import read_log
 from leasetrail.session import materialize
 from leasetrail.settings import MAIN_DESTINATION
 from leasetrail.sources.outputs import OutputFolder, Replace
@@ -95,10 +95,9 @@ def listing_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_rent_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a monthly rent index from homes that were listed more than once, so that the changing mix cannot move it."""
-    tables = Tables(spark, data_dir)
     old, new = F.col("old_rent"), F.col("new_rent")
     pairs = (
-        market.relistings(tables.read_sheet("live_listings"), tables.read_sheet("lost_listings"))
+        market.relistings(*Tables(spark, data_dir).read_sheets())
         .where((old > 0) & (new <= old * MAX_RENT_FACTOR) & (old <= new * MAX_RENT_FACTOR))
         .select(
             month_start("first_seen").alias("old_month"),
@@ -136,7 +135,8 @@ def _errors(scored: DataFrame, label: Column, model: Column, baseline: Column) -
     measures = [F.count(label).alias("label_count")]
     for name, prediction in {"model": model, "baseline": baseline}.items():
         error = F.abs(prediction - label.cast("double"))
-        measures += [F.avg(error).alias(f"{name}_mean_error"), F.percentile_approx(error, 0.5).alias(f"{name}_median_error")]
+        measures.append(F.avg(error).alias(f"{name}_mean_error"))
+        measures.append(F.percentile_approx(error, 0.5).alias(f"{name}_median_error"))
     return scored.agg(*measures)
 
 

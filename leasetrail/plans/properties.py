@@ -11,7 +11,7 @@ from leasetrail.sources.tables import Tables
 from leasetrail.toolkit.graphs import connected_components
 from leasetrail.toolkit.keyed import attach
 from leasetrail.toolkit.neighbours import nearest_points
-from leasetrail.toolkit.ordered import exact_quantiles
+from leasetrail.toolkit.ordered import histogram_quantiles
 
 CELLS_PER_DEGREE = 500
 DENSE_CELL_RENTALS = 3
@@ -23,8 +23,7 @@ _GRID_ORIGIN = _GRID_WIDTH // 2
 
 def relisted_under_new_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find lost homes (same address and unit) that came back under a new url, after how many days and at what rent."""
-    tables = Tables(spark, data_dir)
-    return market.relistings(tables.read_sheet("live_listings"), tables.read_sheet("lost_listings")).drop("first_seen")
+    return market.relistings(*Tables(spark, data_dir).read_sheets()).drop("first_seen")
 
 
 def nearest_comparables(spark: SparkSession, data_dir: str, count: int = 5, radius_m: int = 500) -> DataFrame:
@@ -88,7 +87,8 @@ def rental_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = dense.join(connected_components(touching), "node", "left")
     cells = cells.select("node", F.coalesce("component", "node").alias("hotspot"))
 
-    rents = exact_quantiles(attach(rentals, cells, ["node"], "inner"), ["hotspot"], "price", {"median_rent": 0.5})
+    prices = attach(rentals.groupBy("node", "price").count(), cells, ["node"], "inner")
+    rents = histogram_quantiles(prices, ["hotspot"], "price", {"median_rent": 0.5})
     return rents.join(cells.groupBy("hotspot").count(), "hotspot").select(
         *_cell_of(F.col("hotspot")),
         F.col("count").alias("cell_count"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from leasetrail.functions.web import succeeded
 from leasetrail.operators import extraction, geocoding, history, planner
-from leasetrail.plans.history import read_log
+from leasetrail.plans.inputs import read_log
 from leasetrail.settings import MISSING
 from leasetrail.sources.outputs import OutputFolder
 from leasetrail.sources.tables import Tables
@@ -60,7 +60,7 @@ def extraction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         extraction.latest_pages(fetched)
         .groupBy("run_ts")
-        .agg(F.count("*").alias("record_count"), *(F.count_if(is_found).alias(name) for name, is_found in found.items()))
+        .agg(F.count("*").alias("record_count"), *(F.count_if(found[name]).alias(name) for name in found))
         .unpivot(["run_ts", "record_count"], list(found), "field_name", "found_count")
         .select("run_ts", "field_name", "record_count", "found_count")
         .withColumn("found_share", F.col("found_count") / F.col("record_count"))
@@ -75,6 +75,7 @@ def snapshot_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sightings, runs = read_log(spark, data_dir)
     run_no, baseline = F.col("run_no"), F.col("baseline")
+    preceding = F.slice("series", run_no - BASELINE_RUNS, BASELINE_RUNS)
     series = F.transform(F.sequence(F.lit(1), "run_count"), lambda run: F.coalesce(F.col("by_run")[run], F.lit(0)))
     return (
         history.counted(sightings, runs, ["neighbourhood"])
@@ -88,7 +89,7 @@ def snapshot_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("*", F.posexplode_outer("series").alias("runs_before", "live_count"))
         .where(F.col("runs_before") >= BASELINE_RUNS)
         .join(runs, run_no == F.col("runs_before") + 1)
-        .withColumn("baseline", F.sort_array(F.slice("series", run_no - BASELINE_RUNS, BASELINE_RUNS))[BASELINE_RUNS // 2])
+        .withColumn("baseline", F.sort_array(preceding)[BASELINE_RUNS // 2])
         .select("run_ts", "neighbourhood", "live_count", "baseline")
         .withColumn("is_alert", (baseline >= MIN_BASELINE) & (F.col("live_count") < COLLAPSE_SHARE * baseline))
     )

@@ -65,7 +65,7 @@ def route_transfer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the routes that serve about 1% or more of all routed listings, with their reach estimated by sketches."""
     legs = Tables(spark, data_dir).read("trip_legs")
-    listings = F.hll_sketch_estimate(F.hll_sketch_agg("url", _SKETCH_LOG_SIZE))
+    listings = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("url"), _SKETCH_LOG_SIZE))
     reach = itineraries.rides(legs).groupBy("route").agg(listings.alias("approx_listings"))
     return reach.where(F.col("approx_listings") >= legs.agg(listings * (BUSY_SHARE * _BUSY_MARGIN)).scalar())
 

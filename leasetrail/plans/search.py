@@ -21,8 +21,7 @@ def search_filter(spark: SparkSession, data_dir: str, spec: SearchSpec = CONFIGU
 def search_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all available rentals in address order and cut them into result pages, as the site does."""
     listings = search.for_rent(Tables(spark, data_dir).read("listing_attrs")).where(search.is_available())
-    order = F.asc_nulls_last("raw_address"), F.asc("url")
-    numbered = with_row_numbers(listings.select("url", "raw_address"), "result_no", *order)
+    numbered = with_row_numbers(listings.select("url", "raw_address"), "result_no", *search.result_order())
     before = F.col("result_no") - 1
     return numbered.withColumn("page_skip", before - before % PAGE_SIZE)
 
@@ -37,6 +36,7 @@ def search_url_manifest(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write `search_requests` for the crawler: each saved search's page urls, as deep as it has ever been scanned."""
     tables = Tables(spark, data_dir)
     depths = tables.read("search_pages").groupBy("search_id").agg(F.max("page_skip").alias("depth"))
+    # Offsets are made in chunks, so that a very deep scan is shared among tasks.
     last = F.greatest(F.col("depth"), F.lit(0)).cast("bigint")
     chunk_end = F.least(F.col("chunk") + (_OFFSETS_PER_CHUNK - 1), last)
     requests = (

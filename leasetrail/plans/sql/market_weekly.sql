@@ -9,4 +9,5 @@ WITH weeks AS (
     GROUP BY week_start, neighbourhood
 )
 SELECT w.*, w.median_rent / nullif(p.median_rent, 0) AS rent_ratio
-FROM weeks w LEFT JOIN weeks p ON p.neighbourhood IS NOT DISTINCT FROM w.neighbourhood AND p.week_start = w.week_start - 7
+FROM weeks w
+LEFT JOIN weeks p ON p.neighbourhood IS NOT DISTINCT FROM w.neighbourhood AND p.week_start = w.week_start - 7

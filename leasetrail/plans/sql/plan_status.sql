@@ -20,6 +20,7 @@ WITH faults AS (
     FROM (SELECT plan_id, CASE WHEN json_valid(body) THEN body END AS body FROM plan_responses) r
     LEFT JOIN faults f ON f.plan_id = r.plan_id
 )
-SELECT plan_id, CASE reason WHEN 'ok' THEN 'OK' WHEN 'no_itineraries' THEN 'NO_ROUTE' ELSE 'ERROR' END AS transit_status,
+SELECT plan_id,
+    CASE reason WHEN 'ok' THEN 'OK' WHEN 'no_itineraries' THEN 'NO_ROUTE' ELSE 'ERROR' END AS transit_status,
     reason
 FROM reasons

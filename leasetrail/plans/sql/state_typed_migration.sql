@@ -1,9 +1,11 @@
 -- uses: price_rents, sheet_rows
 SELECT sheet, row_no, url, first_seen, lost_date, rent,
-    [trim(item, ' ') FOR item IN string_split(coalesce(nullif(included, 'None listed'), ''), ',') IF trim(item, ' ') <> '']
+    [trim(item, ' ') FOR item IN string_split(coalesce(nullif(included, 'None listed'), ''), ',')
+        IF trim(item, ' ') <> '']
         AS included_items,
     CASE WHEN min_transfers_duration SIMILAR TO '[0-9]{1,6}\.[0-5][0-9]'
-        THEN min_transfers_duration[:-4]::BIGINT * 3600 + min_transfers_duration[-2:]::INT * 60 END AS min_transfers_sec,
+        THEN min_transfers_duration[:-4]::BIGINT * 3600 + min_transfers_duration[-2:]::INT * 60
+        END AS min_transfers_sec,
     CASE WHEN min_transfers_count SIMILAR TO '[0-9]{1,9}' THEN min_transfers_count::INT END AS min_transfers_count,
     CASE WHEN shortest_duration SIMILAR TO '[0-9]{1,6}\.[0-5][0-9]'
         THEN shortest_duration[:-4]::BIGINT * 3600 + shortest_duration[-2:]::INT * 60 END AS shortest_sec,

@@ -4,7 +4,8 @@ WITH lifetimes AS (
     FROM listing_spells LEFT JOIN listing_attrs USING (url)
 ), steps AS (
     SELECT bedrooms, days,
-        (SELECT count(*) FROM lifetimes o WHERE o.bedrooms IS NOT DISTINCT FROM l.bedrooms AND o.days >= l.days) AS at_risk,
+        (SELECT count(*) FROM lifetimes o
+            WHERE o.bedrooms IS NOT DISTINCT FROM l.bedrooms AND o.days >= l.days) AS at_risk,
         count(lost_date) AS lost_count, count(*) - count(lost_date) AS censored_count
     FROM lifetimes l
     GROUP BY bedrooms, days

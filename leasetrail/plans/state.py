@@ -1,71 +1,43 @@
-"""Looking after the Live and Lost state: storing, exporting, auditing, migrating and rebuilding it."""
-
-from datetime import datetime
+"""Looking after the Live and Lost state: reconciling, exporting, auditing, migrating and rebuilding it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasetrail.functions import display
 from leasetrail.functions.address import with_address_parts
-from leasetrail.functions.times import timestamp, timestamp_text
+from leasetrail.functions.times import timestamp
 from leasetrail.operators import history, reconcile
 from leasetrail.operators.reconcile import State
+from leasetrail.schemas import TIME
 from leasetrail.session import materialize
 from leasetrail.settings import GEOCODE_FAIL, MISSING, NO_ROUTE
-from leasetrail.sources.outputs import Change, OutputFolder, Replace
-from leasetrail.sources.schemas import LIVE_STATE, LOST_STATE, SHEET_FIELDS, TIME
+from leasetrail.sources.outputs import OutputFolder, Replace
+from leasetrail.sources.sheet_csv import csv_export
+from leasetrail.sources.state import StateFolder
 from leasetrail.sources.tables import Tables, empty_table
-from leasetrail.toolkit.keyed import attach, latest, stack
+from leasetrail.toolkit.keyed import attach, stack
 
 SHEETS = ("live", "lost")
 
+_SIGHTED_FIELDS = ("raw_address", "price", "sqft", "included")
 _CHANGES = {
     **dict.fromkeys(["url", "state", "change", "raw_address", "price"], "string"),
     **dict.fromkeys(["first_seen", "lost_date"], TIME),
 }
 
 
-class StateFolder(OutputFolder):
-    """An output folder whose `live` and `lost` tables always describe the same run."""
-
-    @property
-    def last_run(self) -> datetime | None:
-        return datetime.fromisoformat(self.notes["last_run"]) if "last_run" in self.notes else None
-
-    def is_pending(self, run_ts: datetime) -> bool:
-        return self.last_run is None or run_ts > self.last_run
-
-    def load(self, sheets_dir: str | None = None) -> State:
-        """The stored state; before the first run, that of the sheets in `sheets_dir`, or else an empty one."""
-        if self.last_run:
-            return State(self.read("live"), self.read("lost"))
-        if sheets_dir is None:
-            return State(empty_table(self.spark, LIVE_STATE), empty_table(self.spark, LOST_STATE))
-        return reconcile.state_of_sheets(*_read_sheets(self.spark, sheets_dir).values())
-
-    def store(self, state: State, run_ts: datetime, **others: Change) -> None:
-        self.publish({"live": Replace(state.live), "lost": Replace(state.lost), **others}, last_run=str(run_ts))
-
-
-def csv_export(live: DataFrame) -> Replace:
-    """Live's sheet columns as CSV with a header."""
-    cells = live.selectExpr(*(f"CAST({name} AS string)" for name in SHEET_FIELDS))
-    return Replace(cells.withColumn("first_seen", timestamp_text(F.col("first_seen"))), "csv")
-
-
 def live_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the Live sheet, one row per url, as the CSV table `live_csv`, and return what a reader gets back.
 
     Every cell survives character for character, except that empty ones read as null. An empty Live leaves the
     previous export in place.
     """
-    sheet = Tables(spark, data_dir).read_sheet("live_listings")
-    export = csv_export(reconcile.current_rows(sheet))
-    if sheet.where(F.col("url").isNotNull()).isEmpty():
-        return export.rows
-    out = OutputFolder(spark, out_dir)
-    out.publish({"live_csv": export})
-    return out.read("live_csv")
+    return _export(Tables(spark, data_dir).read_sheet("live_listings"), OutputFolder(spark, out_dir), "live_csv")
+
+
+def lost_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the Lost sheet as `lost_csv`, like `live_csv_export`, so that its history opens in a spreadsheet too."""
+    return _export(Tables(spark, data_dir).read_sheet("lost_listings"), OutputFolder(spark, out_dir), "lost_csv")
 
 
 def state_reconcile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -77,12 +49,11 @@ def state_reconcile(spark: SparkSession, data_dir: str, out_dir: str | None = No
     tables, folder = Tables(spark, data_dir), StateFolder(spark, out_dir)
     run_ts, _ = history.last_two_runs(tables.read("crawl_runs"))
     if run_ts and folder.is_pending(run_ts):
-        sighted = tables.read("sightings").where((F.col("run_ts") == timestamp(run_ts)) & F.col("url").isNotNull())
-        fields = sighted.select("url", "sighting_id", "raw_address", "price", "sqft", "included")
-        records = with_address_parts(latest(fields, ["url"], "sighting_id"))
+        records = with_address_parts(history.snapshot(tables.read("sightings"), run_ts, _SIGHTED_FIELDS))
         records = records.withColumn("included_count", F.size(display.included_list(F.col("included"))))
         merged = materialize(reconcile.merge_snapshot(folder.load(data_dir), records, run_ts))
-        folder.store(State.split(merged), run_ts, changes=Replace(merged.select(*_CHANGES)))
+        folder.stage_state(State.split(merged), run_ts, changes=Replace(merged.select(*_CHANGES)))
+        folder.publish()
     return folder.read("changes") if "changes" in folder else empty_table(spark, _CHANGES)
 
 
@@ -106,7 +77,7 @@ def lifecycle_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def state_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the saved sheets before a run relies on them: one row per sheet row and invariant that it breaks."""
-    rows = stack(*(sheet.withColumn("sheet", F.lit(name)) for name, sheet in _read_sheets(spark, data_dir).items()))
+    rows = stack(*(sheet.withColumn("sheet", F.lit(name)) for name, sheet in _sheets_by_name(spark, data_dir).items()))
     is_lost, url = F.col("sheet") == "lost", F.col("url")
     last_rows = (
         rows.where(url.isNotNull())
@@ -130,10 +101,40 @@ def state_typed_migration(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     No row is dropped, and every original cell is kept in the struct `original`. Returns the typed columns as stored.
     """
-    sheets, out = _read_sheets(spark, data_dir), OutputFolder(spark, out_dir)
-    typed = {f"typed_{name}": Replace(_typed(sheet, name), expected_rows=sheet.count()) for name, sheet in sheets.items()}
-    out.publish(typed)
-    return stack(*(out.read(table).drop("original") for table in typed))
+    sheets, out = _sheets_by_name(spark, data_dir), OutputFolder(spark, out_dir)
+    out.stage({f"typed_{name}": Replace(_typed(sheet, name)) for name, sheet in sheets.items()})
+    stored = {name: out.read(f"typed_{name}") for name in sheets}
+    for name, sheet in sheets.items():
+        if stored[name].count() != sheet.count():
+            raise RuntimeError(f"The typed table does not have as many rows as the {name} sheet.")
+    out.publish()
+    return stack(*(table.drop("original") for table in stored.values()))
+
+
+def stale_live_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the cells of the Live sheet that no longer match what the latest finished run saw.
+
+    The main job reads a listing only once, so a later change of price or size never reaches the sheet by itself.
+    """
+    tables = Tables(spark, data_dir)
+    run_ts, _ = history.last_two_runs(tables.read("crawl_runs"))
+    stored = reconcile.current_rows(tables.read_sheet("live_listings").select("row_no", "url", *_SIGHTED_FIELDS))
+    sighted = history.snapshot(tables.read("sightings"), run_ts, _SIGHTED_FIELDS)
+    comparisons = [
+        F.struct(F.lit(c).alias("field_name"), stored[c].alias("stored_value"), sighted[c].alias("sighted_value"))
+        for c in _SIGHTED_FIELDS
+    ]
+    stored_value, sighted_value = (F.coalesce(value, F.lit(MISSING)) for value in ("stored_value", "sighted_value"))
+    cells = stored.join(sighted, "url").select("url", F.inline(F.array(*comparisons)))
+    return cells.where(stored_value != sighted_value)
+
+
+def _export(sheet: DataFrame, out: OutputFolder, table: str) -> DataFrame:
+    export = csv_export(reconcile.current_rows(sheet), sheet.drop("row_no").columns)
+    if sheet.where(F.col("url").isNotNull()).isEmpty():
+        return export.rows
+    out.publish({table: export})
+    return out.read(table)
 
 
 def _typed(sheet: DataFrame, name: str) -> DataFrame:
@@ -161,5 +162,5 @@ def _typed(sheet: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _read_sheets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: Tables(spark, data_dir).read_sheet(f"{name}_listings") for name in SHEETS}
+def _sheets_by_name(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return dict(zip(SHEETS, Tables(spark, data_dir).read_sheets()))

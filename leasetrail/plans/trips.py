@@ -102,7 +102,7 @@ def transit_access_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         options.select("url", "duration_sec", "transfers", F.inline_outer("rides"))
         .groupBy("url", "route")
-        .agg(F.min("duration_sec").alias("duration_sec"), F.min("transfers").alias("transfers"), headway.alias("headway"))
+        .agg(*(F.min(c).alias(c) for c in ("duration_sec", "transfers")), headway.alias("headway"))
         .groupBy("url")
         .agg(
             F.min("duration_sec").alias("shortest_sec"),
@@ -161,7 +161,8 @@ def commute_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
         itineraries.itineraries(_legs(spark, data_dir), legs=F.collect_set(timed))
         .groupBy(*PLAN)
         .agg(F.min(F.struct(*SHORTEST, "legs")).alias("trip"))
-        .select(*PLAN, "trip.itin_pos", "trip.duration_sec", total(True).alias("ride_sec"), total(False).alias("access_sec"))
+        .withColumns({"ride_sec": total(riding=True), "access_sec": total(riding=False)})
+        .select(*PLAN, "trip.itin_pos", "trip.duration_sec", "ride_sec", "access_sec")
         .withColumn("wait_sec", F.when(waiting < 0, 0).otherwise(waiting))
     )
 

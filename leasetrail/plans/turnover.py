@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from leasetrail.functions.address import names_a_building, with_address_parts
 from leasetrail.functions.times import week_start
 from leasetrail.operators import history
-from leasetrail.plans.history import read_log
+from leasetrail.plans.inputs import read_log
 from leasetrail.session import materialize
 from leasetrail.sources.tables import Tables
 from leasetrail.toolkit import bitsets
@@ -22,9 +22,9 @@ HORIZON_DAYS = [7, 14, 28]
 def weekly_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the listings that appeared, came back and disappeared in each week that has a finished run."""
     sightings, runs = read_log(spark, data_dir)
-    start = F.struct(F.col("first_seen"), F.when(F.col("spell_no") == 1, "new").otherwise("returned"))
-    moments = F.array(*(m.cast("struct<run_ts:timestamp_ntz,event:string>") for m in (start, F.struct("lost_date", F.lit("lost")))))
-    events = history.spells(sightings, runs).select(F.inline(moments)).dropna()
+    start = F.when(F.col("spell_no") == 1, "new").otherwise("returned")
+    moments = F.create_map(start, "first_seen", F.lit("lost"), "lost_date")
+    events = history.spells(sightings, runs).select(F.explode(moments).alias("event", "run_ts")).dropna()
     return (
         stack(events, runs.select("run_ts"))
         .groupBy(week_start("run_ts").alias("week_start"))

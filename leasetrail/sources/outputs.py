@@ -11,64 +11,46 @@ overwritten or deleted, readers of the previous version are not disturbed either
 import json
 import uuid
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass, field
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leasetrail.schemas import ddl
 from leasetrail.session import in_parallel, scratch_folder
 from leasetrail.sources.files import Location
-from leasetrail.sources.schemas import ddl
 from leasetrail.sources.tables import empty_table
 
-# RFC 4180 quoting, with every cell kept character for character.
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "csv": {
-        "header": "true",
-        "encoding": "UTF-8",
-        "escape": '"',
-        "lineSep": "\n",
-        "multiLine": "true",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
-}
-
 
 @dataclass(frozen=True)
-class Replace:
-    """`rows` become the whole table, provided that the written files hold `expected_rows` if that is given."""
+class Change:
+    """New rows for a table, and the format and options with which its files are written and read."""
 
     rows: DataFrame
+    _: KW_ONLY
     format: str = "parquet"
-    expected_rows: int | None = None
+    options: Mapping[str, Any] = field(default_factory=dict)
+
+
+class Replace(Change):
+    """`rows` become the whole table."""
 
 
 @dataclass(frozen=True)
-class Append:
+class Append(Change):
     """`rows` are added as the part `name`; appending under the same name again replaces just that part."""
 
-    rows: DataFrame
     name: str
-    format: str = "parquet"
 
 
-@dataclass(frozen=True)
-class ReplaceRuns:
+class ReplaceRuns(Change):
     """`rows` are stored partitioned by their run_ts, and other runs are kept.
 
-    A run that occurs in any table of a publication is replaced in all of them, also where it has no rows any more.
+    A run that occurs in any of the tables staged together is replaced in all, also where it has no rows any more.
     """
 
-    rows: DataFrame
-    format: str = "parquet"
-
-
-Change = Replace | Append | ReplaceRuns
-
 
 class OutputFolder:
     """The latest version of an output folder. Without a path, a new folder in the shared scratch space is used."""
@@ -86,39 +68,42 @@ class OutputFolder:
         """The names of the tables."""
         return iter(self._tables)
 
-    def folders(self, table: str) -> list[str]:
-        """The folders that hold the table's current files."""
-        return [f"{self.path}/{part}" for part in self._tables[table]["parts"].values()]
+    def folders(self, table: str, part: str | None = None) -> list[str]:
+        """The folders that hold the table's current files, or those of one appended part."""
+        parts = self._tables[table]["parts"]
+        return [f"{self.path}/{folder}" for name, folder in parts.items() if part in (None, name)]
 
-    def read(self, table: str) -> DataFrame:
-        """The table's rows, read with the schema that was declared when it was published."""
-        entry, folders = self._tables[table], self.folders(table)
+    def read(self, table: str, part: str | None = None) -> DataFrame:
+        """The rows of a table or of one appended part, read with the schema with which they were written."""
+        entry, folders = self._tables[table], self.folders(table, part)
         if not folders:
             return empty_table(self.spark, entry["columns"])
-        return self.spark.read.load(folders, entry["format"], ddl(entry["columns"]), **FORMAT_OPTIONS[entry["format"]])
+        return self.spark.read.load(folders, entry["format"], ddl(entry["columns"]), **entry["options"])
 
     def save(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as stored."""
         self.publish({table: Replace(rows)})
         return self.read(table)
 
-    def publish(self, changes: Mapping[str, Change], **notes: Any) -> None:
-        """Apply all changes and record the notes as one new version; fails if another writer got there first."""
-        version = self.version + 1
-        folder = f"{version:08d}-{uuid.uuid4().hex[:8]}"
+    def stage(self, changes: Mapping[str, Change], **notes: Any) -> None:
+        """Write changes and take notes for the next version. Until it is published, only this object sees them."""
+        folder = f"{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
         writes = [partial(self._write, change, f"{table}/{folder}") for table, change in changes.items()]
         written = dict(zip(changes, in_parallel(self.spark, writes)))
         replaced = {name for parts in written.values() for name in parts}
-
-        tables = dict(self._tables)
         for table, change in changes.items():
-            earlier = tables[table]["parts"] if table in tables and not isinstance(change, Replace) else {}
-            kept = {name: folder for name, folder in earlier.items() if name not in replaced}
-            parts = kept | written[table]
-            tables[table] = {"format": change.format, "columns": dict(change.rows.dtypes), "parts": parts}
-        notes = self.notes | notes
-        self._manifest(version).create_text(json.dumps({"tables": tables, "notes": notes}, indent=1))
-        self.version, self._tables, self.notes = version, tables, notes
+            earlier = self._tables[table]["parts"] if table in self and not isinstance(change, Replace) else {}
+            kept = {name: part for name, part in earlier.items() if name not in replaced}
+            layout = {"format": change.format, "options": change.options, "columns": dict(change.rows.dtypes)}
+            self._tables[table] = {**layout, "parts": kept | written[table]}
+        self.notes |= notes
+
+    def publish(self, changes: Mapping[str, Change] | None = None, **notes: Any) -> None:
+        """Make these and all staged changes the new version; fails if another writer got there first."""
+        self.stage(changes or {}, **notes)
+        manifest = json.dumps({"tables": self._tables, "notes": self.notes}, indent=1)
+        self._manifest(self.version + 1).create_text(manifest)
+        self.version += 1
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and abandoned writes, for a retention job to expire."""
@@ -135,16 +120,10 @@ class OutputFolder:
 
     def _write(self, change: Change, target: str) -> dict[str, str]:
         """Write one change below `target` and return its parts by name."""
-        path, options = f"{self.path}/{target}", FORMAT_OPTIONS[change.format]
+        path, options = f"{self.path}/{target}", change.options
         if isinstance(change, ReplaceRuns):
             by_run = change.rows.withColumn("run", F.translate(F.col("run_ts").cast("string"), " -:", "T"))
             by_run.hint("rebalance", "run").write.save(path, change.format, partitionBy="run", **options)
             return {name: f"{target}/{name}" for name in Location(self.spark, path).children()}
         change.rows.write.save(path, change.format, **options)
-        if isinstance(change, Append):
-            return {change.name: target}
-        if change.expected_rows is not None:
-            stored_rows = self.spark.read.load(path, change.format, change.rows.schema, **options).count()
-            if stored_rows != change.expected_rows:
-                raise RuntimeError(f"{path} holds {stored_rows} rows instead of {change.expected_rows}.")
-        return {target: target}
+        return {change.name if isinstance(change, Append) else target: target}

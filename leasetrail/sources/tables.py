@@ -5,8 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leasetrail.schemas import TABLES, ddl
 from leasetrail.sources.files import Location
-from leasetrail.sources.schemas import TABLES, ddl
 
 # Compressed bytes per core below which a table may have too few row groups to keep every core busy.
 SMALL_TABLE_BYTES_PER_CORE = 16 * 2**20
@@ -48,6 +48,10 @@ class Tables:
         self.check_schema(name)
         return self.read(name)
 
+    def read_sheets(self) -> tuple[DataFrame, DataFrame]:
+        """The Live and the Lost sheet."""
+        return self.read_sheet("live_listings"), self.read_sheet("lost_listings")
+
     def check_schema(self, name: str) -> None:
         """Raise unless the files hold every declared column; Spark would silently read a missing one as null."""
         stored = dict(self.spark.read.parquet(self.path(name)).dtypes)

@@ -22,6 +22,7 @@ from leasetrail.toolkit.keyed import stack
 HEALTH_WINDOW = "10 minutes"
 PLAN_FOLLOWS_WITHIN = timedelta(hours=1)
 
+_FETCH = ["fetch_id", "fetched_ts", "http_status"]
 _TOO_MANY_REQUESTS = 429
 
 
@@ -30,8 +31,8 @@ def stream_listing_upsert(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     Records are ranked by their fetch_id, so neither a failed fetch nor an older one that arrives late replaces one.
     """
-    out = OutputFolder(spark, out_dir)
-    fetched = extraction.fetches(read_feed(Tables(spark, data_dir), "detail_pages", out))
+    tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
+    fetched = extraction.fetches(read_feed(tables, "detail_pages", [*_FETCH, "run_ts", "url", "html"], out))
     records = extraction.listing_records(extraction.parse_pages(fetched))
     return UpsertTable(out, "listings", ["url"], version="fetch_id").follow(records, "append")
 
@@ -45,11 +46,11 @@ def stream_fetch_health(spark: SparkSession, data_dir: str, out_dir: str | None
         "timeout_count": status.isNull(),
         "other_count": ~succeeded(status) & (status != _TOO_MANY_REQUESTS),
     }
-    fetches = read_feed(Tables(spark, data_dir), "detail_pages", out).select("fetch_id", "fetched_ts", "http_status")
+    fetches = read_feed(Tables(spark, data_dir), "detail_pages", _FETCH, out)
     windows = (
         deduplicate(fetches)
         .groupBy(F.window("fetched_ts", HEALTH_WINDOW)["start"].alias("window_start"))
-        .agg(F.count("*").alias("fetch_count"), *(F.count_if(applies).alias(name) for name, applies in outcomes.items()))
+        .agg(F.count("*").alias("fetch_count"), *(F.count_if(outcomes[name]).alias(name) for name in outcomes))
     )
     return UpsertTable(out, "fetch_health", ["window_start"]).follow(windows, "update")
 
@@ -61,14 +62,16 @@ def stream_listing_plan_join(spark: SparkSession, data_dir: str, out_dir: str |
     each fetch at once as unmatched, and a pair that turns up at any later time overrides that row.
     """
     tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
-    pages = extraction.fetches(read_feed(tables, "detail_pages", out)).where("ok")
+    pages = extraction.fetches(read_feed(tables, "detail_pages", [*_FETCH, "url"], out)).where("ok")
     pages = deduplicate(pages.select("fetch_id", "url", "fetched_ts"))
-    plans = read_feed(tables, "plan_responses", out).where(F.col("dest_code") == MAIN_DESTINATION)
+    plans = read_feed(tables, "plan_responses", ["plan_id", "url", "dest_code", "fetched_ts"], out)
+    plans = plans.where(F.col("dest_code") == MAIN_DESTINATION)
     plans = deduplicate(plans.select("plan_id", "url", F.col("fetched_ts").alias("planned_ts")))
 
     # With the hour in the join key, a url that is fetched all the time is not compared with its whole past.
     fetched, planned = F.col("fetched_ts"), F.col("planned_ts")
-    page_hour, plan_hour = (F.floor(epoch_seconds(at) / PLAN_FOLLOWS_WITHIN.total_seconds()) for at in (fetched, planned))
+    period = PLAN_FOLLOWS_WITHIN.total_seconds()
+    page_hour, plan_hour = (F.floor(epoch_seconds(moment) / period) for moment in (fetched, planned))
     pairs = (
         pages.withColumn("hour", F.explode(F.array(page_hour, page_hour + 1)))
         .join(plans.withColumn("hour", plan_hour), ["url", "hour"])

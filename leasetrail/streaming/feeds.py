@@ -1,34 +1,39 @@
 """Reading an input table as a file stream, and running a stream until it has caught up."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from leasetrail.schemas import TABLES, ddl
 from leasetrail.sources.files import Location
-from leasetrail.sources.outputs import OutputFolder
-from leasetrail.sources.schemas import TABLES, ddl
+from leasetrail.sources.outputs import OutputFolder, Replace
 from leasetrail.sources.tables import Tables
 
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 2000
 
-_BYTES_PER_PIECE = 2**18
+_MIN_ROWS_PER_PIECE = 500
 
+# By default Spark ignores a file that is a week older than the newest one.
+_ANY_AGE = "36500d"
 
-def read_feed(tables: Tables, name: str, out: OutputFolder) -> DataFrame:
-    """The table's files as a stream. A backlog is worked off in several batches, so that a stop loses little work.
+
+def read_feed(tables: Tables, name: str, columns: Sequence[str], out: OutputFolder) -> DataFrame:
+    """Columns of the table's files as a stream. A backlog takes several batches, so that a stop loses little work.
 
     A table that is a folder is read where it is, and files added later are picked up by the next start. A table that
     is one archive file is first cut into pieces below `out`.
     """
     spark, folder = tables.spark, tables.path(name)
     if Location(spark, folder).is_file():
-        folder = _cut_into_pieces(tables, name, OutputFolder(spark, f"{out.path}/inbox"))
-    files_per_batch = min(math.ceil(Location(spark, folder).count_files("*.parquet") / MIN_BATCHES), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", max(files_per_batch, 1)).parquet(folder)
+        folder = _cut_into_pieces(tables, name, columns, OutputFolder(spark, f"{out.path}/inbox"))
+    backlog = Location(spark, folder).count_files("*.parquet")
+    files_per_batch = min(math.ceil(backlog / MIN_BATCHES), MAX_FILES_PER_BATCH) or MAX_FILES_PER_BATCH
+    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxFileAge", _ANY_AGE).parquet(folder).select(*columns)
 
 
 def deduplicate(stream: DataFrame) -> DataFrame:
@@ -65,10 +70,11 @@ def _catch_up(writer: DataStreamWriter, out: OutputFolder) -> None:
     writer.option("checkpointLocation", f"{out.path}/checkpoint").trigger(availableNow=True).start().awaitTermination()
 
 
-def _cut_into_pieces(tables: Tables, name: str, inbox: OutputFolder) -> str:
+def _cut_into_pieces(tables: Tables, name: str, columns: Sequence[str], inbox: OutputFolder) -> str:
     """The folder with the archive's rows as several files. It is written once, because the checkpoint names them."""
     if name not in inbox:
-        size = Location(tables.spark, tables.path(name)).size()
-        per_batch = min(math.ceil(size / (MIN_BATCHES * _BYTES_PER_PIECE)), tables.spark.sparkContext.defaultParallelism)
-        inbox.save(name, tables.read(name).repartition(MIN_BATCHES * per_batch))
+        rows = tables.read(name).select(*columns)
+        rows_per_batch = max(rows.count() / MIN_BATCHES, 1)
+        pieces = min(math.ceil(rows_per_batch / _MIN_ROWS_PER_PIECE), tables.spark.sparkContext.defaultParallelism)
+        inbox.publish({name: Replace(rows, options={"maxRecordsPerFile": math.ceil(rows_per_batch / pieces)})})
     return inbox.folders(name)[0]

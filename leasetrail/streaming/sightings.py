@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from leasetrail.functions.display import rent
 from leasetrail.functions.times import day_number
 from leasetrail.operators import history
+from leasetrail.schemas import MONEY, TABLES
 from leasetrail.session import materialize
 from leasetrail.sources.outputs import Append, OutputFolder, Replace
-from leasetrail.sources.schemas import MONEY, TABLES
 from leasetrail.sources.tables import Tables, empty_table
 from leasetrail.streaming.feeds import append_to_files, deduplicate, for_each_batch, read_feed
 from leasetrail.streaming.upserts import MAX_PARTS, UpsertTable
@@ -44,7 +44,7 @@ def stream_snapshot_reconcile(spark: SparkSession, data_dir: str, out_dir: str |
         run_count, runs = finished_count(), history.finished_runs(tables.read("crawl_runs"))
         out.publish({"listings": Replace(history.with_current_state(sighted, runs))}, finished_runs=run_count)
 
-    for_each_batch(read_feed(tables, "sightings", out).select("url", "run_ts"), out, merge)
+    for_each_batch(read_feed(tables, "sightings", ["url", "run_ts"], out), out, merge)
     if out.notes.get("finished_runs") != finished_count():
         merge(empty_table(spark, TABLES["sightings"]))
     return out.read("listings").where(F.col("state").isNotNull()).select("url", "state", "first_seen", "lost_date")
@@ -53,11 +53,11 @@ def stream_snapshot_reconcile(spark: SparkSession, data_dir: str, out_dir: str |
 def stream_new_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append every sighted url that is not on the Live sheet to `fetch_queue` exactly once, noting if it was lost."""
     tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
-    live, lost = (tables.read_sheet(name).select("url").dropna() for name in ("live_listings", "lost_listings"))
+    live, lost = (sheet.select("url").dropna() for sheet in tables.read_sheets())
     on_sheets = stack(live.withColumn("is_live", F.lit(True)), lost.withColumn("is_live", F.lit(False)))
     known = materialize(on_sheets.groupBy("url").agg(F.bool_or("is_live").alias("is_live")))
     announcements = (
-        deduplicate(read_feed(tables, "sightings", out).select("url").dropna())
+        deduplicate(read_feed(tables, "sightings", ["url"], out).dropna())
         .join(known, "url", "left")
         .where(~F.col("is_live").eqNullSafe(True))
         .select("url", F.col("is_live").isNotNull().alias("was_lost"))
@@ -73,7 +73,7 @@ def stream_price_drops(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = OutputFolder(spark, out_dir)
     peak, current = F.col("peak_rent"), F.col("newest.rent")
     watch = (
-        read_feed(Tables(spark, data_dir), "sightings", out)
+        read_feed(Tables(spark, data_dir), "sightings", ["sighting_id", "run_ts", "url", "price"], out)
         .withColumn("rent", rent(F.col("price")))
         .where(F.col("url").isNotNull() & (F.col("rent") > 0))
         .groupBy("url")
@@ -96,32 +96,32 @@ def stream_weekly_supply(spark: SparkSession, data_dir: str, out_dir: str | None
     `counted` holds as bitmaps the windows in which each url has been counted. A batch adds to the counts only what
     those lack, and both tables are published together, so a batch that comes twice adds nothing.
     """
-    out, member = OutputFolder(spark, out_dir), ["neighbourhood", "url", "word"]
-
-    def add(sightings: DataFrame, batch_id: int | None = None) -> None:
-        day = day_number("run_ts")
-        windows = sightings.withColumn("window", F.explode(F.sequence(day - (SUPPLY_WINDOW_DAYS - 1), day)))
-        fresh = bitsets.pack(windows.where(F.col("url").isNotNull()), member[:-1], "window")
-        if "counted" in out:
-            both = stack(fresh, out.read("counted").withColumnRenamed("bits", "known"))
-            unknown = F.bit_or("bits").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("known"))))
-            fresh = both.groupBy(*member).agg(unknown.alias("bits")).where(F.col("bits") != 0)
-        fresh = materialize(fresh)
-
-        counts = fresh.select("neighbourhood", F.explode(bitsets.unpack(F.col("word"), F.col("bits"))).alias("window"))
-        counts = counts.groupBy(F.date_from_unix_date("window").alias("window_start"), "neighbourhood").agg(
-            F.count("*").alias("listing_count")
-        )
-        counted = Append(fresh, f"version {out.version + 1}")
-        if "counted" in out:
-            counts = counts.unionByName(out.read("weekly_supply")).groupBy("window_start", "neighbourhood")
-            counts = counts.agg(F.sum("listing_count").alias("listing_count"))
-            if len(out.folders("counted")) >= MAX_PARTS:
-                counted = Replace(fresh.unionByName(out.read("counted")).groupBy(*member).agg(F.bit_or("bits").alias("bits")))
-        out.publish({"counted": counted, "weekly_supply": Replace(counts)})
-
-    feed = read_feed(Tables(spark, data_dir), "sightings", out)
-    for_each_batch(feed.select("neighbourhood", "url", "run_ts"), out, add)
+    out = OutputFolder(spark, out_dir)
+    feed = read_feed(Tables(spark, data_dir), "sightings", ["neighbourhood", "url", "run_ts"], out)
+    for_each_batch(feed, out, lambda sightings, batch_id: _add_supply(out, sightings))
     if "weekly_supply" not in out:
-        add(empty_table(spark, TABLES["sightings"]))
+        _add_supply(out, empty_table(spark, TABLES["sightings"]))
     return out.read("weekly_supply")
+
+
+def _add_supply(out: OutputFolder, sightings: DataFrame) -> None:
+    member, day, part = ["neighbourhood", "url", "word"], day_number("run_ts"), f"after version {out.version}"
+    windows = sightings.withColumn("window", F.explode(F.sequence(day - (SUPPLY_WINDOW_DAYS - 1), day)))
+    fresh = bitsets.pack(windows.where(F.col("url").isNotNull()), ["neighbourhood", "url"], "window")
+    if "counted" in out:
+        oldest_word = sightings.agg(bitsets.word_of(F.min(day) - SUPPLY_WINDOW_DAYS)).scalar()
+        both = stack(fresh, out.read("counted").where(F.col("word") >= oldest_word).withColumnRenamed("bits", "known"))
+        unknown = F.bit_or("bits").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("known"))))
+        fresh = both.groupBy(*member).agg(unknown.alias("bits")).where(F.col("bits") != 0)
+    out.stage({"counted": Append(fresh, part)})
+
+    starts = F.transform(bitsets.unpack(F.col("word"), F.col("bits")), F.date_from_unix_date)
+    added = out.read("counted", part).select(
+        F.explode(starts).alias("window_start"), "neighbourhood", F.lit(1).alias("listing_count")
+    )
+    counts = stack(added, out.read("weekly_supply")) if "weekly_supply" in out else added
+    counts = counts.groupBy("window_start", "neighbourhood").agg(F.sum("listing_count").alias("listing_count"))
+    out.publish({"weekly_supply": Replace(counts)})
+
+    if len(out.folders("counted")) > MAX_PARTS:
+        out.save("counted", out.read("counted").groupBy(*member).agg(F.bit_or("bits").alias("bits")))

@@ -12,10 +12,16 @@ _WORD_BITS = 1 << _WORD_SHIFT
 def pack(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     """Each key's distinct numbers as rows of `word` and `bits`, built by a fixed-width hash aggregation."""
     bit = F.expr(f"shiftleft(1L, pmod({number}, {_WORD_BITS}))")
-    return rows.groupBy(*keys, F.shiftright(number, _WORD_SHIFT).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return rows.groupBy(*keys, word_of(F.col(number)).alias("word")).agg(F.bit_or(bit).alias("bits"))
+
+
+def word_of(number: Column) -> Column:
+    return F.shiftright(number, _WORD_SHIFT)
 
 
 def unpack(word: Column, bits: Column) -> Column:
     """The numbers in one word, ascending."""
-    offsets = F.filter(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1)), lambda offset: F.getbit(bits, offset) == 1)
+    digits = F.bin(bits)
+    lowest, highest = F.length(F.substring_index(digits, "1", -1)), F.length(digits) - 1
+    offsets = F.filter(F.sequence(lowest, highest), lambda offset: F.getbit(bits, offset) == 1)
     return F.transform(offsets, lambda offset: F.shiftleft(word, _WORD_SHIFT) + offset)

@@ -49,6 +49,11 @@ def place_points(points: DataFrame, cells: DataFrame) -> DataFrame:
     return placed.withColumns(columns).drop("_grid")
 
 
+def is_whole_map() -> Column:
+    """Whether the row's cell is the single one that a box without any bounds gets."""
+    return (F.col("lat_level") == _TOP_LEVEL) & (F.col("lon_level") == _TOP_LEVEL)
+
+
 def _step(degrees: Column) -> Column:
     """The finest cell of a coordinate. Step 0 is kept for missing ones, and impossible ones go to the map's ends."""
     on_map = F.greatest(F.least(degrees, F.lit(255.0)), F.lit(-255.0))
@@ -93,8 +98,8 @@ def _subdivide(cells: DataFrame, chosen: Column) -> DataFrame:
         splits = F.col("_chosen") & level.between(1, _TOP_LEVEL - 1)
         children = F.when(splits, _CHILDREN_PER_AXIS).otherwise(1)
         finer = F.when(splits, level - _BITS_PER_LEVEL).otherwise(level)
-        cells = cells.withColumns({"_first": cell * children, "_last": (cell + 1) * children - 1, f"{axis}_level": finer})
-        cells = _explode_axis(cells, axis, F.col("_first"), F.col("_last"))
+        cells = cells.withColumns({"_first": cell * children, "_children": children, f"{axis}_level": finer})
+        cells = _explode_axis(cells, axis, F.col("_first"), F.col("_first") + F.col("_children") - 1)
     return cells
 
 

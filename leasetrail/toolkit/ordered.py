@@ -45,7 +45,7 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles:
 def histogram_quantiles(
     histogram: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """`exact_quantiles` of rows that are already counted, in `count`, per group and value.
+    """`exact_quantiles` of rows that each stand for `count` equal values.
 
     Spark's `percentile` holds all of a group's distinct values in one task's memory. Here the band totals tell which
     bands hold the wanted ranks, and only the values in those are put in order.

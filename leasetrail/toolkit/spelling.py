@@ -37,7 +37,7 @@ def close_spellings(texts: DataFrame, known: DataFrame, max_edits: int, bucket_s
         texts, known = _split(texts, displaced, len(segments)), _split(known, in_place, len(segments))
         sizes = known.where(F.length("rest") > max_edits).groupBy("bucket").count()
         crowded = materialize(sizes.where(F.col("count") > bucket_size).select("bucket"))
-        partners = known.join(crowded, "bucket", "left_anti").select("block", "bucket", F.col("text").alias("known_text"))
+        partners = known.join(crowded, "bucket", "left_anti").withColumnRenamed("text", "known_text").drop("rest")
         pairs.append(texts.join(partners.hint("merge"), ["block", "bucket"]).select("block", "text", "known_text"))
         if crowded.isEmpty():
             break

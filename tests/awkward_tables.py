@@ -9,12 +9,14 @@ import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+from leasetrail.operators.history import TRACKED_FIELDS
+from leasetrail.schemas import TRANSIT_CELLS
 from leasetrail.settings import SITE_URL
-from leasetrail.sources.schemas import TRANSIT_CELLS
 from tests.support import url
 
 # 02:30 on 9 March 2025 does not exist in the tests' session time zone.
-LOGGED_RUNS = [datetime(2025, 3, 9, 2, 30) + timedelta(days=d) for d in (-90, -83, -70, -69.5, -60, -41, -30, -29, -22, -15, -14, -8, -7, -1, 0, 1)]
+LOGGED_DAYS = (-90, -83, -70, -69.5, -60, -41, -30, -29, -22, -15, -14, -8, -7, -1, 0, 1)
+LOGGED_RUNS = [datetime(2025, 3, 9, 2, 30) + timedelta(days=days) for days in LOGGED_DAYS]
 CAPTURED_RUNS = [datetime(2025, 3, 12, 6, 0, 0, 250_000 * (d % 2)) + timedelta(days=d) for d in range(6)]
 
 URLS = [url(number) for number in range(36)] + [url("é"), url("\U0001f3e0"), url("Ａ"), url("1/"), url("1?a=1&b=2")]
@@ -22,20 +24,24 @@ STATUSES = [200] * 8 + [204, 299, 199, 300, 404, 429, 500, None]
 ADDRESSES = [
     *["1 Tower St"] * 6,
     *["1 TOWER ST #4", "1 Tower Street Unit 4", "1 Tower\tSt (rear) UPPER upper", "1 Towr St", "12 St Clair Ave W"],
-    *["Unit 5, 7 Élm Rd , , Toronto", "7 Élm Rd. 2nd  Floor", "9 Stéphane Dr Apt.3F bsmt", "Élm Rd", "N/A", "", "  ", None],
+    *["Unit 5, 7 Élm Rd , , Toronto", "7 Élm Rd. 2nd  Floor", "9 Stéphane Dr Apt.3F bsmt"],
+    *["Élm Rd", "N/A", "", "  ", None],
     *["٣ Elm Ct ٢F", '3 "Oak" Ln\\', "main 2nd floor floor 8 Gdns Upper", "5 Pine Cres (open", "#7 - 5 Pine Cres"],
 ]
 CLEAN_ADDRESSES = [
     *["1 Tower Street"] * 4,
-    *["1 TOWER Street", "1 Towr Street", "1 Tower Stret.", "11 Tower Street", "Tower Street", "12 Street Clair Avenue W"],
+    *["1 TOWER Street", "1 Towr Street", "1 Tower Stret.", "11 Tower Street"],
+    *["Tower Street", "12 Street Clair Avenue W"],
     *[", 7 Élm Road, Toronto", "7 Élm Road.", "7 Élm Road", "élm road", "- 5 Pine Crescent", "5", "5 ", "N/A", "", ","],
 ]
-PRICES = ["$2,000", "$2000/mo", "$1,900", "$1,899.99", "1,750 - 2,500", "$2,500.005", "$0", "Call", "", None, "9" * 11, ",5,"]
+PRICES = ["$2,000", "$2000/mo", "$1,900", "$1,899.99", "1,750 - 2,500", "$2,500.005"]
+PRICES += ["$0", "Call", "", None, "9" * 11, ",5,"]
 SIZES = ["700-799", "1,050", "900+", "< 700", "N/A", "0", "800-700", "1234567", "7 00", "700\n", "-5", "<5+", "", None]
 INCLUDED = ["Heat, Water", "heat,HEAT , Gym", "None listed", "none listed, Gym", " ,\tHeat,", "", None]
 NEIGHBOURHOODS = ["Hub"] * 12 + ["hub", "Hub ", "Près", "", None]
 DURATION_CELLS = ["0.40", "0.40", "1.05", "999999.59", "0.4", "0.60", "1.05\n", "N/A", "No Route", "Geocode Fail", None]
-TEXT_CELLS = ["0", "2", "007", "1234567890", "N/A", "[1, 2]", ' say "hi" ', "a\r\nb\rc\nd", "\\", '\\"', "#x", "\0", "", None]
+TEXT_CELLS = ["0", "2", "007", "1234567890", "N/A", "[1, 2]", ' say "hi" ']
+TEXT_CELLS += ["a\r\nb\rc\nd", "\\", '\\"', "#x", "\0", "", None, "x\ry", '""']
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
@@ -159,7 +165,8 @@ def _detail_capture(rng: random.Random) -> dict:
 
 def _lookup(rng: random.Random) -> dict:
     def coordinate():
-        return rng.choice([rng.uniform(-100, 100), f"{rng.uniform(43, 44):.5f}"] * 4 + [0, " +4.3e1 ", ".5", "NaN", "1e999", "4d", "", None, True, [1]])
+        odd = [0, " +4.3e1 ", ".5", "NaN", "1e999", "4d", "", None, True, [1]]
+        return rng.choice([rng.uniform(-100, 100), f"{rng.uniform(43, 44):.5f}"] * 4 + odd)
 
     place = {"lat": coordinate(), "lon": coordinate()}
     hit = json.dumps([place, {"lat": 1, "lon": 1}])
@@ -180,14 +187,15 @@ def _plan_capture(rng: random.Random) -> dict:
         times = {"startTime": fields["start_ms"] or 0, "endTime": fields["end_ms"]}
         return spoiled({"mode": fields["leg_mode"], **times, "route": rng.choice([route, route, None])}, 0.03)
 
-    options = [
-        spoiled({"duration": rng.choice([-61, 600, 600, 3599, 3665]), "legs": [leg() for _ in range(rng.randrange(5))]}, 0.03)
-        for _ in range(rng.randrange(6))
-    ]
-    answer = {"data": {"plan": {"itineraries": options}}}
+    def option() -> dict:
+        duration = rng.choice([-61, 600, 600, 3599, 3665])
+        return spoiled({"duration": duration, "legs": [leg() for _ in range(rng.randrange(5))]}, 0.03)
+
+    answer = {"data": {"plan": {"itineraries": [option() for _ in range(rng.randrange(6))]}}}
     body = json.dumps(answer, indent=rng.choice([None, 1]))
     others = [body[:-1], body + "}", json.dumps({**answer, "errors": None}), json.dumps({**answer, "Errors": 1}), None]
-    others += ['{"data": null}', '{"data": []}', '{"data": {"plan": 5}}', '{"data": {"plan": {"itineraries": [null]}}}', "{}", "[]"]
+    others += ['{"data": null}', '{"data": []}', '{"data": {"plan": 5}}']
+    others += ['{"data": {"plan": {"itineraries": [null]}}}', "{}", "[]"]
     body = body if rng.random() < 0.8 else rng.choice(others)
     return _capture(rng, url=rng.choice(URLS), dest_code=rng.choice(["main"] * 4 + ["campus", "Main"]), body=body)
 
@@ -211,7 +219,8 @@ def _trip_legs(rng: random.Random) -> list[dict]:
             duration = rng.choice([0, 899, 900, 1800, 3665]) + 60 * rng.randrange(3)
             place = {"url": listing, "dest_code": destination, "run_ts": run, "itin_pos": itin_pos}
             for leg_pos in rng.sample(range(90), rng.randint(1, 4)):
-                rows.append({**place, "leg_pos": leg_pos, "duration_sec": duration + rng.choice([0, 0, 5]), **_leg(rng)})
+                seconds = duration + rng.choice([0, 0, 5])
+                rows.append({**place, "leg_pos": leg_pos, "duration_sec": seconds, **_leg(rng)})
     for number, names in enumerate([["S2", "a", "b", "c", "d", "7"], ["S1", "a"], ["lone", "apart"]]):
         place = {"url": url(f"X{number}"), "dest_code": "main", "run_ts": LOGGED_RUNS[0], "itin_pos": 0}
         for leg_pos, name in enumerate(names):
@@ -221,7 +230,7 @@ def _trip_legs(rng: random.Random) -> list[dict]:
 
 
 def _sightings(rng: random.Random) -> list[dict]:
-    choices = {"raw_address": ADDRESSES, "neighbourhood": NEIGHBOURHOODS, "price": PRICES, "sqft": SIZES, "included": INCLUDED}
+    choices = dict(zip(TRACKED_FIELDS, (ADDRESSES, NEIGHBOURHOODS, PRICES, SIZES, INCLUDED)))
     rows = []
     for listing in [*URLS, None]:
         fields = {name: rng.choice(values) for name, values in choices.items()}
@@ -238,10 +247,12 @@ def _attributes(rng: random.Random, listing: str) -> dict:
     lat, lon = (centre + rng.uniform(-spread, spread) for centre in (43.66, -79.39))
     if rng.random() < 0.25:
         lat, lon = rng.choice(
-            [(0.0, 0.0), (None, lon), (lat, None), (math.nan, lon), (math.inf, lon), (91.0, 0.0), (0.0, 5.0), (-0.0, 5.0)]
+            [(0.0, 0.0), (None, lon), (lat, None), (math.nan, lon), (math.inf, lon)]
+            + [(91.0, 0.0), (0.0, 5.0), (-0.0, 5.0)]
             + [(10.0, 179.9999), (10.0, -180.0), (89.9999, rng.uniform(-180, 180)), (90.0, 0.0)]
         )
-    price = rng.choice([None, "0", "1", "1750", "2000", "2000", "2500", "2500.01", "25000", f"{rng.uniform(1500, 2600):.2f}"])
+    any_price = f"{rng.uniform(1500, 2600):.2f}"
+    price = rng.choice([None, "0", "1", "1750", "2000", "2000", "2500", "2500.01", "25000", any_price])
     return {
         "url": listing,
         "raw_address": rng.choice([*ADDRESSES, *(f"{rng.randrange(60)} Long Rd" for _ in range(20))]),
@@ -296,4 +307,5 @@ def _params(rng: random.Random) -> list[dict | None]:
     }
     names = rng.choices([*values, "latitude", "longitude"], k=rng.randrange(6))
     entries = [{"param": name, "vals": rng.choices([*values[name], None], k=rng.randrange(4))} for name in names]
-    return entries + rng.choices([None, {"param": "price", "vals": None}, {"param": "$skip", "vals": None}], k=rng.randrange(2))
+    hollow = [None, {"param": "price", "vals": None}, {"param": "$skip", "vals": None}]
+    return entries + rng.choices(hollow, k=rng.randrange(2))

@@ -152,7 +152,7 @@ def scans(tables: dict) -> list[dict]:
 
 
 def snapshot_discover(tables: dict) -> list[dict]:
-    seen = {(scan["run_ts"], url, scan["run_complete"]) for scan in scans(tables) for page in scan["read"] for url in page}
+    seen = {(s["run_ts"], url, s["run_complete"]) for s in scans(tables) for page in s["read"] for url in page}
     return [dict(zip(("run_ts", "url", "run_complete"), row)) for row in seen]
 
 

@@ -67,7 +67,8 @@ def saved_search_counts(tables: dict) -> list[dict]:
         entries = [entry for entry in search["params"] if entry]
         matches = [listing for listing in tables["listing_attrs"] if all(meets(listing, entry) for entry in entries)]
         price, url = min(((m["price"], m["url"]) for m in matches if m["price"] is not None), default=(None, None))
-        rows.append({"search_id": search["search_id"], "match_count": len(matches), "min_price": price, "cheapest_url": url})
+        found = {"match_count": len(matches), "min_price": price, "cheapest_url": url}
+        rows.append({"search_id": search["search_id"], **found})
     return rows
 
 
@@ -78,7 +79,7 @@ def search_url_manifest(tables: dict) -> list[dict]:
         entries += [] if "$skip" in dict(entries) else [("$skip", [])]
         deepest = max([0, *(capture["page_skip"] for capture in captures.get(search["search_id"], []))])
         for skip in range(0, deepest + 1, 100):
-            pairs = [(name, value) for name, values in entries for value in ([str(skip)] if name == "$skip" else values)]
+            pairs = [(name, v) for name, values in entries for v in ([str(skip)] if name == "$skip" else values)]
             query = "&".join("=".join(map(quote_plus, pair)) for pair in pairs if None not in pair)
             request = f"https://rentals.example/listings?{query}"
             rows.append({"search_id": search["search_id"], "page_skip": skip, "request_url": request})
@@ -97,7 +98,8 @@ def geocode_request_queue(tables: dict) -> list[dict]:
         settled = any(runs.hit(t) or (t["http_status"] == 200 and runs.parsed(t["body"]) == []) for t in tries)
         if address not in ("", "N/A") and not settled:
             attempts, last = len({t["lookup_id"] for t in tries}), max((t["fetched_ts"] for t in tries), default=None)
-            rows.append({"address": address, "listing_count": waiting, "attempt_count": attempts, "last_tried_ts": last})
+            counts = {"listing_count": waiting, "attempt_count": attempts}
+            rows.append({"address": address, **counts, "last_tried_ts": last})
     return rows
 
 
@@ -119,7 +121,8 @@ def geocode_fuzzy_match(tables: dict) -> list[dict]:
     known = grouped(filter(house_number, places), house_number)
     for address in {row["address"] for row in tables["live_listings"] + tables["lost_listings"]} - {None, *places}:
         candidates = known.get(house_number(address), [])
-        edits, match = min(((edit_distance(address.lower(), c.lower()), c) for c in candidates), default=(math.inf, None))
+        distances = [(edit_distance(address.lower(), other.lower()), other) for other in candidates]
+        edits, match = min(distances, default=(math.inf, None))
         if edits <= 2:
             lat, lon = places[match]
             rows.append({"address": address, "matched_address": match, "edit_distance": edits, "lat": lat, "lon": lon})

@@ -6,7 +6,7 @@ from fractions import Fraction
 from itertools import pairwise
 from statistics import mean
 
-from leasetrail.sources.schemas import LOSS_FIELDS, SHEET_FIELDS, TRANSIT_CELLS
+from leasetrail.schemas import LOSS_FIELDS, SHEET_FIELDS, TRANSIT_CELLS
 from tests.brute_force import grouped, newest, pages, pick
 
 
@@ -44,6 +44,10 @@ def is_ride(leg: object) -> bool:
     return member(leg, "mode") not in ("WALK", "BICYCLE", "CAR")
 
 
+def route_of(leg: dict) -> str:
+    return next(filter(None, (member(leg, "route", name) for name in ("shortName", "longName"))), leg["mode"])
+
+
 def is_sound(option: object) -> bool:
     if type(member(option, "duration")) is not int or type(legs := option.get("legs", [])) is not list:
         return False
@@ -62,7 +66,7 @@ def trips(body: str | None) -> dict:
         return no_trips("ERROR")
 
     rides = [
-        (position, next(filter(None, (member(leg, "route", "shortName"), member(leg, "route", "longName"))), leg["mode"]), leg)
+        (position, route_of(leg), leg)
         for position, option in enumerate(options)
         for leg in filter(is_ride, option.get("legs", []))
     ]
@@ -156,5 +160,12 @@ def first_run_bootstrap(tables: dict) -> list[dict]:
     return [row for live, _, _ in steps[:1] for row in live.values()]
 
 
+def detail_fetch_queue(tables: dict) -> list[dict]:
+    first = min((scan["run_ts"] for scan in pages.scans(tables) if scan["run_complete"]), default=None)
+    live, lost = ({row["url"] for row in tables[sheet]} for sheet in ("live_listings", "lost_listings"))
+    seen = {row["url"] for row in pages.snapshot_discover(tables) if row["run_ts"] == first}
+    return [{"url": url, "run_ts": first, "was_lost": url in lost} for url in seen - live]
+
+
 def run_summary(tables: dict) -> list[dict]:
     return [summary for _, _, summary in replay(tables)]

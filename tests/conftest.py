@@ -4,8 +4,8 @@ from pathlib import Path
 
 import pytest
 
+from leasetrail.schemas import TABLES
 from leasetrail.session import build_session
-from leasetrail.sources.schemas import TABLES
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 

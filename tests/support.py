@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from leasetrail.definitions import definition
-from leasetrail.sources.schemas import MONEY, TABLES, TIME
+from leasetrail.schemas import MONEY, TABLES, TIME
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -84,7 +84,8 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """The same columns and rows in any order, with floats equal up to rounding."""
 
     def order(row: dict) -> str:
-        return repr([(name, f"{v:.6g}" if isinstance(v, float) else v) for name, v in sorted(row.items(), key=floats_last)])
+        cells = sorted(row.items(), key=floats_last)
+        return repr([(name, f"{value:.6g}" if isinstance(value, float) else value) for name, value in cells])
 
     def floats_last(item: tuple) -> tuple:
         return isinstance(item[1], float), item[0]

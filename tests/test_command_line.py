@@ -3,9 +3,10 @@ import pytest
 
 from leasetrail import __main__ as command_line
 from leasetrail.catalog import jobs
+from leasetrail.schemas import SHEET_FIELDS
 from tests.awkward_tables import CAPTURED_RUNS
 from tests.exact_jobs import expected_rows
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, day, run_definition, url
 
 
 @pytest.fixture
@@ -27,11 +28,12 @@ def test_every_job_is_listed_with_its_purpose(leasetrail):
 
 
 def test_a_report_is_saved_under_its_name(leasetrail, folders, tmp_path):
-    first, second = (leasetrail("run", "search_filter", "--data", folders["sample"], "--out", tmp_path) for _ in range(2))
+    command = ["run", "search_filter", "--data", folders["sample"], "--out", tmp_path]
+    first, second = leasetrail(*command), leasetrail(*command)
     table, folder = second[-1].split("\t")
     assert (second[0], table) == ("version: 2", "search_filter")
     assert_same_rows(pq.read_table(folder).to_pylist(), expected_rows("search_filter", folders["sample"]))
-    assert leasetrail("show", tmp_path, "--unused") == first[-1].split("\t")[1:]
+    assert leasetrail("unused", tmp_path) == first[-1].split("\t")[1:]
 
 
 def test_a_chosen_run_is_applied(leasetrail, folders, tmp_path):
@@ -39,3 +41,15 @@ def test_a_chosen_run_is_applied(leasetrail, folders, tmp_path):
     assert f"last_run: {CAPTURED_RUNS[2]}" in leasetrail("run", "incremental_run", *options)
     with pytest.raises(SystemExit):
         leasetrail("run", "search_filter", *options)
+
+
+def test_a_sheet_saved_as_csv_becomes_an_input_table(leasetrail, tmp_path):
+    headings = ",".join(name.title().replace("n_T", "nT") for name in SHEET_FIELDS)
+    rows = [f'"1 Elm St,\nrear",,,"${rent}",N/A,,2,{url(1)},2025-01-06 06:00:00,0.40,,,,,,,' for rent in (1, 2)]
+    (tmp_path / "live.csv").write_bytes("\r\n".join([headings, *rows, ""]).encode())
+    leasetrail("import-sheet", "live_listings", tmp_path / "live.csv", "--data", tmp_path)
+    cells = {"raw_address": "1 Elm St,\nrear", "price": "$2", "sqft": "N/A", "included_count": 2, "url": url(1)}
+    cells |= {"row_no": 1, "first_seen": day(0), "min_transfers_duration": "0.40"}
+    assert run_definition("current_live", tmp_path) == [dict.fromkeys(SHEET_FIELDS) | cells]
+    with pytest.raises(SystemExit, match="no column for lost_date, status"):
+        leasetrail("import-sheet", "lost_listings", tmp_path / "live.csv", "--data", tmp_path)

@@ -7,9 +7,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from leasetrail.plans.crawl_run import IncompleteSnapshot, apply_run, catch_up_runs, incremental_run, run_summary
-from leasetrail.plans.state import StateFolder, state_reconcile
+from leasetrail.plans.state import state_reconcile
+from leasetrail.schemas import LIVE_STATE, LOST_STATE
 from leasetrail.sources.files import Location
-from leasetrail.sources.schemas import LIVE_STATE, LOST_STATE
+from leasetrail.sources.state import StateFolder
 from tests.awkward_tables import CAPTURED_RUNS
 from tests.exact_jobs import expected_rows
 from tests.support import assert_same_rows, day, records, url, write_tables

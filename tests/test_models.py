@@ -84,7 +84,8 @@ def test_quick_loss_labels_and_nothing_is_learned_from_scored_listings(spark, fo
     }
     dropped = {row["url"] for row in scored[::2]}
     fewer = [sighting for sighting in read_tables(data)["sightings"] if sighting["url"] not in dropped]
-    assert_same_rows(records(predictions.quick_loss_model(spark, changed(data, tmp_path, sightings=fewer))), scored[1::2])
+    rescored = predictions.quick_loss_model(spark, changed(data, tmp_path, sightings=fewer))
+    assert_same_rows(records(rescored), scored[1::2])
 
 
 def test_segments_are_tight_and_settled(spark, folders):
@@ -109,10 +110,11 @@ def test_forecast_is_no_worse_than_repeating_the_last_median(spark, large, tmp_p
 
 def test_forecast_rows_and_that_the_forecast_weeks_are_not_used(spark, folders, tmp_path):
     data = folders["sample"]
-    weeks = [row for row in run_definition("market_weekly", data) if None not in (row["neighbourhood"], row["median_rent"])]
+    weeks = [r for r in run_definition("market_weekly", data) if None not in (r["neighbourhood"], r["median_rent"])]
     mondays = [max(row["week_start"] for row in weeks) - timedelta(weeks=back) for back in range(4)]
     medians = {(row["neighbourhood"], row["week_start"]): row["median_rent"] for row in weeks}
-    last_known = newest((row for row in weeks if row["week_start"] < mondays[-1]), "week_start", lambda r: r["neighbourhood"])
+    past = [row for row in weeks if row["week_start"] < mondays[-1]]
+    last_known = newest(past, "week_start", lambda row: row["neighbourhood"])
     forecast = predictions.rent_forecast(spark, data)
     assert sorted(forecast.drop("forecast_rent").collect()) == sorted(
         (name, monday, medians.get((name, monday)), row["median_rent"])
@@ -140,7 +142,8 @@ def test_rent_index_is_the_least_squares_fit(spark, tmp_path):
         home, listed = {"row_no": number, "address": f"{number} Elm Road"}, day(31 * old_month)
         lost.append({**home, "url": url(number), "first_seen": listed, "lost_date": listed, "price": str(old_rent)})
         live.append({**home, "url": url(f"{number}b"), "first_seen": day(31 * new_month), "price": str(new_rent)})
-    index = sorted(predictions.repeat_rent_index(spark, write_tables(tmp_path, live_listings=live, lost_listings=lost)).collect())
+    data = write_tables(tmp_path, live_listings=live, lost_listings=lost)
+    index = sorted(predictions.repeat_rent_index(spark, data).collect())
 
     design = [[(new == month) - (old == month) for month in (1, 2)] for old, new, _, _ in relets[:4]]
     levels = np.linalg.lstsq(design, [math.log(new / old) for _, _, old, new in relets[:4]])[0]
@@ -184,7 +187,8 @@ def test_rent_quantiles_are_within_a_percent_of_their_rank(spark, folders, table
 def test_busy_routes_are_all_found(spark, large):
     legs = run_definition("routed_legs", large)
     total = len({leg["url"] for leg in legs})
-    reach = {route: len({leg["url"] for leg in used}) for route, used in grouped(legs, lambda leg: leg["route"]).items()}
+    by_route = grouped(legs, lambda leg: leg["route"])
+    reach = {route: len({leg["url"] for leg in used}) for route, used in by_route.items()}
     estimates = dict(routes.approx_busiest_routes(spark, large).collect())
     assert {route for route in reach if route and reach[route] >= 0.01 * total} <= set(estimates)
     assert all(reach[route] >= 0.008 * total for route in estimates)

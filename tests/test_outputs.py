@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from leasetrail.operators import history
 from leasetrail.plans.discovery import snapshot_discover
 from leasetrail.plans.geocoding import upsert_geocodes
-from leasetrail.plans.history import listing_versions_merge, merge_runs, read_log, sightings_ingest
+from leasetrail.plans.history import listing_versions_merge, merge_runs, sightings_ingest
+from leasetrail.plans.inputs import read_log
 from leasetrail.plans.listings import listing_extract
 from leasetrail.plans.planner import plan_status
 from leasetrail.plans.state import live_csv_export, state_typed_migration
+from leasetrail.schemas import SHEET_FIELDS
 from leasetrail.sources.outputs import Append, OutputFolder, Replace
-from leasetrail.sources.schemas import SHEET_FIELDS
 from leasetrail.sources.tables import SchemaMismatch, Tables
 from tests.awkward_tables import LOGGED_RUNS
 from tests.support import assert_same_rows, day, records, run_definition, url, write_tables
@@ -27,14 +28,14 @@ def stored(spark, folder, table: str, *columns: str) -> list:
     return sorted(OutputFolder(spark, folder).read(table).select(*columns).collect())
 
 
-def test_a_failed_write_leaves_every_table_as_it_was(spark, tmp_path):
+def test_a_failed_or_unpublished_write_leaves_every_table_as_it_was(spark, tmp_path):
     out = OutputFolder(spark, tmp_path)
     out.publish({"a": Replace(spark.range(1)), "b": Replace(spark.range(1))}, step=1)
     broken = spark.range(2).select(F.raise_error("disk full").cast("bigint").alias("id"))
     with pytest.raises(SparkRuntimeException):
         out.publish({"a": Replace(spark.range(2)), "b": Replace(broken)}, step=2)
-    with pytest.raises(RuntimeError, match="2 rows instead of 3"):
-        out.publish({"a": Replace(spark.range(2), expected_rows=3)}, step=2)
+    out.stage({"a": Replace(spark.range(2))}, step=2)
+    assert out.read("a").count() == 2
     assert stored(spark, tmp_path, "a", "id") == stored(spark, tmp_path, "b", "id") == [(0,)]
     assert OutputFolder(spark, tmp_path).notes == {"step": 1}
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leasetrail.functions.listing_page import listing_fields, read_listing_page
-from leasetrail.functions.markup import decode_references, listing_links
+from leasetrail.functions.markup import decode_entities, listing_links
 from tests import awkward_tables
 from tests.brute_force import pages
 from tests.support import evaluate, url
@@ -49,7 +49,7 @@ def test_links_read_like_an_element_tree(spark):
     assert [sorted(links) for links in actual] == [sorted(pages.links(html)) for html in htmls]
 
 
-def test_character_references_in_links(spark):
+def test_entities_in_links(spark):
     expected = {
         "a&amp;b&amp;amp;": "a&b&amp;",
         "&#45;&#x2d;&#X00002D&#45": "----",
@@ -57,7 +57,7 @@ def test_character_references_in_links(spark):
         "?x=1&copy=2&region=3&nosuch;&": "?x=1&copy=2&region=3&nosuch;&",
         f"&#0;&#xD800;&#{'9' * 30};&#x{'F' * 30};": "�" * 4,
     }
-    assert evaluate(spark, decode_references(F.col("value")), value=expected) == list(expected.values())
+    assert evaluate(spark, decode_entities(F.col("value")), value=expected) == list(expected.values())
 
 
 def test_huge_and_hostile_pages_are_read_to_the_end(spark):

@@ -104,7 +104,7 @@ def test_close_spellings_finds_every_pair(spark, bucket_size):
         return [stem + rng.choice(["", " st"]) for stem in stems]
 
     typed, known = texts(), texts()
-    sides = (frame(spark, block=["1"] * len(side) + [name], text=[*side, "a"]) for name, side in zip("xy", (typed, known)))
+    sides = (frame(spark, block=["1"] * 150 + [lone], text=[*side, "a"]) for lone, side in zip("xy", (typed, known)))
     expected = {("1", a, b, edits) for a in typed for b in known if (edits := places.edit_distance(a, b)) <= 2}
     assert sorted(close_spellings(*sides, 2, bucket_size).collect()) == sorted(expected)
 
@@ -123,8 +123,9 @@ def test_nearest_points_at_every_density(spark):
     assert len(actual) == len({(number % 2, position) for number, position in enumerate(positions)})
     by_kind = grouped(enumerate(positions), lambda point: point[0] % 2)
     for row in actual:
-        ranked = sorted((math.floor(places.metres((row.lat, row.lon), at) + 0.5), name) for name, at in by_kind[row.kind])
-        assert [(other.distance_m, other.id) for other in row.nearest] == [pair for pair in ranked[:4] if pair[0] <= 500]
+        distances = ((math.floor(places.metres((row.lat, row.lon), at) + 0.5), name) for name, at in by_kind[row.kind])
+        in_reach = sorted(pair for pair in distances if pair[0] <= 500)
+        assert [(other.distance_m, other.id) for other in row.nearest] == in_reach[:4]
 
 
 def test_crowded_boxes_are_counted_from_cell_totals(spark, folders):
