@@ -24,6 +24,7 @@ PRIOR_LABELS = 3
 
 _RIDGE = 1e-4
 _LOG_LIMIT = 30.0
+_FIXED_POINT = 1e6
 
 
 def cross_fitted(
@@ -75,7 +76,7 @@ def with_missing_flag(value: Column) -> list[Column]:
 
 def exact_sum(value: Column) -> Column:
     """A sum in fixed point, which unlike one of doubles does not depend on the order of the rows."""
-    return F.sum(value.cast("decimal(18,9)")).cast("double")
+    return F.sum((value * _FIXED_POINT).cast("bigint")) / _FIXED_POINT
 
 
 def stable_weights(model) -> list[float]:

@@ -44,7 +44,7 @@ def listing_records(pages: DataFrame) -> DataFrame:
 
 def extract_listings(fetched: DataFrame) -> DataFrame:
     """One record per run and url that was fetched successfully."""
-    return listing_records(latest_pages(fetched).drop("fetch_id"))
+    return latest(listing_records(parse_pages(fetched)), PAGE, "fetch_id").drop("fetch_id")
 
 
 def unfetched(fetched: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ OFFSET_PARAM = "$skip"
 
 _CHOICES = list(CHOICE_PARAMS.values())
 _NO_ANCHOR = ""
+_MAX_PRICE_BOUNDS = 200
 
 
 def search(listings: DataFrame, spec: SearchSpec) -> DataFrame:
@@ -96,21 +97,23 @@ def count_matches(searches: DataFrame, listings: DataFrame, points_per_box: int
     )
     cells = materialize(boxes.cover_boxes(criteria.drop("search_id").distinct(), "key", points, points_per_box))
     position = [F.when(~F.col("inside"), F.col(axis)).alias(axis) for axis in ("lat", "lon")]
+    cheapest = F.min(F.when(F.col("price").isNotNull(), F.struct("price", "url"))).alias("cheapest")
+    placed = boxes.place_points(points.withColumn("price_class", _price_class(criteria)), cells)
     alike = (
-        boxes.place_points(points, cells)
-        .groupBy(*boxes.CELL, *_CHOICES, *position, "price")
-        .agg(F.count("*").alias("count"), F.min("url").alias("url"))
+        attach(placed, cells.select(*boxes.CELL).distinct(), boxes.CELL, "left_semi")
+        .groupBy(*position, "price_class", *boxes.CELL, *_CHOICES)
+        .agg(F.count("*").alias("count"), cheapest)
+        .select("*", "cheapest.*")
     )
     offered = _with_anchors(alike, F.array(F.lit(_NO_ANCHOR), *(_anchor(c, F.col(c)) for c in _CHOICES)))
     wanted = _with_anchors(cells, F.coalesce(*(F.transform(f"{c}_choices", partial(_anchor, c)) for c in _CHOICES)))
 
     in_box = F.col("inside") | (_in_range("lat") & _in_range("lon"))
-    cheapest = F.min(F.when(F.col("price").isNotNull(), F.struct("price", "url")))
     totals = (
         offered.join(wanted, [*boxes.CELL, "anchor"])
         .where(reduce(and_, map(_is_chosen, _CHOICES), in_box & _in_range("price")))
         .groupBy("key")
-        .agg(F.sum("count").alias("count"), cheapest.alias("cheapest"))
+        .agg(F.sum("count").alias("count"), cheapest)
     )
     return attach(criteria, totals, ["key"]).select(
         "search_id",
@@ -120,6 +123,15 @@ def count_matches(searches: DataFrame, listings: DataFrame, points_per_box: int
     )
 
 
+def _price_class(criteria: DataFrame) -> Column:
+    """Equal for prices that no search's bounds separate. If there are too many bounds, each price is its own class."""
+    distinct_bounds = criteria.select(F.explode(F.array("price_min", "price_max"))).dropna().distinct()
+    bounds, price = [bound for (bound,) in distinct_bounds.take(_MAX_PRICE_BOUNDS + 1)], F.col("price")
+    if len(bounds) > _MAX_PRICE_BOUNDS:
+        return price
+    return F.aggregate(F.lit(bounds).cast("array<double>"), F.lit(0.0), lambda rank, at: rank + F.signum(price - at))
+
+
 def _anchor(column: str, value: Column) -> Column:
     return F.concat(F.lit(f"{column}="), value)
 

@@ -92,7 +92,7 @@ def catch_up_runs(
     listed in the folder's note `skipped_runs`; one that is completed before a later run is applied still gets its turn.
     """
     tables, folder = Tables(spark, data_dir), StateFolder(spark, out_dir)
-    captures = tables.read_for_parsing("search_pages")
+    captures = tables.read_spread("search_pages")
     snapshots = Snapshots(captures.where(F.col("run_ts") > timestamp(folder.last_run)) if folder.last_run else captures)
 
     recorded = folder.notes.get("skipped_runs", [])
@@ -114,7 +114,7 @@ def run_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     A dry run on urls alone; no listing page is parsed. Writes `summary`, one row per run.
     """
     tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
-    snapshots = Snapshots(tables.read_for_parsing("search_pages"))
+    snapshots = Snapshots(tables.read_spread("search_pages"))
     urls = (sheet.select("url").dropna() for sheet in tables.read_sheets())
     runs, fetched = Runs(snapshots.complete), extraction.fetches(tables.read("detail_pages")).where("ok")
     stays = reconcile.find_stays(State(*urls), snapshots.links(), fetched, runs)
@@ -142,7 +142,7 @@ def _complete_snapshot(tables: Tables, run_ts: datetime | None) -> Snapshots | N
     """The snapshot of the given run, which must be complete, or else of the earliest complete run if there is one."""
     candidates = [(run_ts,)] if run_ts else sorted(discovery.plausible_runs(tables.read("search_pages")).collect())
     for (candidate,) in candidates:
-        snapshot = Snapshots(tables.read_for_parsing("search_pages").where(F.col("run_ts") == timestamp(candidate)))
+        snapshot = Snapshots(tables.read_spread("search_pages").where(F.col("run_ts") == timestamp(candidate)))
         if snapshot.complete:
             return snapshot
     if run_ts:
@@ -163,11 +163,11 @@ def _advance(tables: Tables, folder: StateFolder, before: State, snapshots: Snap
 
 def _new_records(tables: Tables, stays: DataFrame, runs: Runs) -> DataFrame:
     """Live rows for the listings that these runs admit, each from the page and the plan of its own run."""
-    pages = extraction.fetches(runs.select(tables.read_for_parsing("detail_pages")))
+    pages = extraction.fetches(runs.select(tables.read_spread("detail_pages")))
     wanted = attach(pages, reconcile.wanted_pages(stays, runs), extraction.PAGE, "left_semi")
     listings = materialize(extraction.extract_listings(wanted))
-    plans = runs.select(tables.read_for_parsing("plan_responses"))
-    places = geocoding.gazetteer(tables.read_for_parsing("geocode_responses"))
+    plans = runs.select(tables.read_spread("plan_responses"))
+    places = geocoding.gazetteer(tables.read_spread("geocode_responses"))
     enriched = enrich(listings, places, plans, extraction.PAGE)
     return materialize(enriched.withColumnRenamed("run_ts", "first_seen"))
 

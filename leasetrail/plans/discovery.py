@@ -32,5 +32,5 @@ def scan_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scans(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Pages and scan ends. Both are read several times, and the HTML must be parsed only once."""
-    pages = materialize(discovery.result_pages(Tables(spark, data_dir).read_for_parsing("search_pages")))
+    pages = materialize(discovery.result_pages(Tables(spark, data_dir).read_spread("search_pages")))
     return pages, materialize(discovery.scan_ends(pages))

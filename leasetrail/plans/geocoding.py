@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from leasetrail.functions.address import with_address_parts
 from leasetrail.functions.geo import distance_m, valid_position
 from leasetrail.operators import geocoding
+from leasetrail.session import materialize
 from leasetrail.settings import MISSING
 from leasetrail.sources.outputs import OutputFolder
 from leasetrail.sources.tables import Tables
@@ -43,13 +44,13 @@ def geocode_cache_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def geocode_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate every address on the sheets exactly, else by its normalized spelling, else by its street."""
-    places = geocoding.gazetteer(_responses(spark, data_dir))
+    places = materialize(geocoding.gazetteer(_responses(spark, data_dir)))
     return geocoding.locate_with_fallback(_sheet_addresses(spark, data_dir), places)
 
 
 def geocode_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover coordinates for mistyped addresses from the closest known spelling with the same house number."""
-    places = geocoding.gazetteer(_responses(spark, data_dir))
+    places = materialize(geocoding.gazetteer(_responses(spark, data_dir)))
     return geocoding.locate_by_spelling(_sheet_addresses(spark, data_dir), places, MAX_TYPING_ERRORS)
 
 
@@ -78,7 +79,7 @@ def geocode_request_queue(spark: SparkSession, data_dir: str, out_dir: str | Non
 def geocode_pin_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find listings geocoded more than a kilometre from the site's own map pin, whose commutes are thus suspect."""
     pin, geocode = (F.col("lat"), F.col("lon")), (F.col("geocode_lat"), F.col("geocode_lon"))
-    listings = with_address_parts(Tables(spark, data_dir).read_for_parsing("listing_attrs").where(valid_position(*pin)))
+    listings = with_address_parts(Tables(spark, data_dir).read_spread("listing_attrs").where(valid_position(*pin)))
     places = geocoding.gazetteer(_responses(spark, data_dir)).withColumnsRenamed(
         {"lat": "geocode_lat", "lon": "geocode_lon"}
     )
@@ -90,7 +91,7 @@ def geocode_pin_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir).read_for_parsing("geocode_responses")
+    return Tables(spark, data_dir).read_spread("geocode_responses")
 
 
 def _sheet_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

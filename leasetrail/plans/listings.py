@@ -18,7 +18,7 @@ def listing_extract(spark: SparkSession, data_dir: str, out_dir: str | None = No
     lacks reads "N/A"; no page, however broken, stops the job.
     """
     tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
-    records = extraction.extract_listings(extraction.fetches(tables.read_for_parsing("detail_pages")))
+    records = extraction.extract_listings(extraction.fetches(tables.read_spread("detail_pages")))
     failures = extraction.unfetched(extraction.fetches(tables.read("detail_pages")))
     out.publish({"listings": ReplaceRuns(records), "unfetched": ReplaceRuns(failures)})
     return out.read("listings")
@@ -26,7 +26,7 @@ def listing_extract(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def included_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the utilities and amenities on each url's latest page, one row per item in page order."""
-    fetched = extraction.fetches(Tables(spark, data_dir).read_for_parsing("detail_pages"))
+    fetched = extraction.fetches(Tables(spark, data_dir).read_spread("detail_pages"))
     return extraction.latest_pages(fetched, ["url"]).select("url", F.posexplode("page.items").alias("item_pos", "item"))
 
 

@@ -20,8 +20,8 @@ def transit_enrich(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     tables = Tables(spark, data_dir)
     listings = tables.read_sheet("live_listings").drop(*TRANSIT_CELLS)
-    places = geocoding.gazetteer(tables.read_for_parsing("geocode_responses"))
-    enriched = enrich(listings, places, tables.read_for_parsing("plan_responses"))
+    places = geocoding.gazetteer(tables.read_spread("geocode_responses"))
+    enriched = enrich(listings, places, tables.read_spread("plan_responses"))
     stored = OutputFolder(spark, out_dir).save("enriched_listings", enriched)
     return stored.select("row_no", "url", "address", *LOCATION_FIELDS, *TRANSIT_CELLS)
 
@@ -56,7 +56,7 @@ def plan_request_matrix(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     tables = Tables(spark, data_dir)
     listings = reconcile.current_rows(tables.read_sheet("live_listings").select("row_no", "url", "address"))
-    located = geocoding.locate(listings, geocoding.gazetteer(tables.read_for_parsing("geocode_responses")))
+    located = geocoding.locate(listings, geocoding.gazetteer(tables.read_spread("geocode_responses")))
     origins = located.select("url", F.col("lat").alias("from_lat"), F.col("lon").alias("from_lon")).dropna()
 
     destinations = tables.read("destinations").toDF("dest_code", "to_lat", "to_lon")
@@ -82,4 +82,4 @@ def plan_request_matrix(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return planner.parse_answers(Tables(spark, data_dir).read_for_parsing("plan_responses"))
+    return planner.parse_answers(Tables(spark, data_dir).read_spread("plan_responses"))

@@ -34,7 +34,8 @@ MAX_RENT_FACTOR = 2
 
 def rent_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict each rental's fair rent from other listings' prices, for spotting bargains and filling missing prices."""
-    listings = search.for_rent(Tables(spark, data_dir).read("listing_attrs")).drop("raw_address", "lat", "lon")
+    index = Tables(spark, data_dir).read_spread("listing_attrs")
+    listings = search.for_rent(index).drop("raw_address", "lat", "lon")
     label = F.when(F.col("price") > 0, F.col("price"))
     scored = materialize(fair_rents(listings, label).select("url", "price", F.col("estimate").alias("predicted_rent")))
     accuracy = _errors(scored, label, F.col("predicted_rent"), _median(scored, label))

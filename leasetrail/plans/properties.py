@@ -52,7 +52,7 @@ def same_property_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     Listings of the same unit are linked by their address, or by their pin and bedrooms, and a cluster is everything
     that such links connect. Each address or pin is stood for by its least url, so a tower adds no pairs.
     """
-    listings = with_address_parts(Tables(spark, data_dir).read_for_parsing("listing_attrs"))
+    listings = with_address_parts(Tables(spark, data_dir).read_spread("listing_attrs"))
     unit, lat, lon = F.lower("unit_details"), F.col("lat"), F.col("lon")
     has_pin = valid_position(lat, lon) & F.col("bedrooms").isNotNull() & unit.isNotNull()
     # Adding 0 turns -0.0 into 0.0, so that equal positions have equal keys.

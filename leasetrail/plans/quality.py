@@ -23,8 +23,8 @@ def capture_quality_report(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     tables, status = Tables(spark, data_dir), F.col("http_status")
     has_page = succeeded(status) & (F.col("html") != "")
-    lookups = geocoding.parse_answers(tables.read_for_parsing("geocode_responses"))
-    plans = planner.parse_answers(tables.read_for_parsing("plan_responses"))
+    lookups = geocoding.parse_answers(tables.read_spread("geocode_responses"))
+    plans = planner.parse_answers(tables.read_spread("plan_responses"))
     sources = {
         "search_pages": (tables.read("search_pages"), "capture_id", has_page),
         "detail_pages": (tables.read("detail_pages"), "fetch_id", has_page),
@@ -54,7 +54,7 @@ def capture_quality_report(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def extraction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per run on what share of listing pages each field was found; a sudden drop means the layout changed."""
-    fetched = extraction.fetches(Tables(spark, data_dir).read_for_parsing("detail_pages"))
+    fetched = extraction.fetches(Tables(spark, data_dir).read_spread("detail_pages"))
     found = {name: ~F.col("page")[name].isin("", MISSING) for name in ("raw_address", "price", "sqft")}
     found["included"] = F.size("page.items") > 0
     return (

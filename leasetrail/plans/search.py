@@ -29,7 +29,7 @@ def search_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_search_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate every saved search against the listing index: how many listings match, and which is cheapest."""
     tables = Tables(spark, data_dir)
-    return search.count_matches(tables.read("saved_searches"), tables.read("listing_attrs"))
+    return search.count_matches(tables.read("saved_searches"), tables.read_spread("listing_attrs"))
 
 
 def search_url_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -34,7 +34,7 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(ddl(TABLES[name])).parquet(self.path(name))
 
-    def read_for_parsing(self, name: str) -> DataFrame:
+    def read_spread(self, name: str) -> DataFrame:
         """Like `read`, for costly work per row: a small table is dealt out to all cores, a large one is left as is."""
         rows = self.read(name)
         cores = self.spark.sparkContext.defaultParallelism

@@ -16,7 +16,7 @@ POINTS_PER_BOX = 20_000
 _AXES = ("lat", "lon")
 _STEPS_PER_DEGREE = 2**15
 _TOP_LEVEL = 24
-_BITS_PER_LEVEL = 3
+_BITS_PER_LEVEL = 2
 _CHILDREN_PER_AXIS = 2**_BITS_PER_LEVEL
 
 
@@ -25,13 +25,13 @@ def cover_boxes(boxes: DataFrame, key: str, points: DataFrame, points_per_box: i
 
     A box has a unique `key` and the bounds `lat_min`, `lat_max`, `lon_min` and `lon_max`, null where it is open.
     """
-    cells = _starting_cells(boxes)
+    cells = materialize(_starting_cells(boxes))
     census = place_points(points.select(*_AXES), cells).groupBy(*CELL).count()
     crowding = F.log(float(_CHILDREN_PER_AXIS**2), F.sum("count") / points_per_box)
     occupied = attach(cells.select(key, *CELL), census, CELL, "inner")
     crowds = materialize(occupied.groupBy(key).agg(crowding.alias("crowding")))
 
-    cells = _starting_cells(boxes.join(crowds, key))
+    cells = cells.join(crowds, key)
     for depth in range(1, int(crowds.agg(F.max("crowding")).first()[0] or 0) + 1):
         cells = _subdivide(cells, (F.col("crowding") >= depth) & ~_is_inside())
     return cells.withColumn("inside", (F.col("crowding") > 0) & _is_inside()).select(*boxes.columns, *CELL)
@@ -39,7 +39,7 @@ def cover_boxes(boxes: DataFrame, key: str, points: DataFrame, points_per_box: i
 
 def place_points(points: DataFrame, cells: DataFrame) -> DataFrame:
     """Each point once per grid that `cells` use, with its `CELL` there."""
-    # Nine levels per axis make at most 162 grids.
+    # Thirteen levels per axis make at most 338 grids.
     grids = [list(grid) for grid in cells.select(*(F.col(c).cast("int") for c in CELL[:3])).distinct().collect()]
     placed = points.withColumn("_grid", F.explode(F.lit(grids).cast("array<array<int>>")))
     columns = {"inside": F.col("_grid")[2] == 1}
@@ -82,10 +82,15 @@ def _starting_cells(boxes: DataFrame) -> DataFrame:
         least, greatest = F.col(f"{axis}_min"), F.col(f"{axis}_max")
         low = F.coalesce(_step(least), F.when(greatest.isNotNull(), 0).otherwise(-1))
         high = F.coalesce(_step(greatest), F.lit(2**_TOP_LEVEL))
-        width = F.col(f"{axis}_high") - F.col(f"{axis}_low")
-        level = (F.floor((F.length(F.bin(width)) - 1) / _BITS_PER_LEVEL) * _BITS_PER_LEVEL).cast("int")
-        cells = cells.withColumns({f"{axis}_low": low, f"{axis}_high": high}).where(width >= 0)
-        cells = cells.withColumn(f"{axis}_level", level)
+        spare_bits = F.greatest(F.length(F.bin(high - low)) - 2, F.lit(0))
+        level = F.when(low < 0, _TOP_LEVEL).otherwise(spare_bits - spare_bits % _BITS_PER_LEVEL)
+        cells = cells.withColumns({f"{axis}_low": low, f"{axis}_high": high, f"{axis}_level": level}).where(low <= high)
+
+    # Every grid in use costs a copy of the points, so boxes that are roughly square share square cells.
+    is_square = F.abs(F.col("lat_level") - F.col("lon_level")) <= _BITS_PER_LEVEL
+    shared = F.when(is_square, F.greatest("lat_level", "lon_level"))
+    cells = cells.withColumns({f"{axis}_level": F.coalesce(shared, f"{axis}_level") for axis in _AXES})
+    for axis in _AXES:
         cells = _explode_axis(cells, axis, F.lit(0), _cell(F.lit(2**_TOP_LEVEL - 1), F.col(f"{axis}_level")))
     return cells
 

@@ -30,6 +30,7 @@ def nearest_points(points: DataFrame, group: str, identity: str, wanted: Column,
     """
     position, grain = [group, "lat", "lon"], [group, *_AXES]
     levels = list(range(0, int(radius_m / _GRAIN_M).bit_length() + 1, _BITS_PER_LEVEL))
+    search_levels = [level + _BITS_PER_LEVEL for level in levels]
     coordinates = {axis: F.floor(at / _GRAIN_M) for axis, at in cartesian_m(F.col("lat"), F.col("lon")).items()}
     placed = points.withColumn("point", F.struct(*points.columns)).withColumns(coordinates)
 
@@ -38,10 +39,10 @@ def nearest_points(points: DataFrame, group: str, identity: str, wanted: Column,
     origins = placed.where(wanted).select(*position, *_AXES).distinct()
     reaches = _reaches(eligible, group, identity, levels, k, radius_m)
 
-    index = _in_cubes(eligible, levels).withColumnsRenamed({axis: f"to_{axis}" for axis in _AXES})
+    index = _in_cubes(eligible, search_levels).withColumnsRenamed({axis: f"to_{axis}" for axis in _AXES})
     least_distance = _length([F.greatest(F.abs(F.col(axis) - F.col(f"to_{axis}")) - 1, F.lit(0)) for axis in _AXES])
     candidates = (
-        _covering_cubes(reaches, levels)
+        _covering_cubes(reaches, search_levels)
         .join(index.hint("merge"), [group, *_CUBE])
         .where(least_distance <= F.col("reach"))
         .where(F.col("last_needed").isNull() | (F.col("point")[identity] <= F.col("last_needed")))
@@ -85,8 +86,8 @@ def _in_cubes(grains: DataFrame, levels: list[int]) -> DataFrame:
 
 
 def _covering_cubes(reaches: DataFrame, levels: list[int]) -> DataFrame:
-    """Each row once per cube that its reach touches, at the first level whose cubes are about as wide as that."""
-    fitting = F.coalesce(*(F.when(F.col("reach") <= 2**level, level) for level in levels), F.lit(levels[-1]))
+    """Each row once per cube that its reach touches, at the first level whose cubes are twice as wide as that."""
+    fitting = F.coalesce(*(F.when(F.col("reach") <= 2**level / 2, level) for level in levels), F.lit(levels[-1]))
     covered = reaches.withColumns({"level": fitting, "span": F.ceil("reach")})
     for axis in _AXES:
         cubes = F.expr(f"sequence(shiftright({axis} - span, level), shiftright({axis} + span, level))")

@@ -128,8 +128,13 @@ def test_nearest_points_at_every_density(spark):
         assert [(other.distance_m, other.id) for other in row.nearest] == in_reach[:4]
 
 
-def test_crowded_boxes_are_counted_from_cell_totals(spark, folders):
-    tables = read_tables(folders["awkward"])
+@pytest.mark.parametrize("further_price_bounds", [0, 300])
+def test_crowded_boxes_are_counted_from_cell_totals(spark, folders, further_price_bounds):
+    tables = dict(read_tables(folders["awkward"]))
+    tables["saved_searches"] = tables["saved_searches"] + [
+        {"search_id": limit, "params": [{"param": "price", "vals": [f"<={limit}"]}]}
+        for limit in range(1800, 1800 + further_price_bounds)
+    ]
     searches, listings = (spark.createDataFrame(arrow_table(n, tables[n])) for n in ("saved_searches", "listing_attrs"))
     assert_same_rows(records(count_matches(searches, listings, points_per_box=1)), places.saved_search_counts(tables))
 
