@@ -9,13 +9,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasetrail.functions.times import epoch_seconds, seconds_between
+from leasetrail.functions.times import epoch_seconds, seconds_between, timestamp
 from leasetrail.functions.web import succeeded
 from leasetrail.operators import extraction
 from leasetrail.settings import MAIN_DESTINATION
 from leasetrail.sources.outputs import OutputFolder
 from leasetrail.sources.tables import Tables
-from leasetrail.streaming.feeds import append_to_files, deduplicate, read_feed
+from leasetrail.streaming.feeds import deduplicate, for_each_batch, read_feed
 from leasetrail.streaming.upserts import UpsertTable
 from leasetrail.toolkit.keyed import stack
 
@@ -23,6 +23,7 @@ HEALTH_WINDOW = "10 minutes"
 PLAN_FOLLOWS_WITHIN = timedelta(hours=1)
 
 _FETCH = ["fetch_id", "fetched_ts", "http_status"]
+_PAIR = ["fetch_id", "plan_id"]
 _TOO_MANY_REQUESTS = 429
 
 
@@ -58,28 +59,39 @@ def stream_fetch_health(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_listing_plan_join(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pair each fetched listing page with the main-destination plans that follow within an hour; null if none does.
 
-    An outer join would have to declare by a watermark that no plan can come any more. Instead `page_plans` records
-    each fetch at once as unmatched, and a pair that turns up at any later time overrides that row.
+    A stream-to-stream outer join would have to declare by a watermark that no plan can come any more. Instead both
+    sides are kept in `requests`, and each batch is joined with the stored ones of about its own time. `page_plans`
+    records a fetch as unmatched at once, and a pair that turns up at any later time overrides that row.
     """
     tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
     pages = extraction.fetches(read_feed(tables, "detail_pages", [*_FETCH, "url"], out)).where("ok")
-    pages = deduplicate(pages.select("fetch_id", "url", "fetched_ts"))
     plans = read_feed(tables, "plan_responses", ["plan_id", "url", "dest_code", "fetched_ts"], out)
-    plans = plans.where(F.col("dest_code") == MAIN_DESTINATION)
-    plans = deduplicate(plans.select("plan_id", "url", F.col("fetched_ts").alias("planned_ts")))
+    arrivals = stack(pages, plans.where(F.col("dest_code") == MAIN_DESTINATION)).select(*_PAIR, "fetched_ts", "url")
+    requests, pairs = UpsertTable(out, "requests", [*_PAIR, "fetched_ts"]), UpsertTable(out, "page_plans", _PAIR)
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        fresh, moment = batch.distinct(), F.col("fetched_ts")
+        requests.upsert(fresh, batch_id)
+        earliest, latest = map(timestamp, batch.agg(F.min(moment), F.max(moment)).first())
+        known = requests.read().where(moment.between(earliest - PLAN_FOLLOWS_WITHIN, latest + PLAN_FOLLOWS_WITHIN))
+        pairs.upsert(_pair(fresh, known, "left").union(_pair(known, fresh, "inner")), batch_id)
+
+    for_each_batch(arrivals, out, match)
+    recorded, has_plan = pairs.read(), F.col("plan_id").isNotNull()
+    paired_fetches = recorded.where(has_plan).select("fetch_id").distinct()
+    return recorded.where(has_plan).union(recorded.where(~has_plan).join(paired_fetches, "fetch_id", "left_anti"))
 
-    # With the hour in the join key, a url that is fetched all the time is not compared with its whole past.
-    fetched, planned = F.col("fetched_ts"), F.col("planned_ts")
-    period = PLAN_FOLLOWS_WITHIN.total_seconds()
-    page_hour, plan_hour = (F.floor(epoch_seconds(moment) / period) for moment in (fetched, planned))
-    pairs = (
-        pages.withColumn("hour", F.explode(F.array(page_hour, page_hour + 1)))
-        .join(plans.withColumn("hour", plan_hour), ["url", "hour"])
-        .where(planned.between(fetched, fetched + PLAN_FOLLOWS_WITHIN))
-        .select("fetch_id", "plan_id", "url", seconds_between(fetched, planned).alias("lag_sec"))
-    )
-    recorded = append_to_files(stack(pairs, pages.select("fetch_id", "url")), out, "page_plans")
 
-    matched = recorded.where(F.col("plan_id").isNotNull())
-    paired_fetches = matched.select("fetch_id").distinct()
-    return matched.unionByName(recorded.where(F.col("plan_id").isNull()).join(paired_fetches, "fetch_id", "left_anti"))
+def _pair(with_pages: DataFrame, with_plans: DataFrame, how: str) -> DataFrame:
+    """Join the pages among some requests to the plans among others.
+
+    With the hour in the join key, a url that is fetched all the time is not compared with its whole past.
+    """
+    fetched, planned = F.col("fetched_ts"), F.col("planned_ts")
+    hour = F.floor(epoch_seconds(fetched) / PLAN_FOLLOWS_WITHIN.total_seconds())
+    pages = with_pages.select("fetch_id", "url", fetched, hour.alias("hour")).dropna()
+    plans = with_plans.select("plan_id", "url", fetched, F.explode(F.array(hour, hour - 1))).dropna()
+    plans = plans.toDF("plan_id", "plan_url", "planned_ts", "page_hour")
+    same_slot = (F.col("url") == F.col("plan_url")) & (F.col("hour") == F.col("page_hour"))
+    joined = pages.join(plans, same_slot & planned.between(fetched, fetched + PLAN_FOLLOWS_WITHIN), how)
+    return joined.select(*_PAIR, "url", seconds_between(fetched, planned).alias("lag_sec"))

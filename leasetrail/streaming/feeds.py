@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from leasetrail.schemas import TABLES, ddl
 from leasetrail.sources.files import Location
 from leasetrail.sources.outputs import OutputFolder, Replace
-from leasetrail.sources.tables import Tables
+from leasetrail.sources.tables import Tables, empty_table
 
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 2000
@@ -54,8 +54,13 @@ def deduplicate(stream: DataFrame) -> DataFrame:
 def for_each_batch(
     stream: DataFrame, out: OutputFolder, store: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> None:
-    """Hand each new batch to `store`. After a stop the last batch may come again, which `store` must bear."""
+    """Hand each new batch to `store`, which publishes to `out`. After a stop the last batch may come again.
+
+    As long as nothing has ever arrived, `store` gets one empty batch, so that readers find its tables.
+    """
     _catch_up(stream.writeStream.outputMode(mode).foreachBatch(store), out)
+    if not out.version:
+        store(empty_table(out.spark, dict(stream.dtypes)), -1)
 
 
 def append_to_files(stream: DataFrame, out: OutputFolder, name: str) -> DataFrame:

@@ -32,20 +32,18 @@ def stream_snapshot_reconcile(spark: SparkSession, data_dir: str, out_dir: str |
     sighting undoes a loss, and a run's sightings take effect once the run is finished, whenever they arrived.
     """
     tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
-
-    def finished_count() -> int:
-        return tables.read("crawl_runs").where(F.col("finished_ts").isNotNull()).count()
+    runs = history.finished_runs(tables.read("crawl_runs"))
+    run_count = runs.count()
 
     def merge(sightings: DataFrame, batch_id: int | None = None) -> None:
         sighted = sightings.where(F.col("url").isNotNull()).groupBy("url").agg(F.collect_set("run_ts").alias("sighted"))
         if "listings" in out:
             both = sighted.unionByName(out.read("listings").select("url", "sighted"))
             sighted = both.groupBy("url").agg(F.array_distinct(F.flatten(F.collect_list("sighted"))).alias("sighted"))
-        run_count, runs = finished_count(), history.finished_runs(tables.read("crawl_runs"))
         out.publish({"listings": Replace(history.with_current_state(sighted, runs))}, finished_runs=run_count)
 
     for_each_batch(read_feed(tables, "sightings", ["url", "run_ts"], out), out, merge)
-    if out.notes.get("finished_runs") != finished_count():
+    if out.notes.get("finished_runs") != run_count:
         merge(empty_table(spark, TABLES["sightings"]))
     return out.read("listings").where(F.col("state").isNotNull()).select("url", "state", "first_seen", "lost_date")
 
@@ -99,8 +97,6 @@ def stream_weekly_supply(spark: SparkSession, data_dir: str, out_dir: str | None
     out = OutputFolder(spark, out_dir)
     feed = read_feed(Tables(spark, data_dir), "sightings", ["neighbourhood", "url", "run_ts"], out)
     for_each_batch(feed, out, lambda sightings, batch_id: _add_supply(out, sightings))
-    if "weekly_supply" not in out:
-        _add_supply(out, empty_table(spark, TABLES["sightings"]))
     return out.read("weekly_supply")
 
 

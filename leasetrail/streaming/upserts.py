@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasetrail.sources.outputs import Append, OutputFolder
-from leasetrail.sources.tables import empty_table
 from leasetrail.streaming.feeds import for_each_batch
 from leasetrail.toolkit.keyed import latest
 
@@ -30,7 +29,7 @@ class UpsertTable:
     def follow(self, stream: DataFrame, mode: str) -> DataFrame:
         """Upsert the stream's rows until it has caught up, and return the table."""
         for_each_batch(stream, self.out, self.upsert, mode)
-        return self.read() if self.name in self.out else empty_table(self.out.spark, dict(stream.dtypes))
+        return self.read()
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         self.out.publish({self.name: Append(rows.withColumn("batch_id", F.lit(batch_id)), f"batch {batch_id}")})

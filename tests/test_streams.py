@@ -11,7 +11,7 @@ from tests.exact_jobs import JOBS, expected_rows
 from tests.support import assert_same_rows, day, deliver, frame, read_tables, records, url, write_tables
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
-WITH_FILE_SINK = ["stream_new_listings", "stream_listing_plan_join"]
+WITH_FILE_SINK = ["stream_new_listings"]
 FEEDS = ("sightings", "detail_pages", "plan_responses")
 
 
