@@ -97,8 +97,10 @@ def listing_fields(html: Column) -> Column:
 
     @F.arrow_udf(_FIELDS)
     def read_listing_pages(pages: pa.Array) -> pa.Array:
-        texts = ((page or b"").decode(errors="replace") for page in pages.to_pylist())
-        return pa.array([read_listing_page(text) for text in texts], _ARROW_FIELDS)
+        # Copies of a page within the batch are read only once.
+        distinct = pages.fill_null(b"").dictionary_encode()
+        fields = [read_listing_page(page.decode(errors="replace")) for page in distinct.dictionary.to_pylist()]
+        return pa.array(fields, _ARROW_FIELDS).take(distinct.indices)
 
     return read_listing_pages(html.cast("binary"))
 

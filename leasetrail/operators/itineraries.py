@@ -4,7 +4,7 @@ A plan is one planner answer: a url, a destination and a run. The archive may ho
 every operator here starts with an aggregation that removes them before the shuffle.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasetrail.functions import trips
@@ -69,15 +69,12 @@ def transfers(legs: DataFrame) -> DataFrame:
     )
 
 
-def latest_plans(legs: DataFrame, destination: str = MAIN_DESTINATION, **aggregates: Column) -> DataFrame:
-    """The `itineraries` of each url's latest plan to the destination."""
-    options = itineraries(legs.where(F.col("dest_code") == destination), **aggregates)
-    age = F.rank().over(Window.partitionBy("url").orderBy(F.desc("run_ts")))
-    return options.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+def to_destination(legs: DataFrame, destination: str = MAIN_DESTINATION) -> DataFrame:
+    return legs.where(F.col("dest_code") == destination)
 
 
 def commutes(legs: DataFrame, destination: str = MAIN_DESTINATION) -> DataFrame:
     """Per url `commute_sec`, the shortest trip of its latest plan to the destination."""
-    plans = legs.where(F.col("dest_code") == destination).groupBy("url", "run_ts")
+    plans = to_destination(legs, destination).groupBy("url", "run_ts")
     shortest = plans.agg(F.min("duration_sec").alias("shortest_sec"))
     return shortest.groupBy("url").agg(F.max_by("shortest_sec", "run_ts").alias("commute_sec"))

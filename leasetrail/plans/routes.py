@@ -1,12 +1,13 @@
 """The transit network as the archived plans reveal it."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasetrail.operators import itineraries
 from leasetrail.session import materialize
 from leasetrail.sources.tables import Tables
 from leasetrail.toolkit.graphs import nearest_sources
+from leasetrail.toolkit.keyed import attach, latest
 from leasetrail.toolkit.ordered import exact_quantiles
 
 BUSY_SHARE = 0.01
@@ -17,26 +18,22 @@ _BUSY_MARGIN = 0.9
 
 
 def route_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the listings whose main commute uses each route, and how many its outage would strand or delay, how much.
+    """Count the listings whose latest main plan uses each route, and those that its outage would strand or delay.
 
-    With a plan's itineraries in order of duration, the fallback is the first one without the route. So only the
-    route's unbroken streak from the top matters, and routes need not be paired with itineraries.
+    Only the routes of a plan's shortest itinerary can be missed, so only for those is the best itinerary without the
+    route looked for.
     """
-    legs = itineraries.with_routes(Tables(spark, data_dir).read("trip_legs"))
-    by_duration = Window.partitionBy("url").orderBy("duration_sec", "itin_pos")
-    ranked = itineraries.latest_plans(legs, routes=F.collect_set("route")).select(
-        "url",
-        "routes",
-        F.row_number().over(by_duration).alias("place"),
-        (F.lead("duration_sec").over(by_duration) - F.first("duration_sec").over(by_duration)).alias("next_costs"),
-    )
-    in_streak = F.col("place") == F.row_number().over(Window.partitionBy("url", "route").orderBy("place"))
-    delay = F.col("delay_sec")
+    legs = itineraries.with_routes(itineraries.to_destination(Tables(spark, data_dir).read("trip_legs")))
+    options = itineraries.itineraries(legs, routes=F.collect_set("route"))
+    options = options.select("url", "run_ts", "duration_sec", "routes")
+    best = latest(options, ["url"], F.struct("run_ts", -F.col("duration_sec"), "routes"))
+    route, delay = F.col("route"), F.col("delay_sec")
+    detour = F.when(~F.array_contains("routes", route), F.col("duration_sec") - F.col("best_sec"))
     return (
-        ranked.withColumn("route", F.explode("routes"))
-        .withColumn("streak", F.when(in_streak, F.col("place")))
+        attach(options, best.toDF("url", "run_ts", "best_sec", "best_routes"), ["url", "run_ts"], "inner")
+        .withColumn("route", F.explode(F.array_union("routes", "best_routes")))
         .groupBy("url", "route")
-        .agg(F.when(F.count("streak") == 0, 0).otherwise(F.max_by("next_costs", "streak")).alias("delay_sec"))
+        .agg(F.min(F.when(F.array_contains("best_routes", route), detour).otherwise(0)).alias("delay_sec"))
         .groupBy("route")
         .agg(
             F.count("*").alias("listing_count"),

@@ -10,7 +10,7 @@ from leasetrail.operators import itineraries
 from leasetrail.operators.itineraries import FEWEST_TRANSFERS, ITINERARY, PLAN, SHORTEST
 from leasetrail.settings import MAX_ITINERARIES
 from leasetrail.sources.tables import Tables
-from leasetrail.toolkit.keyed import attach
+from leasetrail.toolkit.keyed import attach, latest, stack
 
 # Points that each part of the access score can give, and the values that earn half of them.
 TIME_POINTS, TRANSFER_POINTS, FREQUENCY_POINTS = 60, 20, 20
@@ -95,20 +95,19 @@ def transit_access_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Travel time weighs most, then transfers and the best route's frequency. A trip on foot needs no waiting at all.
     """
-    legs = itineraries.with_routes(_legs(spark, data_dir))
-    options = itineraries.latest_plans(legs, rides=itineraries.rides_in_order("route", "start_ms"))
-    departure = trips.departure_second(F.col("start_ms"))
-    headway = trips.headway_minutes(F.min(departure), F.max(departure), F.count_distinct(departure))
-    return (
-        options.select("url", "duration_sec", "transfers", F.inline_outer("rides"))
-        .groupBy("url", "route")
-        .agg(*(F.min(c).alias(c) for c in ("duration_sec", "transfers")), headway.alias("headway"))
-        .groupBy("url")
+    legs = itineraries.to_destination(_legs(spark, data_dir))
+    plans = (
+        stack(itineraries.itineraries(legs), itineraries.headways(legs))
+        .groupBy("url", "run_ts")
         .agg(
             F.min("duration_sec").alias("shortest_sec"),
             F.min("transfers").alias("fewest_transfers"),
-            F.min(F.when(F.col("route").isNull(), 0).otherwise(F.col("headway"))).alias("best_headway_min"),
+            F.min(F.when(F.col("ride_count") == 0, 0).otherwise(F.col("headway_min"))).alias("best_headway_min"),
         )
+    )
+    return (
+        latest(plans, ["url"], "run_ts")
+        .drop("run_ts")
         .withColumn("access_score", access_score(*map(F.col, ("shortest_sec", "fewest_transfers", "best_headway_min"))))
     )
 

@@ -46,13 +46,13 @@ def nearest_points(points: DataFrame, group: str, identity: str, wanted: Column,
         .join(index.hint("merge"), [group, *_CUBE])
         .where(least_distance <= F.col("reach"))
         .where(F.col("last_needed").isNull() | (F.col("point")[identity] <= F.col("last_needed")))
-        .select(*grain, "point")
+        .select(*grain, "reach", "point")
     )
 
     metres = distance_m(F.col("lat"), F.col("lon"), F.col("point.lat"), F.col("point.lon"))
     measured = origins.join(candidates, grain).withColumn("distance_m", F.floor(metres + 0.5).cast("int"))
     order = ["distance_m", f"point.{identity}"]
-    closest = _first(measured.where(F.col("distance_m") <= radius_m), position, order, k)
+    closest = _first(measured.where(F.col("distance_m") <= F.col("reach") * _GRAIN_M), position, order, k)
     return closest.groupBy(*position).agg(F.sort_array(F.collect_list(F.struct(*order, "point"))).alias("nearest"))
 
 
@@ -86,8 +86,8 @@ def _in_cubes(grains: DataFrame, levels: list[int]) -> DataFrame:
 
 
 def _covering_cubes(reaches: DataFrame, levels: list[int]) -> DataFrame:
-    """Each row once per cube that its reach touches, at the first level whose cubes are twice as wide as that."""
-    fitting = F.coalesce(*(F.when(F.col("reach") <= 2**level / 2, level) for level in levels), F.lit(levels[-1]))
+    """Each row once per cube that its reach touches, at the first level with cubes about twice as wide."""
+    fitting = F.coalesce(*(F.when(F.col("reach") <= 0.6 * 2**level, level) for level in levels), F.lit(levels[-1]))
     covered = reaches.withColumns({"level": fitting, "span": F.ceil("reach")})
     for axis in _AXES:
         cubes = F.expr(f"sequence(shiftright({axis} - span, level), shiftright({axis} + span, level))")
