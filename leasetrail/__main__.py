@@ -81,8 +81,8 @@ def _show(options: argparse.Namespace) -> None:
 
 
 def _unused(options: argparse.Namespace) -> None:
-    for folder in OutputFolder(build_session(), options.out).unused_folders():
-        print(folder)
+    for path in OutputFolder(build_session(), options.out).unused_paths():
+        print(path)
 
 
 def _import_sheet(options: argparse.Namespace) -> None:

@@ -24,15 +24,16 @@ TRACKED_FIELDS = ("raw_address", "neighbourhood", "price", "sqft", "included")
 def finished_runs(crawl_runs: DataFrame) -> DataFrame:
     """The crawl calendar: `run_ts`, `run_no` from 1 to `run_count`, `next_run_ts` and `latest_run_ts`.
 
-    It grows by a row or two a day whatever the size of the market, which is why one window may order it.
+    It grows by a row or two a day whatever the size of the market, which is why it may be ordered as one array.
     """
-    in_order = Window.orderBy("run_ts")
-    return crawl_runs.where(F.col("finished_ts").isNotNull()).select(
+    finished = crawl_runs.where(F.col("finished_ts").isNotNull())
+    calendar, run_no = finished.agg(F.sort_array(F.collect_list("run_ts")).alias("runs")), F.col("runs_before") + 1
+    return calendar.select("runs", F.posexplode("runs").alias("runs_before", "run_ts")).select(
         "run_ts",
-        F.row_number().over(in_order).alias("run_no"),
-        F.count("*").over(Window.partitionBy()).cast("int").alias("run_count"),
-        F.lead("run_ts").over(in_order).alias("next_run_ts"),
-        F.max("run_ts").over(Window.partitionBy()).alias("latest_run_ts"),
+        run_no.alias("run_no"),
+        F.size("runs").alias("run_count"),
+        F.get("runs", run_no).alias("next_run_ts"),
+        F.element_at("runs", -1).alias("latest_run_ts"),
     )
 
 

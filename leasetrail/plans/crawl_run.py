@@ -72,7 +72,8 @@ def incremental_run(
     """Turn one run's captured pages and the saved sheets into the next, transit-enriched Live and Lost.
 
     Only urls that are not live yet are extracted and enriched. Returns one row per url with its `state`, and no rows
-    while no run is complete.
+    while no run is complete. Without `run_ts` it is always the earliest complete run, so repeating the call changes
+    nothing; a schedule that should pick up whatever is new uses `catch_up_runs`.
     """
     return _listed(apply_run(spark, data_dir, out_dir, run_ts, sheets_dir=data_dir).load())
 

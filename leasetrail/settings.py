@@ -30,6 +30,7 @@ class SearchSpec:
     allowed: Mapping[str, Sequence[str | int]] = field(default_factory=dict)
 
 
+# The search that is watched by default: its map box, its rent band and the kinds of home it accepts.
 CONFIGURED_SEARCH = SearchSpec(
     bounds={
         "lat": (43.509984771114674, 44.3211647695919),

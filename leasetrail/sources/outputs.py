@@ -105,14 +105,14 @@ class OutputFolder:
         self._manifest(self.version + 1).create_text(manifest)
         self.version += 1
 
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and abandoned writes, for a retention job to expire."""
+    def unused_paths(self) -> list[str]:
+        """Earlier manifests, their folders and abandoned writes, for a retention job to expire."""
         used = {"/".join(part.split("/")[:2]) for entry in self._tables.values() for part in entry["parts"].values()}
         return [
-            f"{self.path}/{table}/{name}"
-            for table in self._tables
-            for name in Location(self.spark, f"{self.path}/{table}").children()
-            if f"{table}/{name}" not in used and name[:8] <= f"{self.version:08d}"
+            f"{self.path}/{parent}/{name}"
+            for parent in (*self._tables, "versions")
+            for name in Location(self.spark, f"{self.path}/{parent}").children()
+            if f"{parent}/{name}" not in used and name < f"{self.version:08d}"
         ]
 
     def _manifest(self, version: int) -> Location:

@@ -42,8 +42,8 @@ class Tables:
         return rows.repartition(cores) if is_small else rows
 
     def read_sheet(self, name: str) -> DataFrame:
-        """A saved sheet. A missing one is empty; a damaged one raises, so that no run starts from lost history."""
-        if not Location(self.spark, self.path(name)).exists():
+        """A saved sheet, empty if the folder lacks it. A damaged one raises, so that history is never just dropped."""
+        if Location(self.spark, self.folder).exists() and not Location(self.spark, self.path(name)).exists():
             return empty_table(self.spark, TABLES[name])
         self.check_schema(name)
         return self.read(name)

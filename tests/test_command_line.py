@@ -33,7 +33,7 @@ def test_a_report_is_saved_under_its_name(leasetrail, folders, tmp_path):
     table, folder = second[-1].split("\t")
     assert (second[0], table) == ("version: 2", "search_filter")
     assert_same_rows(pq.read_table(folder).to_pylist(), expected_rows("search_filter", folders["sample"]))
-    assert leasetrail("unused", tmp_path) == first[-1].split("\t")[1:]
+    assert leasetrail("unused", tmp_path) == [first[-1].split("\t")[1], f"{tmp_path}/versions/00000001.json"]
 
 
 def test_a_chosen_run_is_applied(leasetrail, folders, tmp_path):

@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from leasetrail.operators import history
@@ -56,7 +56,7 @@ def test_earlier_versions_stay_readable_and_are_listed_as_unused(spark, tmp_path
     out.publish({"a": Append(spark.range(9, 10), "x")})
     assert stored(spark, tmp_path, "a", "id") == [(5,), (9,)]
     assert earlier.collect() == [(0,)]
-    assert out.unused_folders() == earlier_folders
+    assert out.unused_paths() == [*earlier_folders, *(f"{tmp_path}/versions/0000000{n}.json" for n in (1, 2))]
 
 
 def test_a_table_that_lost_a_column_is_noticed(spark, tmp_path):
@@ -65,6 +65,12 @@ def test_a_table_that_lost_a_column_is_noticed(spark, tmp_path):
         Tables(spark, str(tmp_path)).check_schema("destinations")
 
 
+def test_a_missing_sheet_is_empty_but_a_missing_folder_is_an_error(spark, tmp_path):
+    assert Tables(spark, str(tmp_path)).read_sheet("live_listings").isEmpty()
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        Tables(spark, str(tmp_path / "mistyped")).read_sheet("live_listings")
+
+
 def test_loading_a_run_again_replaces_that_run_only(spark, tmp_path):
     log = [{"sighting_id": n, "run_ts": day(n), "logged_ts": day(n), "url": url(n)} for n in (0, 1, 1)]
     runs = [{"run_ts": day(0), "finished_ts": day(0)}, {"run_ts": day(1)}]
