@@ -35,8 +35,10 @@ def sightings_ingest(
     judged = _with_verdicts(log, crawl_runs)
     accepted = history.counted(log, history.finished_runs(crawl_runs), fields).select(*log.columns)
     rejected = judged.where(F.col("verdict") != "accepted").distinct()
-    out = OutputFolder(spark, out_dir)
-    out.publish({"sightings": ReplaceRuns(accepted), "quarantined_sightings": ReplaceRuns(rejected)})
+    # The log spans many runs; without rebalancing, every task would write a small file for each of them.
+    accepted, rejected = (ReplaceRuns(rows.hint("rebalance", "run_ts")) for rows in (accepted, rejected))
+    OutputFolder(spark, out_dir).publish({"sightings": accepted, "quarantined_sightings": rejected})
+
     is_late = F.col("logged_ts") > F.col("run_ts") + LATE_AFTER
     return (
         judged.groupBy("run_ts", "verdict", "sighting_id", is_late.alias("is_late"))

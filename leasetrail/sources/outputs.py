@@ -123,7 +123,7 @@ class OutputFolder:
         path, options = f"{self.path}/{target}", change.options
         if isinstance(change, ReplaceRuns):
             by_run = change.rows.withColumn("run", F.translate(F.col("run_ts").cast("string"), " -:", "T"))
-            by_run.hint("rebalance", "run").write.save(path, change.format, partitionBy="run", **options)
+            by_run.write.save(path, change.format, partitionBy="run", **options)
             return {name: f"{target}/{name}" for name in Location(self.spark, path).children()}
         change.rows.write.save(path, change.format, **options)
         return {change.name if isinstance(change, Append) else target: target}

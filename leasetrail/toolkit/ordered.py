@@ -22,7 +22,9 @@ def value_band(value: Column) -> Column:
     return F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
 
 
-def with_sum_before(rows: DataFrame, name: str, value: str, keys: Sequence[str], order: Column, band: Column):
+def with_sum_before(
+    rows: DataFrame, name: str, value: str, keys: Sequence[str], order: Column, band: Column
+) -> DataFrame:
     """Add `name`, the sum of `value` over the group's earlier rows (0 for the first).
 
     `order` must be unique within a group, and `band` must never decrease along it.
@@ -31,7 +33,9 @@ def with_sum_before(rows: DataFrame, name: str, value: str, keys: Sequence[str],
     return parts.select(*rows.columns, (F.zeroifnull("_in_band") + F.zeroifnull("_earlier_bands")).alias(name))
 
 
-def with_min_before(rows: DataFrame, name: str, value: str, keys: Sequence[str], order: Column, band: Column):
+def with_min_before(
+    rows: DataFrame, name: str, value: str, keys: Sequence[str], order: Column, band: Column
+) -> DataFrame:
     """Like `with_sum_before` for the least `value` (null for the first row)."""
     parts = _aggregate_before(rows, F.min, value, keys, order, band)
     return parts.select(*rows.columns, F.least("_in_band", "_earlier_bands").alias(name))
