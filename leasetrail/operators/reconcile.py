@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leasetrail.functions.times import timestamp
-from leasetrail.schemas import LIVE_STATE, LOST_STATE, TIME
+from leasetrail.schemas import LIVE_STATE, LOST_STATE, TIME, conform
 from leasetrail.settings import LOST_REMARK
 from leasetrail.toolkit.keyed import latest, stack
 
@@ -71,12 +71,6 @@ def state_of_sheets(live_sheet: DataFrame, lost_sheet: DataFrame) -> State:
     return State(conform(current_rows(live_sheet), LIVE_STATE), conform(current_rows(lost_sheet), LOST_STATE))
 
 
-def conform(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Exactly the given columns, null where `rows` lack one."""
-    present = set(rows.columns)
-    return rows.selectExpr(*(n if n in present else f"CAST(NULL AS {kind}) AS {n}" for n, kind in columns.items()))
-
-
 def merge_snapshot(before: State, records: DataFrame, run_ts: datetime) -> DataFrame:
     """The `combined` state after one run whose snapshot comes with a record for every url, and each url's `change`."""
 

@@ -14,12 +14,12 @@ from leasetrail.functions.times import timestamp
 from leasetrail.operators import discovery, extraction, geocoding, reconcile
 from leasetrail.operators.enrichment import enrich
 from leasetrail.operators.reconcile import Runs, State
-from leasetrail.schemas import LOCATION_FIELDS, LOSS_FIELDS, PAGE_FIELDS, TIME, TRANSIT_CELLS
+from leasetrail.schemas import LOCATION_FIELDS, LOSS_FIELDS, PAGE_FIELDS, TIME, TRANSIT_CELLS, empty_table
 from leasetrail.session import materialize
 from leasetrail.sources.outputs import Append, OutputFolder, ReplaceRuns
 from leasetrail.sources.sheet_csv import csv_export
 from leasetrail.sources.state import StateFolder
-from leasetrail.sources.tables import Tables, empty_table
+from leasetrail.sources.tables import Tables
 from leasetrail.toolkit.keyed import attach
 
 RUNS_PER_VERSION = 30

@@ -8,13 +8,13 @@ from leasetrail.functions.address import with_address_parts
 from leasetrail.functions.times import timestamp
 from leasetrail.operators import history, reconcile
 from leasetrail.operators.reconcile import State
-from leasetrail.schemas import TIME
+from leasetrail.schemas import TIME, empty_table
 from leasetrail.session import materialize
 from leasetrail.settings import GEOCODE_FAIL, MISSING, NO_ROUTE
 from leasetrail.sources.outputs import OutputFolder, Replace
 from leasetrail.sources.sheet_csv import csv_export
 from leasetrail.sources.state import StateFolder
-from leasetrail.sources.tables import Tables, empty_table
+from leasetrail.sources.tables import Tables
 from leasetrail.toolkit.keyed import attach, stack
 
 SHEETS = ("live", "lost")

@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 
+from pyspark.sql import DataFrame, SparkSession
+
 TIME = "timestamp_ntz"
 MONEY = "decimal(12,2)"
 
@@ -102,3 +104,14 @@ TABLES = {
 def ddl(columns: Mapping[str, str]) -> str:
     """Columns and their types in the form that Spark takes as a schema."""
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+
+
+def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """No rows, in a form that the optimizer recognises as empty."""
+    return conform(spark.sql("SELECT 1 WHERE false"), columns)
+
+
+def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Exactly the given columns, null where `rows` lack one."""
+    present = set(rows.columns)
+    return rows.selectExpr(*(n if n in present else f"CAST(NULL AS {kind}) AS {n}" for n, kind in columns.items()))

@@ -18,10 +18,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasetrail.schemas import ddl
+from leasetrail.schemas import ddl, empty_table
 from leasetrail.session import in_parallel, scratch_folder
 from leasetrail.sources.files import Location
-from leasetrail.sources.tables import empty_table
 
 
 @dataclass(frozen=True)

@@ -3,9 +3,9 @@
 from datetime import datetime
 
 from leasetrail.operators.reconcile import State, state_of_sheets
-from leasetrail.schemas import LIVE_STATE, LOST_STATE
+from leasetrail.schemas import LIVE_STATE, LOST_STATE, empty_table
 from leasetrail.sources.outputs import Change, OutputFolder, Replace
-from leasetrail.sources.tables import Tables, empty_table
+from leasetrail.sources.tables import Tables
 
 
 class StateFolder(OutputFolder):

@@ -1,12 +1,16 @@
 """The crawler's input tables: one Parquet file or folder per table, named `<table>.parquet`."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leasetrail.schemas import TABLES, ddl
+from leasetrail.schemas import TABLES, ddl, empty_table
 from leasetrail.sources.files import Location
+from leasetrail.sources.outputs import OutputFolder
+
+# Where, among the tables, the jobs look for a state that has taken the sheets' place.
+STATE_FOLDER = "state"
 
 # Compressed bytes per core below which a table may have too few row groups to keep every core busy.
 SMALL_TABLE_BYTES_PER_CORE = 16 * 2**20
@@ -16,11 +20,6 @@ class SchemaMismatch(ValueError):
     """A stored table lacks a declared column, or holds it with another type."""
 
 
-def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
-    """No rows, in a form that the optimizer recognises as empty."""
-    return spark.sql("SELECT 1 WHERE false").selectExpr(*(f"CAST(NULL AS {t}) AS {n}" for n, t in columns.items()))
-
-
 @dataclass(frozen=True)
 class Tables:
     """Reads the tables in one folder with their declared schemas."""
@@ -42,7 +41,13 @@ class Tables:
         return rows.repartition(cores) if is_small else rows
 
     def read_sheet(self, name: str) -> DataFrame:
-        """A saved sheet, empty if the folder lacks it. A damaged one raises, so that history is never just dropped."""
+        """A sheet as the state folder among the tables now has it, or else as it was saved.
+
+        It is empty if the folder lacks it. A damaged one raises, so that history is never just dropped.
+        """
+        state, table = OutputFolder(self.spark, f"{self.folder}/{STATE_FOLDER}"), name.removesuffix("_listings")
+        if table in state:
+            return state.read(table).withColumn("row_no", F.xxhash64("url")).select(*TABLES[name])
         if Location(self.spark, self.folder).exists() and not Location(self.spark, self.path(name)).exists():
             return empty_table(self.spark, TABLES[name])
         self.check_schema(name)

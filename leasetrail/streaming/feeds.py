@@ -7,10 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from leasetrail.schemas import TABLES, ddl
+from leasetrail.schemas import TABLES, ddl, empty_table
 from leasetrail.sources.files import Location
 from leasetrail.sources.outputs import OutputFolder, Replace
-from leasetrail.sources.tables import Tables, empty_table
+from leasetrail.sources.tables import Tables
 
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 2000

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from leasetrail.functions.display import rent
 from leasetrail.functions.times import day_number
 from leasetrail.operators import history
-from leasetrail.schemas import MONEY, TABLES
+from leasetrail.schemas import MONEY, TABLES, empty_table
 from leasetrail.session import materialize
 from leasetrail.sources.outputs import Append, OutputFolder, Replace
-from leasetrail.sources.tables import Tables, empty_table
+from leasetrail.sources.tables import Tables
 from leasetrail.streaming.feeds import append_to_files, deduplicate, for_each_batch, read_feed
 from leasetrail.streaming.upserts import MAX_PARTS, UpsertTable
 from leasetrail.toolkit import bitsets

@@ -26,17 +26,24 @@ class UpsertTable:
     version: str = "batch_id"
     max_parts: int = MAX_PARTS
 
+    @classmethod
+    def open(cls, out: OutputFolder, name: str) -> "UpsertTable":
+        """An existing table, with the keys that its writer noted."""
+        return cls(out, name, **out.notes[name])
+
     def follow(self, stream: DataFrame, mode: str) -> DataFrame:
         """Upsert the stream's rows until it has caught up, and return the table."""
         for_each_batch(stream, self.out, self.upsert, mode)
         return self.read()
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        self.out.publish({self.name: Append(rows.withColumn("batch_id", F.lit(batch_id)), f"batch {batch_id}")})
+        part = Append(rows.withColumn("batch_id", F.lit(batch_id)), f"batch {batch_id}")
+        self.out.publish({self.name: part}, **{self.name: {"keys": self.keys, "version": self.version}})
         if len(self.out.folders(self.name)) > self.max_parts:
             self.out.save(self.name, self._current())
 
     def read(self) -> DataFrame:
+        """One row per key."""
         return self._current().drop("batch_id")
 
     def _current(self) -> DataFrame:

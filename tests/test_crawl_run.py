@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from leasetrail.plans.crawl_run import IncompleteSnapshot, apply_run, catch_up_runs, incremental_run, run_summary
-from leasetrail.plans.state import state_reconcile
+from leasetrail.plans.state import live_csv_export, lost_csv_export, state_reconcile
 from leasetrail.schemas import LIVE_STATE, LOST_STATE
 from leasetrail.sources.files import Location
 from leasetrail.sources.state import StateFolder
@@ -58,6 +58,14 @@ def test_a_first_run_writes_full_schemas_an_export_and_a_summary(spark, tmp_path
     assert folder.read("summary").collect() == [(day(0), 0, 2, 1, 1, 0, 1, 0)]
 
 
+def test_a_state_among_the_tables_takes_the_place_of_the_sheets(spark, tmp_path):
+    data = crawl(tmp_path, ["B"], live_listings=[{"row_no": 1, "url": url("A")}])
+    assert [row.url for row in live_csv_export(spark, data).collect()] == [url("A")]
+    catch_up_runs(spark, data, tmp_path / "state")
+    assert [row.url for row in live_csv_export(spark, data).collect()] == [url("B")]
+    assert [row.url for row in lost_csv_export(spark, data).collect()] == [url("A")]
+
+
 def test_an_empty_snapshot_loses_everything_and_is_not_exported(spark, tmp_path):
     data = crawl(tmp_path, [""], live_listings=[{"row_no": 1, "url": url("A")}])
     assert lifetimes(incremental_run(spark, data, tmp_path / "state")) == {"A": (None, None, day(0))}

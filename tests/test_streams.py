@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from leasetrail.sources.outputs import OutputFolder
 from leasetrail.streaming.captures import stream_listing_plan_join
-from leasetrail.streaming.sightings import stream_price_drops, stream_snapshot_reconcile
+from leasetrail.streaming.sightings import stream_price_drops, stream_snapshot_reconcile, stream_weekly_supply
 from leasetrail.streaming.upserts import UpsertTable
 from tests.exact_jobs import JOBS, expected_rows
 from tests.support import assert_same_rows, day, deliver, frame, read_tables, records, url, write_tables
@@ -77,9 +77,16 @@ def test_a_plan_that_arrives_months_late_still_finds_its_page(spark, tmp_path):
     assert pairs() == [(1, 9, 3600)]
 
 
+def test_supply_counts_survive_compaction(spark, folders, monkeypatch):
+    monkeypatch.setattr("leasetrail.streaming.sightings.MAX_PARTS", 1)
+    counts = stream_weekly_supply(spark, folders["awkward"])
+    assert_same_rows(records(counts), expected_rows("stream_weekly_supply", folders["awkward"]))
+
+
 def test_upserts_survive_compaction_and_a_repeated_batch(spark, tmp_path):
     table = UpsertTable(OutputFolder(spark, tmp_path), "latest", ["key"], max_parts=2)
     for batch_id in (0, 1, 2, 2, 3):
         table.upsert(frame(spark, key=["always", f"only {batch_id}"], value=[batch_id] * 2), batch_id)
         assert len(table.out.folders("latest")) <= 2
-    assert dict(table.read().collect()) == {"always": 3, **{f"only {number}": number for number in range(4)}}
+    stored = UpsertTable.open(OutputFolder(spark, tmp_path), "latest").read()
+    assert dict(stored.collect()) == {"always": 3, **{f"only {number}": number for number in range(4)}}
