@@ -52,7 +52,7 @@ def in_runs(sightings: DataFrame, runs: DataFrame) -> DataFrame:
 
 def counted(sightings: DataFrame, runs: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per url and run, with the id and the given fields of the sighting that was recorded last."""
-    key = ["url", "run_no", "run_ts"]
+    key = ["run_no", "run_ts", "url"]
     return latest(in_runs(sightings, runs).select(*key, "sighting_id", *fields), key, "sighting_id")
 
 
@@ -110,7 +110,8 @@ def with_current_state(urls: DataFrame, runs: DataFrame) -> DataFrame:
 
 def with_first_sighting(spans: DataFrame, sightings: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add the given fields of the counted sighting with which each spell began."""
-    key = ["url", "first_seen"]
+    # The time comes first because urls share a long prefix, which makes them slow to sort by.
+    key = ["first_seen", "url"]
     seen = sightings.select("url", F.col("run_ts").alias("first_seen"), "sighting_id", *fields)
     return latest(attach(seen.dropna(subset="url"), spans, key, "inner"), key, "sighting_id").drop("sighting_id")
 

@@ -19,7 +19,7 @@ def weekly_rents(sightings: DataFrame, runs: DataFrame) -> DataFrame:
     seen = history.in_runs(sightings, runs).select(
         "url", week_start("run_ts").alias("week_start"), "run_no", "sighting_id", "neighbourhood", "price"
     )
-    listings = latest(seen, ["url", "week_start"], F.struct("run_no", "sighting_id"))
+    listings = latest(seen, ["week_start", "url"], F.struct("run_no", "sighting_id"))
     rents = listings.withColumn("rent", rent(F.col("price")))
     weeks = exact_quantiles(rents, ["week_start", "neighbourhood"], "rent", {"median_rent": 0.5})
     return weeks.withColumnsRenamed({"row_count": "listing_count", "value_count": "priced_count"})
