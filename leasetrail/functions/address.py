@@ -110,7 +110,7 @@ STRICT_RULES = AddressRules(
 
 
 def split_address(raw: Column, rules: AddressRules = STANDARD_RULES) -> Column:
-    """A struct of `address` and `unit_details`; both are null for null and empty for a blank text."""
+    """A struct of `address` and `unit_details`, both empty for a blank text; null for null."""
 
     def take_notes(found: Column, rule: Column) -> Column:
         text, pattern = found["text"], rule["pattern"]

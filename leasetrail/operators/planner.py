@@ -56,6 +56,8 @@ def with_placeholders(rows: DataFrame) -> DataFrame:
 
 
 def _read_answer(answer: Column) -> Column:
+    """A struct of the answer's typed `itineraries` and the first `reason` that applies to it."""
+
     def judge(data: Column, itineraries: Column) -> Column:
         reason = (
             F.when(answer.isNull(), "unparseable")
@@ -75,6 +77,7 @@ def _read_answer(answer: Column) -> Column:
 
 
 def _read_itinerary(itinerary: Column) -> Column:
+    """A malformed member becomes null, whereas absent legs are simply no legs."""
     legs = F.try_variant_get(F.coalesce(itinerary["legs"], F.parse_json(F.lit("[]"))), "$", _LEGS)
     duration = _only_if(itinerary["duration"], "bigint")
     return F.struct(duration.alias("duration_sec"), F.transform(legs, _read_leg).alias("legs"))
@@ -102,6 +105,8 @@ def _only_if(member: Column, kind: str) -> Column:
 
 
 def _option(itinerary: Column, position: Column) -> Column:
+    """What an itinerary is judged and described by: `duration`, `transfers`, `position` and its transit `rides`."""
+
     def ride(leg: Column) -> Column:
         route = trips.route_name(leg["short_name"], leg["long_name"], leg["leg_mode"])
         return F.struct(route.alias("route"), trips.departure_second(leg["start_ms"]).alias("departure"))

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasetrail.schemas import TABLES, ddl, empty_table
+from leasetrail.schemas import TABLES, TIME, ddl, empty_table
 from leasetrail.sources.files import Location
 from leasetrail.sources.outputs import OutputFolder
 
@@ -15,6 +15,9 @@ STATE_FOLDER = "state"
 # Compressed bytes per core below which a table may have too few row groups to keep every core busy.
 SMALL_TABLE_BYTES_PER_CORE = 16 * 2**20
 
+# Stored types that Spark reads as the declared one without loss.
+_ALSO_READABLE = {TIME: ("timestamp",), "bigint": ("int",)}
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column, or holds it with another type."""
@@ -63,7 +66,7 @@ class Tables:
         problems = [
             f"{column} should be {kind} but is {stored.get(column, 'missing')}"
             for column, kind in TABLES[name].items()
-            if stored.get(column) != kind
+            if stored.get(column) not in (kind, *_ALSO_READABLE.get(kind, ()))
         ]
         if problems:
             raise SchemaMismatch(f"{self.path(name)}: {'; '.join(problems)}")

@@ -50,6 +50,7 @@ def test_planner_answers_get_the_first_reason_that_applies(spark):
         answer((60, {}), ("60",)): "bad_itinerary",
         answer((60.0,)): "bad_itinerary",
         answer((True,)): "bad_itinerary",
+        answer((0.001,), (1e-50,), (10**50,), ([1, "a", {"b": 0.5}],)): "bad_itinerary",
         '{"data": {"plan": {"itineraries": [{"duration": 1, "legs": null}]}}}': "bad_itinerary",
         answer((60, WALK), (60, {"mode": 3})): "bad_leg",
         answer((60, None)): "bad_leg",
@@ -64,6 +65,7 @@ def test_geocoder_answers(spark):
     cases = [
         (200, '[{"lat": "43.5", "lon": -79}, {"lat": 0, "lon": 0}]', ("hit", 43.5, -79.0)),
         (200, '[{"lat": " +4.35e1 ", "lon": "500."}]', ("hit", 43.5, 500.0)),
+        (200, '[{"lat": 0.0000001, "lon": -1E-3}]', ("hit", 1e-7, -0.001)),
         (200, " [ ] ", ("no_result", None, None)),
         (200, '[{"lat": "43.5"}, {"lat": 1, "lon": 1}]', ("malformed", None, None)),
         (200, '[{"lat": "Infinity", "lon": 1}]', ("malformed", None, None)),

@@ -65,6 +65,14 @@ def test_a_table_that_lost_a_column_is_noticed(spark, tmp_path):
         Tables(spark, str(tmp_path)).check_schema("destinations")
 
 
+def test_compatible_types_pass_the_schema_check(spark, tmp_path):
+    times = pa.array([day(0)], pa.timestamp("us", "UTC"))
+    pq.write_table(pa.table({"run_ts": times, "finished_ts": times}), tmp_path / "crawl_runs.parquet")
+    tables = Tables(spark, str(tmp_path))
+    tables.check_schema("crawl_runs")
+    assert tables.read("crawl_runs").collect() == [(day(0), day(0))]
+
+
 def test_a_missing_sheet_is_empty_but_a_missing_folder_is_an_error(spark, tmp_path):
     assert Tables(spark, str(tmp_path)).read_sheet("live_listings").isEmpty()
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
