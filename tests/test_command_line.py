@@ -44,6 +44,7 @@ def test_a_chosen_run_is_applied(leasetrail, folders, tmp_path):
 
 
 def test_a_sheet_saved_as_csv_becomes_an_input_table(leasetrail, tmp_path):
+    # A made-up sheet.
     headings = ",".join(name.title().replace("n_T", "nT") for name in SHEET_FIELDS)
     rows = [f'"1 Elm St,\nrear",,,"${rent}",N/A,,2,{url(1)},2025-01-06 06:00:00,0.40,,,,,,,' for rent in (1, 2)]
     (tmp_path / "live.csv").write_bytes("\r\n".join([headings, *rows, ""]).encode())

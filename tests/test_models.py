@@ -135,6 +135,7 @@ def test_every_awkward_row_gets_the_same_finite_estimate_in_any_row_order(spark,
 
 
 def test_rent_index_is_the_least_squares_fit(spark, tmp_path):
+    # Made-up homes: the months of both listings, then both rents.
     relets = [(0, 1, 1000, 1100), (0, 1, 2000, 2100), (1, 2, 1500, 1500), (0, 2, 1000, 2000), (4, 5, 900, 950)]
     ignored = [(0, 0, 1000, 1500), (0, 3, 1000, 2001), (0, 3, 0, 0)]
     live, lost = [], []
