@@ -26,7 +26,7 @@ HIDDEN = "|".join(
     [
         r"!--(?:-?>|.*?(?:--!?>|$))",
         r"[!?][^>]*+>?",
-        *(rf"{name}{NAME_END}.*?(?:</{name}{NAME_END}[^>]*+>?|$)" for name in ("script", "style")),
+        *(rf"{tag}{NAME_END}{ATTRIBUTES}(?<!/)>.*?(?:</{tag}{NAME_END}[^>]*+>?|$)" for tag in ("script", "style")),
     ]
 )
 

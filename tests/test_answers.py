@@ -1,9 +1,11 @@
 """Worked examples of planner and geocoder answers. All of them are made up."""
 
 import json
+import random
 
 from leasetrail.operators import geocoding, planner
-from tests.support import frame
+from tests.brute_force import runs
+from tests.support import frame, read_tables, records
 
 WALK = {"mode": "WALK"}
 
@@ -78,3 +80,25 @@ def test_geocoder_answers(spark):
     statuses, bodies, expected = zip(*cases)
     answers = geocoding.parse_answers(frame(spark, http_status=statuses, body=bodies))
     assert answers.select("outcome", "lat", "lon").collect() == list(expected)
+
+
+def damaged(bodies: list[str | None], count: int) -> list[str]:
+    """Bodies with one character inserted, replaced or removed."""
+    rng, results = random.Random(7), []
+    for body in rng.choices(sorted(set(filter(None, bodies))), k=count):
+        at = rng.randrange(len(body) + 1)
+        results.append(body[:at] + rng.choice([*' ",:{}[]0-+.e\\\t', "", "null"]) + body[at + rng.randrange(2) :])
+    return results
+
+
+def test_damaged_planner_answers_are_judged_like_strict_json(spark, folders):
+    bodies = damaged([row["body"] for row in read_tables(folders["awkward"])["plan_responses"]], 4000)
+    best = planner.best_trips(planner.parse_answers(frame(spark, body=bodies)), [])
+    assert records(best) == [runs.trips(body) for body in bodies]
+
+
+def test_damaged_geocoder_answers_are_judged_like_strict_json(spark, folders):
+    bodies = damaged([row["body"] for row in read_tables(folders["awkward"])["geocode_responses"]], 4000)
+    answers = geocoding.parse_answers(frame(spark, body=bodies, http_status=[200] * len(bodies)))
+    expected = [runs.hit({"body": body, "http_status": 200}) or (None, None) for body in bodies]
+    assert answers.select("lat", "lon").collect() == expected

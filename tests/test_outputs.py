@@ -1,6 +1,7 @@
 """Publishing tables, and what the jobs leave in their output folders."""
 
 import csv
+import random
 from pathlib import Path
 
 import pyarrow as pa
@@ -128,6 +129,19 @@ def test_other_tools_can_read_the_export_and_an_empty_live_keeps_it(spark, folde
     assert_same_rows(exported, expected)
 
 
+def test_any_text_survives_the_export(spark, tmp_path):
+    # Made-up cells of everything that CSV writers and readers treat specially.
+    rng, pieces = random.Random(6), [*"\"\"',,\\ \t\r\n#a\0\x1a\x85\u2028\ufeff\U0001f3e0", "\r\n", "N/A", "null"]
+    texts = [name for name, kind in SHEET_FIELDS.items() if kind == "string"]
+    sheet = [
+        {"row_no": number, **{name: "".join(rng.choices(pieces, k=rng.randrange(5))) for name in texts}}
+        for number in range(5000)
+    ]
+    sheet += [{"row_no": 5000, **{name: name for name in texts}}, {"row_no": 5001, "url": "", "price": '"\n' * 10**6}]
+    data = write_tables(tmp_path, live_listings=sheet)
+    assert_same_rows(records(live_csv_export(spark, data)), run_definition("live_csv_export", data))
+
+
 def test_migration_keeps_the_original_texts(spark, tmp_path):
     data = write_tables(tmp_path, live_listings=[{"row_no": 1, "price": "$2,150/mo", "shortest_duration": "0.4"}])
     state_typed_migration(spark, data, tmp_path / "out")

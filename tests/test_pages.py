@@ -27,6 +27,7 @@ NOTHING = {"raw_address": None, "price": None, "sqft": None, "items": []}
         ("", {}),
         ("<td>SqFt on request</td><td><small>900</small> SqFt</td>", {}),
         ("<div class=addr><h1></h1></div>", {"raw_address": ""}),
+        ('<script src="a.js"/><div class=addr><h1>1<style>b {}</style> Elm', {"raw_address": "1Elm"}),
         ("<div class=addr><h1>Cut of<b cla", {"raw_address": "Cut of"}),
         ("<div><span class=section-title>included</span><li>A<li>B</div><li>C", {"items": ["AB", "B"]}),
     ],
