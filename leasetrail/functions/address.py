@@ -12,7 +12,10 @@ from leasetrail.functions.binding import bind, with_bound_column
 
 
 class Rule(NamedTuple):
-    """A rewrite of the address. Every match contains `cue`, so an address without it skips the pattern."""
+    """A rewrite of the address. Every match contains `cue`, so an address without it skips the pattern.
+
+    A cue must hold no space, because cues are looked for before earlier rules have put spaces in.
+    """
 
     cue: str
     pattern: str
@@ -56,7 +59,7 @@ _LABEL = r"[A-Za-z0-9-]+"
 _REMARKS = [Rule("(", r"\([^)]*\)")]
 _FLOORS = [
     Rule("floor", rf"\b{_ORDINAL}\s+floor\b"),
-    Rule(" fl", rf"\b{_ORDINAL}\s+fl\b"),
+    Rule("fl", rf"\b{_ORDINAL}\s+fl\b"),
     Rule("f", r"\b\d+F\b"),
     Rule("main", r"\bmain\s+floor\b"),
     Rule("main", r"\bmain\s+fl\b"),

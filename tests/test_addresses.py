@@ -21,6 +21,7 @@ BY_BOTH_RULES = {
     "9 Oak AVE \n W # PH-7": ("9 Oak Avenue W", "# PH-7"),
     "69 Stéphane Pky Unit12": ("69 Stéphane Parkway", "Unit12"),
     "5 Hwy 7 3rd Fl": ("5 Highway 7", "3rd Fl"),
+    "5 Elm Rd 3rd(rear)Fl": ("5 Elm Road", "(rear), 3rd Fl"),
     "12 KingSt": ("12 KingSt", ""),
     "N/A": ("N/A", ""),
     "  ": ("", ""),
