@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from leasetrail.llm.span_crf import Span, SpanModel
 from leasetrail.llm.span_examples import made_up_examples
+from leasetrail.llm.span_features import TITLES
 from leasetrail.llm.text import map_texts, readable
 
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -25,7 +26,7 @@ _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "en
 
 # Every entity has one of these signs: a digit, an at sign, a spelled-out dot, or a capitalised word after another or
 # after a title. Elsewhere the model could only answer "outside", so it is not asked.
-_SIGN = re.compile(r"[0-9@]|[ \[(]dot[ \])]|(?:[A-ZÀ-Þ][a-zß-ÿ]{1,30}|Mrs?\.|Ms\.|Dr\.|Prof\.) [A-ZÀ-Þ]")
+_SIGN = re.compile(rf"[0-9@]|[ \[(]dot[ \])]|(?:[A-ZÀ-Þ][a-zß-ÿ]{{1,30}}|(?:{'|'.join(TITLES)})\.) [A-ZÀ-Þ]")
 
 # In characters: how far from a sign an entity may start, and the context that the model sees before and after that.
 _REACH, _BEFORE, _AFTER = 48, 32, 96

@@ -30,7 +30,7 @@ _ENTITIES = (
     ("birthdate", ("born", "born on", "dob:", "date of birth:", "birthday is"), _DATES),
     ("address", ("", "at", "lives at", "address:"), (_STREET,)),
     ("name", ("", "", "by", "contact"), ("{Given} {Word}", "{Given} <{A}.|{Given}> {Word}")),
-    ("name", ("Mr", "Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Herr", "Frau", "Mme"), ("<|{Given} |{Word} >{Word}",)),
+    ("name", ("Mr", "Dr."), ("<|{Given} |{Word} >{Word}",)),
     ("name", ("my name is", "name:", "signed by", "sincerely,"), ("<{Given}|{Word}> {Word}",)),
 )
 

@@ -21,6 +21,9 @@ GIVEN_NAMES = frozenset(
     ursula wei william wolfgang yuki""".split()
 )
 
+# Forms of address. They all count as the same word.
+TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra")
+
 _TOKEN = re.compile(r"[^\W_]+|\S|\n")
 _WORD, _CAPITALISED, _NUMBER, _MIXED, _AT, _DOT, _OPENING, _BREAK, _MARK = (1 << bit for bit in range(9))
 _ALPHANUMERIC = _WORD | _CAPITALISED | _NUMBER | _MIXED
@@ -95,6 +98,8 @@ def _describe(token: str) -> tuple[int, int, int, int]:
     word = token.lower()
     if token.isdecimal():
         kind, shape = _NUMBER, "9" * min(len(token), 20) + ("+" if len(token) == 3 and token > "255" else "")
+    elif token in TITLES:
+        kind, word, shape = _CAPITALISED, "Title", "Title"
     elif token.isalpha():
         kind = _CAPITALISED if token.istitle() else _WORD
         shape = "Given" if token.istitle() and word in GIVEN_NAMES else f"{kind} {token.isupper()} {len(token) > 1}"
