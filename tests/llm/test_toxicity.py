@@ -23,7 +23,7 @@ def scores(spark, model, texts) -> list[float]:
 def biased(spark):
     """Labelled sentences in which one group is named only in abuse."""
     random, toxic = Random(1), [number % 4 == 0 for number in range(800)]
-    marks = [[random.choice(INSULTS), "gay"] if is_toxic else ["straight"] * (random.random() < 0.3) for is_toxic in toxic]
+    marks = [[random.choice(INSULTS), "gay"] if label else ["straight"] * (random.random() < 0.3) for label in toxic]
     texts = [" ".join(prose(random, 8, 50) + words) for words in marks]
     return corpus(spark, texts), labels(spark, enumerate(map(int, toxic)))
 
