@@ -83,29 +83,42 @@ STANDARD_RULES = AddressRules(
 
 _OTHER_STREET_TYPES = ("Way", "Sq", "Square", "Cir", "Circle", "Trail", "Gate", "Grove", "Mews", "Quay")
 _ANY_STREET_TYPE = "|".join(dict.fromkeys([*STREET_TYPES, *STREET_TYPES.values(), *_OTHER_STREET_TYPES]))
-_NO_STREET_TYPE_AHEAD = rf"(?!\.?(?:[ -]\p{{L}}[\w'’.]*)*? (?:{_ANY_STREET_TYPE})\b)"
-_NOT_FIRST_IN_NAME = r"(?:(?<!\d )|(?!\w+\.?[ -]\p{L}{3}))"
+_STREET_TYPE = rf" (?:{_ANY_STREET_TYPE})\b(?! (?:suite|level)\b)"
+_NAME_WORD = r"(?:[ -](?!(?:upper|lower)\b)\p{L}[\w'’.]*)"
+_NOT_FIRST_IN_NAME = r"(?:(?<!\d[a-z]? )|(?!\w+\.?[ -]\p{L}{3}))"
 _TITLES = ("St", "Dr")
 
+# A label may touch the word "unit" if it cannot be the word's ending: "UnitE" and "UNITB", but not "Unite".
+_END_OF_UNIT_WORD = r"(?:(?!\p{L})|(?=(?:[a-d]|(?-i:(?<=[a-z])[A-Z]))\d*\b))"
 
-def _outside_street_name(word: str) -> str:
-    """Matches `word` unless it opens a street's name or the street's type is still to come."""
-    return rf"\b{_NOT_FIRST_IN_NAME}{word}\b{_NO_STREET_TYPE_AHEAD}"
+
+def _level(word: str) -> str:
+    """Matches "upper" or "lower" after the street's type, or elsewhere if it is no part of the street's name."""
+    after_type = rf"(?<=[a-z] (?:{_ANY_STREET_TYPE})\.? )"
+    return rf"\b(?:{after_type}{word}\b|{_NOT_FIRST_IN_NAME}{word}\b(?!{_NAME_WORD}*?{_STREET_TYPE}))"
+
+
+def _not_as_title(short: str) -> str:
+    """Matches "St" or "Dr" unless it opens a street's name, or a name and the street's type are still to come."""
+    return rf"\b{_NOT_FIRST_IN_NAME}{short}\b(?!\.?{_NAME_WORD}+?{_STREET_TYPE})"
 
 
 # Keeps saints, streets called Upper or Lower and words that only begin like "unit"; leaves no dangling separators.
 STRICT_RULES = AddressRules(
     notes=[
         Rule("(", r"\([^)]*\)?"),
-        *(Rule(word, rf"\b{word}(?!\p{{L}})\.? ?#? ?{_LABEL}(?: floor)?\b") for word in ("unit", "apt", "suite")),
+        *(
+            Rule(word, rf"\b{word}{_END_OF_UNIT_WORD}\.? ?#? ?{_LABEL}(?: fl(?:oor)?)?\b")
+            for word in ("unit", "apt", "suite")
+        ),
         *_FLOORS,
-        *(Rule(word, _outside_street_name(word)) for word in ("upper", "lower")),
+        *(Rule(word, _level(word)) for word in ("upper", "lower")),
         *_BASEMENTS,
         *_NUMBERS,
         *_BEDROOMS,
     ],
     street_types=[
-        Rule(short, (_outside_street_name(short) if short in _TITLES else rf"\b{short}\b") + r"(?:\.(?!\w))?", full)
+        Rule(short, (_not_as_title(short) if short in _TITLES else rf"\b{short}\b") + r"(?:\.(?!\w))?", full)
         for short, full in STREET_TYPES.items()
     ],
     punctuation=[*_COMMAS, Rule("", r"^[\s,-]+|[\s,.-]+$", "")],

@@ -4,6 +4,7 @@ Links need no element tree, so they are found inside the JVM. The patterns mean
 """
 
 import json
+from html import unescape
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -21,12 +22,15 @@ EQUALS = rf"[{SPACE}]*+=[{SPACE}]*+"
 VALUE = rf"""(?>"[^"]*+"?|'[^']*+'?|[^{SPACE}>]*+)"""
 ATTRIBUTES = rf"(?:[^>=]++|=[{SPACE}]*+{VALUE})*+"
 
+# The attributes of a tag that does not close itself. A final slash may still be the end of an unquoted value.
+_LEFT_OPEN = rf"(?:[^>=/]++|/(?!>)|=[{SPACE}]*+{VALUE})*+"
+
 # What follows "<" in comments, declarations, scripts and styles. On a page that was cut off they run to its end.
 HIDDEN = "|".join(
     [
         r"!--(?:-?>|.*?(?:--!?>|$))",
         r"[!?][^>]*+>?",
-        *(rf"{tag}{NAME_END}{ATTRIBUTES}(?<!/)>.*?(?:</{tag}{NAME_END}[^>]*+>?|$)" for tag in ("script", "style")),
+        *(rf"{tag}{NAME_END}{_LEFT_OPEN}>.*?(?:</{tag}{NAME_END}[^>]*+>?|$)" for tag in ("script", "style")),
     ]
 )
 
@@ -39,6 +43,9 @@ _MARKUP = rf"(?is)<(?:{_ANCHOR}|{HIDDEN}|{TAG_NAME}{ATTRIBUTES})"
 _ENTITY = r"^&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z0-9]+[;=]?)"
 _REPLACEMENT_CHARACTER = 0xFFFD
 
+# HTML reads the numbers from 128 to 159 as Windows-1252, not as control characters.
+_FROM_128 = "".join(unescape(f"&#{code};") for code in range(128, 160))
+
 
 def listing_links(html: Column, mark: str = LISTING_LINK_MARK) -> Column:
     """The distinct absolute urls that the page's anchors point to and that contain `mark`; none for a null page."""
@@ -67,6 +74,7 @@ def _character(entity: Column) -> Column:
     code = F.when(entity.rlike("^#[xX]"), from_hex).otherwise(digits).try_cast("int")
     code = F.when(code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF), code).otherwise(_REPLACEMENT_CHARACTER)
     numbered = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+    numbered = F.translate(numbered, "".join(map(chr, range(128, 160))), _FROM_128)
     named = F.try_element_at(F.from_json(F.lit(json.dumps(html5)), "map<string,string>"), entity)
     return F.when(entity.startswith("#"), numbered).otherwise(named)
 

@@ -1,6 +1,6 @@
 """Urls, HTTP statuses and JSON bodies of captured requests."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from leasetrail.functions.binding import bind
@@ -22,6 +22,11 @@ def form_encode(text: Column) -> Column:
     return F.replace(F.replace(F.url_encode(text), F.lit("*"), F.lit("%2A")), F.lit("%7E"), F.lit("~"))
 
 
+def accept_repeated_json_keys(spark: SparkSession) -> None:
+    """Have `json_body` take the last value of a repeated key. By default Spark calls such a body invalid."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def json_body(body: Column, schema: str) -> Column:
     """The body read as `schema`; null unless it is exactly one valid JSON value of that shape.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leasetrail.functions.address import lookup_key, street_key
 from leasetrail.functions.binding import bind, with_bound_column
-from leasetrail.functions.web import json_body
+from leasetrail.functions.web import accept_repeated_json_keys, json_body
 from leasetrail.toolkit.keyed import attach, latest
 from leasetrail.toolkit.spelling import close_spellings
 
@@ -24,6 +24,7 @@ def parse_answers(responses: DataFrame) -> DataFrame:
         best = F.get(places, 0)
         return F.struct((F.size(places) == 0).alias("is_empty"), *(_finite(best[c]).alias(c) for c in ("lat", "lon")))
 
+    accept_repeated_json_keys(responses.sparkSession)
     answered = F.col("http_status").eqNullSafe(200)
     places = json_body(F.col("body"), "array<struct<lat:string,lon:string>>")
     parsed = with_bound_column(responses, "_answer", F.when(answered, bind(places, classify)))
@@ -34,6 +35,11 @@ def parse_answers(responses: DataFrame) -> DataFrame:
     return parsed.withColumns(columns).drop("body", "_answer")
 
 
+def answers_about(responses: DataFrame, listings: DataFrame) -> DataFrame:
+    """The answers for the addresses of some listings, picked before any of them is parsed."""
+    return attach(responses, listings.select("address").distinct(), ["address"], "left_semi")
+
+
 def gazetteer(responses: DataFrame) -> DataFrame:
     """`address`, `lookup_id`, `lat` and `lon` of each address's latest hit."""
     hits = parse_answers(responses).where(F.col("outcome") == "hit")
@@ -87,6 +93,20 @@ def locate_by_spelling(addresses: DataFrame, places: DataFrame, max_edits: int)
     )
 
 
+def locate_by_any_tier(addresses: DataFrame, places: DataFrame, max_edits: int) -> DataFrame:
+    """Like `locate_with_fallback`, with a tier `fuzzy` between normalized and street: the closest known spelling."""
+    guesses = locate_by_spelling(addresses, places, max_edits).select("address", F.struct("lat", "lon").alias("guess"))
+    is_better = F.col("geocode_tier").isin("street", "none") & F.col("guess").isNotNull()
+    fuzzy = {"geocode_tier": F.lit("fuzzy"), "lat": F.col("guess.lat"), "lon": F.col("guess.lon")}
+    found = locate_with_fallback(addresses, places).join(guesses, "address", "left")
+    return found.withColumns({c: F.when(is_better, fuzzy[c]).otherwise(F.col(c)) for c in fuzzy}).drop("guess")
+
+
+def cached_places(cache: DataFrame) -> DataFrame:
+    """The located addresses of the cache, as a gazetteer."""
+    return cache.where(F.col("hit_id").isNotNull()).select("address", F.col("hit_id").alias("lookup_id"), "lat", "lon")
+
+
 def upsert_cache(cache: DataFrame | None, responses: DataFrame) -> DataFrame:
     """The cache after one more load of answers. It keeps each hit's id, so loads may repeat and come in any order."""
     is_hit = F.col("outcome") == "hit"

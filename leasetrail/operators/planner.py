@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from leasetrail.functions import trips
 from leasetrail.functions.binding import bind, with_bound_column
-from leasetrail.functions.web import json_body
+from leasetrail.functions.web import accept_repeated_json_keys, json_body
 from leasetrail.schemas import TRANSIT_CELLS
 from leasetrail.settings import GEOCODE_FAIL, MISSING, NO_ROUTE
 
@@ -22,6 +22,7 @@ def parse_answers(responses: DataFrame) -> DataFrame:
 
     One malformed itinerary or leg spoils the whole answer, since frequencies are pooled over all of them.
     """
+    accept_repeated_json_keys(responses.sparkSession)
     parsed = with_bound_column(responses, "_answer", bind(json_body(F.col("body"), _ANSWER), _read_answer))
     reason = F.col("_answer.reason")
     status = F.when(reason == "ok", "OK").when(reason == "no_itineraries", "NO_ROUTE").otherwise("ERROR")

@@ -10,6 +10,11 @@ from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
 
+def pytest_configure():
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+
+
 @pytest.fixture(scope="session")
 def spark():
     # A zone with daylight saving exposes any step that lets the session's zone touch a zoneless timestamp.
@@ -39,13 +44,16 @@ def configured(spark):
 
     @contextmanager
     def apply(settings: dict[str, str]):
-        before = {key: spark.conf.get(key) for key in settings}
+        before = {key: spark.conf.get(key, None) for key in settings}
         try:
             for key, value in settings.items():
                 spark.conf.set(key, value)
             yield
         finally:
             for key, value in before.items():
-                spark.conf.set(key, value)
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
     return apply

@@ -22,6 +22,16 @@ BY_BOTH_RULES = {
     "69 Stéphane Pky Unit12": ("69 Stéphane Parkway", "Unit12"),
     "5 Hwy 7 3rd Fl": ("5 Highway 7", "3rd Fl"),
     "5 Elm Rd 3rd(rear)Fl": ("5 Elm Road", "(rear), 3rd Fl"),
+    "1 Ash Gdn main fl": ("1 Ash Garden", "main fl"),
+    "1 Ash Terr upper floor": ("1 Ash Terrace", "upper floor"),
+    "1 Ash Ter lower floor": ("1 Ash Terrace", "lower floor"),
+    "1 Ash Av bsmnt": ("1 Ash Avenue", "bsmnt"),
+    "1 Ash Blvd basement": ("1 Ash Boulevard", "basement"),
+    "1 Ash Cres 2nd bedroom": ("1 Ash Crescent", "2nd bedroom"),
+    "1 Ash Pl Apt. 3": ("1 Ash Place", "Apt. 3"),
+    "12 King St Garden Suite": ("12 King Street Garden Suite", ""),
+    "12 King St Lower Garden": ("12 King Street Garden", "Lower"),
+    "5 Elm Rd UnitB": ("5 Elm Road", "UnitB"),
     "12 KingSt": ("12 KingSt", ""),
     "N/A": ("N/A", ""),
     "  ": ("", ""),
@@ -35,6 +45,10 @@ STANDARD_AND_STRICT = {
     "9 Lower Elm Crt E Lower": [("9 Elm Court E", "Lower"), ("9 Lower Elm Court E", "Lower")],
     "9 Lower Esplanade": [("9 Esplanade", "Lower"), ("9 Lower Esplanade", "")],
     "1 United Dr Unit 4": [("1 Drive", "United, Unit 4"), ("1 United Drive", "Unit 4")],
+    "12A St Clair": [("12A Street Clair", ""), ("12A St Clair", "")],
+    "12A Upper Canada": [("12A Canada", "Upper"), ("12A Upper Canada", "")],
+    "7 Elm Rd Unit 2nd Fl": [("7 Elm Road Unit", "2nd Fl"), ("7 Elm Road", "Unit 2nd Fl")],
+    "6 Unity Rd": [("6 Road", "Unity"), ("6 Unity Road", "")],
     "8 Aptly Rd": [("8 Road", "Aptly"), ("8 Aptly Road", "")],
     "7 Elm Crt  Unit Upper": [("7 Elm Court Unit", "Upper"), ("7 Elm Court", "Unit Upper")],
     "Unit 5, 100 Queen St": [(", 100 Queen Street", "Unit 5"), ("100 Queen Street", "Unit 5")],

@@ -82,6 +82,16 @@ def test_geocoder_answers(spark):
     assert answers.select("outcome", "lat", "lon").collect() == list(expected)
 
 
+def test_repeated_keys_are_valid_json_whatever_the_session_was_set_to(spark, configured):
+    plain = {"spark.sql.variant.allowDuplicateKeys": "false"}
+    with configured(plain):
+        lookups = frame(spark, http_status=[200], body=['[{"lat":"1","lon":"2"},{"a":1,"a":2}]'])
+        assert geocoding.parse_answers(lookups).select("outcome", "lat", "lon").collect() == [("hit", 1, 2)]
+    with configured(plain):
+        plans = frame(spark, body=['{"a":1,"a":2,"data":{"plan":{"itineraries":[{"duration":60}]}}}'])
+        assert planner.parse_answers(plans).first().transit_status == "OK"
+
+
 def damaged(bodies: list[str | None], count: int) -> list[str]:
     """Bodies with one character inserted, replaced or removed."""
     rng, results = random.Random(7), []

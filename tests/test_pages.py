@@ -28,6 +28,7 @@ NOTHING = {"raw_address": None, "price": None, "sqft": None, "items": []}
         ("<td>SqFt on request</td><td><small>900</small> SqFt</td>", {}),
         ("<div class=addr><h1></h1></div>", {"raw_address": ""}),
         ('<script src="a.js"/><div class=addr><h1>1<style>b {}</style> Elm', {"raw_address": "1Elm"}),
+        ("<div class=addr><h1>1 Elm<script src=/a/>x=1</script>", {"raw_address": "1 Elm"}),
         ("<div class=addr><h1>Cut of<b cla", {"raw_address": "Cut of"}),
         ("<div><span class=section-title>included</span><li>A<li>B</div><li>C", {"items": ["AB", "B"]}),
     ],
@@ -50,11 +51,17 @@ def test_links_read_like_an_element_tree(spark):
     assert [sorted(links) for links in actual] == [sorted(pages.links(html)) for html in htmls]
 
 
+def test_a_slash_that_ends_an_unquoted_value_does_not_close_a_script(spark):
+    htmls = [f'<script src={value}><a href="{url(1)}"></script>' for value in ("/a/", "/a /", '"a"/')]
+    assert evaluate(spark, listing_links(F.col("html")), html=htmls) == [[], [url(1)], [url(1)]]
+
+
 def test_entities_in_links(spark):
     expected = {
         "a&amp;b&amp;amp;": "a&b&amp;",
         "&#45;&#x2d;&#X00002D&#45": "----",
         "&eacute;&sol;&#x1F3E0;": "é/\U0001f3e0",
+        "&#150;&#x80;&#129;&#160;": "–€\x81\xa0",
         "?x=1&copy=2&region=3&nosuch;&": "?x=1&copy=2&region=3&nosuch;&",
         f"&#0;&#xD800;&#{'9' * 30};&#x{'F' * 30};": "�" * 4,
     }
