@@ -11,7 +11,8 @@ from leasetrail.plans.crawl_run import IncompleteSnapshot
 from leasetrail.session import build_session
 from leasetrail.sources.outputs import OutputFolder
 from leasetrail.sources.sheet_csv import read_csv_sheet
-from leasetrail.sources.tables import SchemaMismatch, Tables
+from leasetrail.sources.state import OutdatedRun
+from leasetrail.sources.tables import Inputs, MissingTable, SchemaMismatch, Tables
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -20,7 +21,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("leasetrail").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (IncompleteSnapshot, SchemaMismatch) as refusal:
+    except (IncompleteSnapshot, MissingTable, OutdatedRun, SchemaMismatch) as refusal:
         raise SystemExit(f"leasetrail: {refusal}") from refusal
 
 
@@ -34,6 +35,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--out", required=True, help="the job's own output or state folder")
     run.add_argument("--run", type=datetime.fromisoformat, help="the run to process, for jobs that take one")
+    run.add_argument("--state", help="a state folder to read in place of the two sheets")
+    run.add_argument("--history", help="an output folder to read in place of sightings and crawl_runs")
+    run.add_argument("--archive", help="an output folder to read in place of trip_legs")
     run.set_defaults(command=_run)
 
     show = commands.add_parser("show", help="print where an output folder's current tables are")
@@ -64,10 +68,11 @@ def _run(options: argparse.Namespace) -> None:
     if options.run and "run_ts" not in accepted:
         raise SystemExit(f"leasetrail: {options.job} does not take --run")
     spark, settings = build_session(), {"run_ts": options.run} if options.run else {}
+    inputs = Inputs(options.data, options.state, options.history, options.archive)
     if "out_dir" in accepted:
-        job(spark, options.data, out_dir=options.out, **settings)
+        job(spark, inputs, out_dir=options.out, **settings)
     else:
-        OutputFolder(spark, options.out).save(options.job, job(spark, options.data, **settings))
+        OutputFolder(spark, options.out).save(options.job, job(spark, inputs, **settings))
     _show(options)
 
 

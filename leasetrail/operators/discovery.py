@@ -4,12 +4,14 @@ A scan is one saved search in one run. It reads the pages at offsets 0, 100, 200
 is absent or links no listing. Only a scan that reached a page without links has seen all its results.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leasetrail.functions.binding import with_bound_column
 from leasetrail.functions.markup import listing_links
 from leasetrail.functions.web import succeeded
+from leasetrail.operators import history
+from leasetrail.session import materialize
 from leasetrail.settings import PAGE_SIZE
 from leasetrail.toolkit.keyed import attach, stack
 from leasetrail.toolkit.ordered import with_sum_before
@@ -26,6 +28,12 @@ def plausible_runs(captures: DataFrame) -> DataFrame:
     return scans.groupBy("run_ts").agg(F.bool_and("started").alias("started")).where("started").select("run_ts")
 
 
+def read_scans(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`result_pages` and `scan_ends`. Both are read several times, and the HTML must be parsed only once."""
+    pages = materialize(result_pages(captures))
+    return pages, materialize(scan_ends(pages))
+
+
 def result_pages(captures: DataFrame) -> DataFrame:
     """One row per scan and captured offset, with `links` and `link_count` of its latest successful capture, if any."""
     parsed = with_bound_column(captures, "links", F.when(succeeded(F.col("http_status")), listing_links(F.col("html"))))
@@ -104,6 +112,28 @@ def scan_report(pages: DataFrame, ends: DataFrame) -> DataFrame:
     return attach(ends.join(totals, SCAN, "left").fillna(0, measures), run_completeness(ends), ["run_ts"])
 
 
+def track_searches(links: DataFrame, scans: DataFrame) -> DataFrame:
+    """Per search and url its latest unbroken series of `scans`, and the `change` that the search's last scan made.
+
+    `links` holds the `links` of the pages that these scans read. A search has one scan per run at most, so the crawl
+    calendar bounds both the window and the sets.
+    """
+    of_search = Window.partitionBy("search_id")
+    numbered = scans.select(
+        *SCAN,
+        F.row_number().over(of_search.orderBy("run_ts")).alias("run_no"),
+        F.lead("run_ts").over(of_search.orderBy("run_ts")).alias("next_run_ts"),
+        F.max("run_ts").over(of_search).alias("latest"),
+    )
+    seen = attach(links, numbered, SCAN, "inner").withColumn("url", F.explode("links"))
+    spells = history.latest_spells(seen, ["search_id", "url", "latest"])
+    started = F.when(F.col("first_seen") == F.array_min("sighted"), "new").otherwise("returned")
+    if_live = F.when(F.col("first_seen") == F.col("latest"), started).otherwise("kept")
+    if_lost = F.when(F.col("lost_date") == F.col("latest"), "lost").otherwise("still_lost")
+    change = F.when(F.col("state") == "live", if_live).otherwise(if_lost)
+    return spells.select("search_id", "url", "state", change.alias("change"), "first_seen", "lost_date")
+
+
 def _on_page_grid(offset: Column) -> Column:
     return (offset >= 0) & (offset % PAGE_SIZE == 0)
 

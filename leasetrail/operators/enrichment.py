@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasetrail.operators import geocoding, planner
 from leasetrail.schemas import LOCATION_FIELDS, TRANSIT_CELLS
-from leasetrail.settings import MAIN_DESTINATION
+from leasetrail.settings import GEOCODE_FAIL, MAIN_DESTINATION, MAX_ITINERARIES, MISSING, TRANSIT_FAIL, TRIP_TIME
 from leasetrail.toolkit.keyed import attach, latest
 
 
@@ -25,12 +25,51 @@ def enrich(
     located one without an answer is ERROR. Answers that concern none of the listings are not parsed.
     """
     located = geocoding.locate(listings, places)
-    plans = plan_responses.where(F.col("dest_code") == destination)
-    plans = attach(plans, listings.select(*plan_keys).distinct(), plan_keys, "left_semi")
-    best = latest(planner.best_trips(planner.parse_answers(plans), [*plan_keys, "plan_id"]), plan_keys, "plan_id")
+    plans = answers_about(plan_responses, listings, plan_keys, destination)
+    best = latest(planner.best_trips(plans, [*plan_keys, "plan_id"]), plan_keys, "plan_id")
 
     is_located = F.col("lat").isNotNull()
     status = F.when(is_located, F.coalesce("transit_status", F.lit("ERROR"))).otherwise("GEOCODE_FAIL")
     cells = {name: F.when(is_located, F.col(name)) for name in TRANSIT_CELLS}
     enriched = attach(located, best, plan_keys).withColumns({"transit_status": status, **cells})
     return planner.with_placeholders(enriched).select(*listings.columns, *LOCATION_FIELDS, *TRANSIT_CELLS)
+
+
+def answers_about(
+    plan_responses: DataFrame, listings: DataFrame, keys: Sequence[str] = ("url",), destination: str = MAIN_DESTINATION
+) -> DataFrame:
+    """The parsed planner answers for trips from some listings to one destination; no other is parsed."""
+    plans = plan_responses.where(F.col("dest_code") == destination)
+    return planner.parse_answers(attach(plans, listings.select(*keys).distinct(), keys, "left_semi"))
+
+
+def repair_commutes(located: DataFrame, plan_responses: DataFrame) -> DataFrame:
+    """Give the located listings whose enrichment failed the trips of their latest usable plan, of any run.
+
+    Adds the `outcome`: kept (it had not failed), unlocated, repaired or needs_plan; and `is_retry`, whether the planner
+    has been asked about a failed listing before.
+    """
+    has_failed = F.coalesce("shortest_duration", F.lit(MISSING)).isin(MISSING, GEOCODE_FAIL, TRANSIT_FAIL)
+    cells, is_located = ["transit_status", *TRANSIT_CELLS], F.col("lat").isNotNull()
+    answers = answers_about(plan_responses, located.where(has_failed & is_located))
+    trips = planner.best_trips(answers, ["url", "plan_id"])
+    usable_id = F.when(F.col("transit_status") != "ERROR", F.col("plan_id"))
+    plans = trips.groupBy("url").agg(F.max_by(F.struct(*cells), usable_id).alias("plan"), F.lit(True).alias("is_retry"))
+    if_located = F.when(F.col("plan").isNotNull(), "repaired").otherwise("needs_plan")
+    judged = located.join(plans, "url", "left").fillna(False, "is_retry")
+    outcome = F.when(~has_failed, "kept").when(is_located, if_located).otherwise("unlocated")
+    renewed = {c: F.coalesce(f"plan.{c}", F.lit("ERROR" if c == "transit_status" else MISSING)) for c in cells}
+    changes = {c: F.when(has_failed & is_located, renewed[c]).otherwise(F.col(c)) for c in cells}
+    return judged.withColumns({"outcome": outcome, **changes}).drop("plan")
+
+
+def trip_request(destinations: DataFrame, trip_date: Column) -> list[Column]:
+    """What the planner is asked for a trip from `lat` and `lon` to the main destination; null where that is unknown."""
+    main = destinations.where(F.col("dest_code") == MAIN_DESTINATION).first()
+    return [
+        *(F.col(axis).alias(f"from_{axis}") for axis in ("lat", "lon")),
+        *(F.lit(main and main[axis]).cast("double").alias(f"to_{axis}") for axis in ("lat", "lon")),
+        trip_date.alias("trip_date"),
+        F.lit(TRIP_TIME).alias("trip_time"),
+        F.lit(MAX_ITINERARIES).alias("max_itineraries"),
+    ]

@@ -89,22 +89,21 @@ def spells(sightings: DataFrame, runs: DataFrame) -> DataFrame:
     return spans.join(starts, "first_run").join(ends.drop("run_count"), "last_run")
 
 
-def with_current_state(urls: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add the `state`, `first_seen` and `lost_date` of each url's latest spell, given the runs that `sighted` it.
+def latest_spells(seen: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key the runs that `sighted` it, and the `state`, `first_seen` and `lost_date` of its latest spell.
 
-    All three are null for a url that no finished run has seen.
+    `seen` has the keys and `run_ts`, with the `run_no` and `next_run_ts` of the runs that count. All three are null
+    for a key that no such run has seen.
     """
-    calendar = runs.agg(F.sort_array(F.collect_list("run_ts"))).scalar()
-    places = F.transform("sighted", lambda run_ts: F.array_position("_calendar", run_ts))
-    run_nos = F.col("_run_nos")
-    last_run = F.get(run_nos, 0)
-    first_run = F.array_min(F.filter(run_nos, lambda run_no, runs_back: run_no + runs_back == last_run))
+    visits = F.sort_array(F.collect_set(F.struct("run_no", "run_ts", "next_run_ts")), asc=False)
+    last = F.get("visits", 0)
+    unbroken = F.filter("visits", lambda visit, runs_back: visit["run_no"] + runs_back == last["run_no"])
+    spell = {"first_seen": F.array_min(unbroken["run_ts"]), "lost_date": last["next_run_ts"]}
     return (
-        urls.withColumn("_calendar", calendar)
-        .withColumn("_run_nos", F.sort_array(F.array_remove(places, 0), asc=False).cast("array<int>"))
-        .withColumns({"first_seen": F.get("_calendar", first_run - 1), "lost_date": F.get("_calendar", last_run)})
-        .withColumn("state", F.when(last_run.isNotNull(), spell_state()))
-        .drop("_calendar", "_run_nos")
+        seen.groupBy(*keys)
+        .agg(visits.alias("visits"))
+        .select(*keys, F.col("visits.run_ts").alias("sighted"), *(value.alias(name) for name, value in spell.items()))
+        .withColumn("state", F.when(F.col("first_seen").isNotNull(), spell_state()))
     )
 
 

@@ -4,7 +4,7 @@ A plan is one planner answer: a url, a destination and a run. The archive may ho
 every operator here starts with an aggregation that removes them before the shuffle.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leasetrail.functions import trips
@@ -42,6 +42,18 @@ def itineraries(legs: DataFrame, /, **aggregates: Column) -> DataFrame:
     return rolled_up.withColumn("transfers", trips.transfers(F.col("ride_count")))
 
 
+def plan_history(options: DataFrame, /, **aggregates: Column) -> DataFrame:
+    """One row per plan with its best time and transfers, further aggregates of its `itineraries`, and what changed."""
+    in_order = Window.partitionBy("url", "dest_code").orderBy("run_ts")
+    aggregates = {"shortest_sec": F.min("duration_sec"), "fewest_transfers": F.min("transfers"), **aggregates}
+    changes = {
+        "previous_run_ts": F.lag("run_ts").over(in_order),
+        "change_sec": F.col("shortest_sec") - F.lag("shortest_sec").over(in_order),
+        "best_so_far_sec": F.min("shortest_sec").over(in_order),
+    }
+    return options.groupBy(*PLAN).agg(*(value.alias(name) for name, value in aggregates.items())).withColumns(changes)
+
+
 def rides_in_order(*fields: str) -> Column:
     """An aggregate over legs with routes: the given fields of an itinerary's transit legs, in travel order."""
     return F.sort_array(F.collect_set(F.when(F.col("route").isNotNull(), F.struct("leg_pos", *fields))))

@@ -34,6 +34,10 @@ class State(NamedTuple):
         is_live = F.col("state") == "live"
         return cls(rows.where(is_live).select(*LIVE_STATE), rows.where(~is_live).select(*LOST_STATE))
 
+    def conformed(self) -> "State":
+        """With exactly the columns of the stored state; those that the tables lack are null."""
+        return State(conform(self.live, LIVE_STATE), conform(self.lost, LOST_STATE))
+
     def combined(self) -> DataFrame:
         """Both tables as one, told apart by `state`."""
         return stack(self.live.withColumn("state", F.lit("live")), self.lost.withColumn("state", F.lit("lost")))
@@ -68,7 +72,7 @@ def current_rows(sheet: DataFrame) -> DataFrame:
 
 def state_of_sheets(live_sheet: DataFrame, lost_sheet: DataFrame) -> State:
     """The state that two saved sheets describe. They hold no coordinates, so those start out null."""
-    return State(conform(current_rows(live_sheet), LIVE_STATE), conform(current_rows(lost_sheet), LOST_STATE))
+    return State(current_rows(live_sheet), current_rows(lost_sheet)).conformed()
 
 
 def merge_snapshot(before: State, records: DataFrame, run_ts: datetime) -> DataFrame:
@@ -93,11 +97,17 @@ def merge_snapshot(before: State, records: DataFrame, run_ts: datetime) -> DataF
     )
 
 
+def leaving_lost(before: State, snapshots: DataFrame, runs: Runs) -> DataFrame:
+    """`url` and `lost_date` of the only Lost rows that the runs affect: those that are seen again, or are live too."""
+    active = before.live.select("url").union(runs.select(snapshots).select("url")).distinct()
+    return before.lost.select("url", "lost_date").join(active, "url", "left_semi")
+
+
 def find_stays(before: State, snapshots: DataFrame, fetched: DataFrame, runs: Runs) -> DataFrame:
     """One row per stay: `url`, `first_run`, `admitted_run` (null if never), `last_run` and the url's `next_stay`.
 
     `snapshots` and `fetched` hold `run_ts` and `url`, with any number of repeats. A saved Lost row is a stay at
-    run -1, or part of the saved Live's stay if the url is in both.
+    run -1, or part of the saved Live's stay if the url is in both. Only those `leaving_lost` need be given.
     """
     events = stack(
         before.lost.selectExpr("url", "-1 AS run_no", "true AS seen"),
@@ -139,12 +149,13 @@ def next_state(before: State, stays: DataFrame, new_records: DataFrame, runs: Ru
 
     loss = {"lost_date": runs.time_of(last_run + 1), "status": F.lit(LOST_REMARK)}
     newly_lost = records(last_run.between(0, len(runs) - 1)).withColumns(loss).select(*LOST_STATE)
-    still_lost = before.lost.join(last_stays.where(last_run >= 0), "url", "left_anti")
+    left_lost = stays.where((F.col("first_run") < 0) & (F.coalesce("next_stay", last_run) >= 0))
+    still_lost = before.lost.join(left_lost, "url", "left_anti")
     return State(records(last_run == len(runs)).select(*LIVE_STATE), newly_lost.unionByName(still_lost))
 
 
-def summarize(stays: DataFrame, runs: Runs) -> DataFrame:
-    """One row of counts per run, also for a run in which nothing was seen."""
+def summarize(stays: DataFrame, runs: Runs, lost: DataFrame) -> DataFrame:
+    """One row of counts per run, also for a run in which nothing was seen. `lost` is all of Lost before the runs."""
     run, first, admitted, last = map(F.col, ("run_no", "first_run", "admitted_run", "last_run"))
     left_a_row = admitted.isNotNull() | (last < 0)
     measures = {
@@ -157,9 +168,10 @@ def summarize(stays: DataFrame, runs: Runs) -> DataFrame:
         "lost_history_count": left_a_row & run.between(last + 1, F.coalesce(F.col("next_stay") - 1, run)),
     }
     patterns = stays.groupBy("first_run", "admitted_run", "last_run", "next_stay").count()
-    no_urls = stays.sparkSession.sql("SELECT 0L AS count")
+    with_stays = stays.where(first < 0).agg((-F.count("*")).alias("count"))
+    staying_lost = stack(lost.groupBy().count(), with_stays).selectExpr("count", "-1 AS first_run", "-1 AS last_run")
     return (
-        stack(patterns, no_urls)
+        stack(patterns, staying_lost)
         .withColumn("run_no", F.explode(F.lit(list(range(1, len(runs) + 1))).cast("array<int>")))
         .groupBy(runs.time_of(run).alias("run_ts"))
         .agg(*(F.sum(F.when(holds, F.col("count")).otherwise(0)).alias(name) for name, holds in measures.items()))

@@ -7,14 +7,14 @@ from leasetrail.functions import display
 from leasetrail.operators import itineraries, reconcile, search
 from leasetrail.session import materialize
 from leasetrail.settings import CONFIGURED_SEARCH, MAIN_DESTINATION
-from leasetrail.sources.tables import Tables
+from leasetrail.sources.tables import DataDir, Tables
 from leasetrail.toolkit.keyed import attach
 from leasetrail.toolkit.ordered import exact_quantiles, value_band, with_min_before
 
 BAND_MINUTES = 15
 
 
-def rent_commute_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_commute_frontier(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find the available rentals that no other with as many bedrooms beats on both rent and commute.
 
     Those are the cheapest at their commute, provided that every shorter commute costs more.
@@ -30,7 +30,7 @@ def rent_commute_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach(offers, frontier, cheapest.columns, "left_semi")
 
 
-def commute_shortlist(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
+def commute_shortlist(spark: SparkSession, data_dir: DataDir, size: int = 5) -> DataFrame:
     """Shortlist per neighbourhood the best commutes among the live listings in the configured price band."""
     tables = Tables(spark, data_dir)
     sheet = tables.read_sheet("live_listings").select("row_no", "url", "price", "shortest_duration", "shortest_routes")
@@ -48,7 +48,10 @@ def commute_shortlist(spark: SparkSession, data_dir: str, size: int = 5) -> Data
 
 
 def household_commute(
-    spark: SparkSession, data_dir: str, destinations: tuple[str, str] = (MAIN_DESTINATION, "campus"), size: int = 100
+    spark: SparkSession,
+    data_dir: DataDir,
+    destinations: tuple[str, str] = (MAIN_DESTINATION, "campus"),
+    size: int = 100,
 ) -> DataFrame:
     """Find the available rentals that are fairest to two commuters: those where the longer commute is shortest."""
     tables = Tables(spark, data_dir)
@@ -62,7 +65,7 @@ def household_commute(
     return best.select(F.row_number().over(Window.orderBy(*fairest_first)).alias("household_rank"), "*")
 
 
-def rent_by_commute_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_by_commute_band(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show what a shorter commute costs: rent quartiles per bedroom count and quarter hour of travel."""
     tables, group = Tables(spark, data_dir), ["bedrooms", "band_start_min"]
     rentals = search.rentals(tables.read("listing_attrs"))

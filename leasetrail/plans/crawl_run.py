@@ -14,12 +14,11 @@ from leasetrail.functions.times import timestamp
 from leasetrail.operators import discovery, extraction, geocoding, reconcile
 from leasetrail.operators.enrichment import enrich
 from leasetrail.operators.reconcile import Runs, State
-from leasetrail.schemas import LOCATION_FIELDS, LOSS_FIELDS, PAGE_FIELDS, TIME, TRANSIT_CELLS, empty_table
+from leasetrail.schemas import LOCATION_FIELDS, LOSS_FIELDS, PAGE_FIELDS, TRANSIT_CELLS
 from leasetrail.session import materialize
-from leasetrail.sources.outputs import Append, OutputFolder, ReplaceRuns
-from leasetrail.sources.sheet_csv import csv_export
+from leasetrail.sources.outputs import Append, OutputFolder, replace_runs
 from leasetrail.sources.state import StateFolder
-from leasetrail.sources.tables import Tables
+from leasetrail.sources.tables import DataDir, Tables
 from leasetrail.toolkit.keyed import attach
 
 RUNS_PER_VERSION = 30
@@ -35,8 +34,7 @@ class Snapshots:
     """The search pages of some runs, parsed once, and which of those runs are complete."""
 
     def __init__(self, search_pages: DataFrame):
-        self._pages = materialize(discovery.result_pages(search_pages))
-        self._ends = materialize(discovery.scan_ends(self._pages))
+        self._pages, self._ends = discovery.read_scans(search_pages)
         verdicts = sorted(discovery.run_completeness(self._ends).collect())
         self.complete = [run.run_ts for run in verdicts if run.run_complete]
         self.incomplete = [run.run_ts for run in verdicts if not run.run_complete]
@@ -47,27 +45,27 @@ class Snapshots:
 
 def apply_run(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     state_dir: str | None,
     run_ts: datetime | None = None,
-    sheets_dir: str | None = None,
+    sheets_dir: DataDir | None = None,
 ) -> StateFolder:
     """Apply one run's captures to the state folder; by default the earliest complete run.
 
     A new state folder starts from the sheets in `sheets_dir`, or empty. A run that is not later than the last one
     applied changes nothing, and an incomplete one is refused.
     """
-    tables, folder = Tables(spark, data_dir), StateFolder(spark, state_dir)
+    tables, folder = Tables(spark, data_dir), StateFolder(spark, state_dir, sheets_dir and Tables(spark, sheets_dir))
     if run_ts and not folder.is_pending(run_ts):
         return folder
-    snapshot = _complete_snapshot(tables, run_ts)
+    snapshot = complete_snapshot(tables, run_ts)
     if snapshot and folder.is_pending(*snapshot.complete):
-        _advance(tables, folder, folder.load(sheets_dir), snapshot, Runs(snapshot.complete))
+        _advance(tables, folder, snapshot, Runs(snapshot.complete))
     return folder
 
 
 def incremental_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_ts: datetime | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, run_ts: datetime | None = None
 ) -> DataFrame:
     """Turn one run's captured pages and the saved sheets into the next, transit-enriched Live and Lost.
 
@@ -75,26 +73,26 @@ def incremental_run(
     while no run is complete. Without `run_ts` it is always the earliest complete run, so repeating the call changes
     nothing; a schedule that should pick up whatever is new uses `catch_up_runs`.
     """
-    return _listed(apply_run(spark, data_dir, out_dir, run_ts, sheets_dir=data_dir).load())
+    return _listed(apply_run(spark, data_dir, out_dir, run_ts, sheets_dir=data_dir))
 
 
-def first_run_bootstrap(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def first_run_bootstrap(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Start without saved state: extract, geocode and enrich every listing of the earliest complete run."""
     live = apply_run(spark, data_dir, out_dir).load().live
     return live.select("url", *PAGE_FIELDS, "first_seen", *LOCATION_FIELDS, *TRANSIT_CELLS)
 
 
 def catch_up_runs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, runs_per_version: int = RUNS_PER_VERSION
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, runs_per_version: int = RUNS_PER_VERSION
 ) -> DataFrame:
     """Apply every pending complete run in order, and return the final Live and Lost like `incremental_run`.
 
     The state is rewritten once per `runs_per_version` runs rather than once per run. Incomplete runs are skipped and
     listed in the folder's note `skipped_runs`; one that is completed before a later run is applied still gets its turn.
     """
-    tables, folder = Tables(spark, data_dir), StateFolder(spark, out_dir)
-    captures = tables.read_spread("search_pages")
-    snapshots = Snapshots(captures.where(F.col("run_ts") > timestamp(folder.last_run)) if folder.last_run else captures)
+    tables = Tables(spark, data_dir)
+    folder = StateFolder(spark, out_dir, tables)
+    snapshots = Snapshots(_later_than(tables.read_spread("search_pages"), folder.last_run))
 
     recorded = folder.notes.get("skipped_runs", [])
     skipped = sorted({*recorded, *map(str, snapshots.incomplete)} - set(map(str, snapshots.complete)))
@@ -105,43 +103,29 @@ def catch_up_runs(
 
     for start in range(0, len(snapshots.complete), runs_per_version):
         runs = Runs(snapshots.complete[start : start + runs_per_version])
-        _advance(tables, folder, folder.load(data_dir), snapshots, runs)
-    return _listed(folder.load())
+        _advance(tables, folder, snapshots, runs)
+    return _listed(folder)
 
 
-def run_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_summary(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Count what each complete run would do to the saved sheets: snapshot, new, failed, lost, live and lost history.
 
     A dry run on urls alone; no listing page is parsed. Writes `summary`, one row per run.
     """
     tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
     snapshots = Snapshots(tables.read_spread("search_pages"))
-    urls = (sheet.select("url").dropna() for sheet in tables.read_sheets())
+    before = State(*(sheet.select("url").dropna().distinct() for sheet in tables.read_sheets())).conformed()
     runs, fetched = Runs(snapshots.complete), extraction.fetches(tables.read("detail_pages")).where("ok")
-    stays = reconcile.find_stays(State(*urls), snapshots.links(), fetched, runs)
-    out.publish({"summary": ReplaceRuns(reconcile.summarize(stays, runs))})
+    in_play = State(before.live, reconcile.leaving_lost(before, snapshots.links(), runs))
+    stays = materialize(reconcile.find_stays(in_play, snapshots.links(), fetched, runs))
+    out.publish({"summary": replace_runs(reconcile.summarize(stays, runs, before.lost))})
     return out.read("summary")
 
 
-def detail_fetch_queue(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_ts: datetime | None = None
-) -> DataFrame:
-    """Write `fetch_queue` for the crawler: the urls in a run's snapshot that are not live, and if they were lost.
-
-    This is the step between scanning the searches and `incremental_run`, whose state folder and run it takes. Only
-    these pages need fetching, however many listings the snapshot holds.
-    """
-    tables, folder = Tables(spark, data_dir), StateFolder(spark, out_dir)
-    snapshot, state = _complete_snapshot(tables, run_ts), folder.load(data_dir)
-    seen = snapshot.links().distinct() if snapshot else empty_table(spark, {"run_ts": TIME, "url": "string"})
-    lost = state.lost.select("url", F.lit(True).alias("was_lost"))
-    queue = seen.join(state.live, "url", "left_anti").join(lost, "url", "left").fillna(False, "was_lost")
-    return folder.save("fetch_queue", queue)
-
-
-def _complete_snapshot(tables: Tables, run_ts: datetime | None) -> Snapshots | None:
-    """The snapshot of the given run, which must be complete, or else of the earliest complete run if there is one."""
-    candidates = [(run_ts,)] if run_ts else sorted(discovery.plausible_runs(tables.read("search_pages")).collect())
+def complete_snapshot(tables: Tables, run_ts: datetime | None, after: datetime | None = None) -> Snapshots | None:
+    """The snapshot of the given run, which must be complete, or else of the earliest complete run `after` a time."""
+    captures = _later_than(tables.read("search_pages"), after)
+    candidates = [(run_ts,)] if run_ts else sorted(discovery.plausible_runs(captures).collect())
     for (candidate,) in candidates:
         snapshot = Snapshots(tables.read_spread("search_pages").where(F.col("run_ts") == timestamp(candidate)))
         if snapshot.complete:
@@ -151,14 +135,21 @@ def _complete_snapshot(tables: Tables, run_ts: datetime | None) -> Snapshots | N
     return None
 
 
-def _advance(tables: Tables, folder: StateFolder, before: State, snapshots: Snapshots, runs: Runs) -> None:
-    fetched = extraction.fetches(tables.read("detail_pages")).where("ok")
-    stays = materialize(reconcile.find_stays(before, snapshots.links(), fetched, runs))
-    after = reconcile.next_state(before, stays, _new_records(tables, stays, runs), runs)
-    last_run = runs.times[-1]
-    folder.stage_state(after, last_run, summary=Append(reconcile.summarize(stays, runs), str(last_run)))
-    live = folder.read("live")
-    folder.publish({} if live.isEmpty() else {"live_csv": csv_export(live)})
+def _later_than(captures: DataFrame, run_ts: datetime | None) -> DataFrame:
+    return captures.where(F.col("run_ts") > timestamp(run_ts)) if run_ts else captures
+
+
+def _advance(tables: Tables, folder: StateFolder, snapshots: Snapshots, runs: Runs) -> None:
+    """Of the Lost history, only the urls are read, and only the weeks that gain or lose a listing are rewritten."""
+    before, fetched = folder.load(), extraction.fetches(tables.read("detail_pages")).where("ok")
+    leaving = materialize(reconcile.leaving_lost(before, snapshots.links(), runs))
+    stays = materialize(reconcile.find_stays(State(before.live, leaving), snapshots.links(), fetched, runs))
+    losses = stays.select(runs.time_of(F.col("last_run") + 1).alias("lost_date")).dropna()
+    weeks, last_run = folder.weeks_of(leaving.select("lost_date").union(losses)), runs.times[-1]
+    after = reconcile.next_state(folder.load(weeks), stays, _new_records(tables, stays, runs), runs)
+    summary = Append(reconcile.summarize(stays, runs, before.lost), str(last_run))
+    folder.stage_state(after, last_run, weeks, summary=summary)
+    folder.publish_with_export()
     log.info("Applied %d run(s) up to %s to %s.", len(runs), last_run, folder.path)
 
 
@@ -168,10 +159,11 @@ def _new_records(tables: Tables, stays: DataFrame, runs: Runs) -> DataFrame:
     wanted = attach(pages, reconcile.wanted_pages(stays, runs), extraction.PAGE, "left_semi")
     listings = materialize(extraction.extract_listings(wanted))
     plans = runs.select(tables.read_spread("plan_responses"))
-    places = geocoding.gazetteer(tables.read_spread("geocode_responses"))
-    enriched = enrich(listings, places, plans, extraction.PAGE)
-    return materialize(enriched.withColumnRenamed("run_ts", "first_seen"))
+    places = geocoding.gazetteer(geocoding.answers_about(tables.read_spread("geocode_responses"), listings))
+    enriched = enrich(listings, places, plans, extraction.PAGE).withColumnRenamed("run_ts", "first_seen")
+    return materialize(enriched.withColumn("geocode_tier", F.when(F.isnull("lat"), "none").otherwise("exact")))
 
 
-def _listed(state: State) -> DataFrame:
-    return state.combined().select("url", "state", *PAGE_FIELDS, "first_seen", *TRANSIT_CELLS, *LOSS_FIELDS)
+def _listed(folder: StateFolder) -> DataFrame:
+    rows = folder.load().combined().select("url", "state", *PAGE_FIELDS, "first_seen", *TRANSIT_CELLS, *LOSS_FIELDS)
+    return rows if folder.last_run else rows.limit(0)

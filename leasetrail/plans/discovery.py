@@ -1,36 +1,67 @@
 """What the captured search pages show: each run's listings, and how each scan went."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leasetrail.operators import discovery
+from leasetrail.operators.reconcile import Runs
+from leasetrail.plans.inputs import of_run
 from leasetrail.session import materialize
-from leasetrail.sources.outputs import OutputFolder, ReplaceRuns
-from leasetrail.sources.tables import Tables
+from leasetrail.sources.loads import changed_runs, run_digests
+from leasetrail.sources.outputs import OutputFolder, Replace, replace_runs
+from leasetrail.sources.tables import DataDir, Tables
+from leasetrail.toolkit.keyed import stack
 
 
-def snapshot_discover(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def snapshot_discover(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, run_ts: datetime | None = None
+) -> DataFrame:
     """Turn captured search pages into each run's set of listing urls, flagged `run_complete` or not.
 
-    Writes `snapshots` and the verdicts in `runs`, both by run, so that a rerun replaces the runs it covers.
+    Writes `snapshots` and the verdicts in `runs`, both by run, so that a rerun replaces the runs it covers. With
+    `run_ts` only that run's pages are read.
     """
-    pages, ends = _scans(spark, data_dir)
+    pages, ends = _scans(spark, data_dir, run_ts)
     out = OutputFolder(spark, out_dir)
     urls = discovery.snapshot_links(pages, ends).distinct()
-    out.publish({"snapshots": ReplaceRuns(urls), "runs": ReplaceRuns(discovery.run_completeness(ends))})
+    out.publish({"snapshots": replace_runs(urls), "runs": replace_runs(discovery.run_completeness(ends))})
     return out.read("snapshots")
 
 
-def discovery_page_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def discovery_page_stats(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show, page by page, how many listings a scan found, how many were new to it, and its running total."""
     return discovery.page_progress(*_scans(spark, data_dir))
 
 
-def scan_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_completeness(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Explain where and how each scan ended, and count its repeated pages and the captures past its end."""
     return discovery.scan_report(*_scans(spark, data_dir))
 
 
-def _scans(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Pages and scan ends. Both are read several times, and the HTML must be parsed only once."""
-    pages = materialize(discovery.result_pages(Tables(spark, data_dir).read_spread("search_pages")))
-    return pages, materialize(discovery.scan_ends(pages))
+def saved_search_tracking(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
+    """Keep a Live and a Lost for every scanned search, and tell what its latest complete scan changed.
+
+    Each search advances by its own complete scans, so a broken scan delays no other search. Publishes together
+    `search_live`, `search_lost`, each search's `last_scans` applied and the incomplete `skipped_scans`. What the scans
+    found is stored by run, and a later call parses only the runs that have new captures, however late.
+    """
+    tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
+    digests = run_digests(tables.read("search_pages"), "capture_id")
+    changed = Runs(changed_runs(digests, out.notes.get("parsed_runs", {})))
+    pages, ends = discovery.read_scans(changed.select(tables.read_spread("search_pages")))
+    is_complete = F.col("outcome") == "complete"
+    links = discovery.pages_read(pages, ends.where(is_complete)).select(*discovery.SCAN, "links")
+    out.stage({"scans": replace_runs(ends), "scan_links": replace_runs(links)}, parsed_runs=digests)
+
+    scans = out.read("scans")
+    tracked = materialize(discovery.track_searches(out.read("scan_links"), scans.where(is_complete)))
+    sheets = {f"search_{state}": Replace(tracked.where(F.col("state") == state)) for state in ("live", "lost")}
+    last_scans = scans.where(is_complete).groupBy("search_id").agg(F.max("run_ts").alias("run_ts"))
+    out.publish({**sheets, "last_scans": Replace(last_scans), "skipped_scans": Replace(scans.where(~is_complete))})
+    return stack(*map(out.read, sheets))
+
+
+def _scans(spark: SparkSession, data_dir: DataDir, run_ts: datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    return discovery.read_scans(of_run(Tables(spark, data_dir).read_spread("search_pages"), run_ts))

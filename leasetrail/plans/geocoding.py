@@ -9,14 +9,14 @@ from leasetrail.operators import geocoding
 from leasetrail.session import materialize
 from leasetrail.settings import MISSING
 from leasetrail.sources.outputs import OutputFolder
-from leasetrail.sources.tables import Tables
+from leasetrail.sources.tables import DataDir, Tables
 from leasetrail.toolkit.keyed import attach
 
 MAX_TYPING_ERRORS = 2
 SUSPECT_DISTANCE_M = 1000
 
 
-def geocode_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def geocode_parse(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Read coordinates out of each geocoder answer, and class the rest as http_error, no_result or malformed."""
     answers = geocoding.parse_answers(_responses(spark, data_dir))
     return answers.select("lookup_id", "address", "outcome", "lat", "lon").distinct()
@@ -28,7 +28,7 @@ def upsert_geocodes(out: OutputFolder, responses: DataFrame) -> DataFrame:
     return out.save("geocode_cache", geocoding.upsert_cache(cache, responses))
 
 
-def geocode_cache_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def geocode_cache_upsert(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Keep the best known coordinates per address, so that none is looked up twice; a failure never erases a hit.
 
     A new cache is first loaded with the backlog, and then takes the latest day's answers like any later load.
@@ -42,19 +42,19 @@ def geocode_cache_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     return upsert_geocodes(out, responses).drop("hit_id")
 
 
-def geocode_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+def geocode_fallback(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Locate every address on the sheets exactly, else by its normalized spelling, else by its street."""
     places = materialize(geocoding.gazetteer(_responses(spark, data_dir)))
     return geocoding.locate_with_fallback(_sheet_addresses(spark, data_dir), places)
 
 
-def geocode_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def geocode_fuzzy_match(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Recover coordinates for mistyped addresses from the closest known spelling with the same house number."""
     places = materialize(geocoding.gazetteer(_responses(spark, data_dir)))
     return geocoding.locate_by_spelling(_sheet_addresses(spark, data_dir), places, MAX_TYPING_ERRORS)
 
 
-def geocode_request_queue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def geocode_request_queue(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Write `geocode_queue`: each cleaned address without a hit or a definite miss, and the listings waiting on it."""
     spellings = Tables(spark, data_dir).read("listing_attrs").groupBy("raw_address").count()
     wanted = (
@@ -76,7 +76,7 @@ def geocode_request_queue(spark: SparkSession, data_dir: str, out_dir: str | Non
     return OutputFolder(spark, out_dir).save("geocode_queue", queue.drop("settled").fillna(0, "attempt_count"))
 
 
-def geocode_pin_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def geocode_pin_check(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find listings geocoded more than a kilometre from the site's own map pin, whose commutes are thus suspect."""
     pin, geocode = (F.col("lat"), F.col("lon")), (F.col("geocode_lat"), F.col("geocode_lon"))
     listings = with_address_parts(Tables(spark, data_dir).read_spread("listing_attrs").where(valid_position(*pin)))
@@ -90,10 +90,10 @@ def geocode_pin_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def _responses(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return Tables(spark, data_dir).read_spread("geocode_responses")
 
 
-def _sheet_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def _sheet_addresses(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     live, lost = (sheet.select("address") for sheet in Tables(spark, data_dir).read_sheets())
     return live.union(lost).dropna().distinct()

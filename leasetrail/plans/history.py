@@ -9,50 +9,42 @@ from leasetrail.functions.display import rent
 from leasetrail.functions.times import timestamp
 from leasetrail.operators import history
 from leasetrail.operators.history import TRACKED_FIELDS
-from leasetrail.plans.inputs import read_log
+from leasetrail.operators.reconcile import Runs
+from leasetrail.plans.inputs import of_run, read_log
 from leasetrail.schemas import MONEY
 from leasetrail.session import materialize
-from leasetrail.sources.outputs import OutputFolder, Replace, ReplaceRuns
-from leasetrail.sources.tables import Tables
+from leasetrail.sources.loads import changed_runs, run_digests
+from leasetrail.sources.outputs import OutputFolder, Replace, replace_runs
+from leasetrail.sources.tables import DataDir, Tables
 from leasetrail.toolkit.keyed import attach
 
 LATE_AFTER = timedelta(hours=24)
 
 
 def sightings_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_ts: datetime | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, run_ts: datetime | None = None
 ) -> DataFrame:
     """Validate the raw log, or one run of it, and count its sightings, repeats and late arrivals per run and verdict.
 
     Accepted sightings go to `sightings` once each, the others to `quarantined_sightings` with their verdict. Both are
-    written by run, and loading a run again replaces that run only.
+    written by run, and loading a run again replaces that run only. The folder can serve reports as a `history_dir`.
     """
     tables = Tables(spark, data_dir)
-    log = tables.read("sightings")
-    if run_ts:
-        log = log.where(F.col("run_ts") == timestamp(run_ts))
-    crawl_runs, fields = tables.read("crawl_runs"), [*TRACKED_FIELDS, "logged_ts"]
-    judged = _with_verdicts(log, crawl_runs)
-    accepted = history.counted(log, history.finished_runs(crawl_runs), fields).select(*log.columns)
-    rejected = judged.where(F.col("verdict") != "accepted").distinct()
+    log, crawl_runs = of_run(tables.read("sightings"), run_ts), tables.read("crawl_runs")
+    judged = materialize(_with_verdicts(log, crawl_runs).groupBy(*log.columns, "verdict").count())
     # The log spans many runs; without rebalancing, every task would write a small file for each of them.
-    accepted, rejected = (ReplaceRuns(rows.hint("rebalance", "run_ts")) for rows in (accepted, rejected))
-    OutputFolder(spark, out_dir).publish({"sightings": accepted, "quarantined_sightings": rejected})
-
-    is_late = F.col("logged_ts") > F.col("run_ts") + LATE_AFTER
-    return (
-        judged.groupBy("run_ts", "verdict", "sighting_id", is_late.alias("is_late"))
-        .count()
-        .groupBy("run_ts", "verdict")
-        .agg(
-            F.count("*").alias("sighting_count"),
-            F.sum(F.col("count") - 1).alias("repeat_count"),
-            F.count_if("is_late").alias("late_count"),
-        )
+    rows, is_accepted = judged.drop("count").hint("rebalance", "run_ts"), F.col("verdict") == "accepted"
+    accepted, rejected = replace_runs(rows.where(is_accepted).drop("verdict")), replace_runs(rows.where(~is_accepted))
+    stored = {"sightings": accepted, "quarantined_sightings": rejected, "crawl_runs": Replace(crawl_runs)}
+    OutputFolder(spark, out_dir).publish(stored)
+    return judged.groupBy("run_ts", "verdict").agg(
+        F.count("*").alias("sighting_count"),
+        F.sum(F.col("count") - 1).alias("repeat_count"),
+        F.count_if(F.col("logged_ts") > F.col("run_ts") + LATE_AFTER).alias("late_count"),
     )
 
 
-def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_diff(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Tell the new, lost and kept listings between the two latest finished runs."""
     tables = Tables(spark, data_dir)
     current, previous = map(timestamp, history.last_two_runs(tables.read("crawl_runs")))
@@ -62,14 +54,14 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return sighted.groupBy("url").agg(change.alias("change"), current.alias("run_ts"))
 
 
-def listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_spells(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List every period in which a listing was on the market, including those that Live and Lost forget."""
     run_count = (F.col("last_run") - F.col("first_run") + 1).cast("bigint")
     spells = history.spells(*read_log(spark, data_dir))
     return spells.select("url", "spell_no", "first_seen", "last_seen", "lost_date", run_count.alias("run_count"))
 
 
-def reappeared_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def reappeared_listings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find listings that vanished and came back under the same url: how often, when last, and the longest absence."""
     previous_end = F.lag("last_run").over(Window.partitionBy("url").orderBy("spell_no"))
     return (
@@ -87,7 +79,7 @@ def reappeared_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def last_price_before_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_price_before_loss(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show what each lost listing asked just before it disappeared, and how its rent moved during that last spell."""
     sightings, runs = read_log(spark, data_dir)
     # Counting back from a url's last sighting, run numbers and row numbers move together until the spell begins.
@@ -113,7 +105,7 @@ def last_price_before_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_changes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Track every change of a listing's asking rent, across absences; another spelling of the amount is no change."""
     timeline = history.url_timeline()
     change = F.col("new_rent") - F.col("old_rent")
@@ -134,7 +126,7 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def listing_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_field_changes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Detect which fields of a listing changed between two sightings, with the old and the new text."""
     now, before = F.struct("run_no", "run_ts", *TRACKED_FIELDS), F.col("before")
     comparisons = [
@@ -157,22 +149,32 @@ def listing_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_runs(out: OutputFolder, sightings: DataFrame, runs: DataFrame, through: datetime | None) -> None:
-    """Bring the folder's `listing_versions` up to the run `through`; runs that it already holds are not read again."""
-    merged = out.notes.get("merged_through")
-    pending = F.col("run_ts") <= timestamp(through)
-    if merged:
-        if through is None or through <= datetime.fromisoformat(merged):
-            return
-        pending &= F.col("run_ts") > timestamp(datetime.fromisoformat(merged))
-    load = history.counted(sightings.where(pending), runs, TRACKED_FIELDS)
-    versions = history.merge_versions(out.read("listing_versions") if merged else None, load)
-    out.publish({"listing_versions": Replace(versions)}, merged_through=through and str(through))
-
-
-def listing_versions_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the folder's `listing_versions` up to the run `through`.
+
+    Runs after those already merged just continue the open versions. If an earlier run has gained sightings or has
+    finished only now, the versions of its urls are rebuilt from their whole history.
+    """
+    merged = out.notes.get("merged_runs", {})
+    horizon = max(map(datetime.fromisoformat, merged), default=None)
+    log = sightings.where(F.col("run_ts") <= F.greatest(timestamp(through), timestamp(horizon)))
+    digests = run_digests(log.join(runs, "run_ts", "left_semi"), "sighting_id")
+    changed = changed_runs(digests, merged)
+    versions = out.read("listing_versions") if "listing_versions" in out else None
+    if versions is not None and not changed:
+        return
+    load = Runs(changed).select(log).drop("run_no")
+    if late := [run for run in changed if horizon and run <= horizon]:
+        stale = Runs(late).select(log).select("url").distinct()
+        load, versions = load.union(attach(log, stale, ["url"], "left_semi")), versions.join(stale, "url", "left_anti")
+    versions = history.merge_versions(versions, history.counted(load, runs, TRACKED_FIELDS))
+    out.publish({"listing_versions": Replace(versions)}, merged_runs=merged | digests)
+
+
+def listing_versions_merge(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Maintain `listing_versions`: each listing's fields with the period in which they were valid.
 
     A new table is first loaded with the history before the latest run, which is then merged like any later one.
+    However late sightings arrive or runs finish, the table ends as a fresh build would.
     """
     out, log = OutputFolder(spark, out_dir), read_log(spark, data_dir)
     current, previous = history.last_two_runs(Tables(spark, data_dir).read("crawl_runs"))

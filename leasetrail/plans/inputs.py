@@ -1,12 +1,21 @@
 """Inputs that many jobs start from."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from leasetrail.functions.times import timestamp
 from leasetrail.operators import history
-from leasetrail.sources.tables import Tables
+from leasetrail.sources.tables import DataDir, Tables
 
 
-def read_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def read_log(spark: SparkSession, data_dir: DataDir) -> tuple[DataFrame, DataFrame]:
     """The sightings and the calendar of finished runs."""
     tables = Tables(spark, data_dir)
     return tables.read("sightings"), history.finished_runs(tables.read("crawl_runs"))
+
+
+def of_run(rows: DataFrame, run_ts: datetime | None) -> DataFrame:
+    """The rows of one run, by a filter that reaches the scan; all rows if no run is given."""
+    return rows.where(F.col("run_ts") == timestamp(run_ts)) if run_ts else rows

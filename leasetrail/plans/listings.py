@@ -1,52 +1,57 @@
 """Listing records: extracting them from pages, and cleaning their addresses, prices and sizes."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasetrail.functions import display
 from leasetrail.functions.address import STRICT_RULES, with_address_parts
 from leasetrail.operators import extraction
-from leasetrail.sources.outputs import OutputFolder, ReplaceRuns
-from leasetrail.sources.tables import Tables
+from leasetrail.plans.inputs import of_run
+from leasetrail.sources.outputs import OutputFolder, replace_runs
+from leasetrail.sources.tables import DataDir, Tables
 from leasetrail.toolkit.keyed import latest
 
 
-def listing_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def listing_extract(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, run_ts: datetime | None = None
+) -> DataFrame:
     """Turn captured listing pages into one record per run and url: address, unit, price, size and included items.
 
     Writes `listings` by run, and sets urls without a successful fetch aside in `unfetched`. A field that the page
-    lacks reads "N/A"; no page, however broken, stops the job.
+    lacks reads "N/A"; no page, however broken, stops the job. With `run_ts` only that run's pages are read.
     """
     tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
-    records = extraction.extract_listings(extraction.fetches(tables.read_spread("detail_pages")))
-    failures = extraction.unfetched(extraction.fetches(tables.read("detail_pages")))
-    out.publish({"listings": ReplaceRuns(records), "unfetched": ReplaceRuns(failures)})
+    records = extraction.extract_listings(extraction.fetches(of_run(tables.read_spread("detail_pages"), run_ts)))
+    failures = extraction.unfetched(extraction.fetches(of_run(tables.read("detail_pages"), run_ts)))
+    out.publish({"listings": replace_runs(records), "unfetched": replace_runs(failures)})
     return out.read("listings")
 
 
-def included_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def included_items(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the utilities and amenities on each url's latest page, one row per item in page order."""
     fetched = extraction.fetches(Tables(spark, data_dir).read_spread("detail_pages"))
     return extraction.latest_pages(fetched, ["url"]).select("url", F.posexplode("page.items").alias("item_pos", "item"))
 
 
-def detail_retry_queue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def detail_retry_queue(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Write `retry_queue` for the crawler: the listing pages whose latest fetches failed, and since when."""
     fetched = extraction.fetches(Tables(spark, data_dir).read("detail_pages"))
     return OutputFolder(spark, out_dir).save("retry_queue", extraction.open_failures(fetched))
 
 
-def address_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def address_clean(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Split every sighted address into a geocodable street address and unit details, by the standard rules."""
     return with_address_parts(_sighted_addresses(spark, data_dir))
 
 
-def address_clean_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def address_clean_strict(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Like `address_clean`, but keep "St Clair", "Upper Canada Dr" and "United Dr" intact."""
     return with_address_parts(_sighted_addresses(spark, data_dir), STRICT_RULES)
 
 
-def price_size_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_size_parse(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Turn the price and size texts of each url's last sighting into numbers and a rent per square foot."""
     sightings = Tables(spark, data_dir).read("sightings").where(F.col("url").isNotNull())
     sqft_min, sqft_max = display.size_bounds(F.col("sqft"))
@@ -58,5 +63,5 @@ def price_size_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _sighted_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def _sighted_addresses(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return Tables(spark, data_dir).read("sightings").select("raw_address").dropna().distinct()

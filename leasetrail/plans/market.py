@@ -12,7 +12,7 @@ from leasetrail.operators.market import PEERS
 from leasetrail.plans.inputs import read_log
 from leasetrail.settings import NOTHING_INCLUDED
 from leasetrail.sources.outputs import OutputFolder
-from leasetrail.sources.tables import Tables
+from leasetrail.sources.tables import DataDir, Tables
 from leasetrail.toolkit.keyed import attach, latest
 from leasetrail.toolkit.ordered import exact_quantiles, histogram_quantiles
 
@@ -26,14 +26,14 @@ _SKETCH_LOG_SIZE = 14
 _QUANTILE_ACCURACY = 1000
 
 
-def market_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_weekly(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Build the weekly series of supply and median rent per neighbourhood, with the rent's ratio to the week before."""
     week_before = Window.partitionBy("neighbourhood").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     weeks = market.weekly_rents(*read_log(spark, data_dir))
     return weeks.withColumn("rent_ratio", F.try_divide("median_rent", F.first("median_rent").over(week_before)))
 
 
-def market_dashboard_cube(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def market_dashboard_cube(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Write `dashboard`: supply, median rent and mean commute by area, class and bedrooms, with all subtotals.
 
     `rolled_up` tells a subtotal from a null value: it adds 4, 2 and 1 for area, class and bedrooms being summed over.
@@ -61,7 +61,7 @@ def market_dashboard_cube(spark: SparkSession, data_dir: str, out_dir: str | Non
     return OutputFolder(spark, out_dir).save("dashboard", dashboard.fillna(0, "commute_count"))
 
 
-def rent_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_outliers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Judge each rental's price against those with the same neighbourhood and bedrooms: low, high, normal or too_few.
 
     The median and the median absolute deviation are used because the outliers themselves cannot move them.
@@ -86,7 +86,7 @@ def rent_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def amenity_rent_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+def amenity_rent_premium(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show how many rentals include each item, and their median rent relative to their peers' median."""
     tables = Tables(spark, data_dir)
     sightings = tables.read("sightings").where(F.col("url").isNotNull()).select("url", "sighting_id", "included")
@@ -100,7 +100,7 @@ def amenity_rent_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     return premiums.select("item", F.col("row_count").alias("listing_count"), "median_relative_rent")
 
 
-def approx_distinct_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_distinct_listings(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Estimate the distinct listings per neighbourhood in each week and up to it.
 
     One sketch per neighbourhood and week is kept in `listing_sketches`. New sightings are merged into the stored
@@ -124,7 +124,7 @@ def approx_distinct_listings(spark: SparkSession, data_dir: str, out_dir: str |
     )
 
 
-def approx_rent_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rent_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate the monthly spread of advertised rents per neighbourhood in one pass over the raw log."""
     shares = {"p10_rent": 0.1, "p50_rent": 0.5, "p90_rent": 0.9}
     amount = rent(F.col("price"))

@@ -1,19 +1,22 @@
 """Trip-planner answers: asking for them, validating them and attaching their best trips to listings."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasetrail.operators import geocoding, planner, reconcile
 from leasetrail.operators.enrichment import enrich
+from leasetrail.plans.inputs import of_run
 from leasetrail.schemas import LOCATION_FIELDS, TRANSIT_CELLS
 from leasetrail.session import materialize
 from leasetrail.settings import MAX_ITINERARIES, TRIP_TIME
-from leasetrail.sources.outputs import OutputFolder, ReplaceRuns
-from leasetrail.sources.tables import Tables
+from leasetrail.sources.outputs import OutputFolder, replace_runs
+from leasetrail.sources.tables import DataDir, Tables
 from leasetrail.toolkit.ordered import with_row_numbers
 
 
-def transit_enrich(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def transit_enrich(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Give every row of the Live sheet coordinates, and its fewest-transfer and shortest trip to the main destination.
 
     Writes `enriched_listings`. A failed lookup or a bad answer marks its own listing in `transit_status`, and no other.
@@ -26,7 +29,7 @@ def transit_enrich(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return stored.select("row_no", "url", "address", *LOCATION_FIELDS, *TRANSIT_CELLS)
 
 
-def plan_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def plan_status(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Say why each planner answer is OK, NO_ROUTE or an ERROR, and keep the errors' bodies in `quarantined_plans`."""
     is_error = F.col("transit_status") == "ERROR"
     answers = _answers(spark, data_dir).withColumn("body", F.when(is_error, F.col("body")))
@@ -35,21 +38,23 @@ def plan_status(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return verdicts.select("plan_id", "transit_status", "reason")
 
 
-def plan_best_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_best_routes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Reduce each planner answer to its fewest-transfer and its shortest trip: time, transfers, routes, frequencies."""
     return planner.best_trips(_answers(spark, data_dir), ["plan_id", "url"]).distinct()
 
 
-def plan_legs_flatten(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Flatten the usable planner answers into `trip_legs`, one row per leg, written by run."""
-    legs = planner.flatten_legs(_answers(spark, data_dir), ["plan_id", "url", "dest_code", "run_ts"]).distinct()
-    runs = Tables(spark, data_dir).read("plan_responses").select("run_ts").distinct()
+def plan_legs_flatten(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, run_ts: datetime | None = None
+) -> DataFrame:
+    """Flatten the usable planner answers, or those of one run, into `trip_legs`: one row per leg, written by run."""
+    legs = planner.flatten_legs(_answers(spark, data_dir, run_ts), ["plan_id", "url", "dest_code", "run_ts"]).distinct()
+    runs = of_run(Tables(spark, data_dir).read("plan_responses"), run_ts).select("run_ts").distinct()
     out = OutputFolder(spark, out_dir)
-    out.publish({"trip_legs": ReplaceRuns(legs), "flattened_runs": ReplaceRuns(runs)})
+    out.publish({"trip_legs": replace_runs(legs), "flattened_runs": replace_runs(runs)})
     return out.read("trip_legs")
 
 
-def plan_request_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def plan_request_matrix(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Write `plan_requests`: what the planner must still be asked so that every located listing has every commute.
 
     A pair that was answered, even with "no route", is not asked again; one that only ever failed is a retry.
@@ -81,5 +86,5 @@ def plan_request_matrix(spark: SparkSession, data_dir: str, out_dir: str | None
     return OutputFolder(spark, out_dir).save("plan_requests", requests)
 
 
-def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return planner.parse_answers(Tables(spark, data_dir).read_spread("plan_responses"))
+def _answers(spark: SparkSession, data_dir: DataDir, run_ts: datetime | None = None) -> DataFrame:
+    return planner.parse_answers(of_run(Tables(spark, data_dir).read_spread("plan_responses"), run_ts))

@@ -19,7 +19,7 @@ from leasetrail.plans.inputs import read_log
 from leasetrail.session import materialize
 from leasetrail.settings import MAIN_DESTINATION
 from leasetrail.sources.outputs import OutputFolder, Replace
-from leasetrail.sources.tables import Tables
+from leasetrail.sources.tables import DataDir, Tables
 
 QUICK_LOSS_DAYS = 14
 SCORED_AGE_DAYS = (14, 41)
@@ -32,7 +32,7 @@ FORECAST_WEEKS = 4
 MAX_RENT_FACTOR = 2
 
 
-def rent_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rent_model(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Predict each rental's fair rent from other listings' prices, for spotting bargains and filling missing prices."""
     index = Tables(spark, data_dir).read_spread("listing_attrs")
     listings = search.for_rent(index).drop("raw_address", "lat", "lon")
@@ -42,7 +42,7 @@ def rent_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return _publish(spark, out_dir, scored, accuracy)
 
 
-def commute_estimate_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def commute_estimate_model(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Estimate every placed listing's main commute from those of other listings, which saves planner requests."""
     tables, label = Tables(spark, data_dir), F.col("commute_sec")
     placed = tables.read("listing_attrs").where(valid_position(F.col("lat"), F.col("lon")))
@@ -54,7 +54,7 @@ def commute_estimate_model(spark: SparkSession, data_dir: str, out_dir: str | No
     return _publish(spark, out_dir, scored, _errors(scored, label, F.col("estimated_sec"), _median(scored, label)))
 
 
-def quick_loss_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def quick_loss_model(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Predict which listings disappear within two weeks of first appearing, from what was known on that day.
 
     The model learns from listings at least eight weeks old and scores younger ones, whose outcome it has never seen.
@@ -85,7 +85,7 @@ def quick_loss_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return _publish(spark, out_dir, scored, _area_under_roc(scored, outcome, F.col("loss_probability")))
 
 
-def listing_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_segments(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Divide the routed rentals into eight market segments by rent, bedrooms, bathrooms and commute."""
     tables = Tables(spark, data_dir)
     rentals = search.rentals(tables.read("listing_attrs")).select("url", "price", "bedrooms", "bathrooms").dropna()
@@ -94,7 +94,7 @@ def listing_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_segments(routed, features, SEGMENTS).select("url", "commute_sec", "segment")
 
 
-def repeat_rent_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_rent_index(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Fit a monthly rent index from homes that were listed more than once, so that the changing mix cannot move it."""
     old, new = F.col("old_rent"), F.col("new_rent")
     pairs = (
@@ -109,7 +109,7 @@ def repeat_rent_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_index(pairs.where(F.col("old_month") != F.col("new_month")))
 
 
-def rent_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rent_forecast(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Forecast each neighbourhood's median rent for the latest four weeks from the weeks before them.
 
     The actual medians and the naive forecast, which repeats the last known median, stand beside it.

@@ -4,10 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasetrail.functions.address import names_a_building, with_address_parts
+from leasetrail.functions.display import rent
 from leasetrail.functions.geo import valid_position
-from leasetrail.operators import market, search
+from leasetrail.functions.times import EPOCH, timestamp
+from leasetrail.operators import history, itineraries, market, search
+from leasetrail.plans.inputs import read_log
 from leasetrail.session import materialize
-from leasetrail.sources.tables import Tables
+from leasetrail.sources.outputs import OutputFolder
+from leasetrail.sources.tables import DataDir, Tables
 from leasetrail.toolkit.graphs import connected_components
 from leasetrail.toolkit.keyed import attach
 from leasetrail.toolkit.neighbours import nearest_points
@@ -21,12 +25,12 @@ _GRID_WIDTH = 400 * CELLS_PER_DEGREE
 _GRID_ORIGIN = _GRID_WIDTH // 2
 
 
-def relisted_under_new_url(spark: SparkSession, data_dir: str) -> DataFrame:
+def relisted_under_new_url(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find lost homes (same address and unit) that came back under a new url, after how many days and at what rent."""
     return market.relistings(*Tables(spark, data_dir).read_sheets()).drop("first_seen")
 
 
-def nearest_comparables(spark: SparkSession, data_dir: str, count: int = 5, radius_m: int = 500) -> DataFrame:
+def nearest_comparables(spark: SparkSession, data_dir: DataDir, count: int = 5, radius_m: int = 500) -> DataFrame:
     """Give each available rental the nearest other rentals with as many bedrooms within walking distance."""
     rentals = _placed_rentals(spark, data_dir).where(F.col("bedrooms").isNotNull())
     points = rentals.select("url", "bedrooms", "lat", "lon", "price", "availability")
@@ -46,7 +50,7 @@ def nearest_comparables(spark: SparkSession, data_dir: str, count: int = 5, radi
     )
 
 
-def same_property_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def same_property_clusters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Group the urls that advertise the same home, despite relistings, typing errors and bad map pins.
 
     Listings of the same unit are linked by their address, or by their pin and bedrooms, and a cluster is everything
@@ -73,7 +77,43 @@ def same_property_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach(clustered, sizes, ["cluster_url"])
 
 
-def rental_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def property_dataset(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
+    """Write `properties`: one row per home with its time on the market, its rents and its commute, over all its urls.
+
+    A home is one of the `same_property_clusters`, or a url that the index lacks. It is on the market whenever any of
+    its urls is, so listings that overlap or follow each other at once make one spell.
+    """
+    sightings, runs = read_log(spark, data_dir)
+    clusters = materialize(same_property_clusters(spark, data_dir).select("url", "cluster_url"))
+
+    def with_home(rows: DataFrame) -> DataFrame:
+        return attach(rows, clusters, ["url"]).withColumn("home_url", F.coalesce("cluster_url", "url"))
+
+    counted = with_home(history.counted(sightings, runs, ["price"])).withColumn("rent", rent(F.col("price")))
+    counted = materialize(counted.select("home_url", "url", "run_ts", "sighting_id", "rent"))
+    priced = F.when(F.col("rent").isNotNull(), F.struct("run_ts", "sighting_id", "rent"))
+    offers = counted.groupBy("home_url").agg(
+        F.count_distinct("url").alias("url_count"), F.min(priced).alias("first"), F.max(priced).alias("last")
+    )
+    spells = history.spells(counted.select(F.col("home_url").alias("url"), "run_ts"), runs)
+    stays = spells.groupBy(F.col("url").alias("home_url")).agg(
+        F.count("*").alias("spell_count"),
+        F.min("first_seen").alias("first_seen"),
+        F.bool_or(F.col("lost_date").isNull()).alias("is_live"),
+        F.sum(F.datediff(F.coalesce("lost_date", "last_seen"), "first_seen")).alias("days_on_market"),
+    )
+    options = itineraries.itineraries(itineraries.to_destination(Tables(spark, data_dir).read("trip_legs")))
+    newest_first = F.struct(timestamp(EPOCH) - F.col("run_ts"), "url")
+    trip = F.min_by(F.struct("shortest_sec", "fewest_transfers"), newest_first).alias("trip")
+    commutes = with_home(itineraries.plan_history(options)).groupBy("home_url").agg(trip)
+
+    homes = offers.join(stays, "home_url").join(commutes, "home_url", "left")
+    rents = (F.col(f"{end}.rent").alias(f"{end}_rent") for end in ("first", "last"))
+    homes = homes.select("home_url", "url_count", *stays.columns[1:], *rents, "trip.*")
+    return OutputFolder(spark, out_dir).save("properties", homes)
+
+
+def rental_hotspots(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find contiguous areas of dense rental supply: map cells of about 200 m with three or more rentals that touch.
 
     A hotspot is named by its first cell, and comes with its size and median rent.
@@ -88,6 +128,7 @@ def rental_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = cells.select("node", F.coalesce("component", "node").alias("hotspot"))
 
     prices = attach(rentals.groupBy("node", "price").count(), cells, ["node"], "inner")
+    prices = prices.groupBy("hotspot", "price").agg(F.sum("count").alias("count"))
     rents = histogram_quantiles(prices, ["hotspot"], "price", {"median_rent": 0.5})
     return rents.join(cells.groupBy("hotspot").count(), "hotspot").select(
         *_cell_of(F.col("hotspot")),
@@ -102,6 +143,6 @@ def _cell_of(number: Column) -> tuple[Column, Column]:
     return (row - _GRID_ORIGIN).cast("int").alias("cell_row"), (column - _GRID_ORIGIN).cast("int").alias("cell_col")
 
 
-def _placed_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+def _placed_rentals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     listings = Tables(spark, data_dir).read("listing_attrs")
     return search.rentals(listings).where(valid_position(F.col("lat"), F.col("lon")))

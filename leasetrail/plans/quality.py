@@ -8,7 +8,7 @@ from leasetrail.operators import extraction, geocoding, history, planner
 from leasetrail.plans.inputs import read_log
 from leasetrail.settings import MISSING
 from leasetrail.sources.outputs import OutputFolder
-from leasetrail.sources.tables import Tables
+from leasetrail.sources.tables import DataDir, Tables
 from leasetrail.toolkit.keyed import stack
 
 BASELINE_RUNS = 7
@@ -16,7 +16,7 @@ MIN_BASELINE = 5
 COLLAPSE_SHARE = 0.5
 
 
-def capture_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def capture_quality_report(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Write `capture_quality`: captures, repeats, failed requests and usable answers per capture table and day.
 
     Fails if a table no longer has its declared schema.
@@ -52,7 +52,7 @@ def capture_quality_report(spark: SparkSession, data_dir: str, out_dir: str | No
     return OutputFolder(spark, out_dir).save("capture_quality", report)
 
 
-def extraction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def extraction_coverage(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show per run on what share of listing pages each field was found; a sudden drop means the layout changed."""
     fetched = extraction.fetches(Tables(spark, data_dir).read_spread("detail_pages"))
     found = {name: ~F.col("page")[name].isin("", MISSING) for name in ("raw_address", "price", "sqft")}
@@ -68,7 +68,7 @@ def extraction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def snapshot_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_volume_alerts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Flag finished runs in which a neighbourhood has less than half its usual listings: a silently partial crawl.
 
     The baseline is the median of the seven runs before, counting 0 for runs that missed the neighbourhood.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from leasetrail.operators import itineraries
 from leasetrail.session import materialize
-from leasetrail.sources.tables import Tables
+from leasetrail.sources.tables import DataDir, Tables
 from leasetrail.toolkit.graphs import nearest_sources
 from leasetrail.toolkit.keyed import attach, latest
 from leasetrail.toolkit.ordered import exact_quantiles
@@ -17,7 +17,7 @@ _SKETCH_LOG_SIZE = 14
 _BUSY_MARGIN = 0.9
 
 
-def route_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_outage_impact(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count the listings whose latest main plan uses each route, and those that its outage would strand or delay.
 
     Only the routes of a plan's shortest itinerary can be missed, so only for those is the best itinerary without the
@@ -44,7 +44,7 @@ def route_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def route_transfer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_transfer_pairs(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find which changes of route commuters face most, for how many listings, and the median time that each takes."""
     pair, gap = ["from_route", "to_route"], F.col("gap_ms")
     changes = itineraries.transfers(Tables(spark, data_dir).read("trip_legs"))
@@ -59,7 +59,7 @@ def route_transfer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_busiest_routes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find the routes that serve about 1% or more of all routed listings, with their reach estimated by sketches."""
     legs = Tables(spark, data_dir).read("trip_legs")
     listings = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("url"), _SKETCH_LOG_SIZE))
@@ -67,7 +67,7 @@ def approx_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.where(F.col("approx_listings") >= legs.agg(listings * (BUSY_SHARE * _BUSY_MARGIN)).scalar())
 
 
-def route_hops_to_subway(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_hops_to_subway(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Work out how many changes separate each route from the nearest subway line; null if no plan connects them."""
     legs = Tables(spark, data_dir).read("trip_legs")
     routes = materialize(

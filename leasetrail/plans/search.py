@@ -6,19 +6,22 @@ from pyspark.sql import functions as F
 from leasetrail.operators import search
 from leasetrail.settings import CONFIGURED_SEARCH, PAGE_SIZE, SearchSpec
 from leasetrail.sources.outputs import OutputFolder
-from leasetrail.sources.tables import Tables
+from leasetrail.sources.tables import DataDir, Tables
 from leasetrail.toolkit.ordered import with_row_numbers
 
 _OFFSETS_PER_CHUNK = 1000 * PAGE_SIZE
 
 
-def search_filter(spark: SparkSession, data_dir: str, spec: SearchSpec = CONFIGURED_SEARCH) -> DataFrame:
-    """The listings that meet a search, by default the configured one."""
+def search_filter(
+    spark: SparkSession, data_dir: DataDir, spec: SearchSpec = CONFIGURED_SEARCH, page_skip: int | None = None
+) -> DataFrame:
+    """The listings that meet a search, by default the configured one; with `page_skip`, one result page of them."""
     matches = search.search(Tables(spark, data_dir).read("listing_attrs"), spec)
+    matches = matches if page_skip is None else search.result_page(matches, page_skip)
     return matches.select("url", "raw_address", "lat", "lon", "listing_class", "price", "bedrooms", "bathrooms")
 
 
-def search_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_result_pages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Number all available rentals in address order and cut them into result pages, as the site does."""
     listings = search.for_rent(Tables(spark, data_dir).read("listing_attrs")).where(search.is_available())
     numbered = with_row_numbers(listings.select("url", "raw_address"), "result_no", *search.result_order())
@@ -26,13 +29,13 @@ def search_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.withColumn("page_skip", before - before % PAGE_SIZE)
 
 
-def saved_search_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_search_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Evaluate every saved search against the listing index: how many listings match, and which is cheapest."""
     tables = Tables(spark, data_dir)
     return search.count_matches(tables.read("saved_searches"), tables.read_spread("listing_attrs"))
 
 
-def search_url_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def search_url_manifest(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Write `search_requests` for the crawler: each saved search's page urls, as deep as it has ever been scanned."""
     tables = Tables(spark, data_dir)
     depths = tables.read("search_pages").groupBy("search_id").agg(F.max("page_skip").alias("depth"))

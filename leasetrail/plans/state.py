@@ -13,8 +13,8 @@ from leasetrail.session import materialize
 from leasetrail.settings import GEOCODE_FAIL, MISSING, NO_ROUTE
 from leasetrail.sources.outputs import OutputFolder, Replace
 from leasetrail.sources.sheet_csv import csv_export
-from leasetrail.sources.state import StateFolder
-from leasetrail.sources.tables import Tables
+from leasetrail.sources.state import OutdatedRun, StateFolder
+from leasetrail.sources.tables import DataDir, Tables
 from leasetrail.toolkit.keyed import attach, stack
 
 SHEETS = ("live", "lost")
@@ -26,7 +26,7 @@ _CHANGES = {
 }
 
 
-def live_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def live_csv_export(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Export the Live sheet, one row per url, as the CSV table `live_csv`, and return what a reader gets back.
 
     Every cell survives character for character, except that empty ones read as null. An empty Live leaves the
@@ -35,29 +35,32 @@ def live_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return _export(Tables(spark, data_dir).read_sheet("live_listings"), OutputFolder(spark, out_dir), "live_csv")
 
 
-def lost_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def lost_csv_export(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Export the Lost sheet as `lost_csv`, like `live_csv_export`, so that its history opens in a spreadsheet too."""
     return _export(Tables(spark, data_dir).read_sheet("lost_listings"), OutputFolder(spark, out_dir), "lost_csv")
 
 
-def state_reconcile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def state_reconcile(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Merge the latest finished run of the sightings log into Live and Lost, and tell what happened to each url.
 
     `change` is kept, lost, returned, new or still_lost. The state starts from the sheets, and merging the same run
-    again leaves it unchanged.
+    again leaves it unchanged. A run that is older than the state is refused.
     """
-    tables, folder = Tables(spark, data_dir), StateFolder(spark, out_dir)
+    tables = Tables(spark, data_dir)
+    folder = StateFolder(spark, out_dir, tables)
     run_ts, _ = history.last_two_runs(tables.read("crawl_runs"))
+    if run_ts and folder.last_run and run_ts < folder.last_run:
+        raise OutdatedRun(f"The log ends with run {run_ts}, but the state is already at {folder.last_run}.")
     if run_ts and folder.is_pending(run_ts):
         records = with_address_parts(history.snapshot(tables.read("sightings"), run_ts, _SIGHTED_FIELDS))
         records = records.withColumn("included_count", F.size(display.included_list(F.col("included"))))
-        merged = materialize(reconcile.merge_snapshot(folder.load(data_dir), records, run_ts))
+        merged = materialize(reconcile.merge_snapshot(folder.load(), records, run_ts))
         folder.stage_state(State.split(merged), run_ts, changes=Replace(merged.select(*_CHANGES)))
         folder.publish()
     return folder.read("changes") if "changes" in folder else empty_table(spark, _CHANGES)
 
 
-def lifecycle_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def lifecycle_rebuild(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Rebuild `live` and `lost` from the whole sightings history, for recovery or audit.
 
     Each url is described by its latest spell, with the address and price it had when that spell began, just as if
@@ -75,7 +78,7 @@ def lifecycle_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stack(*map(out.read, SHEETS))
 
 
-def state_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Check the saved sheets before a run relies on them: one row per sheet row and invariant that it breaks."""
     rows = stack(*(sheet.withColumn("sheet", F.lit(name)) for name, sheet in _sheets_by_name(spark, data_dir).items()))
     is_lost, url = F.col("sheet") == "lost", F.col("url")
@@ -96,7 +99,7 @@ def state_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach(rows, last_rows, ["url"]).select("sheet", "row_no", "url", F.explode(found).alias("issue"))
 
 
-def state_typed_migration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def state_typed_migration(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Move both sheets to the tables `typed_live` and `typed_lost`, with numbers, lists, nulls and a transit status.
 
     No row is dropped, and every original cell is kept in the struct `original`. Returns the typed columns as stored.
@@ -111,7 +114,7 @@ def state_typed_migration(spark: SparkSession, data_dir: str, out_dir: str | Non
     return stack(*(table.drop("original") for table in stored.values()))
 
 
-def stale_live_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_live_listings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the cells of the Live sheet that no longer match what the latest finished run saw.
 
     The main job reads a listing only once, so a later change of price or size never reaches the sheet by itself.
@@ -162,5 +165,5 @@ def _typed(sheet: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _sheets_by_name(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _sheets_by_name(spark: SparkSession, data_dir: DataDir) -> dict[str, DataFrame]:
     return dict(zip(SHEETS, Tables(spark, data_dir).read_sheets()))

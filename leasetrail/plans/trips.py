@@ -9,7 +9,7 @@ from leasetrail.functions import trips
 from leasetrail.operators import itineraries
 from leasetrail.operators.itineraries import FEWEST_TRANSFERS, ITINERARY, PLAN, SHORTEST
 from leasetrail.settings import MAX_ITINERARIES
-from leasetrail.sources.tables import Tables
+from leasetrail.sources.tables import DataDir, Tables
 from leasetrail.toolkit.keyed import attach, latest, stack
 
 # Points that each part of the access score can give, and the values that earn half of them.
@@ -18,12 +18,12 @@ HALF_SCORE_TRIP_SEC, HALF_SCORE_TRANSFERS, HALF_SCORE_HEADWAY_MIN = 2700, 1, 15
 _TRIP_SCALE_SEC = 900
 
 
-def route_headways(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_headways(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate how often each route of a plan runs, from its departures in all of the plan's itineraries."""
     return itineraries.headways(_legs(spark, data_dir))
 
 
-def departure_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def departure_gaps(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List each route's departures in a plan with the wait since the one before, which exposes uneven service."""
     in_order = Window.partitionBy(*PLAN, "route").orderBy("departure_sec")
     departures = itineraries.rides(_legs(spark, data_dir)).select(*PLAN, "route", "departure_sec").distinct()
@@ -35,7 +35,7 @@ def departure_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def itinerary_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def itinerary_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Roll legs up into one record per itinerary: duration, transfers, and its routes with their frequencies."""
     legs = _legs(spark, data_dir)
     frequencies = itineraries.headways(legs).select(*PLAN, "route", "frequency")
@@ -50,7 +50,7 @@ def itinerary_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def itinerary_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def itinerary_ranking(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Rank the ten alternatives requested per plan under both strategies, and mark those that no other beats."""
     plan = Window.partitionBy(*PLAN)
     no_fewer_transfers_as_fast = F.col("transfers") == F.min("transfers").over(plan.orderBy("duration_sec"))
@@ -70,7 +70,7 @@ def itinerary_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def transfer_time_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+def transfer_time_tradeoff(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Pick each plan's fewest-transfer and shortest trip, and show the time that the extra transfers save."""
     return (
         itineraries.itineraries(_legs(spark, data_dir))
@@ -90,7 +90,7 @@ def transfer_time_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def transit_access_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def transit_access_score(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Score each listing's transit access from 0 to 100, by its latest plan to the main destination.
 
     Travel time weighs most, then transfers and the best route's frequency. A trip on foot needs no waiting at all.
@@ -120,24 +120,12 @@ def access_score(trip_sec: Column, transfers: Column, headway_min: Column) -> Co
     return TIME_POINTS * time + TRANSFER_POINTS * directness + FREQUENCY_POINTS * frequency
 
 
-def commute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def commute_history(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Track how each listing's best commute to each destination changed from one plan to the next."""
-    in_order = Window.partitionBy("url", "dest_code").orderBy("run_ts")
-    return (
-        itineraries.itineraries(_legs(spark, data_dir))
-        .groupBy(*PLAN)
-        .agg(F.min("duration_sec").alias("shortest_sec"), F.min("transfers").alias("fewest_transfers"))
-        .withColumns(
-            {
-                "previous_run_ts": F.lag("run_ts").over(in_order),
-                "change_sec": F.col("shortest_sec") - F.lag("shortest_sec").over(in_order),
-                "best_so_far_sec": F.min("shortest_sec").over(in_order),
-            }
-        )
-    )
+    return itineraries.plan_history(itineraries.itineraries(_legs(spark, data_dir)))
 
 
-def commute_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def commute_time_split(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Split each plan's shortest trip into riding, getting to and from stops, and waiting.
 
     All three are null if the times of any of its legs are missing or run backwards.
@@ -166,5 +154,5 @@ def commute_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _legs(spark: SparkSession, data_dir: str) -> DataFrame:
+def _legs(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return Tables(spark, data_dir).read("trip_legs")

@@ -11,7 +11,7 @@ from leasetrail.functions.times import week_start
 from leasetrail.operators import history
 from leasetrail.plans.inputs import read_log
 from leasetrail.session import materialize
-from leasetrail.sources.tables import Tables
+from leasetrail.sources.tables import DataDir, Tables
 from leasetrail.toolkit import bitsets
 from leasetrail.toolkit.keyed import attach, latest, stack
 from leasetrail.toolkit.ordered import value_band, with_sum_before
@@ -19,12 +19,17 @@ from leasetrail.toolkit.ordered import value_band, with_sum_before
 HORIZON_DAYS = [7, 14, 28]
 
 
-def weekly_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_new_listings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count the listings that appeared, came back and disappeared in each week that has a finished run."""
     sightings, runs = read_log(spark, data_dir)
+    return weekly_flow(history.spells(sightings, runs), runs)
+
+
+def weekly_flow(spells: DataFrame, runs: DataFrame) -> DataFrame:
+    """`weekly_new_listings` from the spells of a calendar of runs."""
     start = F.when(F.col("spell_no") == 1, "new").otherwise("returned")
     moments = F.create_map(start, "first_seen", F.lit("lost"), "lost_date")
-    events = history.spells(sightings, runs).select(F.explode(moments).alias("event", "run_ts")).dropna()
+    events = spells.select(F.explode(moments).alias("event", "run_ts")).dropna()
     return (
         stack(events, runs.select("run_ts"))
         .groupBy(week_start("run_ts").alias("week_start"))
@@ -33,7 +38,7 @@ def weekly_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_inventory_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_inventory_flow(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Follow the stock of live listings run by run: inflow, outflow and its median age in days.
 
     Spells are counted by first and last run before they are laid out over the calendar.
@@ -62,7 +67,7 @@ def run_inventory_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def active_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_duration_stats(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show how many days listings stayed up in each neighbourhood; open spells are counted but not averaged."""
     sightings, runs = read_log(spark, data_dir)
     days = history.days_until_lost()
@@ -80,7 +85,7 @@ def active_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def neighbourhood_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbourhood_turnover(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Rank neighbourhoods by lost spells per listing; a listing belongs where it was last sighted."""
     sightings, runs = read_log(spark, data_dir)
     seen = history.in_runs(sightings, runs).select("url", "run_no", "sighting_id", "neighbourhood")
@@ -101,7 +106,7 @@ def neighbourhood_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach(totals, ahead.select("turnover", (F.col("ahead") + 1).alias("turnover_rank")), ["turnover"])
 
 
-def survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def survival_curve(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate per bedroom count the chance that a listing is still up after so many days (Kaplan–Meier).
 
     An open spell is censored: it counts as at risk up to its last run, and never as lost.
@@ -120,7 +125,7 @@ def survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cohort_disappearance(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_disappearance(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show what share of each week's new listings was gone within one, two and four weeks.
 
     Listings too young to have been watched for a whole horizon are left out of its share.
@@ -141,7 +146,7 @@ def cohort_disappearance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def building_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+def building_turnover(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Profile each building: the listings and units it has offered, the most at once, and how many are up now."""
     sightings, runs = read_log(spark, data_dir)
     # Packing the runs first means that an address is cleaned about once per listing rather than once per sighting.

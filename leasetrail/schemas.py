@@ -30,7 +30,7 @@ LOCATION_FIELDS = {"lat": "double", "lon": "double", "transit_status": "string"}
 LOSS_FIELDS = {"lost_date": TIME, "status": "string"}
 
 SHEET_FIELDS = {**PAGE_FIELDS, "url": "string", "first_seen": TIME, **TRANSIT_CELLS}
-LIVE_STATE = {**SHEET_FIELDS, **LOCATION_FIELDS}
+LIVE_STATE = {**SHEET_FIELDS, **LOCATION_FIELDS, "geocode_tier": "string"}
 LOST_STATE = {**LIVE_STATE, **LOSS_FIELDS}
 
 _RESPONSE = {"fetched_ts": TIME, "http_status": "int"}

@@ -17,6 +17,7 @@ MISSING = "N/A"
 NOTHING_INCLUDED = "None listed"
 NO_ROUTE = "No Route"
 GEOCODE_FAIL = "Geocode Fail"
+TRANSIT_FAIL = "Transit Fail"
 WALK_ONLY = "Walk Only"
 SINGLE_TRIP = "Single Trip"
 LOST_REMARK = "No longer found in current search"

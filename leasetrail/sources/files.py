@@ -19,9 +19,10 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.getFileStatus(self._path).isFile()
 
-    def size(self) -> int:
-        """Bytes in the file, or in all files below the folder."""
-        return self._fs.getContentSummary(self._path).getLength()
+    def stamp(self) -> str:
+        """A text that changes whenever the file is written again."""
+        status = self._fs.getFileStatus(self._path)
+        return f"{status.getLen()} bytes at {status.getModificationTime()}"
 
     def count_files(self, pattern: str) -> int:
         return len(self._fs.globStatus(self._path.suffix(f"/{pattern}")))
@@ -41,7 +42,11 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Create the file so that it appears whole or not at all; an existing file is an error."""
+        """Create the file so that it appears whole or not at all; an existing file is an error.
+
+        Only HDFS refuses the second of two writers who rename at the same moment. On local disks and object stores
+        both can succeed, so there writers must not overlap.
+        """
         draft = self._jvm.org.apache.hadoop.fs.Path(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:

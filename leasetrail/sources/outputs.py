@@ -10,12 +10,13 @@ overwritten or deleted, readers of the previous version are not disturbed either
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import KW_ONLY, dataclass, field
+from datetime import datetime
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasetrail.schemas import ddl, empty_table
@@ -25,10 +26,11 @@ from leasetrail.sources.files import Location
 
 @dataclass(frozen=True)
 class Change:
-    """New rows for a table, and the format and options with which its files are written and read."""
+    """New rows for a table, the parts that they are `replacing` besides their own, and the files' format."""
 
     rows: DataFrame
     _: KW_ONLY
+    replacing: Collection[str] = ()
     format: str = "parquet"
     options: Mapping[str, Any] = field(default_factory=dict)
 
@@ -44,12 +46,27 @@ class Append(Change):
     name: str
 
 
-class ReplaceRuns(Change):
-    """`rows` are stored partitioned by their run_ts, and other runs are kept.
+@dataclass(frozen=True)
+class ReplaceParts(Change):
+    """`rows` are stored in one part "key=value" for each `value`, and parts of other values are kept.
 
-    A run that occurs in any of the tables staged together is replaced in all, also where it has no rows any more.
+    A part that any of the tables staged together gets is replaced in all, also where it has no rows any more.
     """
 
+    key: str
+    value: Column
+
+
+def replace_runs(rows: DataFrame, runs: Iterable[datetime] = ()) -> ReplaceParts:
+    """`rows` replace the runs that they belong to, and the given `runs` even if they have no rows."""
+    value = F.translate(F.col("run_ts").cast("string"), " -:", "T")
+    return ReplaceParts(rows, "run", value, replacing=run_parts(runs))
+
+
+def run_parts(runs: Iterable[datetime]) -> list[str]:
+    """The names of the parts in which `replace_runs` stores these runs."""
+    return [f"run={run:%Y%m%dT%H%M%S.%f}".rstrip("0").rstrip(".") for run in runs]
+
 
 class OutputFolder:
     """The latest version of an output folder. Without a path, a new folder in the shared scratch space is used."""
@@ -67,14 +84,17 @@ class OutputFolder:
         """The names of the tables."""
         return iter(self._tables)
 
-    def folders(self, table: str, part: str | None = None) -> list[str]:
-        """The folders that hold the table's current files, or those of one appended part."""
-        parts = self._tables[table]["parts"]
-        return [f"{self.path}/{folder}" for name, folder in parts.items() if part in (None, name)]
+    def parts(self, table: str) -> dict[str, str]:
+        """The folder of each of the table's current parts, by the part's name."""
+        return {name: f"{self.path}/{folder}" for name, folder in self._tables[table]["parts"].items()}
+
+    def folders(self, table: str, parts: Collection[str] | None = None) -> list[str]:
+        """The folders that hold the table's current files, or those of the named parts."""
+        return [folder for name, folder in self.parts(table).items() if parts is None or name in parts]
 
-    def read(self, table: str, part: str | None = None) -> DataFrame:
-        """The rows of a table or of one appended part, read with the schema with which they were written."""
-        entry, folders = self._tables[table], self.folders(table, part)
+    def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows of a table or of the named parts, read with the schema with which they were written."""
+        entry, folders = self._tables[table], self.folders(table, parts)
         if not folders:
             return empty_table(self.spark, entry["columns"])
         return self.spark.read.load(folders, entry["format"], ddl(entry["columns"]), **entry["options"])
@@ -92,7 +112,8 @@ class OutputFolder:
         replaced = {name for parts in written.values() for name in parts}
         for table, change in changes.items():
             earlier = self._tables[table]["parts"] if table in self and not isinstance(change, Replace) else {}
-            kept = {name: part for name, part in earlier.items() if name not in replaced}
+            gone = replaced.union(change.replacing)
+            kept = {name: part for name, part in earlier.items() if name not in gone}
             layout = {"format": change.format, "options": change.options, "columns": dict(change.rows.dtypes)}
             self._tables[table] = {**layout, "parts": kept | written[table]}
         self.notes |= notes
@@ -120,9 +141,9 @@ class OutputFolder:
     def _write(self, change: Change, target: str) -> dict[str, str]:
         """Write one change below `target` and return its parts by name."""
         path, options = f"{self.path}/{target}", change.options
-        if isinstance(change, ReplaceRuns):
-            by_run = change.rows.withColumn("run", F.translate(F.col("run_ts").cast("string"), " -:", "T"))
-            by_run.write.save(path, change.format, partitionBy="run", **options)
+        if isinstance(change, ReplaceParts):
+            keyed = change.rows.withColumn(change.key, change.value)
+            keyed.write.save(path, change.format, partitionBy=change.key, **options)
             return {name: f"{target}/{name}" for name in Location(self.spark, path).children()}
         change.rows.write.save(path, change.format, **options)
         return {change.name if isinstance(change, Append) else target: target}

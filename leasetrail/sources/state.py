@@ -1,15 +1,36 @@
 """The stored Live and Lost state."""
 
+from collections.abc import Collection
 from datetime import datetime
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from leasetrail.functions.times import week_start
 from leasetrail.operators.reconcile import State, state_of_sheets
 from leasetrail.schemas import LIVE_STATE, LOST_STATE, empty_table
-from leasetrail.sources.outputs import Change, OutputFolder, Replace
+from leasetrail.sources.outputs import Append, Change, OutputFolder, Replace, ReplaceParts
+from leasetrail.sources.sheet_csv import csv_export
 from leasetrail.sources.tables import Tables
 
 
+class OutdatedRun(RuntimeError):
+    """A run is older than the state, so merging it would lose listings before they were first seen."""
+
+
 class StateFolder(OutputFolder):
-    """An output folder whose `live` and `lost` tables always describe the same run."""
+    """An output folder whose `live` and `lost` tables always describe the same run.
+
+    Until it has a state of its own, it has that of the sheets in `start`, or else an empty one. Lost only grows, so it
+    is kept in one part per week of loss, and a run rewrites just the weeks that gain or lose a listing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str | None = None, start: Tables | None = None):
+        super().__init__(spark, path)
+        self._start = start
+        earlier = start and "live" not in self and start.maintained("live_listings")
+        if earlier and "last_run" in earlier.notes:
+            self.notes["last_run"] = earlier.notes["last_run"]
 
     @property
     def last_run(self) -> datetime | None:
@@ -18,14 +39,35 @@ class StateFolder(OutputFolder):
     def is_pending(self, run_ts: datetime) -> bool:
         return self.last_run is None or run_ts > self.last_run
 
-    def load(self, sheets_dir: str | None = None) -> State:
-        """The stored state; before the first run, that of the sheets in `sheets_dir`, or else an empty one."""
-        if self.last_run:
-            return State(self.read("live"), self.read("lost"))
-        if sheets_dir is None:
+    def load(self, weeks: Collection[str] | None = None) -> State:
+        """The current state. With `weeks`, a stored Lost is cut down to those parts."""
+        if "live" in self:
+            return State(self.read("live"), self.read("lost", weeks)).conformed()
+        if self._start is None:
             return State(empty_table(self.spark, LIVE_STATE), empty_table(self.spark, LOST_STATE))
-        return state_of_sheets(*Tables(self.spark, sheets_dir).read_sheets())
+        return state_of_sheets(*self._start.read_sheets())
+
+    def weeks_of(self, losses: DataFrame) -> list[str]:
+        """The parts of the stored Lost to which rows with these `lost_date`s belong."""
+        return [f"week={week}" for (week,) in losses.select(_week()).distinct().collect()] if "lost" in self else []
+
+    def stage_state(
+        self, state: State, run_ts: datetime | None, weeks: Collection[str] | None = None, **others: Change
+    ) -> None:
+        """Stage the state after the run `run_ts`, with other tables that belong to it. `weeks` is as in `load`."""
+        if weeks is None:
+            weeks = self.parts("lost") if "lost" in self else ()
+        lost = state.lost.withColumn("week", _week()).hint("rebalance", "week").drop("week")
+        tables = {"live": Replace(state.live), "lost": ReplaceParts(lost, "week", _week(), replacing=weeks), **others}
+        self.stage(tables, **({"last_run": str(run_ts)} if run_ts else {}))
+        if not self.parts("lost"):
+            self.stage({"lost": Append(empty_table(self.spark, LOST_STATE), "schema")})
+
+    def publish_with_export(self) -> None:
+        """Publish the staged state together with its Live as `live_csv`, unless that is empty."""
+        live = self.read("live")
+        self.publish({} if live.isEmpty() else {"live_csv": csv_export(live)})
+
 
-    def stage_state(self, state: State, run_ts: datetime, **others: Change) -> None:
-        """Stage the state after the run `run_ts`, along with other tables that belong to it."""
-        self.stage({"live": Replace(state.live), "lost": Replace(state.lost), **others}, last_run=str(run_ts))
+def _week() -> Column:
+    return F.coalesce(week_start("lost_date").cast("string"), F.lit("unknown"))

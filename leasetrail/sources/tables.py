@@ -9,11 +9,7 @@ from leasetrail.schemas import TABLES, TIME, ddl, empty_table
 from leasetrail.sources.files import Location
 from leasetrail.sources.outputs import OutputFolder
 
-# Where, among the tables, the jobs look for a state that has taken the sheets' place.
-STATE_FOLDER = "state"
-
-# Compressed bytes per core below which a table may have too few row groups to keep every core busy.
-SMALL_TABLE_BYTES_PER_CORE = 16 * 2**20
+PARSE_PARTITIONS_SETTING = "spark.leasetrail.parsePartitions"
 
 # Stored types that Spark reads as the declared one without loss.
 _ALSO_READABLE = {TIME: ("timestamp",), "bigint": ("int",)}
@@ -23,37 +19,72 @@ class SchemaMismatch(ValueError):
     """A stored table lacks a declared column, or holds it with another type."""
 
 
+class MissingTable(LookupError):
+    """An output folder that was named as an input does not hold the table."""
+
+
 @dataclass(frozen=True)
-class Tables:
-    """Reads the tables in one folder with their declared schemas."""
+class Inputs:
+    """The `folder` of input tables, and output folders of other jobs whose tables take the place of some.
+
+    `state_dir` stands in for the two sheets, `history_dir` for `sightings` and `crawl_runs`, and `archive_dir` for
+    `trip_legs`. Every job takes an `Inputs` wherever it takes a folder.
+    """
 
-    spark: SparkSession
     folder: str
+    state_dir: str | None = None
+    history_dir: str | None = None
+    archive_dir: str | None = None
+
+
+DataDir = str | Inputs
+
+
+class Tables:
+    """Reads the input tables with their declared schemas."""
+
+    def __init__(self, spark: SparkSession, data_dir: DataDir):
+        inputs = data_dir if isinstance(data_dir, Inputs) else Inputs(data_dir)
+        self.spark, self.folder = spark, inputs.folder
+        self._maintained_in = {
+            **dict.fromkeys(["live_listings", "lost_listings"], inputs.state_dir),
+            **dict.fromkeys(["sightings", "crawl_runs"], inputs.history_dir),
+            "trip_legs": inputs.archive_dir,
+        }
+        self._versions = {path: OutputFolder(spark, path) for path in set(self._maintained_in.values()) if path}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def maintained(self, name: str) -> OutputFolder | None:
+        """The output folder that was named in the table's place, if any."""
+        folder = self._versions.get(self._maintained_in.get(name))
+        if folder and name.removesuffix("_listings") not in folder:
+            raise MissingTable(f"{folder.path} holds nothing that could take the place of {name}.")
+        return folder
+
     def read(self, name: str) -> DataFrame:
+        if folder := self.maintained(name):
+            stored = folder.read(name.removesuffix("_listings"))
+            # A state has one row per url and no order, so any number that tells its rows apart will do.
+            return stored.select(*(F.xxhash64("url").alias(c) if c == "row_no" else c for c in TABLES[name]))
         return self.spark.read.schema(ddl(TABLES[name])).parquet(self.path(name))
 
     def read_spread(self, name: str) -> DataFrame:
-        """Like `read`, for costly work per row: a small table is dealt out to all cores, a large one is left as is."""
-        rows = self.read(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        is_small = Location(self.spark, self.path(name)).size() < cores * SMALL_TABLE_BYTES_PER_CORE
-        return rows.repartition(cores) if is_small else rows
+        """Like `read`, for costly work per row. Rows are parsed where they are read, whatever the table's size.
 
-    def read_sheet(self, name: str) -> DataFrame:
-        """A sheet as the state folder among the tables now has it, or else as it was saved.
-
-        It is empty if the folder lacks it. A damaged one raises, so that history is never just dropped.
+        If the files have too few row groups to keep all cores busy, `spark.leasetrail.parsePartitions` deals the rows
+        out to that many tasks first.
         """
-        state, table = OutputFolder(self.spark, f"{self.folder}/{STATE_FOLDER}"), name.removesuffix("_listings")
-        if table in state:
-            return state.read(table).withColumn("row_no", F.xxhash64("url")).select(*TABLES[name])
-        if Location(self.spark, self.folder).exists() and not Location(self.spark, self.path(name)).exists():
-            return empty_table(self.spark, TABLES[name])
-        self.check_schema(name)
+        partitions = int(self.spark.conf.get(PARSE_PARTITIONS_SETTING, "0"))
+        return self.read(name).repartition(partitions) if partitions else self.read(name)
+
+    def read_sheet(self, name: str) -> DataFrame:
+        """A sheet, which is empty if the folder lacks it. A damaged one raises, so that no history is just dropped."""
+        if not self.maintained(name):
+            if Location(self.spark, self.folder).exists() and not Location(self.spark, self.path(name)).exists():
+                return empty_table(self.spark, TABLES[name])
+            self.check_schema(name)
         return self.read(name)
 
     def read_sheets(self) -> tuple[DataFrame, DataFrame]:

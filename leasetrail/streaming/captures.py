@@ -14,7 +14,7 @@ from leasetrail.functions.web import succeeded
 from leasetrail.operators import extraction
 from leasetrail.settings import MAIN_DESTINATION
 from leasetrail.sources.outputs import OutputFolder
-from leasetrail.sources.tables import Tables
+from leasetrail.sources.tables import DataDir, Tables
 from leasetrail.streaming.feeds import deduplicate, for_each_batch, read_feed
 from leasetrail.streaming.upserts import UpsertTable
 from leasetrail.toolkit.keyed import stack
@@ -27,7 +27,7 @@ _PAIR = ["fetch_id", "plan_id"]
 _TOO_MANY_REQUESTS = 429
 
 
-def stream_listing_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_listing_upsert(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Extract listing pages as they arrive, and keep each url's newest record in `listings`.
 
     Records are ranked by their fetch_id, so neither a failed fetch nor an older one that arrives late replaces one.
@@ -38,7 +38,7 @@ def stream_listing_upsert(spark: SparkSession, data_dir: str, out_dir: str | Non
     return UpsertTable(out, "listings", ["url"], version="fetch_id").follow(records, "append")
 
 
-def stream_fetch_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_fetch_health(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Keep `fetch_health`: page fetches per ten minutes, split into ok, throttled, timed out and other failures."""
     out, status = OutputFolder(spark, out_dir), F.col("http_status")
     outcomes = {
@@ -56,12 +56,12 @@ def stream_fetch_health(spark: SparkSession, data_dir: str, out_dir: str | None
     return UpsertTable(out, "fetch_health", ["window_start"]).follow(windows, "update")
 
 
-def stream_listing_plan_join(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_listing_plan_join(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Pair each fetched listing page with the main-destination plans that follow within an hour; null if none does.
 
     A stream-to-stream outer join would have to declare by a watermark that no plan can come any more. Instead both
     sides are kept in `requests`, and each batch is joined with the stored ones of about its own time. `page_plans`
-    records a fetch as unmatched at once, and a pair that turns up at any later time overrides that row.
+    records a fetch as unmatched at once, and a pair that turns up at any later time takes that row back.
     """
     tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
     pages = extraction.fetches(read_feed(tables, "detail_pages", [*_FETCH, "url"], out)).where("ok")
@@ -71,15 +71,16 @@ def stream_listing_plan_join(spark: SparkSession, data_dir: str, out_dir: str |
 
     def match(batch: DataFrame, batch_id: int) -> None:
         fresh, moment = batch.distinct(), F.col("fetched_ts")
-        requests.upsert(fresh, batch_id)
+        requests.upsert(fresh)
         earliest, latest = map(timestamp, batch.agg(F.min(moment), F.max(moment)).first())
         known = requests.read().where(moment.between(earliest - PLAN_FOLLOWS_WITHIN, latest + PLAN_FOLLOWS_WITHIN))
-        pairs.upsert(_pair(fresh, known, "left").union(_pair(known, fresh, "inner")), batch_id)
+        of_new_pages = _pair(fresh, known, "left").withColumn("_hidden", F.lit(False))
+        # Each pair with a new plan comes twice: as itself, and without its plan to take back the unmatched row.
+        of_new_plans = _pair(known, fresh, "inner").withColumn("_hidden", F.explode(F.lit([False, True])))
+        pairs.upsert(of_new_pages.union(of_new_plans.withColumn("plan_id", F.expr("IF(_hidden, NULL, plan_id)"))))
 
     for_each_batch(arrivals, out, match)
-    recorded, has_plan = pairs.read(), F.col("plan_id").isNotNull()
-    paired_fetches = recorded.where(has_plan).select("fetch_id").distinct()
-    return recorded.where(has_plan).union(recorded.where(~has_plan).join(paired_fetches, "fetch_id", "left_anti"))
+    return pairs.read()
 
 
 def _pair(with_pages: DataFrame, with_plans: DataFrame, how: str) -> DataFrame:

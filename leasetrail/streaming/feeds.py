@@ -1,7 +1,7 @@
 """Reading an input table as a file stream, and running a stream until it has caught up."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from leasetrail.schemas import TABLES, ddl, empty_table
 from leasetrail.sources.files import Location
-from leasetrail.sources.outputs import OutputFolder, Replace
+from leasetrail.sources.outputs import Append, OutputFolder
 from leasetrail.sources.tables import Tables
 
 MIN_BATCHES = 3
@@ -24,13 +24,16 @@ _ANY_AGE = "36500d"
 def read_feed(tables: Tables, name: str, columns: Sequence[str], out: OutputFolder) -> DataFrame:
     """Columns of the table's files as a stream. A backlog takes several batches, so that a stop loses little work.
 
-    A table that is a folder is read where it is, and files added later are picked up by the next start. A table that
-    is one archive file is first cut into pieces below `out`.
+    A table that is a folder is read where it is, and files added later are picked up by the next start. A stream
+    cannot follow a single file or a versioned table, so their rows are delivered to an inbox below `out`.
     """
     spark, folder = tables.spark, tables.path(name)
-    if Location(spark, folder).is_file():
-        folder = _cut_into_pieces(tables, name, columns, OutputFolder(spark, f"{out.path}/inbox"))
-    backlog = Location(spark, folder).count_files("*.parquet")
+    if maintained := tables.maintained(name):
+        folder, backlog = _deliver({part: part for part in maintained.folders(name)}, name, columns, out)
+    elif (source := Location(spark, folder)).is_file():
+        folder, backlog = _deliver({f"{folder}, {source.stamp()}": folder}, name, columns, out)
+    else:
+        backlog = source.count_files("*.parquet")
     files_per_batch = min(math.ceil(backlog / MIN_BATCHES), MAX_FILES_PER_BATCH) or MAX_FILES_PER_BATCH
     reader = spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", files_per_batch)
     return reader.option("maxFileAge", _ANY_AGE).parquet(folder).select(*columns)
@@ -75,11 +78,17 @@ def _catch_up(writer: DataStreamWriter, out: OutputFolder) -> None:
     writer.option("checkpointLocation", f"{out.path}/checkpoint").trigger(availableNow=True).start().awaitTermination()
 
 
-def _cut_into_pieces(tables: Tables, name: str, columns: Sequence[str], inbox: OutputFolder) -> str:
-    """The folder with the archive's rows as several files. It is written once, because the checkpoint names them."""
-    if name not in inbox:
-        rows = tables.read(name).select(*columns)
+def _deliver(sources: Mapping[str, str], name: str, columns: Sequence[str], out: OutputFolder) -> tuple[str, int]:
+    """Copy the paths whose stamps are new to the inbox; return its pattern and the files in its latest delivery.
+
+    A file that has changed is delivered again as a whole. Every stream here counts a repeated row once.
+    """
+    spark, inbox = out.spark, OutputFolder(out.spark, f"{out.path}/inbox")
+    fresh = [path for stamp, path in sources.items() if stamp not in inbox.notes.get(name, ())]
+    if fresh or name not in inbox:
+        rows = spark.read.schema(ddl(TABLES[name])).parquet(*fresh).select(*columns)
         rows_per_batch = max(rows.count() / MIN_BATCHES, 1)
-        pieces = min(math.ceil(rows_per_batch / _MIN_ROWS_PER_PIECE), tables.spark.sparkContext.defaultParallelism)
-        inbox.publish({name: Replace(rows, options={"maxRecordsPerFile": math.ceil(rows_per_batch / pieces)})})
-    return inbox.folders(name)[0]
+        pieces = min(math.ceil(rows_per_batch / _MIN_ROWS_PER_PIECE), spark.sparkContext.defaultParallelism)
+        options = {"maxRecordsPerFile": math.ceil(rows_per_batch / pieces)}
+        inbox.publish({name: Append(rows, f"delivery {inbox.version}", options=options)}, **{name: list(sources)})
+    return f"{inbox.path}/{name}/*", Location(spark, inbox.folders(name)[-1]).count_files("*.parquet")

@@ -4,18 +4,19 @@ Sightings arrive at least once and days late. None of these jobs drops a late ro
 order of arrival, and resumes from the checkpoint in its output folder.
 """
 
+from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasetrail.functions.display import rent
-from leasetrail.functions.times import day_number
+from leasetrail.functions.times import day_number, timestamp
 from leasetrail.operators import history
-from leasetrail.schemas import MONEY, TABLES, empty_table
+from leasetrail.schemas import MONEY
 from leasetrail.session import materialize
 from leasetrail.sources.outputs import Append, OutputFolder, Replace
-from leasetrail.sources.tables import Tables
+from leasetrail.sources.tables import DataDir, Tables
 from leasetrail.streaming.feeds import append_to_files, deduplicate, for_each_batch, read_feed
 from leasetrail.streaming.upserts import MAX_PARTS, UpsertTable
 from leasetrail.toolkit import bitsets
@@ -25,30 +26,35 @@ PRICE_DROP_LEVEL = Decimal("0.95")
 SUPPLY_WINDOW_DAYS = 7
 
 
-def stream_snapshot_reconcile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_snapshot_reconcile(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Keep Live and Lost, as the one table `listings`, up to date as sightings arrive; only finished runs count.
 
-    The table remembers in which runs each url was sighted, and its state is derived anew for every batch. So a late
-    sighting undoes a loss, and a run's sightings take effect once the run is finished, whenever they arrived.
+    The table remembers in which runs each url was sighted, and a batch rewrites the rows of its own urls only. So a
+    late sighting undoes a loss. When runs have finished since the last start, just the urls that were live or sighted
+    since the first of them are judged again.
     """
     tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
-    runs = history.finished_runs(tables.read("crawl_runs"))
-    run_count = runs.count()
+    runs = materialize(history.finished_runs(tables.read("crawl_runs")))
+    calendar = sorted(str(run.run_ts) for run in runs.collect())
+    listings = UpsertTable(out, "listings", ["url"])
 
     def merge(sightings: DataFrame, batch_id: int | None = None) -> None:
-        sighted = sightings.where(F.col("url").isNotNull()).groupBy("url").agg(F.collect_set("run_ts").alias("sighted"))
+        seen = sightings.where(F.col("url").isNotNull())
         if "listings" in out:
-            both = sighted.unionByName(out.read("listings").select("url", "sighted"))
-            sighted = both.groupBy("url").agg(F.array_distinct(F.flatten(F.collect_list("sighted"))).alias("sighted"))
-        out.publish({"listings": Replace(history.with_current_state(sighted, runs))}, finished_runs=run_count)
-
+            seen = seen.union(listings.stored(seen.select("url").distinct()).select("url", F.explode("_sighted")))
+        spells = history.latest_spells(seen.join(runs, "run_ts", "left"), ["url"])
+        rows = spells.select("url", "state", "first_seen", "lost_date", F.col("sighted").alias("_sighted"))
+        listings.upsert(rows.withColumn("_hidden", F.isnull("state")), finished_runs=calendar)
+
+    if changed := set(calendar).symmetric_difference(out.notes.get("finished_runs", calendar)):
+        since = timestamp(datetime.fromisoformat(min(changed)))
+        is_open = F.isnull("lost_date") | (F.greatest("lost_date", F.array_max("_sighted")) >= since)
+        merge(out.read("listings").where(is_open).select("url", F.array_max("_sighted").alias("run_ts")))
     for_each_batch(read_feed(tables, "sightings", ["url", "run_ts"], out), out, merge)
-    if out.notes.get("finished_runs") != run_count:
-        merge(empty_table(spark, TABLES["sightings"]))
-    return out.read("listings").where(F.col("state").isNotNull()).select("url", "state", "first_seen", "lost_date")
+    return listings.read()
 
 
-def stream_new_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_new_listings(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Append every sighted url that is not on the Live sheet to `fetch_queue` exactly once, noting if it was lost."""
     tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
     live, lost = (sheet.select("url").dropna() for sheet in tables.read_sheets())
@@ -63,10 +69,10 @@ def stream_new_listings(spark: SparkSession, data_dir: str, out_dir: str | None
     return append_to_files(announcements, out, "fetch_queue")
 
 
-def stream_price_drops(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_price_drops(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Keep a running list of the listings that now ask at least 5% less than their highest rent.
 
-    The stored table `price_watch` flags them in `has_dropped`; a listing whose rent recovers loses the flag.
+    They are stored in `price_watch`, which a listing leaves again when its rent recovers.
     """
     out = OutputFolder(spark, out_dir)
     peak, current = F.col("peak_rent"), F.col("newest.rent")
@@ -82,13 +88,13 @@ def stream_price_drops(spark: SparkSession, data_dir: str, out_dir: str | None =
             current.alias("current_rent"),
             (peak - current).cast(MONEY).alias("drop_amount"),
             F.col("newest.run_ts").alias("last_seen"),
-            (current <= peak * PRICE_DROP_LEVEL).alias("has_dropped"),
+            (current > peak * PRICE_DROP_LEVEL).alias("_hidden"),
         )
     )
-    return UpsertTable(out, "price_watch", ["url"]).follow(watch, "update").where("has_dropped").drop("has_dropped")
+    return UpsertTable(out, "price_watch", ["url"]).follow(watch, "update")
 
 
-def stream_weekly_supply(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_weekly_supply(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Keep `weekly_supply`: the exact number of distinct listings per neighbourhood in every seven-day window.
 
     `counted` holds as bitmaps the windows in which each url has been counted. A batch adds to the counts only what
@@ -112,7 +118,7 @@ def _add_supply(out: OutputFolder, sightings: DataFrame) -> None:
     out.stage({"counted": Append(fresh, part)})
 
     starts = F.transform(bitsets.unpack(F.col("word"), F.col("bits")), F.date_from_unix_date)
-    added = out.read("counted", part).select(
+    added = out.read("counted", [part]).select(
         F.explode(starts).alias("window_start"), "neighbourhood", F.lit(1).alias("listing_count")
     )
     counts = stack(added, out.read("weekly_supply")) if "weekly_supply" in out else added

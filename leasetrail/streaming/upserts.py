@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasetrail.sources.outputs import Append, OutputFolder
 from leasetrail.streaming.feeds import for_each_batch
-from leasetrail.toolkit.keyed import latest
+from leasetrail.toolkit.keyed import attach, latest
 
 MAX_PARTS = 16
 
@@ -17,13 +18,16 @@ MAX_PARTS = 16
 class UpsertTable:
     """Every batch is stored as a part, and of a key's rows the one with the greatest `version` counts.
 
-    By default that is the row of the latest batch. Once there are more than `max_parts`, they are merged into one.
+    By default that is the row stored last. Whenever `max_parts` parts of one level exist, they are merged into one
+    part of the next, so a row is rewritten a logarithmic number of times.
+
+    Columns that start with "_" are the writer's own. A row whose `_hidden` is true takes its key out of the table.
     """
 
     out: OutputFolder
     name: str
     keys: Sequence[str]
-    version: str = "batch_id"
+    version: str = "_stored_at"
     max_parts: int = MAX_PARTS
 
     @classmethod
@@ -33,19 +37,30 @@ class UpsertTable:
 
     def follow(self, stream: DataFrame, mode: str) -> DataFrame:
         """Upsert the stream's rows until it has caught up, and return the table."""
-        for_each_batch(stream, self.out, self.upsert, mode)
+        for_each_batch(stream, self.out, lambda rows, batch_id: self.upsert(rows), mode)
         return self.read()
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        part = Append(rows.withColumn("batch_id", F.lit(batch_id)), f"batch {batch_id}")
-        self.out.publish({self.name: part}, **{self.name: {"keys": self.keys, "version": self.version}})
-        if len(self.out.folders(self.name)) > self.max_parts:
-            self.out.save(self.name, self._current())
+    def upsert(self, rows: DataFrame, **notes: object) -> None:
+        """Publish rows, at most one per key and version, along with some notes. Repeating that changes nothing."""
+        part = Append(rows.withColumn("_stored_at", F.lit(self.out.version)), f"level 0 of {self.out.version}")
+        self.out.publish({self.name: part}, **{self.name: {"keys": self.keys, "version": self.version}}, **notes)
+        for level in count():
+            full = [name for name in self.out.parts(self.name) if name.startswith(f"level {level} ")]
+            if len(full) < self.max_parts:
+                return
+            merged = self._newest(self.out.read(self.name, full))
+            self.out.publish({self.name: Append(merged, f"level {level + 1} of {self.out.version}", replacing=full)})
 
     def read(self) -> DataFrame:
         """One row per key."""
-        return self._current().drop("batch_id")
+        rows = self.stored()
+        shown = rows.where(~F.col("_hidden")) if "_hidden" in rows.columns else rows
+        return shown.select(*(name for name in rows.columns if not name.startswith("_")))
+
+    def stored(self, keys: DataFrame | None = None) -> DataFrame:
+        """The row that counts, hidden or not and with the writer's own columns, of every key or of the given ones."""
+        rows = self.out.read(self.name)
+        return self._newest(rows if keys is None else attach(rows, keys, self.keys, "left_semi"))
 
-    def _current(self) -> DataFrame:
-        parts = self.out.read(self.name)
-        return latest(parts, self.keys, self.version).select(*parts.columns)
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return latest(rows, self.keys, self.version).select(*rows.columns)

@@ -46,6 +46,27 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def crawl(folder: Path, runs: list[str], broken: tuple[int, ...] = (), **other_tables) -> str:
+    """Captures of daily runs. Each letter is a listing that the run saw; the page of a lower-case one failed."""
+    searches, fetches = [], []
+    for number, listings in enumerate(runs):
+        scan = {"run_ts": day(number), "fetched_ts": day(number), "search_id": 1, "http_status": 200}
+        links = "".join(f'<a href="{url(name.upper())}">' for name in listings)
+        searches += [{**scan, "page_skip": 0, "html": links}] + [{**scan, "page_skip": 100}] * (number not in broken)
+        for name in listings:
+            html = f"<div class=addr><h1>1 {name} St</h1></div><div class=price><h1><span>${number}"
+            page = {"url": url(name.upper()), "html": html}
+            fetches.append({**page, "run_ts": day(number), "http_status": 200 if name.isupper() else 500})
+    return write_tables(
+        folder,
+        search_pages=[{**page, "capture_id": number} for number, page in enumerate(searches)],
+        detail_pages=[{**page, "fetch_id": number} for number, page in enumerate(fetches)],
+        geocode_responses=[],
+        plan_responses=[],
+        **other_tables,
+    )
+
+
 def deliver(folder: Path, name: str, rows: Iterable[Mapping]) -> None:
     """Add a file to a table that is a folder, as the crawler does for the streams."""
     inbox = folder / f"{name}.parquet"

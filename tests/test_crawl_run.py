@@ -1,7 +1,5 @@
 """The main job over a small made-up site: a listing's life, refusals, and stops at awkward moments."""
 
-from pathlib import Path
-
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -10,30 +8,11 @@ from leasetrail.plans.crawl_run import IncompleteSnapshot, apply_run, catch_up_r
 from leasetrail.plans.state import live_csv_export, lost_csv_export, state_reconcile
 from leasetrail.schemas import LIVE_STATE, LOST_STATE
 from leasetrail.sources.files import Location
-from leasetrail.sources.state import StateFolder
+from leasetrail.sources.state import OutdatedRun, StateFolder
+from leasetrail.sources.tables import Inputs, MissingTable
 from tests.awkward_tables import CAPTURED_RUNS
 from tests.exact_jobs import expected_rows
-from tests.support import assert_same_rows, day, records, url, write_tables
-
-
-def crawl(folder: Path, runs: list[str], broken: tuple[int, ...] = (), **other_tables) -> str:
-    """Captures of daily runs. Each letter is a listing that the run saw; the page of a lower-case one failed."""
-    searches, fetches = [], []
-    for number, listings in enumerate(runs):
-        scan = {"run_ts": day(number), "search_id": 1, "http_status": 200}
-        links = "".join(f'<a href="{url(name.upper())}">' for name in listings)
-        searches += [{**scan, "page_skip": 0, "html": links}] + [{**scan, "page_skip": 100}] * (number not in broken)
-        for name in listings:
-            page = {"url": url(name.upper()), "html": f"<div class=price><h1><span>${number}"}
-            fetches.append({**page, "run_ts": day(number), "http_status": 200 if name.isupper() else 500})
-    return write_tables(
-        folder,
-        search_pages=[{**page, "capture_id": number} for number, page in enumerate(searches)],
-        detail_pages=[{**page, "fetch_id": number} for number, page in enumerate(fetches)],
-        geocode_responses=[],
-        plan_responses=[],
-        **other_tables,
-    )
+from tests.support import assert_same_rows, crawl, day, records, url, write_tables
 
 
 def lifetimes(state) -> dict[str, tuple]:
@@ -58,12 +37,32 @@ def test_a_first_run_writes_full_schemas_an_export_and_a_summary(spark, tmp_path
     assert folder.read("summary").collect() == [(day(0), 0, 2, 1, 1, 0, 1, 0)]
 
 
-def test_a_state_among_the_tables_takes_the_place_of_the_sheets(spark, tmp_path):
-    data = crawl(tmp_path, ["B"], live_listings=[{"row_no": 1, "url": url("A")}])
-    assert [row.url for row in live_csv_export(spark, data).collect()] == [url("A")]
+def test_a_state_takes_the_place_of_the_sheets_only_when_named(spark, tmp_path):
+    log = {"sightings": [], "crawl_runs": [{"run_ts": day(-5), "finished_ts": day(-5)}]}
+    data = crawl(tmp_path, ["B"], live_listings=[{"row_no": 1, "url": url("A")}], **log)
+    current = Inputs(data, state_dir=tmp_path / "state")
+    with pytest.raises(MissingTable):
+        live_csv_export(spark, current)
     catch_up_runs(spark, data, tmp_path / "state")
-    assert [row.url for row in live_csv_export(spark, data).collect()] == [url("B")]
-    assert [row.url for row in lost_csv_export(spark, data).collect()] == [url("A")]
+    assert [row.url for row in live_csv_export(spark, data).collect()] == [url("A")]
+    assert [row.url for row in live_csv_export(spark, current).collect()] == [url("B")]
+    assert [row.url for row in lost_csv_export(spark, current).collect()] == [url("A")]
+    for inputs, out_dir in ((current, None), (data, tmp_path / "state")):
+        with pytest.raises(OutdatedRun):
+            state_reconcile(spark, inputs, out_dir)
+
+
+def test_only_the_weeks_of_lost_that_change_are_rewritten(spark, tmp_path):
+    losses = {"X": day(-30), "Y": day(-20), "Z": day(-20), "W": day(-10), "V": None}
+    sheet = [{"row_no": ord(name), "url": url(name), "lost_date": when} for name, when in losses.items()]
+    data, state = crawl(tmp_path, ["AB", "B", "YW"], lost_listings=sheet), tmp_path / "state"
+    for run in (0, 1):
+        before = apply_run(spark, data, state, day(run), sheets_dir=data).parts("lost")
+    folder = apply_run(spark, data, state, day(2))
+    assert {week for week, _ in before.items() & folder.parts("lost").items()} == {"week=2024-12-02", "week=unknown"}
+    lost = {row.url[-1]: row.lost_date for row in folder.read("lost").collect()}
+    assert lost == {"X": day(-30), "Z": day(-20), "V": None, "A": day(1), "B": day(2)}
+    assert [row.lost_history_count for row in sorted(folder.read("summary").collect())] == [5, 6, 5]
 
 
 def test_an_empty_snapshot_loses_everything_and_is_not_exported(spark, tmp_path):

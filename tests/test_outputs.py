@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
+from leasetrail.functions.times import timestamp
 from leasetrail.operators import history
 from leasetrail.plans.discovery import snapshot_discover
 from leasetrail.plans.geocoding import upsert_geocodes
@@ -19,9 +20,10 @@ from leasetrail.plans.listings import listing_extract
 from leasetrail.plans.planner import plan_status
 from leasetrail.plans.state import live_csv_export, state_typed_migration
 from leasetrail.schemas import SHEET_FIELDS
-from leasetrail.sources.outputs import Append, OutputFolder, Replace
+from leasetrail.sources.outputs import Append, OutputFolder, Replace, replace_runs, run_parts
 from leasetrail.sources.tables import SchemaMismatch, Tables
 from tests.awkward_tables import LOGGED_RUNS
+from tests.exact_jobs import JOBS, expected_rows
 from tests.support import assert_same_rows, day, records, run_definition, url, write_tables
 
 
@@ -166,3 +168,31 @@ def test_versions_are_the_same_for_any_split_of_the_runs(spark, folders, tmp_pat
 
     latest_again = history.counted(sightings, runs.where(F.col("next_run_ts").isNull()), history.TRACKED_FIELDS)
     assert_same_rows(records(history.merge_versions(versions, latest_again)), expected)
+
+
+def test_versions_take_in_late_sightings_and_runs_that_finish_late(spark, tmp_path):
+    prices = {(0, 1): "a", (3, 1): "a", (0, 2): "a", (2, 2): "b", (3, 2): "b", (0, 3): "a", (1, 1): "b"}
+    log = [
+        {"sighting_id": number, "run_ts": day(run), "url": url(name), "price": price}
+        for number, ((run, name), price) in enumerate(prices.items())
+    ]
+    runs = [{"run_ts": day(number), "finished_ts": day(number)} for number in (0, 1, 3, 2)]
+    for sightings, finished, count in ((log[:-1], runs[:-1], 4), (log, runs[:-1], 6), (log, runs, 6)):
+        data = write_tables(tmp_path, sightings=sightings, crawl_runs=finished, live_listings=[], lost_listings=[])
+        versions = records(listing_versions_merge(spark, data, tmp_path / "out"))
+        assert len(versions) == count
+        assert_same_rows(versions, run_definition("listing_versions_merge", data))
+
+
+@pytest.mark.parametrize("job", ["snapshot_discover", "listing_extract", "plan_legs_flatten"])
+def test_parsers_can_take_one_run(spark, folders, job):
+    expected = expected_rows(job, folders["awkward"])
+    run = max(row["run_ts"] for row in expected)
+    parsed = JOBS[job](spark, folders["awkward"], run_ts=run)
+    assert_same_rows(records(parsed), [row for row in expected if row["run_ts"] == run])
+
+
+def test_parts_are_named_after_their_runs(spark, tmp_path):
+    runs, out = [day(0), day(0).replace(second=10, microsecond=500_000), day(4)], OutputFolder(spark, tmp_path)
+    out.publish({"a": replace_runs(spark.range(1).select(F.explode(F.array(*map(timestamp, runs))).alias("run_ts")))})
+    assert list(out.parts("a")) == run_parts(runs)

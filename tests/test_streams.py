@@ -12,6 +12,15 @@ from tests.support import assert_same_rows, day, deliver, frame, read_tables, re
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 WITH_FILE_SINK = ["stream_new_listings"]
+STORED_AS = {
+    "stream_snapshot_reconcile": "listings",
+    "stream_listing_upsert": "listings",
+    "stream_new_listings": "fetch_queue",
+    "stream_price_drops": "price_watch",
+    "stream_fetch_health": "fetch_health",
+    "stream_listing_plan_join": "page_plans",
+    "stream_weekly_supply": "weekly_supply",
+}
 FEEDS = ("sightings", "detail_pages", "plan_responses")
 
 
@@ -45,6 +54,21 @@ def test_a_restart_loses_and_doubles_nothing(spark, folders, tmp_path, monkeypat
     assert (out / "checkpoint" / "commits" / "2").exists()
 
 
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_single_file_that_grows_is_read_again_and_the_stored_table_is_the_result(spark, folders, tmp_path, job):
+    tables, out = read_tables(folders["awkward"]), tmp_path / "out"
+    data = write_tables(tmp_path, **tables | {name: tables[name][:1] for name in FEEDS})
+    JOBS[job](spark, data, out)
+    write_tables(tmp_path, **{name: tables[name] for name in FEEDS})
+    JOBS[job](spark, data, out)
+    folder, table = OutputFolder(spark, out), STORED_AS[job]
+    if job in WITH_FILE_SINK:
+        stored = spark.read.parquet(str(out / table))
+    else:
+        stored = UpsertTable.open(folder, table).read() if table in folder.notes else folder.read(table)
+    assert_same_rows(records(stored), expected_rows(job, folders["awkward"]))
+
+
 def test_an_archive_file_is_read_in_several_batches_and_only_once(spark, folders, tmp_path):
     for _ in range(2):
         stream_price_drops(spark, folders["awkward"], tmp_path)
@@ -65,9 +89,21 @@ def test_a_run_counts_once_it_finishes_and_a_late_sighting_undoes_the_loss(spark
     assert state() == [("live", day(0), None)]
 
 
+def test_a_batch_of_one_url_rewrites_no_other(spark, tmp_path):
+    data = write_tables(tmp_path, crawl_runs=[{"run_ts": day(number), "finished_ts": day(2)} for number in range(2)])
+    deliver(tmp_path, "sightings", [{"run_ts": day(0), "url": url(number)} for number in range(5)])
+    stream_snapshot_reconcile(spark, data, tmp_path / "out")
+    earlier = OutputFolder(spark, tmp_path / "out").folders("listings")
+    deliver(tmp_path, "sightings", [{"run_ts": day(1), "url": url(3)}])
+    assert stream_snapshot_reconcile(spark, data, tmp_path / "out").where("state = 'lost'").count() == 4
+    *kept, added = OutputFolder(spark, tmp_path / "out").folders("listings")
+    assert (kept, spark.read.parquet(added).select("url", "state").collect()) == (earlier, [(url(3), "live")])
+
+
 def test_a_plan_that_arrives_months_late_still_finds_its_page(spark, tmp_path):
     def pairs() -> list:
-        return stream_listing_plan_join(spark, str(tmp_path), tmp_path / "out").drop("url").collect()
+        stream_listing_plan_join(spark, str(tmp_path), tmp_path / "out")
+        return UpsertTable.open(OutputFolder(spark, tmp_path / "out"), "page_plans").read().drop("url").collect()
 
     plan = {"url": url(1), "dest_code": "main"}
     deliver(tmp_path, "detail_pages", [{"fetch_id": 1, "url": url(1), "fetched_ts": day(0), "http_status": 200}])
@@ -86,7 +122,7 @@ def test_supply_counts_survive_compaction(spark, folders, monkeypatch):
 def test_upserts_survive_compaction_and_a_repeated_batch(spark, tmp_path):
     table = UpsertTable(OutputFolder(spark, tmp_path), "latest", ["key"], max_parts=2)
     for batch_id in (0, 1, 2, 2, 3):
-        table.upsert(frame(spark, key=["always", f"only {batch_id}"], value=[batch_id] * 2), batch_id)
+        table.upsert(frame(spark, key=["always", f"only {batch_id}"], value=[batch_id] * 2))
         assert len(table.out.folders("latest")) <= 2
     stored = UpsertTable.open(OutputFolder(spark, tmp_path), "latest").read()
     assert dict(stored.collect()) == {"always": 3, **{f"only {number}": number for number in range(4)}}
