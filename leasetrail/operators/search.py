@@ -1,15 +1,18 @@
 """Evaluating searches over the site's listing index, and spelling them as request urls."""
 
-from functools import partial, reduce
+from functools import reduce
 from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasetrail.functions.web import form_encode
+from leasetrail.schemas import MONEY
 from leasetrail.session import materialize
 from leasetrail.settings import PAGE_SIZE, SEARCH_URL, SearchSpec
-from leasetrail.toolkit import boxes
+from leasetrail.toolkit import tiles
+from leasetrail.toolkit.bitmap_filter import count_and_first
 from leasetrail.toolkit.keyed import attach
 
 # The site's query parameters and the index columns that they test.
@@ -25,9 +28,10 @@ CHOICE_PARAMS = {
 RANGE_PARAMS = {"latitude": "lat", "longitude": "lon", "price": "price"}
 OFFSET_PARAM = "$skip"
 
+SEARCHES_PER_GROUP = 50_000
+
 _CHOICES = list(CHOICE_PARAMS.values())
-_NO_ANCHOR = ""
-_MAX_PRICE_BOUNDS = 200
+_RANGES = list(RANGE_PARAMS.values())
 
 
 def search(listings: DataFrame, spec: SearchSpec) -> DataFrame:
@@ -79,69 +83,51 @@ def request_url(params: Column, page_skip: Column) -> Column:
     return F.concat(F.lit(f"{SEARCH_URL}?"), query)
 
 
-def count_matches(searches: DataFrame, listings: DataFrame, points_per_box: int = boxes.POINTS_PER_BOX) -> DataFrame:
+def count_matches(
+    searches: DataFrame,
+    listings: DataFrame,
+    points_per_tile: int = tiles.POINTS_PER_TILE,
+    searches_per_group: int = SEARCHES_PER_GROUP,
+) -> DataFrame:
     """Per saved search: `match_count`, `min_price` and `cheapest_url`.
 
-    Searches that ask the same are evaluated once. They meet the listings through the grid cells of their map box or,
-    lacking one, through the values of their first choice. Listings that a search cannot tell apart are counted
-    together before the join.
+    Searches that ask the same are evaluated once, and never paired with single listings. Each goes to the tiles of
+    listings that its map box touches, where all searches are evaluated together on bitmaps. A tile that very many
+    searches touch is copied, so that it meets about `searches_per_group` of them at a time.
     """
     criteria = searches.select("search_id", _criteria(F.col("params")).alias("criteria"))
     criteria = materialize(criteria.select("search_id", F.sha2(F.to_json("criteria"), 256).alias("key"), "criteria.*"))
-
     points = listings.select(
         *(F.col(column).cast("string") for column in _CHOICES),
-        *(F.nanvl(axis, F.lit(None)).alias(axis) for axis in ("lat", "lon")),
-        "price",
+        *(F.nanvl(F.col(column).cast("double"), F.lit(None)).alias(column) for column in _RANGES),
+        F.col("price").alias("min_price"),
         "url",
     )
-    cells = materialize(boxes.cover_boxes(criteria.drop("search_id").distinct(), "key", points, points_per_box))
-    position = [F.when(~F.col("inside"), F.col(axis)).alias(axis) for axis in ("lat", "lon")]
-    cheapest = F.min(F.when(F.col("price").isNotNull(), F.struct("price", "url"))).alias("cheapest")
-    placed = boxes.place_points(points.withColumn("price_class", _price_class(criteria)), cells)
-    alike = (
-        attach(placed, cells.select(*boxes.CELL).distinct(), boxes.CELL, "left_semi")
-        .groupBy(*position, "price_class", *boxes.CELL, *_CHOICES)
-        .agg(F.count("*").alias("count"), cheapest)
-        .select("*", "cheapest.*")
-    )
-    offered = _with_anchors(alike, F.array(F.lit(_NO_ANCHOR), *(_anchor(c, F.col(c)) for c in _CHOICES)))
-    wanted = _with_anchors(cells, F.coalesce(*(F.transform(f"{c}_choices", partial(_anchor, c)) for c in _CHOICES)))
-
-    in_box = F.col("inside") | (_in_range("lat") & _in_range("lon"))
-    totals = (
-        offered.join(wanted, [*boxes.CELL, "anchor"])
-        .where(reduce(and_, map(_is_chosen, _CHOICES), in_box & _in_range("price")))
-        .groupBy("key")
-        .agg(F.sum("count").alias("count"), cheapest)
-    )
+    points = tiles.with_tiles(points, "url", points_per_tile)
+    wanted = tiles.touched_tiles(criteria.drop("search_id").distinct(), points)
+    groups = materialize(wanted.groupBy("tile").agg(F.ceil(F.count("*") / searches_per_group).alias("groups")))
+    wanted = attach(wanted, groups, ["tile"], "inner").withColumn("group", F.pmod(F.xxhash64("key"), F.col("groups")))
+    offered = points.join(groups, "tile").withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
+
+    def evaluate(tile: pa.Table, asked: pa.Table) -> pa.Table:
+        tile = tile.sort_by([("min_price", "ascending"), ("url", "ascending")])
+        counts, firsts = count_and_first(tile, asked, _RANGES, _CHOICES)
+        cheapest = {name: tile[name].take(firsts) for name in ("min_price", "url")}
+        return pa.table({"key": asked["key"], "count": counts, **cheapest}).filter(counts > 0)
+
+    # Both sides stem from the same tiles, and Spark tells their columns apart only once they are named anew.
+    met = offered.groupBy("tile", "group").cogroup(wanted.toDF(*wanted.columns).groupBy("tile", "group"))
+    found = met.applyInArrow(evaluate, f"key string, count bigint, min_price {MONEY}, url string")
+    cheapest = F.min(F.when(F.col("min_price").isNotNull(), F.struct("min_price", "url"))).alias("cheapest")
+    totals = found.groupBy("key").agg(F.sum("count").alias("count"), cheapest)
     return attach(criteria, totals, ["key"]).select(
         "search_id",
         F.zeroifnull("count").alias("match_count"),
-        F.col("cheapest.price").alias("min_price"),
+        "cheapest.min_price",
         F.col("cheapest.url").alias("cheapest_url"),
     )
 
 
-def _price_class(criteria: DataFrame) -> Column:
-    """Equal for prices that no search's bounds separate. If there are too many bounds, each price is its own class."""
-    distinct_bounds = criteria.select(F.explode(F.array("price_min", "price_max"))).dropna().distinct()
-    bounds, price = [bound for (bound,) in distinct_bounds.take(_MAX_PRICE_BOUNDS + 1)], F.col("price")
-    if len(bounds) > _MAX_PRICE_BOUNDS:
-        return price
-    return F.aggregate(F.lit(bounds).cast("array<double>"), F.lit(0.0), lambda rank, at: rank + F.signum(price - at))
-
-
-def _anchor(column: str, value: Column) -> Column:
-    return F.concat(F.lit(f"{column}="), value)
-
-
-def _with_anchors(cells: DataFrame, values: Column) -> DataFrame:
-    """Add a further join key, `anchor`: each of the values where the cell is the whole map and so narrows nothing."""
-    anchors = F.coalesce(F.when(boxes.is_whole_map(), values), F.array(F.lit(_NO_ANCHOR)))
-    return cells.withColumn("anchor", F.explode(anchors))
-
-
 def _criteria(params: Column) -> Column:
     """What a parameter list asks for, as `<column>_choices`, `<column>_min` and `<column>_max`; null asks nothing."""
 
@@ -164,13 +150,3 @@ def _criteria(params: Column) -> Column:
         *(F.array_max(bounds(param, ">=")).alias(f"{column}_min") for param, column in RANGE_PARAMS.items()),
         *(F.array_min(bounds(param, "<=")).alias(f"{column}_max") for param, column in RANGE_PARAMS.items()),
     )
-
-
-def _is_chosen(column: str) -> Column:
-    choices = F.col(f"{column}_choices")
-    return choices.isNull() | F.array_contains(choices, F.col(column))
-
-
-def _in_range(column: str) -> Column:
-    value, least, greatest = F.col(column), F.col(f"{column}_min"), F.col(f"{column}_max")
-    return (least.isNull() | (value >= least)) & (greatest.isNull() | (value <= greatest))

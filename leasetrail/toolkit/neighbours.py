@@ -14,6 +14,8 @@ from leasetrail.functions.geo import cartesian_m, distance_m
 from leasetrail.session import materialize
 from leasetrail.toolkit.keyed import attach
 
+POINTS_PER_SALT = 256
+
 # The smallest cube, a "grain", is so small that all distances within it round to 0 m.
 _GRAIN_M = 0.25
 _BITS_PER_LEVEL = 2
@@ -22,7 +24,15 @@ _AXES = ("x", "y", "z")
 _CUBE = ["level", "cube_x", "cube_y", "cube_z"]
 
 
-def nearest_points(points: DataFrame, group: str, identity: str, wanted: Column, k: int, radius_m: int) -> DataFrame:
+def nearest_points(
+    points: DataFrame,
+    group: str,
+    identity: str,
+    wanted: Column,
+    k: int,
+    radius_m: int,
+    points_per_salt: int = POINTS_PER_SALT,
+) -> DataFrame:
     """For each `group`, `lat` and `lon` with a `wanted` point: `nearest`, its group's k nearest within the radius.
 
     The list is ordered by `distance_m`, in whole metres, then by the unique column `identity`. Each entry also holds
@@ -42,15 +52,15 @@ def nearest_points(points: DataFrame, group: str, identity: str, wanted: Column,
     index = _in_cubes(eligible, search_levels).withColumnsRenamed({axis: f"to_{axis}" for axis in _AXES})
     least_distance = _length([F.greatest(F.abs(F.col(axis) - F.col(f"to_{axis}")) - 1, F.lit(0)) for axis in _AXES])
     candidates = (
-        _covering_cubes(reaches, search_levels)
-        .join(index.hint("merge"), [group, *_CUBE])
+        _meet(_covering_cubes(reaches, search_levels), index, [group, *_CUBE], identity, points_per_salt)
         .where(least_distance <= F.col("reach"))
         .where(F.col("last_needed").isNull() | (F.col("point")[identity] <= F.col("last_needed")))
         .select(*grain, "reach", "point")
     )
 
     metres = distance_m(F.col("lat"), F.col("lon"), F.col("point.lat"), F.col("point.lon"))
-    measured = origins.join(candidates, grain).withColumn("distance_m", F.floor(metres + 0.5).cast("int"))
+    measured = _dealt_out(origins, grain).join(_dealt_out(candidates, grain), grain)
+    measured = measured.withColumn("distance_m", F.floor(metres + 0.5).cast("int"))
     order = ["distance_m", f"point.{identity}"]
     closest = _first(measured.where(F.col("distance_m") <= F.col("reach") * _GRAIN_M), position, order, k)
     return closest.groupBy(*position).agg(F.sort_array(F.collect_list(F.struct(*order, "point"))).alias("nearest"))
@@ -79,6 +89,20 @@ def _reaches(points: DataFrame, group: str, identity: str, levels: list[int], k:
     )
 
 
+def _meet(origins: DataFrame, index: DataFrame, cube: list[str], identity: str, points_per_salt: int) -> DataFrame:
+    """Join origins to the points of their cubes. A crowded cube's points are dealt out, and its origins follow them."""
+    sizes = index.groupBy(*cube).agg(F.ceil(F.count("*") / points_per_salt).alias("salts"))
+    crowded, salts, keys = materialize(sizes.where("salts > 1")), F.coalesce("salts", F.lit(1)), [*cube, "salt"]
+    origins = attach(origins, crowded, cube).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    index = attach(index, crowded, cube).withColumn("salt", F.pmod(F.xxhash64(F.col("point")[identity]), salts))
+    return _dealt_out(origins, keys).join(_dealt_out(index, keys).hint("merge"), keys)
+
+
+def _dealt_out(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Shuffle for a join that multiplies its input. Adaptive execution would see few bytes and use few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _in_cubes(grains: DataFrame, levels: list[int]) -> DataFrame:
     """Each row once per level, with the cube of that level that contains it."""
     cubes = {f"cube_{axis}": F.expr(f"shiftright({axis}, level)") for axis in _AXES}

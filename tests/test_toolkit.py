@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leasetrail.operators.search import count_matches
-from leasetrail.toolkit import bitsets, boxes
+from leasetrail.toolkit import bitsets, tiles
 from leasetrail.toolkit.graphs import connected_components, nearest_sources
 from leasetrail.toolkit.keyed import attach
 from leasetrail.toolkit.neighbours import nearest_points
@@ -119,7 +119,7 @@ def test_nearest_points_at_every_density(spark):
     lats, lons = zip(*positions)
     points = frame(spark, id=range(len(positions)), lat=lats, lon=lons).withColumn("kind", F.col("id") % 2)
 
-    actual = nearest_points(points, "kind", "id", F.lit(True), k=4, radius_m=500).collect()
+    actual = nearest_points(points, "kind", "id", F.lit(True), k=4, radius_m=500, points_per_salt=20).collect()
     assert len(actual) == len({(number % 2, position) for number, position in enumerate(positions)})
     by_kind = grouped(enumerate(positions), lambda point: point[0] % 2)
     for row in actual:
@@ -129,22 +129,21 @@ def test_nearest_points_at_every_density(spark):
 
 
 @pytest.mark.parametrize("further_price_bounds", [0, 300])
-def test_crowded_boxes_are_counted_from_cell_totals(spark, folders, further_price_bounds):
+def test_searches_are_counted_over_many_tiles_and_groups(spark, folders, further_price_bounds):
     tables = dict(read_tables(folders["awkward"]))
     tables["saved_searches"] = tables["saved_searches"] + [
         {"search_id": limit, "params": [{"param": "price", "vals": [f"<={limit}"]}]}
         for limit in range(1800, 1800 + further_price_bounds)
     ]
     searches, listings = (spark.createDataFrame(arrow_table(n, tables[n])) for n in ("saved_searches", "listing_attrs"))
-    assert_same_rows(records(count_matches(searches, listings, points_per_box=1)), places.saved_search_counts(tables))
-
-
-def test_only_the_rim_of_a_crowded_box_is_left_to_check(spark):
-    points = spark.range(200_000).select((43 + F.rand(1)).alias("lat"), (F.rand(2) - 80).alias("lon"))
-    box = frame(spark, key=[1], lat_min=[43.1], lat_max=[43.83], lon_min=[-79.9], lon_max=[-79.2])
-    cells = boxes.cover_boxes(box, "key", points, points_per_box=20)
-    in_box = F.col("lat").between(43.1, 43.83) & F.col("lon").between(-79.9, -79.2)
-    met = boxes.place_points(points, cells).join(cells, boxes.CELL)
-    found, wrongly_inside, on_rim = met.agg(*map(F.count_if, (in_box, met.inside & ~in_box, ~met.inside))).first()
-    assert (found, wrongly_inside) == (points.where(in_box).count(), 0)
-    assert on_rim < found / 50
+    counted = count_matches(searches, listings, points_per_tile=7, searches_per_group=100)
+    assert_same_rows(records(counted), places.saved_search_counts(tables))
+
+
+def test_a_box_meets_all_its_points_and_few_others(spark):
+    points = spark.range(100_000).select("id", (43 + F.rand(1)).alias("lat"), (F.rand(2) - 80).alias("lon"))
+    points = tiles.with_tiles(points, "id", points_per_tile=50)
+    box = frame(spark, lat_min=[43.11], lat_max=[43.53], lon_min=[-79.9], lon_max=[-79.5])
+    in_box = F.col("lat").between(43.11, 43.53) & F.col("lon").between(-79.9, -79.5)
+    met, found = tiles.touched_tiles(box, points).join(points, "tile").agg(F.count("*"), F.count_if(in_box)).first()
+    assert found == points.where(in_box).count() and met < 1.25 * found
