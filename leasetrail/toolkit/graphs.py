@@ -18,14 +18,16 @@ def connected_components(edges: DataFrame, nodes_per_task: int = NODES_PER_TASK)
 
     Alternates large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond"), which
     never add edges and shorten chains geometrically. Between steps each task merges the edges that it happens to
-    hold, `nodes_per_task` nodes at a time.
+    hold, `nodes_per_task` nodes at a time. Tasks are filled to about that size, since fuller ones save whole steps.
     """
     links = edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b"), F.least("a", "b")).toDF("node", "parent")
     while True:
-        links = materialize(_merge_within_tasks(links.distinct(), nodes_per_task))
-        if _all_stars(links):
+        links = materialize(links)
+        tasks = 2 * links.count() // nodes_per_task + 1
+        links = materialize(_merge_within_tasks(links.coalesce(tasks), nodes_per_task))
+        if tasks == 1 or _all_stars(links):
             return links.withColumnRenamed("parent", "component")
-        links = _small_star(_large_star(links))
+        links = _small_star(_large_star(links)).distinct()
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
