@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasetrail.session import materialize
@@ -21,6 +21,12 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return next(name for n in count() if (name := f"_{stem}{n}") not in taken)
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns, for breaking ties. Spark hashes no maps or variants, so with those it takes the text."""
+    is_hashable = not any(kind in rows.schema.simpleString() for kind in ("map<", "variant"))
+    return F.xxhash64(F.struct("*") if is_hashable else F.struct("*").cast("string"))
+
+
 def lookup_side(keys: DataFrame) -> DataFrame:
     """Prepare a table of a few fixed-width columns for a join with the texts.
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leasetrail.llm.arrays import lists, struct, unpack
-from leasetrail.llm.frames import lookup_side, unused_name
+from leasetrail.llm.frames import lookup_side, row_hash, unused_name
 from leasetrail.llm.shingles import ShingleSets, Similarity
 from leasetrail.llm.text import map_texts
 from leasetrail.session import in_parallel, materialize
@@ -75,7 +75,7 @@ def drop_near_duplicates(
     verdicts = classes.groupBy(F.col("identity").alias(key), (F.col("identity") == F.col("first")).alias(stays)).count()
     affected = lookup_side(verdicts.where(~F.col(stays) | (F.col("count") > 1)).drop("count"))
     keyed = docs.withColumn(key, _identity())
-    among_repeats = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(F.struct("*").cast("string"))))
+    among_repeats = F.row_number().over(Window.partitionBy(key).orderBy(row_hash(docs)))
     repeated = keyed.join(affected.where(stays), key, "left_semi").withColumn(rank, among_repeats)
     return keyed.join(affected, key, "left_anti").union(repeated.where(F.col(rank) == 1).drop(rank)).drop(key)
 

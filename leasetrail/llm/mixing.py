@@ -15,12 +15,12 @@ from collections.abc import Mapping
 from fractions import Fraction
 from math import gcd, lcm
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leasetrail.llm.frames import row_hash
 from leasetrail.session import materialize
 from leasetrail.toolkit.keyed import attach
-from leasetrail.toolkit.ordered import with_sum_before
 
 # The most slots in a period. It bounds the broadcast table and the number of sources that have a share.
 MAX_PERIOD = 2**16
@@ -28,7 +28,7 @@ MAX_PERIOD = 2**16
 # Documents per block in the production mixture.
 BLOCK_DOCUMENTS = 4
 
-# A source is ranked in 2^12 ranges of hashes, so that no task gets much of even the largest one.
+# A source is ranked in 2^12 bands of hashes, so that no task gets much of even the largest one.
 _BAND_BITS = 12
 
 Weights = Mapping[str | None, float]
@@ -56,15 +56,11 @@ def schedule_sources(docs: DataFrame, weights: Weights, block_size: int = 1, siz
     slots, period = period_slots(shares), sum(shares.values())
     laps_and_turns = {source: divmod(available[source], share) for source, share in shares.items()}
     end = min((laps * period + slots[source][turn] for source, (laps, turn) in laps_and_turns.items()), default=0)
-    turns = _literal_table(
-        docs.sparkSession,
-        [{"source": source, "turn": turn, "at": at} for source in slots for turn, at in enumerate(slots[source])],
-        "source string, turn long, at long",
-    )
-    share_rows = [{"source": source, "share": share} for source, share in shares.items()]
-    share_table = _literal_table(docs.sparkSession, share_rows, "source string, share long")
-
-    rows = attach(_with_offsets(docs, size), F.broadcast(share_table), ["source"])
+    listed = [{"source": name, "share": shares[name], "slots": " ".join(map(str, slots[name]))} for name in shares]
+    table = _literal_table(docs.sparkSession, listed, "source string, share long, slots string")
+    turns = table.select("source", F.posexplode(F.split("slots", " ").cast("array<long>")).alias("turn", "at"))
+
+    rows = attach(_with_offsets(docs, size), F.broadcast(table.drop("slots")), ["source"])
     rows = rows.withColumn("offset", F.when(F.isnotnull("share"), F.col("offset")))
     rows = rows.withColumn("block", F.expr(f"offset div {block_size}")).withColumn("turn", F.expr("block % share"))
     lap_start = F.expr(f"(block div share) * {period}")
@@ -141,13 +137,21 @@ def _source_blocks(docs: DataFrame, block_size: int, size: Column | None) -> Dat
 
 
 def _with_offsets(docs: DataFrame, size: Column | None) -> DataFrame:
-    """`source`, the whole `row`, and its `offset` in the shuffled source."""
-    content = F.xxhash64(F.struct("*").cast("string") if "map<" in docs.schema.simpleString() else F.struct("*"))
+    """`source`, the whole `row`, and its `offset` in the shuffled source. The rows are shuffled once, by band."""
+    content = row_hash(docs)
     shuffled = F.when(F.isnull("doc_id"), content).otherwise(F.xxhash64(F.lit("mix"), "doc_id"))
-    order = F.struct(shuffled.alias("shuffled"), content.alias("content"))
-    rows = docs.select("source", _size(size).alias("size"), order.alias("order"), F.struct("*").alias("row"))
-    band = F.shiftright("order.shuffled", 64 - _BAND_BITS)
-    return with_sum_before(rows, "offset", "size", ["source"], F.col("order"), band)
+    band = F.struct("source", F.shiftright(shuffled, 64 - _BAND_BITS).alias("number")).alias("band")
+    order = F.struct(shuffled, content).alias("order")
+    rows = docs.select(band, _size(size).alias("size"), order, F.struct("*").alias("row"))
+
+    def size_before(group: str, place: str) -> Column:
+        earlier = Window.partitionBy(group).orderBy(place).rowsBetween(Window.unboundedPreceding, -1)
+        return F.zeroifnull(F.sum("size").over(earlier))
+
+    bands = rows.groupBy("band").agg(F.sum("size").alias("size"))
+    starts = bands.select("band", size_before("band.source", "band.number").alias("start"))
+    offset = F.col("start") + size_before("band", "order")
+    return rows.join(starts, "band").select("band.source", "row", offset.alias("offset"))
 
 
 def _literal_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
