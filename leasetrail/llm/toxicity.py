@@ -80,9 +80,12 @@ def train_toxicity(
     index = HashIndex(features)
 
     def encode(texts: pa.Array) -> pa.Array:
-        own = _encode(texts, index)
-        swaps = (_encode(swap_identities(texts, turn, identity_terms), index) for turn in range(_SWAPS_PER_TEXT))
-        return struct(own=own.to_arrow(), **{f"swap{n}": (own - swap).to_arrow() for n, swap in enumerate(swaps)})
+        encoded = {"own": _encode(texts, index).to_arrow()}
+        mentioning = pc.if_else(pc.equal(texts, swap_identities(texts, 0, identity_terms)), "", texts)
+        for turn in range(_SWAPS_PER_TEXT):
+            swapped = swap_identities(mentioning, turn, identity_terms)
+            encoded[f"swap{turn}"] = (_encode(mentioning, index) - _encode(swapped, index)).to_arrow()
+        return struct(**encoded)
 
     names = ["own", *(f"swap{n}" for n in range(_SWAPS_PER_TEXT))]
     returns = ", ".join(f"{name} struct<columns:array<int>,values:array<float>>" for name in names)
