@@ -126,14 +126,17 @@ class OutputFolder:
         self.version += 1
 
     def unused_paths(self) -> list[str]:
-        """Earlier manifests, their folders and abandoned writes, for a retention job to expire."""
-        used = {"/".join(part.split("/")[:2]) for entry in self._tables.values() for part in entry["parts"].values()}
-        return [
-            f"{self.path}/{parent}/{name}"
-            for parent in (*self._tables, "versions")
-            for name in Location(self.spark, f"{self.path}/{parent}").children()
-            if f"{parent}/{name}" not in used and name < f"{self.version:08d}"
-        ]
+        """Earlier manifests, replaced parts and abandoned writes, for a retention job to expire."""
+        used = {folder for table in self for folder in self.folders(table)}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+
+        def below(folder: str) -> list[str]:
+            return [f"{folder}/{name}" for name in Location(self.spark, folder).children()]
+
+        written = [path for parent in (*self, "versions") for path in below(f"{self.path}/{parent}")]
+        earlier = [path for path in written if path.rpartition("/")[2] < f"{self.version:08d}"]
+        parts = [part for path in earlier for part in (below(path) if path in partly_used else [path])]
+        return [part for part in parts if part not in used]
 
     def _manifest(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/versions/{version:08d}.json")

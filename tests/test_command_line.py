@@ -41,6 +41,8 @@ def test_a_chosen_run_is_applied(leasetrail, folders, tmp_path):
     assert f"last_run: {CAPTURED_RUNS[2]}" in leasetrail("run", "incremental_run", *options)
     with pytest.raises(SystemExit):
         leasetrail("run", "search_filter", *options)
+    with pytest.raises(SystemExit, match="the state is already at"):
+        leasetrail("run", "state_reconcile", "--data", folders["awkward"], "--state", tmp_path, "--out", tmp_path / "x")
 
 
 def test_a_sheet_saved_as_csv_becomes_an_input_table(leasetrail, tmp_path):

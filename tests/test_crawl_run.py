@@ -60,6 +60,8 @@ def test_only_the_weeks_of_lost_that_change_are_rewritten(spark, tmp_path):
         before = apply_run(spark, data, state, day(run), sheets_dir=data).parts("lost")
     folder = apply_run(spark, data, state, day(2))
     assert {week for week, _ in before.items() & folder.parts("lost").items()} == {"week=2024-12-02", "week=unknown"}
+    unused = tuple(folder.unused_paths())
+    assert all(path.startswith(unused) != (path in folder.folders("lost")) for path in before.values())
     lost = {row.url[-1]: row.lost_date for row in folder.read("lost").collect()}
     assert lost == {"X": day(-30), "Z": day(-20), "V": None, "A": day(1), "B": day(2)}
     assert [row.lost_history_count for row in sorted(folder.read("summary").collect())] == [5, 6, 5]

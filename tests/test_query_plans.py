@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from leasetrail.functions.address import with_address_parts
-from leasetrail.operators import planner, search
+from leasetrail.operators import planner
 from leasetrail.session import CHECKPOINT_SETTING, scratch_folder
-from leasetrail.sources.tables import Tables
+from leasetrail.settings import SearchSpec
+from leasetrail.sources.tables import PARSE_PARTITIONS_SETTING, Tables
 from tests.exact_jobs import JOBS
-from tests.support import run_definition
+from tests.support import assert_same_rows, records, run_definition
 
 
 def executed_plan(rows) -> str:
@@ -53,9 +54,17 @@ def test_filters_do_not_repeat_costly_expressions(spark, folders, plan_of):
         assert not [step for step in plan.splitlines() if "Filter " in step and "lambda" in step]
 
 
+@pytest.mark.parametrize("partitions", ["0", "3"])
+def test_raw_answers_are_shuffled_only_on_request(spark, folders, configured, partitions):
+    with configured({PARSE_PARTITIONS_SETTING: partitions}):
+        parsed = JOBS["geocode_parse"](spark, folders["awkward"])
+    assert ("RoundRobinPartitioning" in executed_plan(parsed)) == (partitions != "0")
+    assert_same_rows(records(parsed), run_definition("geocode_parse", folders["awkward"]))
+
+
 def test_one_result_page_needs_no_full_sort(spark, folders):
-    listings = Tables(spark, folders["sample"]).read("listing_attrs")
-    page = search.result_page(search.for_rent(listings).where(search.is_available()), page_skip=200)
+    available_rentals = SearchSpec(allowed={"sale_or_rent": ["RENT"], "availability": ["A"]})
+    page = JOBS["search_filter"](spark, folders["sample"], available_rentals, page_skip=200)
     numbered = sorted(run_definition("search_result_pages", folders["sample"]), key=lambda row: row["result_no"])
     assert [row.url for row in page.collect()] == [row["url"] for row in numbered if row["page_skip"] == 200]
     assert "TakeOrderedAndProject" in executed_plan(page)
