@@ -71,6 +71,18 @@ def unpack(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy(), bounds_of(column.value_lengths().to_numpy())
 
 
+def as_bytes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The sequences as a binary column, which Spark moves whole instead of element by element."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def from_bytes(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds of a column made by `as_bytes`."""
+    sequences = column.to_pylist()
+    return np.frombuffer(b"".join(sequences), kind), bounds_of(np.array([*map(len, sequences)])) // kind.itemsize
+
+
 def struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

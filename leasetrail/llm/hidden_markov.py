@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from leasetrail.llm.arrays import places_of, slices
+from leasetrail.llm.arrays import bounds_of, owners_of, places_of, slices
 
 # Training keeps one vector per token for the backward pass. To bound that, a longer sequence trains as consecutive
 # pieces of this length, all of which count. Scoring never cuts a sequence.
@@ -52,44 +52,50 @@ class HiddenMarkov:
         """The exact probability of each whole sequence, as the product of the forward recursion's scales."""
         order = np.argsort(-np.diff(bounds), kind="stable")
         totals = np.zeros(len(order))
-        for _, _, scales in self._forward(symbols, bounds[order], np.diff(bounds)[order]):
+        for *_, scales in self._forward(symbols, bounds[order], np.diff(bounds)[order], np.float64):
             totals[: len(scales)] += np.log10(scales)
         return totals[np.argsort(order)]
 
     def add_expected_counts(self, symbols: np.ndarray, bounds: np.ndarray, counts: np.ndarray) -> float:
         """The expectation step: add to `counts` what these sequences imply, and return their log10 likelihood."""
-        starts = np.flatnonzero(places_of(bounds) % PIECE_TOKENS == 0)
+        pieces = bounds_of(-(-np.diff(bounds) // PIECE_TOKENS))
+        starts = bounds[owners_of(pieces)] + PIECE_TOKENS * places_of(pieces)
         lengths = np.diff(starts, append=bounds[-1])
         order = np.argsort(-lengths, kind="stable")
         parts = (order[part] for part in slices(lengths[order], _TOKENS_AT_ONCE))
         return sum(self._forward_backward(symbols, starts[part], lengths[part], counts) for part in parts)
 
-    def _forward(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
-        """Per step the symbols, scaled state beliefs and scales of the unfinished sequences, given longest first."""
-        predicted, ones = np.tile(self.start, (len(starts), 1)), np.ones(self.states)
+    def _forward(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, precision: type) -> Iterator:
+        """Per step the symbols, their emissions, the scaled beliefs and the scales of the unfinished sequences.
+
+        Sequences come longest first. Each is a column, so that NumPy's inner loops run over the many and not the few.
+        """
+        emissions, arrivals = (np.ascontiguousarray(table.T, precision) for table in (self.emissions, self.transitions))
+        predicted, ones = self.start[:, None].astype(precision), np.ones(self.states, precision)
         for step, unfinished in enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0))).tolist()):
-            seen = symbols[starts[:unfinished] + step]
-            beliefs = self.emissions.take(seen, axis=0) * predicted[:unfinished]
-            scales = beliefs @ ones
-            beliefs /= scales[:, None]
-            predicted = beliefs @ self.transitions
-            yield seen, beliefs, scales
+            seen = symbols[step:].take(starts[:unfinished])
+            emitted = emissions.take(seen, axis=1)
+            beliefs = emitted * predicted[:, :unfinished]
+            scales = ones.dot(beliefs)
+            beliefs /= scales
+            predicted = arrivals.dot(beliefs)
+            yield seen, emitted, beliefs, scales
 
     def _forward_backward(
         self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, counts: np.ndarray
     ) -> float:
-        steps = list(self._forward(symbols, starts, lengths))
-        moves, onward = np.zeros_like(self.transitions), np.empty((0, self.states))
-        for seen, beliefs, scales in reversed(steps):
-            going_on = slice(len(onward))
-            moves += beliefs[going_on].T @ onward
-            hindsight = onward @ self.transitions.T
-            beliefs[going_on] *= hindsight
-            onward = self.emissions.take(seen, axis=0) / scales[:, None]
-            onward[going_on] *= hindsight
-        seen, posteriors, scales = map(np.concatenate, zip(*steps))
-        counts[0] += posteriors[: len(starts)].sum(axis=0)
+        seen, emitted, beliefs, scales = zip(*self._forward(symbols, starts, lengths, np.float32))
+        moves, transitions = np.zeros_like(self.transitions), self.transitions.astype(np.float32)
+        onward = np.empty((self.states, 0), np.float32)
+        for step in reversed(range(len(seen))):
+            going_on, hindsight = beliefs[step][:, : onward.shape[1]], transitions.dot(onward)
+            moves += going_on.dot(onward.T)
+            going_on *= hindsight
+            onward = emitted[step] / scales[step]
+            onward[:, : hindsight.shape[1]] *= hindsight
+        counts[0] += beliefs[0].sum(axis=1)
         counts[1 : 1 + self.states] += moves * self.transitions
-        for state in range(self.states):
-            counts[1 + self.states :, state] += np.bincount(seen, posteriors[:, state], len(self.emissions))
-        return float(np.log10(scales).sum())
+        seen = np.concatenate(seen, dtype=np.intp)
+        for state, posteriors in enumerate(np.concatenate(beliefs, axis=1)):
+            counts[1 + self.states :, state] += np.bincount(seen, posteriors, len(self.emissions))
+        return float(np.log10(np.concatenate(scales)).sum(dtype=float))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leasetrail.llm.arrays import HashIndex, lists, scramble, struct, sums, unpack
+from leasetrail.llm.arrays import HashIndex, as_bytes, from_bytes, lists, scramble, struct, sums, unpack
 from leasetrail.llm.hidden_markov import HiddenMarkov
 from leasetrail.llm.text import CHUNK_BYTES, chunks, map_texts, readable, spaced_words
 from leasetrail.session import materialize
@@ -24,6 +24,7 @@ from leasetrail.session import materialize
 # A word has its own symbol if it is repeated and at least one in 2^15 tokens, so at most 2^15 words do.
 _OWN_SYMBOLS = 2**15
 _SHARED_SYMBOLS = 2**10
+_SYMBOL = np.dtype("<u2")
 
 _END = np.uint64(0)
 
@@ -74,9 +75,9 @@ def train_language_model(docs: DataFrame, states: int = 8, passes: int = 5, lexi
 
     def encode(chunk: pa.Array) -> pa.Array:
         tokens, bounds = _tokens(chunk)
-        return lists(lexicon.look_up(tokens)[1], bounds)
+        return as_bytes(lexicon.look_up(tokens)[1].astype(_SYMBOL), bounds)
 
-    sequences = materialize(texts.select(map_texts("text", encode, "array<int>").alias("symbols")))
+    sequences = materialize(texts.select(map_texts("text", encode, "binary").alias("symbols")))
     chain, log_likelihoods = HiddenMarkov.initial(states, symbol_counts), []
     for _ in range(passes):
         expected, log_likelihood = _expected_counts(sequences, chain)
@@ -101,7 +102,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     returns = "n_tokens long, known long, counts double, shares double, rare array<long>, chain double"
     # The recursion takes one step for all texts of a chunk at once, so larger chunks need fewer steps.
-    measured = map_texts("text", measure, returns, chunk_bytes=16 * CHUNK_BYTES)
+    measured = map_texts("text", measure, returns, chunk_bytes=32 * CHUNK_BYTES)
     rows = docs.select("doc_id", measured.alias("text")).select("doc_id", "text.*")
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
     rare = (
@@ -163,7 +164,7 @@ def _expected_counts(sequences: DataFrame, chain: HiddenMarkov) -> tuple[np.ndar
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, log_likelihood = chain.no_counts(), 0.0
         for batch in batches:
-            log_likelihood += chain.add_expected_counts(*unpack(batch["symbols"]), counts)
+            log_likelihood += chain.add_expected_counts(*from_bytes(batch["symbols"], _SYMBOL), counts)
         rows = np.flatnonzero(counts.any(axis=1))
         yield pa.record_batch([rows, np.where(rows == 0, log_likelihood, 0), *counts[rows].T], ["row", "fit", *names])
 
