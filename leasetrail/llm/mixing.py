@@ -6,32 +6,39 @@ t of slots, a source has then had less than one block more or fewer than w * t.
 
 The schedule repeats once every source has had its whole-number weight in slots. One such period depends on the
 weights alone and becomes a literal table. The documents meet only built-in functions.
+
+A lane is what is scheduled as one: a source that the weights name, or all `OTHERS` together.
 """
 
 import heapq
 import json
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from math import gcd, lcm
+from math import ceil, gcd, lcm
+from statistics import fmean
+from types import EllipsisType
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leasetrail.llm.frames import row_hash
-from leasetrail.session import materialize
 from leasetrail.toolkit.keyed import attach
 
 # The most slots in a period. It bounds the broadcast table and the number of sources that have a share.
 MAX_PERIOD = 2**16
 
-# Documents per block in the production mixture.
-BLOCK_DOCUMENTS = 4
+# Half a period is for full blocks, and half for the last, partial block of each lane.
+MAX_LANES = MAX_PERIOD // 2
+
+# As a key of the weights: all sources that they do not name, shuffled together.
+OTHERS = ...
 
 # A source is ranked in 2^12 bands of hashes, so that no task gets much of even the largest one.
 _BAND_BITS = 12
 
-Weights = Mapping[str | None, float]
+Lane = str | None | EllipsisType
+Weights = Mapping[Lane, float]
 
 
 def schedule_sources(docs: DataFrame, weights: Weights, block_size: int = 1, size: Column | None = None) -> DataFrame:
@@ -45,22 +52,28 @@ def schedule_sources(docs: DataFrame, weights: Weights, block_size: int = 1, siz
     - `block`, `release`, `deadline`, `slot`: the row's block, the window in which it must run, and where it does.
     - `selected`: whether the slot comes before the first one whose source has run out, where the mixture ends.
 
-    A null source is a source like any other, under the key None. Sources without a positive weight are never
-    selected and have null in the other added columns. Weights of sources without rows are ignored. Repeated rows and
-    rows with equal or null ids are separate documents, ordered by their other columns.
+    A null source is a source like any other, under the key None. With a weight for `OTHERS`, all unnamed sources count
+    as one. Sources without a positive weight are never selected and have null in the other added columns. Weights of
+    sources without rows are ignored. Repeated rows and rows with equal or null ids are separate documents, ordered by
+    their other columns. Texts pass through whatever their length, and an empty table gives an empty one.
     """
-    blocks = _source_blocks(docs, block_size, size)
-    named = _literal_table(docs.sparkSession, [{"source": source} for source in weights], "source string")
-    available = dict(attach(blocks, named, ["source"], "left_semi").collect())
-    shares = whole_weights({source: weights[source] for source in available})
+    lanes = _in_order(weights)
+    rows = _in_lanes(docs, lanes, size)
+    totals = rows.where("lane IS NOT NULL").groupBy("lane").sum("size").collect()
+    available = {lanes[number]: _blocks(total, block_size) for number, total in totals}
+    shares = whole_weights({lane: weights[lane] for lane in available})
     slots, period = period_slots(shares), sum(shares.values())
-    laps_and_turns = {source: divmod(available[source], share) for source, share in shares.items()}
-    end = min((laps * period + slots[source][turn] for source, (laps, turn) in laps_and_turns.items()), default=0)
-    listed = [{"source": name, "share": shares[name], "slots": " ".join(map(str, slots[name]))} for name in shares]
-    table = _literal_table(docs.sparkSession, listed, "source string, share long, slots string")
-    turns = table.select("source", F.posexplode(F.split("slots", " ").cast("array<long>")).alias("turn", "at"))
-
-    rows = attach(_with_offsets(docs, size), F.broadcast(table.drop("slots")), ["source"])
+    laps_and_turns = {lane: divmod(available[lane], share) for lane, share in shares.items()}
+    end = min((laps * period + slots[lane][turn] for lane, (laps, turn) in laps_and_turns.items()), default=0)
+    listed = [
+        {"lane": number, "share": shares[lane], "slots": " ".join(map(str, slots[lane]))}
+        for number, lane in enumerate(lanes)
+        if lane in shares
+    ]
+    table = _literal_table(docs.sparkSession, listed, "lane int, share long, slots string")
+    turns = table.select("lane", F.posexplode(F.split("slots", " ").cast("array<long>")).alias("turn", "at"))
+
+    rows = _with_offsets(rows).join(F.broadcast(table.drop("slots")), "lane", "left")
     rows = rows.withColumn("offset", F.when(F.isnotnull("share"), F.col("offset")))
     rows = rows.withColumn("block", F.expr(f"offset div {block_size}")).withColumn("turn", F.expr("block % share"))
     lap_start = F.expr(f"(block div share) * {period}")
@@ -74,7 +87,7 @@ def schedule_sources(docs: DataFrame, weights: Weights, block_size: int = 1, siz
         "selected": F.coalesce(lap_start + F.col("at") < end, F.lit(False)),
     }
     own = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
-    scheduled = attach(rows, F.broadcast(turns), ["source", "turn"])
+    scheduled = rows.join(F.broadcast(turns), ["lane", "turn"], "left")
     return scheduled.select(*own, *(column.alias(name) for name, column in added.items()))
 
 
@@ -85,31 +98,47 @@ def mix_sources(docs: DataFrame, weights: Weights, block_size: int = 1, size: Co
     return scheduled.where("selected").orderBy("slot", "source_offset").select("whole.*")
 
 
+def fitting_block_size(docs: DataFrame, size: Column | None = None, at_least: int = 4) -> int:
+    """A block size at which all of `docs` fits in one period, so that its `damped_weights` are followed exactly.
+
+    Blocks then grow with the corpus as the number of shards does, so each shard sees an equally fine interleaving.
+    """
+    return max(at_least, -(-_total_size(docs, size) // MAX_LANES))
+
+
 def damped_weights(docs: DataFrame, block_size: int = 1, size: Column | None = None, power: float = 0.5) -> Weights:
-    """Target weights that tame large sources and never need a document twice.
+    """Target weights that tame large sources, cover all sources, and never need a document twice.
 
     A source of up to the mean size weighs its number of blocks. One that is x times larger weighs x ** `power` times
-    the mean. Sources too small for one slot in `MAX_PERIOD` are left out, which bounds the result.
+    the mean. Sources with less than one part in `MAX_LANES` of the corpus, which is less than one fitting block, do
+    not count towards the mean and are taken whole, as `OTHERS`. That bounds the result however many sources there are.
     """
-    blocks = materialize(_source_blocks(docs, block_size, size))
-    mean = blocks.agg(F.avg("blocks")).first()[0] or 1.0
-    weighed = blocks.select("source", F.least("blocks", F.ceil(F.pow(F.col("blocks") / mean, power) * mean)).alias("w"))
-    total = weighed.agg(F.sum("w")).first()[0] or 0
-    return dict(weighed.where(F.col("w") * MAX_PERIOD >= total).collect())
+    totals = docs.groupBy("source").agg(F.sum(_size(size)).alias("total"))
+    everything = _total_size(docs, size)
+    named = dict(totals.where(F.col("total") >= -(-everything // MAX_LANES)).collect())
+    blocks = {source: _blocks(total, block_size) for source, total in named.items()}
+    mean = fmean(blocks.values() or [1])
+    weights = {source: min(count, ceil((count / mean) ** power * mean)) for source, count in blocks.items()}
+    rest = _blocks(everything - sum(named.values()), block_size)
+    return {**weights, OTHERS: rest} if rest else weights
+
 
+def whole_weights(weights: Weights) -> dict[Lane, int]:
+    """The positive weights as slots per period: exact if they fit in `MAX_PERIOD`, otherwise rounded down.
 
-def whole_weights(weights: Weights) -> dict[str | None, int]:
-    """The positive weights as slots per period: exact if they fit in `MAX_PERIOD`, otherwise rounded down."""
-    exact = {source: Fraction(str(weight)) for source, weight in weights.items() if weight}
+    One part in `MAX_LANES` of the total always gets a slot. A weight that would get none is refused.
+    """
+    exact = {lane: Fraction(str(weight)) for lane, weight in weights.items() if weight}
     if any(weight < 0 for weight in exact.values()):
         raise ValueError("Weights must not be negative.")
     unit = Fraction(gcd(*(w.numerator for w in exact.values())), lcm(*(w.denominator for w in exact.values())))
     unit *= -(-sum(weight // unit for weight in exact.values()) // MAX_PERIOD)
-    in_order = sorted(exact, key=lambda source: (source is not None, source))
-    return {source: exact[source] // unit for source in in_order if exact[source] >= unit}
+    if too_light := [lane for lane, weight in exact.items() if weight < unit]:
+        raise ValueError(f"The weight of {too_light[0]!r} is too small for a slot; leave such sources to OTHERS.")
+    return {lane: exact[lane] // unit for lane in _in_order(exact)}
 
 
-def period_slots(shares: Mapping[str | None, int]) -> dict[str | None, list[int]]:
+def period_slots(shares: Mapping[Lane, int]) -> dict[Lane, list[int]]:
     """Each source's slots in one period, earliest deadline first; of equal deadlines the source listed first wins."""
     period, sources = sum(shares.values()), list(shares)
     slots = {source: [] for source in sources}
@@ -129,29 +158,47 @@ def _size(size: Column | None) -> Column:
     return (F.lit(1) if size is None else F.greatest(size, F.lit(1))).cast("long")
 
 
-def _source_blocks(docs: DataFrame, block_size: int, size: Column | None) -> DataFrame:
+def _total_size(docs: DataFrame, size: Column | None) -> int:
+    return docs.agg(F.zeroifnull(F.sum(_size(size)))).first()[0]
+
+
+def _blocks(total: int, block_size: int) -> int:
     if block_size < 1:
         raise ValueError("block_size must be 1 at least.")
-    totals = docs.groupBy("source").agg(F.sum(_size(size)).alias("total"))
-    return totals.select("source", F.expr(f"(total + {block_size - 1}) div {block_size}").alias("blocks"))
+    return -(-total // block_size)
 
 
-def _with_offsets(docs: DataFrame, size: Column | None) -> DataFrame:
-    """`source`, the whole `row`, and its `offset` in the shuffled source. The rows are shuffled once, by band."""
-    content = row_hash(docs)
-    shuffled = F.when(F.isnull("doc_id"), content).otherwise(F.xxhash64(F.lit("mix"), "doc_id"))
-    band = F.struct("source", F.shiftright(shuffled, 64 - _BAND_BITS).alias("number")).alias("band")
+def _in_order(weights: Weights) -> list[Lane]:
+    """The null source first, then the others by name, and `OTHERS` last."""
+    if len(weights) > MAX_PERIOD:
+        raise ValueError(f"Name at most {MAX_PERIOD} sources, and leave the rest to OTHERS.")
+    return sorted(weights, key=lambda lane: (lane is OTHERS, lane is not None, lane))
+
+
+def _in_lanes(docs: DataFrame, lanes: Sequence[Lane], size: Column | None) -> DataFrame:
+    """Each whole `row` with its `size`, its `order` in the shuffle, and the number of its `lane` if it has one."""
+    content = row_hash(docs).alias("content")
+    shuffled = F.when(F.isnull("doc_id"), content).otherwise(F.xxhash64(F.lit("mix"), "doc_id")).alias("shuffled")
     order = F.struct(shuffled, content).alias("order")
-    rows = docs.select(band, _size(size).alias("size"), order, F.struct("*").alias("row"))
+    rows = docs.select("source", _size(size).alias("size"), order, F.struct("*").alias("row"))
+    named = [{"source": lane, "lane": number} for number, lane in enumerate(lanes) if lane is not OTHERS]
+    numbers = F.broadcast(_literal_table(docs.sparkSession, named, "source string, lane int"))
+    unnamed = F.lit(lanes.index(OTHERS) if OTHERS in lanes else None)
+    return attach(rows, numbers, ["source"]).withColumn("lane", F.coalesce("lane", unnamed)).drop("source")
+
+
+def _with_offsets(rows: DataFrame) -> DataFrame:
+    """`lane`, the whole `row`, and its `offset` in the shuffled lane. The rows are shuffled once, by band."""
+    rows = rows.withColumn("band", F.struct("lane", F.shiftright("order.shuffled", 64 - _BAND_BITS).alias("number")))
 
     def size_before(group: str, place: str) -> Column:
         earlier = Window.partitionBy(group).orderBy(place).rowsBetween(Window.unboundedPreceding, -1)
         return F.zeroifnull(F.sum("size").over(earlier))
 
     bands = rows.groupBy("band").agg(F.sum("size").alias("size"))
-    starts = bands.select("band", size_before("band.source", "band.number").alias("start"))
+    starts = bands.select("band", size_before("band.lane", "band.number").alias("start"))
     offset = F.col("start") + size_before("band", "order")
-    return rows.join(starts, "band").select("band.source", "row", offset.alias("offset"))
+    return rows.join(starts, "band").select("band.lane", "row", offset.alias("offset"))
 
 
 def _literal_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:

@@ -11,7 +11,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from leasetrail.llm.mixing import MAX_PERIOD, damped_weights, mix_sources, period_slots, schedule_sources, whole_weights
+from leasetrail.llm.mixing import (
+    MAX_PERIOD,
+    OTHERS,
+    damped_weights,
+    fitting_block_size,
+    mix_sources,
+    period_slots,
+    schedule_sources,
+    whole_weights,
+)
 from tests.llm.corpora import corpus, plan_of, with_clashing_columns
 
 
@@ -85,7 +94,29 @@ def test_damped_weights_cut_only_large_sources(spark):
 
 def test_weights_become_a_bounded_period():
     assert whole_weights({"a": 0.5, "b": 0.3, "c": 0.2, "d": None}) == {"a": 5, "b": 3, "c": 2}
-    rounded = whole_weights({"a": 10**12 + 1, "b": 10**11, "tiny": 1})
+    rounded = whole_weights({"a": 10**12 + 1, "b": 10**11})
     assert set(rounded) == {"a", "b"} and MAX_PERIOD - 3 < sum(rounded.values()) <= MAX_PERIOD
     with pytest.raises(ValueError):
         whole_weights({"a": -1})
+    with pytest.raises(ValueError, match="tiny"):
+        whole_weights({"a": 10**12 + 1, "b": 10**11, "tiny": 1})
+
+
+def test_unnamed_sources_can_share_one_weight(spark):
+    docs = sources(spark, {"a": 40, "b": 3, "c": 2, None: 1, "unwanted": 5})
+    mixed = [row.source for row in mix_sources(docs, {"a": 2, "unwanted": 0, OTHERS: 1}).collect()]
+    assert [source == "a" for source in mixed] == [True, True, False] * 6 + [True, True]
+    assert Counter(mixed) == {"a": 14, "b": 3, "c": 2, None: 1}
+
+
+@pytest.mark.parametrize("small_sources", [1, 3 * MAX_PERIOD])
+def test_no_source_is_too_small_and_no_sources_are_too_many(spark, small_sources):
+    source = F.expr(f"CASE WHEN id < {small_sources} THEN string(id) WHEN id % 4 = 0 THEN 'mid' ELSE 'hot' END")
+    docs = spark.range(6 * MAX_PERIOD).select(F.col("id").alias("doc_id"), source.alias("source"))
+    block_size = fitting_block_size(docs)
+    weights = damped_weights(docs, block_size)
+    assert set(weights) == {"hot", "mid", OTHERS} and sum(weights.values()) <= MAX_PERIOD
+    scheduled = schedule_sources(docs, weights, block_size)
+    assert scheduled.where("NOT selected").select("source").distinct().collect() == [("hot",)]
+    slots, hot = scheduled.where("selected").agg(F.max("slot") + 1, F.count_if(F.col("source") == "hot")).first()
+    assert abs(hot / block_size - slots * weights["hot"] / sum(weights.values())) < 1
