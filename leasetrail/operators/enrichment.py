@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leasetrail.operators import geocoding, planner
 from leasetrail.schemas import LOCATION_FIELDS, TRANSIT_CELLS
 from leasetrail.settings import GEOCODE_FAIL, MAIN_DESTINATION, MAX_ITINERARIES, MISSING, TRANSIT_FAIL, TRIP_TIME
-from leasetrail.toolkit.keyed import attach, latest
+from leasetrail.toolkit.keyed import attach, latest, sift
 
 
 def enrich(
@@ -22,7 +22,7 @@ def enrich(
 
     Coordinates come from `places`, a gazetteer or the geocode cache, and trips from the latest planner answer that
     shares `plan_keys` with the listing. A listing without coordinates is GEOCODE_FAIL whatever plans exist, and a
-    located one without an answer is ERROR. Answers that concern none of the listings are not parsed.
+    located one without an answer is ERROR. Answers are sifted by those keys before they are parsed.
     """
     located = geocoding.locate(listings, places)
     plans = answers_about(plan_responses, listings, plan_keys, destination)
@@ -38,9 +38,9 @@ def enrich(
 def answers_about(
     plan_responses: DataFrame, listings: DataFrame, keys: Sequence[str] = ("url",), destination: str = MAIN_DESTINATION
 ) -> DataFrame:
-    """The parsed planner answers for trips from some listings to one destination; no other is parsed."""
+    """The parsed planner answers for trips from some listings to one destination, and what `sift` lets pass."""
     plans = plan_responses.where(F.col("dest_code") == destination)
-    return planner.parse_answers(attach(plans, listings.select(*keys).distinct(), keys, "left_semi"))
+    return planner.parse_answers(sift(plans, listings, keys))
 
 
 def repair_commutes(located: DataFrame, plan_responses: DataFrame) -> DataFrame:
@@ -60,7 +60,8 @@ def repair_commutes(located: DataFrame, plan_responses: DataFrame) -> DataFrame:
     outcome = F.when(~has_failed, "kept").when(is_located, if_located).otherwise("unlocated")
     renewed = {c: F.coalesce(f"plan.{c}", F.lit("ERROR" if c == "transit_status" else MISSING)) for c in cells}
     changes = {c: F.when(has_failed & is_located, renewed[c]).otherwise(F.col(c)) for c in cells}
-    return judged.withColumns({"outcome": outcome, **changes}).drop("plan")
+    is_retry = has_failed & is_located & F.col("is_retry")
+    return judged.withColumns({"outcome": outcome, "is_retry": is_retry, **changes}).drop("plan")
 
 
 def trip_request(destinations: DataFrame, trip_date: Column) -> list[Column]:

@@ -11,7 +11,7 @@ from leasetrail.functions.listing_page import listing_fields
 from leasetrail.functions.web import absolute_url, succeeded
 from leasetrail.schemas import PAGE_FIELDS
 from leasetrail.settings import MISSING
-from leasetrail.toolkit.keyed import attach, latest
+from leasetrail.toolkit.keyed import attach, latest, sift
 
 PAGE = ("run_ts", "url")
 
@@ -47,6 +47,12 @@ def extract_listings(fetched: DataFrame) -> DataFrame:
     return latest(listing_records(parse_pages(fetched)), PAGE, "fetch_id").drop("fetch_id")
 
 
+def extract_wanted(fetched: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The records of the `wanted` pages, which are distinct. However many they are, no HTML is shuffled."""
+    # The optimizer would move a semi join below the parser.
+    return attach(extract_listings(sift(fetched, wanted, PAGE)), wanted.select(*PAGE), PAGE, "inner")
+
+
 def unfetched(fetched: DataFrame) -> DataFrame:
     """The urls of each run that never came through, with the status of their last attempt."""
     attempts = fetched.groupBy(*PAGE).agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leasetrail.functions.address import lookup_key, street_key
 from leasetrail.functions.binding import bind, with_bound_column
 from leasetrail.functions.web import accept_repeated_json_keys, json_body
-from leasetrail.toolkit.keyed import attach, latest
+from leasetrail.toolkit.keyed import attach, latest, sift
 from leasetrail.toolkit.spelling import close_spellings
 
 _DECIMAL_NUMBER = r"\A *([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?) *\z"
@@ -36,8 +36,8 @@ def parse_answers(responses: DataFrame) -> DataFrame:
 
 
 def answers_about(responses: DataFrame, listings: DataFrame) -> DataFrame:
-    """The answers for the addresses of some listings, picked before any of them is parsed."""
-    return attach(responses, listings.select("address").distinct(), ["address"], "left_semi")
+    """The answers for the addresses of some listings, and what else `sift` lets pass. None is parsed or shuffled."""
+    return sift(responses, listings, ["address"])
 
 
 def gazetteer(responses: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ from leasetrail.session import materialize
 from leasetrail.sources.outputs import Append, OutputFolder, replace_runs
 from leasetrail.sources.state import StateFolder
 from leasetrail.sources.tables import DataDir, Tables
-from leasetrail.toolkit.keyed import attach
 
 RUNS_PER_VERSION = 30
 
@@ -156,8 +155,7 @@ def _advance(tables: Tables, folder: StateFolder, snapshots: Snapshots, runs: Ru
 def _new_records(tables: Tables, stays: DataFrame, runs: Runs) -> DataFrame:
     """Live rows for the listings that these runs admit, each from the page and the plan of its own run."""
     pages = extraction.fetches(runs.select(tables.read_spread("detail_pages")))
-    wanted = attach(pages, reconcile.wanted_pages(stays, runs), extraction.PAGE, "left_semi")
-    listings = materialize(extraction.extract_listings(wanted))
+    listings = materialize(extraction.extract_wanted(pages, reconcile.wanted_pages(stays, runs)))
     plans = runs.select(tables.read_spread("plan_responses"))
     places = geocoding.gazetteer(geocoding.answers_about(tables.read_spread("geocode_responses"), listings))
     enriched = enrich(listings, places, plans, extraction.PAGE).withColumnRenamed("run_ts", "first_seen")

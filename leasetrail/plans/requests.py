@@ -50,8 +50,8 @@ def new_listing_requests(
     folder = StateFolder(spark, out_dir, tables)
     run_ts, new_urls = _new_urls(tables, folder, run_ts)
     in_run = F.col("run_ts") == timestamp(run_ts)
-    pages = attach(extraction.fetches(tables.read_spread("detail_pages").where(in_run)), new_urls, ["url"], "left_semi")
-    listings = materialize(extraction.extract_listings(pages).select("run_ts", "url", "address"))
+    pages = extraction.fetches(tables.read_spread("detail_pages").where(in_run))
+    listings = materialize(extraction.extract_wanted(pages, new_urls).select("run_ts", "url", "address"))
 
     answers = geocoding.parse_answers(geocoding.answers_about(tables.read_spread("geocode_responses"), listings))
     hit_id = F.when(F.col("outcome") == "hit", F.col("lookup_id"))

@@ -1,10 +1,14 @@
 """Picking and looking up rows by key when one key may hold a large share of them."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The most 64-bit words in a Bloom filter, and so the most rows that `sift` broadcasts.
+FILTER_WORDS = 2**20
+
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
     """Each key's row with the greatest `order`.
@@ -26,6 +30,20 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(lookup.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
+    """The rows whose keys are in `wanted` and some others, without shuffling them; a null key equals a null key.
+
+    This picks bulky rows before they are parsed, and leaves the exact match to a join on what is parsed from them. Each
+    key sets three bits in one word of a Bloom filter. Ten million keys let about one other row in twenty through.
+    """
+    hashed = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(words))
+    bloom = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    return rows.join(bloom, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), "left_semi")
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """The rows of all tables, with null for the columns that one of them lacks."""
     stacked, *others = tables

@@ -1,15 +1,18 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from leasetrail.catalog import jobs
 from leasetrail.functions.address import with_address_parts
-from leasetrail.operators import planner
-from leasetrail.session import CHECKPOINT_SETTING, scratch_folder
+from leasetrail.operators import enrichment, extraction, geocoding, planner
+from leasetrail.session import CHECKPOINT_SETTING, materialize, scratch_folder
 from leasetrail.settings import SearchSpec
 from leasetrail.sources.tables import PARSE_PARTITIONS_SETTING, Tables
+from leasetrail.toolkit.keyed import sift
 from tests.exact_jobs import JOBS
 from tests.support import assert_same_rows, records, run_definition
 
@@ -19,6 +22,19 @@ def executed_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_columns(rows) -> set[str]:
+    def items(sequence) -> list:
+        return [sequence.apply(number) for number in range(sequence.size())]
+
+    steps, names = [rows._jdf.queryExecution().executedPlan().initialPlan()], set()
+    while steps:
+        step = steps.pop()
+        steps += items(step.children())
+        if step.nodeName() == "Exchange":
+            names |= {column.name() for column in items(step.output())}
+    return names
+
+
 @pytest.fixture
 def plan_of(spark, folders, configured):
     def explain(job: str) -> str:
@@ -62,6 +78,26 @@ def test_raw_answers_are_shuffled_only_on_request(spark, folders, configured, pa
     assert_same_rows(records(parsed), run_definition("geocode_parse", folders["awkward"]))
 
 
+def test_picking_captures_shuffles_none_of_them(spark, folders, configured):
+    tables = Tables(spark, folders["sample"])
+    pages = extraction.fetches(tables.read("detail_pages"))
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        extracted = extraction.extract_wanted(pages, pages.select(*extraction.PAGE).distinct())
+        listings = materialize(extracted)
+        places = geocoding.gazetteer(geocoding.answers_about(tables.read("geocode_responses"), listings))
+        enriched = enrichment.enrich(listings, places, tables.read("plan_responses"))
+        for shuffled in map(shuffled_columns, (extracted, enriched)):
+            assert "url" in shuffled and not shuffled & {"html", "body"}
+
+
+@pytest.mark.parametrize("job", ["incremental_run", "new_listing_requests", "commute_backfill"])
+def test_a_full_bloom_filter_changes_no_result(spark, folders, monkeypatch, job):
+    expected = records(jobs()[job](spark, folders["sample"]))
+    for module in (enrichment, extraction, geocoding):
+        monkeypatch.setattr(module, "sift", partial(sift, words=1))
+    assert_same_rows(records(jobs()[job](spark, folders["sample"])), expected)
+
+
 def test_one_result_page_needs_no_full_sort(spark, folders):
     available_rentals = SearchSpec(allowed={"sale_or_rent": ["RENT"], "availability": ["A"]})
     page = JOBS["search_filter"](spark, folders["sample"], available_rentals, page_skip=200)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from leasetrail.operators.search import count_matches
 from leasetrail.toolkit import bitsets, tiles
 from leasetrail.toolkit.graphs import connected_components, nearest_sources
-from leasetrail.toolkit.keyed import attach
+from leasetrail.toolkit.keyed import FILTER_WORDS, attach, sift
 from leasetrail.toolkit.neighbours import nearest_points
 from leasetrail.toolkit.ordered import exact_quantiles, value_band, with_min_before, with_row_numbers, with_sum_before
 from leasetrail.toolkit.spelling import close_spellings
@@ -147,3 +147,12 @@ def test_a_box_meets_all_its_points_and_few_others(spark):
     in_box = F.col("lat").between(43.11, 43.53) & F.col("lon").between(-79.9, -79.5)
     met, found = tiles.touched_tiles(box, points).join(points, "tile").agg(F.count("*"), F.count_if(in_box)).first()
     assert found == points.where(in_box).count() and met < 1.25 * found
+
+
+@pytest.mark.parametrize(("words", "most_others"), [(1, 5000), (100, 500), (FILTER_WORDS, 0)])
+def test_sifting_keeps_every_wanted_row_once_and_few_others(spark, words, most_others):
+    rows = spark.range(5000).select("id", F.nullif("id", F.lit(0)).alias("key"))
+    wanted = rows.where("id % 10 = 0").select(F.col("key").cast("int"))
+    kept = [row.id for row in sift(rows, wanted.union(wanted), ["key"], words).collect()]
+    assert sorted(number for number in kept if number % 10 == 0) == list(range(0, 5000, 10))
+    assert len(kept) <= 500 + most_others
