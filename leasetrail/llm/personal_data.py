@@ -24,9 +24,10 @@ from leasetrail.llm.text import map_texts, readable
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
-# Every entity has one of these signs: a digit, an at sign, a spelled-out dot, or a capitalised word after another or
-# after a title. Elsewhere the model could only answer "outside", so it is not asked.
+# Every entity that the default model learns has one of these signs: a digit, an at sign, a spelled-out dot, or a
+# capitalised word after another or after a title. Only a model of plain words is also asked far from them.
 _SIGN = re.compile(rf"[0-9@]|[ \[(]dot[ \])]|(?:[A-ZÀ-Þ][a-zß-ÿ]{{1,30}}|(?:{'|'.join(TITLES)})\.) [A-ZÀ-Þ]")
+_ANYTHING = re.compile(r"(?s).")
 
 # In characters: how far from a sign an entity may start, and the context that the model sees before and after that.
 _REACH, _BEFORE, _AFTER = 48, 32, 96
@@ -59,7 +60,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
     its leftmost matches that do not overlap, and drops those that fail its check. Only strict spans can overlap.
 
     `redacted` has "[kind]" for each span, or for each run of overlapping ones. A null text counts as empty. Rows with
-    null or repeated ids are each searched on their own, and other columns are ignored.
+    null or repeated ids are each searched on their own, and other columns are ignored. A model from `fit_span_model`
+    decodes all of every text, which takes longer than the default's search near digits, at signs and capitals.
     """
     model = model or default_model()
     rows = docs.select("doc_id", "text", map_texts("text", lambda texts: _find(texts, model), _SPANS).alias("spans"))
@@ -77,20 +79,22 @@ def fit_span_model(examples: DataFrame, max_rows: int = 10_000) -> SpanModel:
     complete = F.filter("spans", lambda span: F.isnotnull(F.concat(span["kind"], span["start"], span["end"])))
     rows = examples.select(readable("text").alias("text"), F.coalesce(complete, F.array()).alias("spans"))
     sample = rows.orderBy(F.xxhash64("text"), "spans").limit(max_rows).collect()
-    return SpanModel.fit([(text, [(span.kind, span.start, span.end) for span in spans]) for text, spans in sample])
+    labelled = [(text, [(span.kind, span.start, span.end) for span in spans]) for text, spans in sample]
+    return SpanModel.fit(labelled, plain_words=True)
 
 
 @cache
 def default_model() -> SpanModel:
     """A model fitted to made-up sentences. One fitted to labelled sentences of the corpus will do better on names."""
-    return SpanModel.fit(made_up_examples(4000))
+    return SpanModel.fit(made_up_examples(4000), plain_words=False)
 
 
 def _find(texts: pa.Array, model: SpanModel) -> pa.Array:
-    rows = np.flatnonzero(pc.match_substring_regex(texts, _SIGN.pattern)).tolist()
+    signs = _ANYTHING if model.plain_words else _SIGN
+    rows = np.flatnonzero(pc.match_substring_regex(texts, signs.pattern)).tolist()
     signed = dict(zip(rows, texts.take(pa.array(rows, pa.int64())).to_pylist()))
     proposed = {row: [] for row in rows}
-    windows = ((row, own) for row, text in signed.items() for own in _stretches(text))
+    windows = ((row, own) for row, text in signed.items() for own in _stretches(text, signs))
     while batch := list(islice(windows, _WINDOWS_AT_ONCE)):
         offsets = [max(own.start - _BEFORE, 0) for _, own in batch]
         decoded = model.decode([signed[row][at : own.stop + _AFTER] for (row, own), at in zip(batch, offsets)])
@@ -101,10 +105,10 @@ def _find(texts: pa.Array, model: SpanModel) -> pa.Array:
     return pa.array([found.get(row, ()) for row in range(len(texts))], _ARROW_SPANS)
 
 
-def _stretches(text: str) -> Iterator[range]:
+def _stretches(text: str, signs: re.Pattern) -> Iterator[range]:
     """Short disjoint ranges that hold every position within `_REACH` before a sign."""
     covered = 0
-    while sign := _SIGN.search(text, max(covered - _BEFORE, 0)):
+    while sign := signs.search(text, max(covered - _BEFORE, 0)):
         start, covered = max(sign.start() - _REACH, covered), max(sign.end(), covered) + _REACH
         yield range(start, covered)
 

@@ -22,26 +22,33 @@ _OUTSIDE = 0
 
 @dataclass(frozen=True)
 class SpanModel:
-    """Label 0 is outside; label k is `kinds[k - 1]`. The last row of `weights` is zero and serves unknown features."""
+    """Label 0 is outside; label k is `kinds[k - 1]`. The last row of `weights` is zero and serves unknown features.
+
+    With `plain_words`, an entity may consist of words in lower case or in a script without capitals.
+    """
 
     kinds: tuple[str, ...]
     features: HashIndex
     weights: np.ndarray
     transitions: np.ndarray
+    plain_words: bool
 
     @classmethod
-    def fit(cls, examples: Sequence[tuple[str, Sequence[Span]]], epochs: int = 3, rate: float = 0.4) -> "SpanModel":
+    def fit(
+        cls, examples: Sequence[tuple[str, Sequence[Span]]], plain_words: bool, epochs: int = 3, rate: float = 0.4
+    ) -> "SpanModel":
         """Maximise the conditional likelihood of short labelled texts with AdaGrad.
 
         A span that is no candidate segment, or that overlaps an earlier one, counts as outside.
         """
         kinds = tuple(sorted({kind for _, spans in examples for kind, _, _ in spans}))
         groups = [examples[at : at + _TEXTS_AT_ONCE] for at in range(0, len(examples), _TEXTS_AT_ONCE)]
-        batches = [candidate_segments([text for text, _ in group]) for group in groups]
+        batches = [candidate_segments([text for text, _ in group], plain_words) for group in groups]
         seen = np.concatenate([np.zeros(0, np.uint64), *(np.sort(batch.features, axis=None) for batch in batches)])
         hashes, counts = np.unique(seen, return_counts=True)
         index = HashIndex(hashes[counts > 2])
-        model = cls(kinds, index, np.zeros((len(index.hashes) + 1, len(kinds))), np.zeros((len(kinds) + 1,) * 2))
+        weights, transitions = np.zeros((len(index.hashes) + 1, len(kinds))), np.zeros((len(kinds) + 1,) * 2)
+        model = cls(kinds, index, weights, transitions, plain_words)
         prepared = [(batch, model._rows(batch), _truth(batch, group, kinds)) for batch, group in zip(batches, groups)]
         weight_squares, transition_squares = np.full_like(model.weights, 0.1), np.full_like(model.transitions, 0.1)
         for segments, rows, (true_labels, true_moves) in prepared * epochs:
@@ -58,7 +65,7 @@ class SpanModel:
 
     def decode(self, texts: Sequence[str]) -> list[list[Span]]:
         """The entities in the best division of each short text."""
-        segments = candidate_segments(texts)
+        segments = candidate_segments(texts, self.plain_words)
         scores = self._lattice(segments, self._rows(segments))
         ending, entering = self._forward(scores, np.max)
         numbers = np.full(scores.shape[:-1], -1)

@@ -42,8 +42,12 @@ class Segments:
     features: np.ndarray
 
 
-def candidate_segments(texts: Sequence[str]) -> Segments:
-    """The runs of up to `MAX_TOKENS` tokens on one line that end with a word or number and are not just plain words."""
+def candidate_segments(texts: Sequence[str], plain_words: bool = False) -> Segments:
+    """The runs of up to `MAX_TOKENS` tokens on one line that end with a word or number.
+
+    Unless `plain_words` count too, a run must hold a capitalised word, a digit or an at sign.
+    """
+    telling = _CAPITALISED | _NUMBER | _MIXED | _AT | (_WORD if plain_words else 0)
     found = [list(_TOKEN.finditer(f"{text}\n")) for text in texts]
     tokens = [token for text in found for token in text]
     described = {token: _describe(token) for token in {token[0] for token in tokens}}
@@ -66,7 +70,7 @@ def candidate_segments(texts: Sequence[str]) -> Segments:
         gap = spaced[last] & (extra > 0)
         shapes, kinds = combine(shapes, 2 * shape[last] + gap), combine(kinds, 2 * kind[last] + gap)
         held, gaps, digit_count = held | kind[last], gaps + gap, digit_count + digits[last]
-        wanted = (kind[last] & _ALPHANUMERIC > 0) & (held & (_CAPITALISED | _NUMBER | _MIXED | _AT) > 0)
+        wanted = (kind[last] & _ALPHANUMERIC > 0) & (held & telling > 0)
         grown.append([values[wanted] for values in (first, last, shapes, kinds, held, gaps, digit_count)])
     columns = [np.concatenate(values) for values in zip(*grown)]
     first, last, shapes, kinds, held, gaps, digit_count = (c[np.argsort(columns[0], kind="stable")] for c in columns)

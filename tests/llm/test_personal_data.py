@@ -104,3 +104,13 @@ def test_a_model_can_be_fitted_to_other_labels(spark):
     docs = corpus(spark, ["room 512 and badge 777"])
     assert find_personal_data(docs, fit_span_model(examples)).first().redacted == "room 512 and badge [badge]"
     assert find_personal_data(docs, fit_span_model(examples.limit(0))).first().spans == []
+
+
+def test_a_fitted_model_finds_entities_without_digits_or_capitals(spark):
+    random = Random(2)
+    handles = ["".join(random.choices("bdkmrzaiou", k=6)) for _ in range(300)]
+    rows = [(f"and so we ask user {handle} about it and so on", [("handle", 19, 25)]) for handle in handles]
+    examples = spark.createDataFrame(rows, "text string, spans array<struct<kind:string,start:int,end:int>>")
+    sentence = "and so we ask user zorbak about it and so on "
+    found = sorted(find_personal_data(corpus(spark, [sentence * 50, None, ""]), fit_span_model(examples)).collect())
+    assert [row.redacted for row in found] == [sentence.replace("zorbak", "[handle]") * 50, "", ""]
