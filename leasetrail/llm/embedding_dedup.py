@@ -11,6 +11,7 @@ more is skipped; vectors spread evenly over many dimensions leave nearly every p
 
 from collections.abc import Iterator
 from itertools import product
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +25,16 @@ from leasetrail.toolkit.keyed import attach
 from leasetrail.toolkit.ordered import with_row_numbers
 
 THRESHOLD = 0.9
-BLOCK_VECTORS = 4096
+
+# A block has at least this many vectors, and beyond that at most this many components, which bounds a task's memory.
+MIN_BLOCK_VECTORS = 4096
+MAX_BLOCK_COMPONENTS = 2**22
+_TILES_PER_CORE = 4
 
 _AXES = 12
 _BRANCHES = 16
 _LEAVES_PER_BLOCK = 8
+_MAX_LEAF_VECTORS = 512
 
 # Axes are sought among this many leading components, which bounds the covariance matrix.
 _MAX_COMPONENTS = 1024
@@ -37,7 +43,7 @@ _MAX_COMPONENTS = 1024
 _TOLERANCE = 1e-3
 
 
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, block: int = BLOCK_VECTORS) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, block: int | None = None) -> DataFrame:
     """For each row of `vectors`: `vec_id`, `n_links`, `component_id` and `kept`.
 
     Two rows are linked if the cosine of their `embedding`s, in double precision, is `threshold` or more. `n_links`
@@ -45,7 +51,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, blo
 
     A vector that is null, empty or zero, or has a null or non-finite component, is linked with nothing; nor are vectors
     of different lengths. Rows with null or repeated ids are separate vectors, so repeated rows are linked with each
-    other. Other columns are ignored.
+    other. Other columns are ignored. `block` is the number of vectors in a block; the default is `block_size`.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
@@ -53,6 +59,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, blo
     distinct = rows.where("node IS NOT NULL").groupBy("node")
     distinct = materialize(distinct.agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies")))
     epsilon = float(np.sqrt(2 - 2 * threshold)) + _TOLERANCE
+    if block is None:
+        count, length = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
+        block = block_size(count, length or 1, vectors.sparkSession.sparkContext.defaultParallelism)
     ordered = _in_grid_order(distinct, epsilon, block)
     found = materialize(_join_blocks(ordered, _close_blocks(ordered, epsilon), threshold, epsilon, block))
 
@@ -72,6 +81,15 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, blo
     )
 
 
+def block_size(count: int, length: int, cores: int) -> int:
+    """The largest block of `count` vectors of that `length` that fits in memory and leaves tiles for all `cores`.
+
+    A vector is shuffled once for each block close to its own, so fewer blocks move less data.
+    """
+    sharing = -(-count // (isqrt(2 * _TILES_PER_CORE * cores) + 1))
+    return max(MIN_BLOCK_VECTORS, min(sharing, MAX_BLOCK_COMPONENTS // length))
+
+
 def _node(embedding: Column) -> Column:
     """A 128-bit name that equal vectors share; null for a vector without a direction."""
     finite = F.forall(embedding, lambda x: F.abs(x.cast("double")) < float("inf"))
@@ -156,13 +174,14 @@ def _close_blocks(ordered: DataFrame, epsilon: float) -> DataFrame:
 
 def _join_blocks(ordered: DataFrame, pairs: DataFrame, threshold: float, epsilon: float, block: int) -> DataFrame:
     """Per pair of blocks and linked `node`: its number of `neighbours` there, and a `leader` that links lead to."""
+    leaf = min(-(-block // _LEAVES_PER_BLOCK), _MAX_LEAF_VECTORS)
 
     def join(key: tuple, tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("number")
         points = unpack(tile["point"])[0].reshape(-1, _AXES)
         links = _Links(_scaled(tile["embedding"])[0].reshape(len(tile), -1), tile["copies"].to_numpy(), threshold)
         first, second = (range(*np.searchsorted(tile["block"].to_numpy(), [k.as_py(), k.as_py() + 1])) for k in key[:2])
-        for one, other in _close_leaves(points, first, second, epsilon, max(block // _LEAVES_PER_BLOCK, 1)):
+        for one, other in _close_leaves(points, first, second, epsilon, leaf):
             links.add(one, other)
         linked = np.flatnonzero(links.neighbours)
         node, leader = tile["node"].take(linked), tile["node"].take(links.leaders[linked])

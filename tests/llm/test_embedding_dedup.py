@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leasetrail.llm import embedding_dedup
-from leasetrail.llm.embedding_dedup import near_duplicate_vectors
+from leasetrail.llm.embedding_dedup import MAX_BLOCK_COMPONENTS, MIN_BLOCK_VECTORS, near_duplicate_vectors
 from tests.llm.corpora import least_reachable, with_clashing_columns
 
 
@@ -15,7 +15,7 @@ def vectors(spark, rows, ids=None, kind=pa.float64()):
     return spark.createDataFrame(pa.table({"vec_id": ids, "embedding": pa.array(list(rows), pa.list_(kind))}))
 
 
-@pytest.mark.parametrize("dimensions, threshold, block", [(3, 0.995, 16), (20, 0.9, 256)])
+@pytest.mark.parametrize("dimensions, threshold, block", [(3, 0.995, 16), (20, 0.9, 256), (8, 0.95, 50_000)])
 def test_links_and_classes_equal_brute_force(spark, dimensions, threshold, block):
     random = np.random.default_rng(dimensions)
     spread = random.normal(size=(250, dimensions))
@@ -35,6 +35,13 @@ def test_distant_blocks_are_skipped(spark):
     assert 100 <= embedding_dedup._close_blocks(ordered, epsilon=0.1).count() < 100 * 101 / 2 / 8
 
 
+def test_blocks_grow_until_cores_or_memory_limit_them():
+    assert embedding_dedup.block_size(100, 64, cores=8) == MIN_BLOCK_VECTORS
+    assert embedding_dedup.block_size(10**9, 64, cores=1000) * 64 == MAX_BLOCK_COMPONENTS
+    blocks = -(-(10**6) // embedding_dedup.block_size(10**6, 64, cores=1000))
+    assert 4000 <= blocks * (blocks + 1) / 2 < 4200
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]] * 2
     at_threshold, extremes = [[1, 0, 0, 0], [9, 3, 3, 1]], [[1e300, 1e300], [1e-300, 1e-300], [-1, -1]]
