@@ -8,14 +8,19 @@ output then gives a locality-sensitive key (Zhang and Zhang, "EmbedJoin", 2017).
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import product
 
 import numpy as np
 
 from leasetrail.llm.arrays import GOLDEN, bounds_of, owners_of, places_of, scramble, slices, spread
 
-# Walks drift apart for good in long sequences, so a longer item is indexed in pieces of at most this many words. One of
-# them has no more than its share of the edits.
-PIECE_WORDS = 64
+# Walks that a long dropped or added clause has put out of step rarely meet again, so a longer item is indexed in pieces
+# of at most this many words. One of them has no more than its share of the edits.
+PIECE_WORDS = 24
+
+# Trial edits are scattered or contiguous, and of one kind or of all. Those of one kind never undo each other's shifts.
+_INSERT, _DELETE, _REPLACE = _KINDS = range(3)
+_EDIT_PATTERNS = list(product([False, True], [[_INSERT], [_DELETE], [_REPLACE], _KINDS]))
 
 _SAMPLED_POSITIONS = 3
 _MAX_REPETITIONS = 512
@@ -28,7 +33,8 @@ class EditIndex:
 
     An item of n words matches a passage that at most floor(n * `max_edit_ratio`) word edits turn into it. The number
     of `repetitions` is the least, in steps of 32, at which a share `recall` of trial passages with that many edits
-    are found; `measured_recall` is the share reached. A passage without edits is always found.
+    are found, for each length of piece and each pattern of edits; `measured_recall` is the lowest share reached.
+    A passage without edits is always found.
     """
 
     def __init__(self, words: np.ndarray, bounds: np.ndarray, max_edit_ratio: float, recall: float):
@@ -48,12 +54,14 @@ class EditIndex:
 
     def search(self, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], int]:
         """The edit distance for each pair of a text's and an item's number that match."""
+        # A window that ends with a shortened passage starts before it, also in the first text.
+        words, bounds = np.pad(words, (PIECE_WORDS, 0)), bounds + PIECE_WORDS
         places = defaultdict(set)
         for starts, pieces in self._collisions(words, *self._windows_to_embed(words)):
             # A window may reach over the ends of a passage, and so into the neighbouring texts.
             first, last = (np.searchsorted(bounds[:-1], at, "right") - 1 for at in (starts, starts + PIECE_WORDS))
             for start, piece, low, high in zip(starts.tolist(), pieces.tolist(), first.tolist(), last.tolist()):
-                for text in range(low, high + 1):
+                for text in range(max(low, 0), high + 1):
                     places[text, int(self.items[piece])].add(start - int(self.offsets[piece]) - int(bounds[text]))
         found = {}
         for (text, item), starts in places.items():
@@ -121,24 +129,22 @@ class EditIndex:
         """Embed pieces beside copies with the most edits allowed, adding repetitions until enough of them collide."""
         if not len(starts):
             return 1, 1.0
-        random = np.random.default_rng(0)
-        picked = random.integers(len(starts), size=_TRIALS)
-        originals, lengths = _windows(self.words, starts[picked], lengths[picked]), lengths[picked]
-        edited = np.zeros_like(originals)
-        for row, length in enumerate(lengths.tolist()):
-            words = [*originals[row, :length].tolist(), *random.integers(2**63, size=length).tolist()]
-            for at in sorted(random.choice(length, self._edits(length), replace=False), reverse=True):
-                removed, inserted = [(0, 1), (1, 0), (1, 1)][random.integers(3)]
-                words[at : at + removed] = random.integers(2**63, size=inserted).tolist()
-            edited[row, :length] = words[:length]
-        missed = np.arange(_TRIALS)
+        random, trials = np.random.default_rng(0), []
+        for length, pattern in product(self.lengths, _EDIT_PATTERNS):
+            pieces = self.words[random.choice(starts[lengths == length], (_TRIALS, 1)) + np.arange(length)]
+            windows = [pieces, *_edited_windows(random, pieces, self._edits(length), *pattern)]
+            trials.append(np.pad(windows, ((0, 0), (0, 0), (0, PIECE_WORDS + 1 - length))))
+        windows, sizes = np.concatenate(trials, axis=1), np.repeat(self.lengths, len(_EDIT_PATTERNS) * _TRIALS)
+        missed = np.arange(len(sizes))
         for repetitions in range(32, _MAX_REPETITIONS + 1, 32):
-            added = range(repetitions - 32, repetitions)
-            own, other = (_keys(windows[missed], lengths[missed], added) for windows in (originals, edited))
-            missed = missed[(own != other).all(axis=1)]
-            if len(missed) <= (1 - recall) * _TRIALS:
-                return repetitions, 1 - len(missed) / _TRIALS
-        raise ValueError(f"{_MAX_REPETITIONS} repetitions reach a recall of {1 - len(missed) / _TRIALS}, not {recall}.")
+            # Most trials collide at once, so a few repetitions at a time spare most walks.
+            for first in range(repetitions - 32, repetitions, 4):
+                own, *others = (_keys(rows, sizes[missed], range(first, first + 4)) for rows in windows[:, missed])
+                missed = missed[(own != np.stack(others)).all(axis=(0, 2))]
+            reached = (_TRIALS - int(np.bincount(missed // _TRIALS).max(initial=0))) / _TRIALS
+            if reached >= recall:
+                return repetitions, reached
+        raise ValueError(f"{_MAX_REPETITIONS} repetitions reach a recall of {reached}, not {recall}.")
 
 
 def substring_distance(pattern: Sequence[int], text: Sequence[int]) -> int:
@@ -159,6 +165,25 @@ def substring_distance(pattern: Sequence[int], text: Sequence[int]) -> int:
     return best
 
 
+def _edited_windows(
+    random: np.random.Generator, pieces: np.ndarray, edits: int, contiguous: bool, kinds: Sequence[int]
+) -> list[np.ndarray]:
+    """Edit pieces of one length and set them among random words: the windows that start, and that end, with them."""
+    count, length = pieces.shape
+    if contiguous:
+        places = random.integers(length - edits + 1, size=(count, 1)) + np.arange(edits)
+    else:
+        places = random.random(pieces.shape).argsort(axis=1)[:, :edits]
+    kind = np.full((count, length + 2 * edits), _REPLACE)
+    kind[:, edits : edits + length] = -1
+    np.put_along_axis(kind, edits + places, random.choice(kinds, places.shape), axis=1)
+    new = random.integers(2**64, size=kind.shape, dtype=np.uint64)
+    own = np.where(kind == _REPLACE, new, np.pad(pieces, ((0, 0), (edits, edits))))
+    kept = np.stack([kind == _INSERT, kind != _DELETE], axis=2)
+    words, bounds = np.stack([new, own], axis=2)[kept], bounds_of(kept.sum(axis=(1, 2)))
+    return [words[at[:, None] + np.arange(length)] for at in (bounds[:-1] + edits, bounds[1:] - edits - length)]
+
+
 def _repeats_before(words: np.ndarray) -> np.ndarray:
     return bounds_of(words[1:] == words[:-1])
 

@@ -49,6 +49,20 @@ def test_recall_at_the_most_edits_allowed(vocabulary):
         assert edits == plain_distance(items[item], texts[text]) <= len(items[item]) // 5
 
 
+@pytest.mark.parametrize("length", [15, 20, 24, 40, 50, 64])
+@pytest.mark.parametrize("dropped", [True, False])
+def test_recall_when_a_whole_clause_is_dropped_or_added(length, dropped):
+    # The items and their altered quotes are made up for the test.
+    random, edits = Random(length), length // 5
+    items, texts = [prose(random, length) for _ in range(500)], []
+    for item in items:
+        at = random.randrange(length // 4, length // 2 + 1)
+        rest = item[at + edits :] if dropped else prose(random, edits) + item[at:]
+        texts.append(prose(random, 30) + item[:at] + rest + prose(random, 30))
+    found = search(items, texts)
+    assert sum((n, n) in found for n in range(500)) >= 0.99 * 500
+
+
 @pytest.mark.parametrize("ratio", [0, 0.25])
 def test_verbatim_quotes_are_always_found_and_nothing_beyond_the_limit(ratio):
     random = Random(2)
