@@ -10,28 +10,23 @@ from collections.abc import Iterator
 from functools import cache
 from itertools import islice
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasetrail.llm.span_crf import Span, SpanModel
 from leasetrail.llm.span_examples import made_up_examples
-from leasetrail.llm.span_features import TITLES
+from leasetrail.llm.span_features import token_cuts
 from leasetrail.llm.text import map_texts, readable
 
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
-# Every entity that the default model learns has one of these signs: a digit, an at sign, a spelled-out dot, or a
-# capitalised word after another or after a title. Only a model of plain words is also asked far from them.
-_SIGN = re.compile(rf"[0-9@]|[ \[(]dot[ \])]|(?:[A-ZÀ-Þ][a-zß-ÿ]{{1,30}}|(?:{'|'.join(TITLES)})\.) [A-ZÀ-Þ]")
-_ANYTHING = re.compile(r"(?s).")
-
-# In characters: how far from a sign an entity may start, and the context that the model sees before and after that.
-_REACH, _BEFORE, _AFTER = 48, 32, 96
-_WINDOWS_AT_ONCE = 128
+# A long text is decoded in windows, to bound memory. The model sees this many tokens on either side of a window, which
+# is more than two of the longest entities. A window is a whole number of such contexts long.
+_CONTEXT_TOKENS = 32
+_CONTEXTS_PER_WINDOW = 16
+_WINDOWS_AT_ONCE = 32
 
 
 def _is_ip(found: str) -> bool:
@@ -60,8 +55,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
     its leftmost matches that do not overlap, and drops those that fail its check. Only strict spans can overlap.
 
     `redacted` has "[kind]" for each span, or for each run of overlapping ones. A null text counts as empty. Rows with
-    null or repeated ids are each searched on their own, and other columns are ignored. A model from `fit_span_model`
-    decodes all of every text, which takes longer than the default's search near digits, at signs and capitals.
+    null or repeated ids are each searched on their own, and other columns are ignored. The model, be it the default
+    or one from `fit_span_model`, decodes all of every text.
     """
     model = model or default_model()
     rows = docs.select("doc_id", "text", map_texts("text", lambda texts: _find(texts, model), _SPANS).alias("spans"))
@@ -90,27 +85,23 @@ def default_model() -> SpanModel:
 
 
 def _find(texts: pa.Array, model: SpanModel) -> pa.Array:
-    signs = _ANYTHING if model.plain_words else _SIGN
-    rows = np.flatnonzero(pc.match_substring_regex(texts, signs.pattern)).tolist()
-    signed = dict(zip(rows, texts.take(pa.array(rows, pa.int64())).to_pylist()))
-    proposed = {row: [] for row in rows}
-    windows = ((row, own) for row, text in signed.items() for own in _stretches(text, signs))
+    rows = texts.to_pylist()
+    proposed = [[] for _ in rows]
+    windows = ((row, *window) for row, text in enumerate(rows) for window in _windows(text))
     while batch := list(islice(windows, _WINDOWS_AT_ONCE)):
-        offsets = [max(own.start - _BEFORE, 0) for _, own in batch]
-        decoded = model.decode([signed[row][at : own.stop + _AFTER] for (row, own), at in zip(batch, offsets)])
-        for (row, own), at, spans in zip(batch, offsets, decoded):
-            placed = ((kind, start + at, end + at) for kind, start, end in spans)
-            proposed[row] += [span for span in placed if span[1] in own and span[2] < own.stop + _AFTER]
-    found = {row: _settle(signed[row], spans) for row, spans in proposed.items()}
-    return pa.array([found.get(row, ()) for row in range(len(texts))], _ARROW_SPANS)
-
-
-def _stretches(text: str, signs: re.Pattern) -> Iterator[range]:
-    """Short disjoint ranges that hold every position within `_REACH` before a sign."""
-    covered = 0
-    while sign := signs.search(text, max(covered - _BEFORE, 0)):
-        start, covered = max(sign.start() - _REACH, covered), max(sign.end(), covered) + _REACH
-        yield range(start, covered)
+        decoded = model.decode([rows[row][seen] for row, _, seen in batch])
+        for (row, own, seen), spans in zip(batch, decoded):
+            placed = ((kind, start + seen.start, end + seen.start) for kind, start, end in spans)
+            proposed[row] += [span for span in placed if span[1] in own]
+    return pa.array(map(_settle, rows, proposed), _ARROW_SPANS)
+
+
+def _windows(text: str) -> Iterator[tuple[range, slice]]:
+    """Disjoint ranges that hold every token of a text, each also widened by its context."""
+    cuts = token_cuts(text, _CONTEXT_TOKENS)
+    for first in range(0, len(cuts) - 1, _CONTEXTS_PER_WINDOW):
+        stop, after = (cuts[min(first + _CONTEXTS_PER_WINDOW + more, len(cuts) - 1)] for more in (0, 1))
+        yield range(cuts[first], stop), slice(cuts[max(first - 1, 0)], after)
 
 
 def _settle(text: str, proposed: list[Span]) -> list[Span]:

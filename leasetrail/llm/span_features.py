@@ -97,6 +97,12 @@ def candidate_segments(texts: Sequence[str], plain_words: bool = False) -> Segme
     return Segments(text, place, last - first + 1, start[first], end[last], hashed)
 
 
+def token_cuts(text: str, tokens: int) -> list[int]:
+    """Where each run of so many tokens starts, followed by the end of the text."""
+    runs = re.finditer(rf"(?:(?:{_TOKEN.pattern})[^\S\n]*){{1,{tokens}}}", text)
+    return [*(run.start() for run in runs), len(text)]
+
+
 def _describe(token: str) -> tuple[int, int, int, int]:
     """A token's kind, its hashed word and shape, and its number of digits. A number's word is its shape."""
     word = token.lower()

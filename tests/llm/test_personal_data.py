@@ -52,6 +52,28 @@ def test_the_model_adds_what_no_strict_format_covers(spark):
     assert [row.redacted for row in found] == list(cases.values())
 
 
+def test_names_are_found_in_any_script_and_after_any_space(spark):
+    cases = {
+        "Please ask Dr. Šimek today.": "Please ask Dr. [name] today.",
+        "Please ask Dr.\tLindqvist today.": "Please ask Dr.\t[name] today.",
+        **{
+            f"Please ask {name} today.": "Please ask [name] today."
+            for name in ("Maria Łukasik", "Maria Иванова", "Maria  Okonkwo", "Maria\u00a0Okonkwo")
+        },
+    }
+    found = sorted(find_personal_data(corpus(spark, list(cases))).collect())
+    assert [row.redacted for row in found] == list(cases.values())
+
+
+def test_the_spans_equal_those_of_decoding_each_text_whole(spark):
+    random = Random(3)
+    phrases = ["ask Dr. Šimek today,", "by Maria Łukasik.\n", "my name is Maria,", "born on 3 May 1984.", "see Anna,"]
+    parts = [f"{'and so on ' * random.randrange(1, 20)}{random.choice(phrases)} " for _ in range(600)]
+    texts = ["".join(parts[first::6]) for first in range(6)]
+    found = sorted(find_personal_data(corpus(spark, texts)).collect())
+    assert [list(map(tuple, row.spans)) for row in found] == [sorted(default_model().decode([t])[0]) for t in texts]
+
+
 def test_accuracy_on_unseen_sentences():
     texts, truths = zip(*made_up_examples(500, seed=99))
     decoded = default_model().decode(texts)
