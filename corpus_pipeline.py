@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leasetrail.llm.decontamination import drop_contaminated
 from leasetrail.llm.frames import read_table
 from leasetrail.llm.jaccard_join import drop_near_duplicates
-from leasetrail.llm.mixing import damped_weights, fitting_block_size, mix_sources
+from leasetrail.llm.mixing import BLOCK_SIZE, damped_weights, mix_sources, repeating_weights
 from leasetrail.llm.sharding import gather_shards, shard_count
 from leasetrail.llm.toxicity import drop_toxic, train_toxicity
 from leasetrail.session import materialize
@@ -36,8 +36,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources at weights that damp the large ones, and drop their surplus. Null is a source too."""
-    block_size = fitting_block_size(docs)
-    return mix_sources(docs, damped_weights(docs, block_size), block_size)
+    weights, slots = repeating_weights(damped_weights(docs, BLOCK_SIZE))
+    return mix_sources(docs, weights, BLOCK_SIZE, min_slots=slots)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ A lane is what is scheduled as one: a source that the weights name, or all `OTHE
 
 import heapq
 import json
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
@@ -31,6 +32,9 @@ MAX_PERIOD = 2**16
 # Half a period is for full blocks, and half for the last, partial block of each lane.
 MAX_LANES = MAX_PERIOD // 2
 
+# Documents in a block of the damped mixture, whatever the size of the corpus.
+BLOCK_SIZE = 4
+
 # As a key of the weights: all sources that they do not name, shuffled together.
 OTHERS = ...
 
@@ -41,7 +45,9 @@ Lane = str | None | EllipsisType
 Weights = Mapping[Lane, float]
 
 
-def schedule_sources(docs: DataFrame, weights: Weights, block_size: int = 1, size: Column | None = None) -> DataFrame:
+def schedule_sources(
+    docs: DataFrame, weights: Weights, block_size: int = 1, size: Column | None = None, min_slots: int = 0
+) -> DataFrame:
     """Every row of `docs` with its place in the mixture.
 
     A block holds `block_size` documents, or that much of `size`, such as a token count; a document then belongs to
@@ -51,6 +57,7 @@ def schedule_sources(docs: DataFrame, weights: Weights, block_size: int = 1, siz
     - `source_offset`: how much of its source precedes the row. Rows are ordered by a hash of `doc_id`.
     - `block`, `release`, `deadline`, `slot`: the row's block, the window in which it must run, and where it does.
     - `selected`: whether the slot comes before the first one whose source has run out, where the mixture ends.
+      Within the first `min_slots`, a source that has run out leaves its slots empty and the mixture goes on.
 
     A null source is a source like any other, under the key None. With a weight for `OTHERS`, all unnamed sources count
     as one. Sources without a positive weight are never selected and have null in the other added columns. Weights of
@@ -63,7 +70,9 @@ def schedule_sources(docs: DataFrame, weights: Weights, block_size: int = 1, siz
     available = {lanes[number]: _blocks(total, block_size) for number, total in totals}
     shares = whole_weights({lane: weights[lane] for lane in available})
     slots, period = period_slots(shares), sum(shares.values())
-    laps_and_turns = {lane: divmod(available[lane], share) for lane, share in shares.items()}
+    full_laps, rest = divmod(min_slots, period or 1)
+    assured = {lane: full_laps * share + bisect_left(slots[lane], rest) for lane, share in shares.items()}
+    laps_and_turns = {lane: divmod(max(available[lane], assured[lane]), share) for lane, share in shares.items()}
     end = min((laps * period + slots[lane][turn] for lane, (laps, turn) in laps_and_turns.items()), default=0)
     listed = [
         {"lane": number, "share": shares[lane], "slots": " ".join(map(str, slots[lane]))}
@@ -91,17 +100,19 @@ def schedule_sources(docs: DataFrame, weights: Weights, block_size: int = 1, siz
     return scheduled.select(*own, *(column.alias(name) for name, column in added.items()))
 
 
-def mix_sources(docs: DataFrame, weights: Weights, block_size: int = 1, size: Column | None = None) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: Weights, block_size: int = 1, size: Column | None = None, min_slots: int = 0
+) -> DataFrame:
     """The rows that `schedule_sources` selects, unchanged and in the order of the schedule."""
     packed = docs.select("doc_id", "source", _size(size).alias("size"), F.struct("*").alias("whole"))
-    scheduled = schedule_sources(packed, weights, block_size, F.col("size"))
+    scheduled = schedule_sources(packed, weights, block_size, F.col("size"), min_slots)
     return scheduled.where("selected").orderBy("slot", "source_offset").select("whole.*")
 
 
 def fitting_block_size(docs: DataFrame, size: Column | None = None, at_least: int = 4) -> int:
     """A block size at which all of `docs` fits in one period, so that its `damped_weights` are followed exactly.
 
-    Blocks then grow with the corpus as the number of shards does, so each shard sees an equally fine interleaving.
+    Blocks then grow with the corpus. To keep their size fixed instead, use `repeating_weights`.
     """
     return max(at_least, -(-_total_size(docs, size) // MAX_LANES))
 
@@ -110,8 +121,8 @@ def damped_weights(docs: DataFrame, block_size: int = 1, size: Column | None = N
     """Target weights that tame large sources, cover all sources, and never need a document twice.
 
     A source of up to the mean size weighs its number of blocks. One that is x times larger weighs x ** `power` times
-    the mean. Sources with less than one part in `MAX_LANES` of the corpus, which is less than one fitting block, do
-    not count towards the mean and are taken whole, as `OTHERS`. That bounds the result however many sources there are.
+    the mean. Sources with less than one part in `MAX_LANES` of the corpus do not count towards the mean and are
+    taken whole, as `OTHERS`. That bounds the result however many sources there are.
     """
     totals = docs.groupBy("source").agg(F.sum(_size(size)).alias("total"))
     everything = _total_size(docs, size)
@@ -123,6 +134,22 @@ def damped_weights(docs: DataFrame, block_size: int = 1, size: Column | None = N
     return {**weights, OTHERS: rest} if rest else weights
 
 
+def repeating_weights(blocks: Mapping[Lane, int]) -> tuple[Weights, int]:
+    """Weights that fit in a period, and the `min_slots` within which every lane gets its number of `blocks`.
+
+    More blocks than a period holds are dealt over several laps, and each lane's blocks per lap are rounded up. So a
+    weight is less than one slot per period too high and never too low, and the rounding costs no lane a block.
+    """
+    total = sum(blocks.values())
+    if total <= MAX_PERIOD:
+        return dict(blocks), total
+    if len(blocks) >= MAX_PERIOD:
+        raise ValueError(f"Name fewer than {MAX_PERIOD} sources, and leave the rest to OTHERS.")
+    laps = -(-total // (MAX_PERIOD - len(blocks)))
+    weights = {lane: -(-count // laps) for lane, count in blocks.items()}
+    return weights, laps * sum(weights.values())
+
+
 def whole_weights(weights: Weights) -> dict[Lane, int]:
     """The positive weights as slots per period: exact if they fit in `MAX_PERIOD`, otherwise rounded down.
 

@@ -21,6 +21,7 @@ from leasetrail.llm.mixing import (
     schedule_sources,
     whole_weights,
 )
+from leasetrail.llm.queries import source_mixture
 from tests.llm.corpora import corpus, plan_of, with_clashing_columns
 
 
@@ -120,3 +121,14 @@ def test_no_source_is_too_small_and_no_sources_are_too_many(spark, small_sources
     assert scheduled.where("NOT selected").select("source").distinct().collect() == [("hot",)]
     slots, hot = scheduled.where("selected").agg(F.max("slot") + 1, F.count_if(F.col("source") == "hot")).first()
     assert abs(hot / block_size - slots * weights["hot"] / sum(weights.values())) < 1
+
+
+def test_blocks_keep_their_size_in_a_corpus_of_several_periods(spark, tmp_path):
+    source = F.expr("CASE WHEN id < 1 THEN 'tiny' WHEN id < 26 THEN 'small' WHEN id % 4 = 0 THEN 'mid' ELSE 'hot' END")
+    docs = spark.range(9 * MAX_PERIOD).select(F.col("id").alias("doc_id"), source.alias("source"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    by_source = source_mixture(spark, str(tmp_path)).groupBy("source")
+    on_time = F.expr("every(block = source_offset div 4 AND release <= slot AND slot < deadline)")
+    rows = by_source.agg(on_time.alias("on_time"), F.every("selected").alias("whole")).collect()
+    assert all(row.on_time for row in rows)
+    assert {row.source for row in rows if row.whole} == {"tiny", "small", "mid"}
