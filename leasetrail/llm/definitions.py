@@ -1,6 +1,7 @@
-"""Plain DuckDB SQL that states what the two similarity joins return, by comparing all pairs. Only tests run it."""
+"""Plain DuckDB SQL that states what some jobs return, in the most direct way. Only tests run it."""
 
 from importlib.resources import files
 
 JACCARD_CLASSES = files("leasetrail.llm").joinpath("sql", "jaccard_classes.sql").read_text(encoding="utf-8")
 EMBEDDING_DUPLICATES = files("leasetrail.llm").joinpath("sql", "embedding_duplicates.sql").read_text(encoding="utf-8")
+REPEATED_PASSAGES = files("leasetrail.llm").joinpath("sql", "repeated_passages.sql").read_text(encoding="utf-8")

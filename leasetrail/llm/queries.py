@@ -1,10 +1,12 @@
 """Each corpus operator as a job over the tables in one folder, with the parameters used in production."""
 
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leasetrail.llm.centroid_clustering import cluster_vectors
 from leasetrail.llm.decontamination import find_leaks
 from leasetrail.llm.embedding_dedup import near_duplicate_vectors
 from leasetrail.llm.frames import read_table
@@ -15,6 +17,7 @@ from leasetrail.llm.mixing import BLOCK_SIZE, damped_weights, repeating_weights,
 from leasetrail.llm.personal_data import STRICT_FORMATS, find_personal_data
 from leasetrail.llm.secret_scan import BASE_RULES, find_secrets
 from leasetrail.llm.sharding import shard_count, write_shards
+from leasetrail.llm.substring_dedup import remove_repeats
 from leasetrail.llm.toxicity import score_toxicity, train_toxicity
 from leasetrail.session import scratch_folder
 
@@ -88,6 +91,31 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its words, how many lie in a run of 35 that occurs twice, and a digest of the others."""
+    cleaned = remove_repeats(read_table(spark, data_dir, "documents"), window=35)
+    removed = F.aggregate("repeats.n_words", F.lit(0).cast("long"), lambda total, words: total + words)
+    single_spaced = F.trim(F.regexp_replace("kept", r"[ \x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    digest = F.sha2(single_spaced, 256)
+    return cleaned.select("doc_id", "n_words", removed.alias("n_removed"), digest.alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector its place among eight clusters, the summed distances of that and of all, and its centroid's digest.
+
+    A sum that does not fit in 64 bits is null.
+    """
+    found = cluster_vectors(read_table(spark, data_dir, "embeddings"), dimensions=64, clusters=8, rounds=10, seed=3)
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids.tolist()]
+    by_cluster = found.members.groupBy("cluster").agg(F.try_sum("distance").alias("cluster_inertia"))
+    return found.members.join(F.broadcast(by_cluster), "cluster").select(
+        *found.members.columns,
+        "cluster_inertia",
+        found.members.agg(F.try_sum("distance")).scalar().alias("inertia"),
+        F.get(F.lit(digests).cast("array<string>"), "cluster").alias("centroid_sha256"),
+    )
+
+
 def _held_out(folds: int) -> Column:
     """Whether a document is in fold 2, by the checksum of its id. One without an id is not."""
     return F.equal_null(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(2))

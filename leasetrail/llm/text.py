@@ -25,6 +25,7 @@ def _lowering(separators: str) -> bytes:
     return bytes.maketrans(before.encode(), after.encode())
 
 
+_AS_WRITTEN = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
 _AT_WHITE_SPACE = _lowering(string.whitespace)
 _AT_PUNCTUATION = _lowering("".join(c for c in map(chr, range(128)) if not c.isalnum()))
 
@@ -63,6 +64,11 @@ class Words:
         return at_every_byte[starts] & _FIRST_BYTES[sizes]
 
 
+def exact_words(texts: pa.Array) -> Words:
+    """The runs between ASCII white space, as written."""
+    return _split(texts, _AS_WRITTEN)
+
+
 def spaced_words(texts: pa.Array) -> Words:
     """The runs between ASCII white space, with A-Z in lower case and everything else as written."""
     return _split(texts, _AT_WHITE_SPACE)

@@ -29,8 +29,8 @@ def by_document(job, spark, folder: str) -> list[tuple[str, dict]]:
     return [(texts[row["doc_id"]], row) for row in rows]
 
 
-@pytest.mark.parametrize("name", ["jaccard_classes", "embedding_duplicates"])
-def test_joins_equal_their_sql(spark, sample, name):
+@pytest.mark.parametrize("name", ["jaccard_classes", "embedding_duplicates", "repeated_passages"])
+def test_jobs_equal_their_sql(spark, sample, name):
     with duckdb.connect() as database:
         for table in ("documents", "embeddings"):
             database.read_parquet(f"{sample}/{table}.parquet").create_view(table)
