@@ -7,13 +7,19 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from leasetrail.catalog import jobs
-from leasetrail.plans.crawl_run import IncompleteSnapshot
+from leasetrail.operators.quality_gate import Limits
+from leasetrail.plans.crawl_run import IncompleteSnapshot, RefusedRun
 from leasetrail.session import build_session
+from leasetrail.sources.exports import Exports, ForeignExport
+from leasetrail.sources.files import Location
 from leasetrail.sources.outputs import OutputFolder
 from leasetrail.sources.sheet_csv import read_csv_sheet
-from leasetrail.sources.state import OutdatedRun
+from leasetrail.sources.state import DamagedState, ForeignState, OutdatedRun
 from leasetrail.sources.tables import Inputs, MissingTable, SchemaMismatch, Tables
 
+_REFUSED_RUNS = IncompleteSnapshot, OutdatedRun, RefusedRun
+_REFUSED_FOLDERS = DamagedState, ForeignExport, ForeignState, MissingTable, SchemaMismatch
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -21,7 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("leasetrail").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (IncompleteSnapshot, MissingTable, OutdatedRun, SchemaMismatch) as refusal:
+    except (*_REFUSED_RUNS, *_REFUSED_FOLDERS) as refusal:
         raise SystemExit(f"leasetrail: {refusal}") from refusal
 
 
@@ -38,6 +44,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--state", help="a state folder to read in place of the two sheets")
     run.add_argument("--history", help="an output folder to read in place of sightings and crawl_runs")
     run.add_argument("--archive", help="an output folder to read in place of trip_legs")
+    run.add_argument("--export", help="a folder in which to keep the latest live, lost and live_csv from now on")
+    run.add_argument("--max-unparsed", type=float, help="refuse a run with a greater share of unreadable new pages")
+    run.add_argument("--max-unlocated", type=float, help="refuse a run with a greater share of new pages not geocoded")
     run.set_defaults(command=_run)
 
     show = commands.add_parser("show", help="print where an output folder's current tables are")
@@ -65,9 +74,16 @@ def _run(options: argparse.Namespace) -> None:
     """A job with outputs of its own publishes them; any other's result is saved under the job's name."""
     job = jobs()[options.job]
     accepted = inspect.signature(job).parameters
-    if options.run and "run_ts" not in accepted:
-        raise SystemExit(f"leasetrail: {options.job} does not take --run")
-    spark, settings = build_session(), {"run_ts": options.run} if options.run else {}
+    spark, shares = build_session(), {"unparsed": options.max_unparsed, "unlocated": options.max_unlocated}
+    shares = {test: share for test, share in shares.items() if share is not None}
+    given = {
+        ("run_ts", "--run"): options.run,
+        ("limits", "limits"): shares and Limits(**shares),
+        ("exports", "--export"): options.export and Exports.below(str(Location(spark, options.export))),
+    }
+    if refused := [flag for (name, flag), value in given.items() if value and name not in accepted]:
+        raise SystemExit(f"leasetrail: {options.job} does not take {refused[0]}")
+    settings = {name: value for (name, _), value in given.items() if value}
     inputs = Inputs(options.data, options.state, options.history, options.archive)
     if "out_dir" in accepted:
         job(spark, inputs, out_dir=options.out, **settings)

@@ -1,5 +1,6 @@
 """Calendar arithmetic on zoneless timestamps that gives the same answer in every session time zone."""
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -15,6 +16,11 @@ def timestamp(value: datetime | None) -> Column:
     return F.lit(value and value.isoformat()).cast(TIME)
 
 
+def timestamps(values: Iterable[datetime]) -> Column:
+    """An array of zoneless literals."""
+    return F.array_remove(F.split(F.lit(",".join(map(str, values))), ","), "").cast(f"array<{TIME}>")
+
+
 def timestamp_text(moment: Column) -> Column:
     """The moment as "yyyy-MM-dd HH:mm:ss", fractions cut."""
     return F.substring_index(moment.cast("string"), ".", 1)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasetrail.operators import geocoding, planner
-from leasetrail.schemas import LOCATION_FIELDS, TRANSIT_CELLS
+from leasetrail.schemas import TRANSIT_CELLS
 from leasetrail.settings import GEOCODE_FAIL, MAIN_DESTINATION, MAX_ITINERARIES, MISSING, TRANSIT_FAIL, TRIP_TIME
 from leasetrail.toolkit.keyed import attach, latest, sift
 
@@ -24,15 +24,25 @@ def enrich(
     shares `plan_keys` with the listing. A listing without coordinates is GEOCODE_FAIL whatever plans exist, and a
     located one without an answer is ERROR. Answers are sifted by those keys before they are parsed.
     """
-    located = geocoding.locate(listings, places)
-    plans = answers_about(plan_responses, listings, plan_keys, destination)
-    best = latest(planner.best_trips(plans, [*plan_keys, "plan_id"]), plan_keys, "plan_id")
+    trips = latest_trips(plan_responses, listings, plan_keys, destination)
+    return with_trips(geocoding.locate(listings, places), trips, plan_keys)
 
+
+def latest_trips(
+    plan_responses: DataFrame, listings: DataFrame, keys: Sequence[str], destination: str = MAIN_DESTINATION
+) -> DataFrame:
+    """Per key of the listings, and of what `sift` lets pass, the `plan_id`, status and cells of its latest answer."""
+    plans = answers_about(plan_responses, listings, keys, destination)
+    return latest(planner.best_trips(plans, [*keys, "plan_id"]), keys, "plan_id")
+
+
+def with_trips(located: DataFrame, trips: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `transit_status` and the cells of the `latest_trips` to listings that have been through `locate`."""
     is_located = F.col("lat").isNotNull()
     status = F.when(is_located, F.coalesce("transit_status", F.lit("ERROR"))).otherwise("GEOCODE_FAIL")
     cells = {name: F.when(is_located, F.col(name)) for name in TRANSIT_CELLS}
-    enriched = attach(located, best, plan_keys).withColumns({"transit_status": status, **cells})
-    return planner.with_placeholders(enriched).select(*listings.columns, *LOCATION_FIELDS, *TRANSIT_CELLS)
+    enriched = attach(located, trips, keys).withColumns({"transit_status": status, **cells})
+    return planner.with_placeholders(enriched).select(*located.columns, "transit_status", *TRANSIT_CELLS)
 
 
 def answers_about(

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leasetrail.functions import trips
+from leasetrail.schemas import TRANSIT_CELLS
 from leasetrail.settings import MAIN_DESTINATION
+from leasetrail.toolkit.keyed import attach
 
 PLAN = ["url", "dest_code", "run_ts"]
 ITINERARY = [*PLAN, "itin_pos"]
@@ -68,6 +70,29 @@ def headways(legs: DataFrame) -> DataFrame:
     return per_route.withColumn("frequency", trips.headway_text(F.col("headway_min")))
 
 
+def features(legs: DataFrame) -> DataFrame:
+    """One row per itinerary: its duration, its transfers, and its routes with their frequencies, as display texts."""
+    frequencies = headways(legs).select(*PLAN, "route", "frequency")
+    described = attach(with_routes(legs), frequencies, [*PLAN, "route"])
+    return itineraries(described, rides=rides_in_order("route", "frequency")).select(
+        *ITINERARY,
+        "duration_sec",
+        trips.duration_text(F.col("duration_sec")).alias("duration_text"),
+        "transfers",
+        trips.routes_text(F.col("rides.route")).alias("routes"),
+        trips.frequency_text(F.col("rides.frequency")).alias("frequency"),
+    )
+
+
+def transit_cells(legs: DataFrame) -> DataFrame:
+    """Per plan its `transit_status`, and the eight cells in which the sheets show its two best trips."""
+    shown = F.array("duration_text", F.col("transfers").cast("string"), "routes", "frequency")
+    best = F.concat(*(F.min_by(shown, F.struct(*order)) for order in (FEWEST_TRANSFERS, SHORTEST)))
+    cells = (F.get("best", index).alias(name) for index, name in enumerate(TRANSIT_CELLS))
+    plans = features(legs).groupBy(*PLAN).agg(best.alias("best"))
+    return plans.select(*PLAN, F.lit("OK").alias("transit_status"), *cells)
+
+
 def transfers(legs: DataFrame) -> DataFrame:
     """One row per change of vehicle: `url`, `from_route`, `to_route` and `gap_ms` between arriving and leaving."""
     chains = rides(legs).groupBy(*ITINERARY).agg(rides_in_order("route", "start_ms", "end_ms").alias("rides"))
@@ -85,6 +110,12 @@ def to_destination(legs: DataFrame, destination: str = MAIN_DESTINATION) -> Data
     return legs.where(F.col("dest_code") == destination)
 
 
+def latest_plans(legs: DataFrame, destination: str = MAIN_DESTINATION) -> DataFrame:
+    """The legs of each url's latest plan to the destination."""
+    wanted = to_destination(legs, destination)
+    return attach(wanted, wanted.groupBy("url").agg(F.max("run_ts").alias("run_ts")), ["url", "run_ts"], "left_semi")
+
+
 def commutes(legs: DataFrame, destination: str = MAIN_DESTINATION) -> DataFrame:
     """Per url `commute_sec`, the shortest trip of its latest plan to the destination."""
     plans = to_destination(legs, destination).groupBy("url", "run_ts")

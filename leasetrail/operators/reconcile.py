@@ -16,8 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leasetrail.functions.times import timestamp
-from leasetrail.schemas import LIVE_STATE, LOST_STATE, TIME, conform
+from leasetrail.functions.times import timestamp, timestamps
+from leasetrail.schemas import LIVE_STATE, LOST_STATE, conform
 from leasetrail.settings import LOST_REMARK
 from leasetrail.toolkit.keyed import latest, stack
 
@@ -55,14 +55,11 @@ class Runs:
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows of these runs, with their `run_no`."""
         chosen = rows.where(F.col("run_ts").isin(list(map(timestamp, self.times))))
-        return chosen.withColumn("run_no", F.array_position(self._array(), F.col("run_ts")).cast("int"))
+        return chosen.withColumn("run_no", F.array_position(timestamps(self.times), F.col("run_ts")).cast("int"))
 
     def time_of(self, run_no: Column) -> Column:
         """The run_ts of a run number; null outside these runs."""
-        return F.get(self._array(), run_no - 1)
-
-    def _array(self) -> Column:
-        return F.array(*map(timestamp, self.times)).cast(f"array<{TIME}>")
+        return F.get(timestamps(self.times), run_no - 1)
 
 
 def current_rows(sheet: DataFrame) -> DataFrame:
@@ -97,21 +94,14 @@ def merge_snapshot(before: State, records: DataFrame, run_ts: datetime) -> DataF
     )
 
 
-def leaving_lost(before: State, snapshots: DataFrame, runs: Runs) -> DataFrame:
-    """`url` and `lost_date` of the only Lost rows that the runs affect: those that are seen again, or are live too."""
-    active = before.live.select("url").union(runs.select(snapshots).select("url")).distinct()
-    return before.lost.select("url", "lost_date").join(active, "url", "left_semi")
-
-
-def find_stays(before: State, snapshots: DataFrame, fetched: DataFrame, runs: Runs) -> DataFrame:
+def find_stays(live: DataFrame, snapshots: DataFrame, fetched: DataFrame, runs: Runs) -> DataFrame:
     """One row per stay: `url`, `first_run`, `admitted_run` (null if never), `last_run` and the url's `next_stay`.
 
-    `snapshots` and `fetched` hold `run_ts` and `url`, with any number of repeats. A saved Lost row is a stay at
-    run -1, or part of the saved Live's stay if the url is in both. Only those `leaving_lost` need be given.
+    `snapshots` and `fetched` hold `run_ts` and `url`, with any number of repeats. A url with any stay leaves the saved
+    Lost, and no other row of Lost is affected.
     """
     events = stack(
-        before.lost.selectExpr("url", "-1 AS run_no", "true AS seen"),
-        before.live.selectExpr("url", "0 AS run_no", "true AS seen", "true AS fetched"),
+        live.selectExpr("url", "0 AS run_no", "true AS seen", "true AS fetched"),
         runs.select(snapshots).selectExpr("url", "run_no", "true AS seen"),
         runs.select(fetched).selectExpr("url", "run_no", "true AS fetched"),
     )
@@ -137,6 +127,12 @@ def wanted_pages(stays: DataFrame, runs: Runs) -> DataFrame:
     return admitted.select(runs.time_of(F.col("admitted_run")).alias("run_ts"), "url")
 
 
+def new_losses(stays: DataFrame, runs: Runs) -> DataFrame:
+    """`url` and `lost_date` of the rows that the runs add to Lost."""
+    ended = stays.where(F.isnull("next_stay") & F.isnotnull("admitted_run") & (F.col("last_run") < len(runs)))
+    return ended.select("url", runs.time_of(F.col("last_run") + 1).alias("lost_date"))
+
+
 def next_state(before: State, stays: DataFrame, new_records: DataFrame, runs: Runs) -> State:
     """The state after the runs, given Live rows for the `wanted_pages`."""
     last_run = F.col("last_run")
@@ -148,16 +144,18 @@ def next_state(before: State, stays: DataFrame, new_records: DataFrame, runs: Ru
         return carried_over.unionByName(conform(new_records, LIVE_STATE).join(chosen, "url"))
 
     loss = {"lost_date": runs.time_of(last_run + 1), "status": F.lit(LOST_REMARK)}
-    newly_lost = records(last_run.between(0, len(runs) - 1)).withColumns(loss).select(*LOST_STATE)
-    left_lost = stays.where((F.col("first_run") < 0) & (F.coalesce("next_stay", last_run) >= 0))
-    still_lost = before.lost.join(left_lost, "url", "left_anti")
+    newly_lost = records(last_run < len(runs)).withColumns(loss).select(*LOST_STATE)
+    still_lost = before.lost.join(stays, "url", "left_anti")
     return State(records(last_run == len(runs)).select(*LIVE_STATE), newly_lost.unionByName(still_lost))
 
 
-def summarize(stays: DataFrame, runs: Runs, lost: DataFrame) -> DataFrame:
-    """One row of counts per run, also for a run in which nothing was seen. `lost` is all of Lost before the runs."""
+def summarize(stays: DataFrame, runs: Runs, lost: DataFrame, affected: DataFrame) -> DataFrame:
+    """One row of counts per run, also for a run in which nothing was seen.
+
+    `lost` is all of Lost before the runs, and is only counted. `affected` is any part of it with all rows that leave.
+    """
     run, first, admitted, last = map(F.col, ("run_no", "first_run", "admitted_run", "last_run"))
-    left_a_row = admitted.isNotNull() | (last < 0)
+    is_lost = admitted.isNotNull() & run.between(last + 1, F.coalesce(F.col("next_stay") - 1, run))
     measures = {
         "previous_live_count": (run - 1).between(admitted, last),
         "snapshot_count": run.between(first, last),
@@ -165,13 +163,14 @@ def summarize(stays: DataFrame, runs: Runs, lost: DataFrame) -> DataFrame:
         "failed_count": run.between(first, F.coalesce(admitted - 1, last)),
         "lost_count": admitted.isNotNull() & (run == last + 1),
         "live_count": run.between(admitted, last),
-        "lost_history_count": left_a_row & run.between(last + 1, F.coalesce(F.col("next_stay") - 1, run)),
+        "lost_history_count": is_lost | (run >= F.col("saved_from")),
     }
     patterns = stays.groupBy("first_run", "admitted_run", "last_run", "next_stay").count()
-    with_stays = stays.where(first < 0).agg((-F.count("*")).alias("count"))
-    staying_lost = stack(lost.groupBy().count(), with_stays).selectExpr("count", "-1 AS first_run", "-1 AS last_run")
+    # The saved Lost counts in every run, and a row that leaves it is subtracted from its url's first stay on.
+    leaving = stays.join(affected, "url", "left_semi").groupBy("url").agg(F.min("first_run").alias("saved_from"))
+    saved = lost.groupBy().count().withColumn("saved_from", F.lit(0))
     return (
-        stack(patterns, staying_lost)
+        stack(patterns, saved, leaving.select("saved_from", F.lit(-1).alias("count")))
         .withColumn("run_no", F.explode(F.lit(list(range(1, len(runs) + 1))).cast("array<int>")))
         .groupBy(runs.time_of(run).alias("run_ts"))
         .agg(*(F.sum(F.when(holds, F.col("count")).otherwise(0)).alias(name) for name, holds in measures.items()))

@@ -2,6 +2,9 @@
 
 A state folder holds `live`, `lost`, the export `live_csv` and a `summary` row per run. They are published together with
 the last run applied, so a job that is stopped at any point can simply be started again.
+
+Two options apply to all entry points. With `limits`, each run is tested first, and one that fails is refused. With
+`exports`, the folder keeps copies of the latest Live, Lost and CSV at those fixed paths from then on.
 """
 
 import logging
@@ -11,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasetrail.functions.times import timestamp
-from leasetrail.operators import discovery, extraction, geocoding, reconcile
-from leasetrail.operators.enrichment import enrich
-from leasetrail.operators.reconcile import Runs, State
-from leasetrail.schemas import LOCATION_FIELDS, LOSS_FIELDS, PAGE_FIELDS, TRANSIT_CELLS
-from leasetrail.session import materialize
-from leasetrail.sources.outputs import Append, OutputFolder, replace_runs
+from leasetrail.operators import discovery, extraction, reconcile
+from leasetrail.operators.quality_gate import PUBLISHED, Limits
+from leasetrail.operators.reconcile import Runs
+from leasetrail.plans.run_steps import VERDICT_COLUMNS, Snapshots, apply_passing_runs, apply_runs, later_than
+from leasetrail.schemas import LOCATION_FIELDS, LOSS_FIELDS, PAGE_FIELDS, TRANSIT_CELLS, empty_table
+from leasetrail.session import in_parallel, materialize
+from leasetrail.sources.exports import Exports
+from leasetrail.sources.outputs import OutputFolder, replace_runs
 from leasetrail.sources.state import StateFolder
 from leasetrail.sources.tables import DataDir, Tables
 
@@ -29,17 +34,8 @@ class IncompleteSnapshot(RuntimeError):
     """A run's search pages do not show all listings, so applying it would mark the unseen ones as lost."""
 
 
-class Snapshots:
-    """The search pages of some runs, parsed once, and which of those runs are complete."""
-
-    def __init__(self, search_pages: DataFrame):
-        self._pages, self._ends = discovery.read_scans(search_pages)
-        verdicts = sorted(discovery.run_completeness(self._ends).collect())
-        self.complete = [run.run_ts for run in verdicts if run.run_complete]
-        self.incomplete = [run.run_ts for run in verdicts if not run.run_complete]
-
-    def links(self) -> DataFrame:
-        return discovery.pages_read(self._pages, self._ends).select("run_ts", F.explode("links").alias("url"))
+class RefusedRun(RuntimeError):
+    """A run has failed its tests. Its verdict is stored, and Live, Lost and their exports are as they were."""
 
 
 def apply_run(
@@ -48,23 +44,37 @@ def apply_run(
     state_dir: str | None,
     run_ts: datetime | None = None,
     sheets_dir: DataDir | None = None,
+    limits: Limits | None = None,
+    exports: Exports | None = None,
 ) -> StateFolder:
     """Apply one run's captures to the state folder; by default the earliest complete run.
 
     A new state folder starts from the sheets in `sheets_dir`, or empty. A run that is not later than the last one
-    applied changes nothing, and an incomplete one is refused.
+    applied changes nothing. One that is incomplete or exceeds the `limits` raises an error.
     """
     tables, folder = Tables(spark, data_dir), StateFolder(spark, state_dir, sheets_dir and Tables(spark, sheets_dir))
+    folder.keep_exports(exports)
     if run_ts and not folder.is_pending(run_ts):
         return folder
-    snapshot = complete_snapshot(tables, run_ts)
-    if snapshot and folder.is_pending(*snapshot.complete):
-        _advance(tables, folder, snapshot, Runs(snapshot.complete))
+    snapshot, _ = in_parallel(spark, [lambda: complete_snapshot(tables, run_ts), folder.preload])
+    if not snapshot or not folder.is_pending(*snapshot.complete):
+        return folder
+    if limits is None:
+        apply_runs(tables, folder, snapshot, Runs(snapshot.complete))
+        return folder
+    (verdict,) = apply_passing_runs(tables, folder, snapshot, Runs(snapshot.complete), limits)
+    if verdict.verdict != PUBLISHED:
+        raise RefusedRun(f"Run {verdict.run_ts} is refused as {verdict.verdict}; see run_verdicts in {folder.path}.")
     return folder
 
 
 def incremental_run(
-    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, run_ts: datetime | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    run_ts: datetime | None = None,
+    limits: Limits | None = None,
+    exports: Exports | None = None,
 ) -> DataFrame:
     """Turn one run's captured pages and the saved sheets into the next, transit-enriched Live and Lost.
 
@@ -72,7 +82,7 @@ def incremental_run(
     while no run is complete. Without `run_ts` it is always the earliest complete run, so repeating the call changes
     nothing; a schedule that should pick up whatever is new uses `catch_up_runs`.
     """
-    return _listed(apply_run(spark, data_dir, out_dir, run_ts, sheets_dir=data_dir))
+    return _listed(apply_run(spark, data_dir, out_dir, run_ts, data_dir, limits, exports))
 
 
 def first_run_bootstrap(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
@@ -82,7 +92,12 @@ def first_run_bootstrap(spark: SparkSession, data_dir: DataDir, out_dir: str | N
 
 
 def catch_up_runs(
-    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, runs_per_version: int = RUNS_PER_VERSION
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    runs_per_version: int = RUNS_PER_VERSION,
+    limits: Limits | None = None,
+    exports: Exports | None = None,
 ) -> DataFrame:
     """Apply every pending complete run in order, and return the final Live and Lost like `incremental_run`.
 
@@ -91,19 +106,31 @@ def catch_up_runs(
     """
     tables = Tables(spark, data_dir)
     folder = StateFolder(spark, out_dir, tables)
-    snapshots = Snapshots(_later_than(tables.read_spread("search_pages"), folder.last_run))
+    _catch_up(tables, folder, runs_per_version, limits, exports)
+    return _listed(folder)
 
-    recorded = folder.notes.get("skipped_runs", [])
-    skipped = sorted({*recorded, *map(str, snapshots.incomplete)} - set(map(str, snapshots.complete)))
-    for run_ts in snapshots.incomplete:
-        log.warning("Skipping run %s: its snapshot is incomplete.", run_ts)
-    if skipped != recorded:
-        folder.publish(skipped_runs=skipped)
 
-    for start in range(0, len(snapshots.complete), runs_per_version):
-        runs = Runs(snapshots.complete[start : start + runs_per_version])
-        _advance(tables, folder, snapshots, runs)
-    return _listed(folder)
+def run_quality_gate(
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    runs_per_version: int = RUNS_PER_VERSION,
+    limits: Limits | None = None,
+    exports: Exports | None = None,
+) -> DataFrame:
+    """Test each pending run, and let only those that pass reach Live, Lost and their exports.
+
+    This is `catch_up_runs` with the default `Limits`, and with exports in `latest/` unless the folder has others. A
+    refused run is tested again on each call until a later one is published, so late answers or wider limits can still
+    let it in. Its failing listings are in `rejected_listings`.
+
+    Returns the stored `run_verdicts`: each run's verdict and counts, and the sizes of Live and Lost after it.
+    """
+    tables = Tables(spark, data_dir)
+    folder = StateFolder(spark, out_dir, tables)
+    exports = exports or Exports(**folder.notes.get("exports", {}))
+    _catch_up(tables, folder, runs_per_version, limits or Limits(), exports)
+    return folder.read("run_verdicts") if "run_verdicts" in folder else empty_table(spark, VERDICT_COLUMNS)
 
 
 def run_summary(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
@@ -113,17 +140,16 @@ def run_summary(spark: SparkSession, data_dir: DataDir, out_dir: str | None = No
     """
     tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
     snapshots = Snapshots(tables.read_spread("search_pages"))
-    before = State(*(sheet.select("url").dropna().distinct() for sheet in tables.read_sheets())).conformed()
+    live, lost = (sheet.select("url").dropna().distinct() for sheet in tables.read_sheets())
     runs, fetched = Runs(snapshots.complete), extraction.fetches(tables.read("detail_pages")).where("ok")
-    in_play = State(before.live, reconcile.leaving_lost(before, snapshots.links(), runs))
-    stays = materialize(reconcile.find_stays(in_play, snapshots.links(), fetched, runs))
-    out.publish({"summary": replace_runs(reconcile.summarize(stays, runs, before.lost))})
+    stays = materialize(reconcile.find_stays(live, snapshots.links(), fetched, runs))
+    out.publish({"summary": replace_runs(reconcile.summarize(stays, runs, lost, lost))})
     return out.read("summary")
 
 
 def complete_snapshot(tables: Tables, run_ts: datetime | None, after: datetime | None = None) -> Snapshots | None:
     """The snapshot of the given run, which must be complete, or else of the earliest complete run `after` a time."""
-    captures = _later_than(tables.read("search_pages"), after)
+    captures = later_than(tables.read("search_pages"), after)
     candidates = [(run_ts,)] if run_ts else sorted(discovery.plausible_runs(captures).collect())
     for (candidate,) in candidates:
         snapshot = Snapshots(tables.read_spread("search_pages").where(F.col("run_ts") == timestamp(candidate)))
@@ -134,32 +160,26 @@ def complete_snapshot(tables: Tables, run_ts: datetime | None, after: datetime |
     return None
 
 
-def _later_than(captures: DataFrame, run_ts: datetime | None) -> DataFrame:
-    return captures.where(F.col("run_ts") > timestamp(run_ts)) if run_ts else captures
-
-
-def _advance(tables: Tables, folder: StateFolder, snapshots: Snapshots, runs: Runs) -> None:
-    """Of the Lost history, only the urls are read, and only the weeks that gain or lose a listing are rewritten."""
-    before, fetched = folder.load(), extraction.fetches(tables.read("detail_pages")).where("ok")
-    leaving = materialize(reconcile.leaving_lost(before, snapshots.links(), runs))
-    stays = materialize(reconcile.find_stays(State(before.live, leaving), snapshots.links(), fetched, runs))
-    losses = stays.select(runs.time_of(F.col("last_run") + 1).alias("lost_date")).dropna()
-    weeks, last_run = folder.weeks_of(leaving.select("lost_date").union(losses)), runs.times[-1]
-    after = reconcile.next_state(folder.load(weeks), stays, _new_records(tables, stays, runs), runs)
-    summary = Append(reconcile.summarize(stays, runs, before.lost), str(last_run))
-    folder.stage_state(after, last_run, weeks, summary=summary)
-    folder.publish_with_export()
-    log.info("Applied %d run(s) up to %s to %s.", len(runs), last_run, folder.path)
-
-
-def _new_records(tables: Tables, stays: DataFrame, runs: Runs) -> DataFrame:
-    """Live rows for the listings that these runs admit, each from the page and the plan of its own run."""
-    pages = extraction.fetches(runs.select(tables.read_spread("detail_pages")))
-    listings = materialize(extraction.extract_wanted(pages, reconcile.wanted_pages(stays, runs)))
-    plans = runs.select(tables.read_spread("plan_responses"))
-    places = geocoding.gazetteer(geocoding.answers_about(tables.read_spread("geocode_responses"), listings))
-    enriched = enrich(listings, places, plans, extraction.PAGE).withColumnRenamed("run_ts", "first_seen")
-    return materialize(enriched.withColumn("geocode_tier", F.when(F.isnull("lat"), "none").otherwise("exact")))
+def _catch_up(
+    tables: Tables, folder: StateFolder, runs_per_version: int, limits: Limits | None, exports: Exports | None
+) -> None:
+    folder.keep_exports(exports)
+    captures = later_than(tables.read_spread("search_pages"), folder.last_run)
+    snapshots, _ = in_parallel(tables.spark, [lambda: Snapshots(captures), folder.preload])
+    recorded = folder.notes.get("skipped_runs", [])
+    skipped = sorted({*recorded, *map(str, snapshots.incomplete)} - set(map(str, snapshots.complete)))
+    for run_ts in snapshots.incomplete:
+        log.warning("Skipping run %s: its snapshot is incomplete.", run_ts)
+    if skipped != recorded:
+        folder.publish(skipped_runs=skipped)
+
+    pending = sorted(snapshots.complete + snapshots.incomplete) if limits else snapshots.complete
+    for start in range(0, len(pending), runs_per_version):
+        runs = Runs(pending[start : start + runs_per_version])
+        if limits:
+            apply_passing_runs(tables, folder, snapshots, runs, limits)
+        else:
+            apply_runs(tables, folder, snapshots, runs)
 
 
 def _listed(folder: StateFolder) -> DataFrame:

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from leasetrail.functions.times import timestamp
 from leasetrail.operators import enrichment, extraction, geocoding
-from leasetrail.operators.reconcile import State
 from leasetrail.plans.crawl_run import complete_snapshot
 from leasetrail.plans.geocoding import MAX_TYPING_ERRORS, upsert_geocodes
-from leasetrail.schemas import LIVE_STATE, TIME, TRANSIT_CELLS, empty_table
+from leasetrail.schemas import TIME, TRANSIT_CELLS, empty_table
 from leasetrail.session import materialize
 from leasetrail.settings import MAIN_DESTINATION, MISSING
 from leasetrail.sources.outputs import Replace
@@ -87,7 +86,7 @@ def commute_backfill(spark: SparkSession, data_dir: DataDir, out_dir: str | None
     tables = Tables(spark, data_dir)
     folder = StateFolder(spark, out_dir, tables)
     places = geocoding.cached_places(upsert_geocodes(folder, tables.read_spread("geocode_responses")))
-    live, lost = folder.load(weeks=[])
+    live = folder.load(parts=[]).live
     found = geocoding.locate_by_any_tier(live.select("address").distinct(), places, MAX_TYPING_ERRORS)
     located = materialize(attach(live.drop("geocode_tier", "lat", "lon"), found, ["address"]))
     repaired = materialize(enrichment.repair_commutes(located, tables.read_spread("plan_responses")))
@@ -96,8 +95,8 @@ def commute_backfill(spark: SparkSession, data_dir: DataDir, out_dir: str | None
     trip = enrichment.trip_request(tables.read("destinations"), F.to_date(latest_run))
     missing = repaired.where(F.col("outcome") == "needs_plan").withColumn("dest_code", F.lit(MAIN_DESTINATION))
     requests = Replace(missing.select("url", "dest_code", *trip, "is_retry"))
-    folder.stage_state(State(repaired.select(*LIVE_STATE), lost), folder.last_run, weeks=[], backfill_queue=requests)
-    folder.publish_with_export()
+    folder.stage_live(repaired, backfill_queue=requests)
+    folder.publish()
     return repaired.select("url", "address", "geocode_tier", "lat", "lon", "outcome", *TRANSIT_CELLS)
 
 

@@ -1,4 +1,4 @@
-"""Looking after the Live and Lost state: reconciling, exporting, auditing, migrating and rebuilding it."""
+"""Looking after the Live and Lost state: reconciling, exporting, auditing and migrating it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,24 +60,6 @@ def state_reconcile(spark: SparkSession, data_dir: DataDir, out_dir: str | None
     return folder.read("changes") if "changes" in folder else empty_table(spark, _CHANGES)
 
 
-def lifecycle_rebuild(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
-    """Rebuild `live` and `lost` from the whole sightings history, for recovery or audit.
-
-    Each url is described by its latest spell, with the address and price it had when that spell began, just as if
-    every run had been reconciled in turn.
-    """
-    tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
-    sightings, runs = tables.read("sightings"), history.finished_runs(tables.read("crawl_runs"))
-    spells = history.spells(sightings, runs).where(history.is_latest_spell())
-    listings = materialize(
-        history.with_first_sighting(spells, sightings, ["raw_address", "price"]).select(
-            "url", history.spell_state().alias("state"), "first_seen", "last_seen", "lost_date", "raw_address", "price"
-        )
-    )
-    out.publish({sheet: Replace(listings.where(F.col("state") == sheet)) for sheet in SHEETS})
-    return stack(*map(out.read, SHEETS))
-
-
 def state_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Check the saved sheets before a run relies on them: one row per sheet row and invariant that it breaks."""
     rows = stack(*(sheet.withColumn("sheet", F.lit(name)) for name, sheet in _sheets_by_name(spark, data_dir).items()))

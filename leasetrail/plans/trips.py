@@ -37,17 +37,7 @@ def departure_gaps(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def itinerary_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Roll legs up into one record per itinerary: duration, transfers, and its routes with their frequencies."""
-    legs = _legs(spark, data_dir)
-    frequencies = itineraries.headways(legs).select(*PLAN, "route", "frequency")
-    described = attach(itineraries.with_routes(legs), frequencies, [*PLAN, "route"])
-    return itineraries.itineraries(described, rides=itineraries.rides_in_order("route", "frequency")).select(
-        *ITINERARY,
-        "duration_sec",
-        trips.duration_text(F.col("duration_sec")).alias("duration_text"),
-        "transfers",
-        trips.routes_text(F.col("rides.route")).alias("routes"),
-        trips.frequency_text(F.col("rides.frequency")).alias("frequency"),
-    )
+    return itineraries.features(_legs(spark, data_dir))
 
 
 def itinerary_ranking(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -1,18 +1,28 @@
 """Small file operations on whatever file system Spark is configured for."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+_GLOB_SIGN, _ESCAPED = re.compile(r"[][*?{}\\]"), r"\\\g<0>"
+
 
 class Location:
     """A file or folder on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._spark, self._new_path = spark, getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(str(path))
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __truediv__(self, child: str) -> "Location":
+        """The location of a path relative to this folder; an absolute one stands for itself."""
+        return Location(self._spark, self._new_path(self._path, child).toString())
+
+    def __str__(self) -> str:
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -27,6 +37,18 @@ class Location:
     def count_files(self, pattern: str) -> int:
         return len(self._fs.globStatus(self._path.suffix(f"/{pattern}")))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths in this folder that match a glob pattern, relative to it and sorted."""
+        found = self._fs.globStatus(self._new_path(f"{_GLOB_SIGN.sub(_ESCAPED, self._path.toString())}/{pattern}"))
+        depth = pattern.count("/") + 1
+        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found or ())
+
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder to a path that is not in use."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(str(target))
+
     def children(self) -> list[str]:
         """Sorted names in the folder, without hidden ones; a missing folder has none."""
         if not self.exists():
@@ -47,11 +69,10 @@ class Location:
         Only HDFS refuses the second of two writers who rename at the same moment. On local disks and object stores
         both can succeed, so there writers must not overlap.
         """
-        draft = self._jvm.org.apache.hadoop.fs.Path(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = self / f"../_draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft, self._path):
-            raise FileExistsError(self._path.toString())
+        draft.move_to(self)

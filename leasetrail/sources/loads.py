@@ -1,18 +1,48 @@
-"""Telling which runs of a growing input table a job has yet to process, however late their rows arrive."""
+"""Telling which runs or rows of a growing input table a job has yet to process, however late they arrive."""
 
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leasetrail.functions.times import timestamp
+from leasetrail.sources.buckets import by_day
+from leasetrail.sources.outputs import Append, OutputFolder
+from leasetrail.toolkit.keyed import sift
+
 
 def run_digests(rows: DataFrame, *identity: str) -> dict[str, str]:
     """Per run its number of rows and a checksum of their `identity` columns, in a form that notes can hold."""
-    digest = F.concat_ws(" ", F.count("*"), F.sum(F.hash(*identity)))
-    return {str(run_ts): text for run_ts, text in rows.groupBy("run_ts").agg(digest).collect()}
+    return _digests(rows, F.col("run_ts"), *identity)
 
 
 def changed_runs(digests: Mapping[str, str], processed: Mapping[str, str]) -> list[datetime]:
     """The runs that are new, or whose rows are not the ones that were processed."""
     return sorted(datetime.fromisoformat(run) for run, digest in digests.items() if processed.get(run) != digest)
+
+
+def stage_unseen(out: OutputFolder, ledger: str, captures: DataFrame, identity: str) -> DataFrame | None:
+    """The captures that no earlier load had, and what `sift` lets pass; None if no day of the load has changed.
+
+    Their ids are staged in the table `ledger`, to be published with what is made of them. Ids are compared only for
+    days whose digest has changed, and no body is read for that.
+    """
+    day, moment = F.expr(by_day("fetched_ts")["day"]), F.col("fetched_ts")
+    digests, loaded = _digests(captures, day, identity), out.notes.get(ledger, {})
+    days = sorted(name for name, digest in digests.items() if loaded.get(name) != digest)
+    if not days:
+        return None
+    first_day = None if days[0] == "unknown" else datetime.fromisoformat(days[0])
+    # The comparison with a time is the part that reaches the scans.
+    on_these_days = day.isin(days) & (moment.isNull() | (moment >= timestamp(first_day)))
+    ids, part = captures.where(on_these_days).select(identity, moment).distinct(), f"after version {out.version}"
+    if ledger in out:
+        ids = ids.join(out.read(ledger).where(on_these_days), identity, "left_anti")
+    out.stage({ledger: Append(ids, part)}, **{ledger: loaded | digests})
+    return sift(captures.where(on_these_days), out.read(ledger, [part]), [identity])
+
+
+def _digests(rows: DataFrame, period: Column, *identity: str) -> dict[str, str]:
+    digest = F.concat_ws(" ", F.count("*"), F.sum(F.hash(*identity)))
+    return {str(name): text for name, text in rows.groupBy(period).agg(digest).collect()}

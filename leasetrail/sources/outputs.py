@@ -34,6 +34,9 @@ class Change:
     format: str = "parquet"
     options: Mapping[str, Any] = field(default_factory=dict)
 
+    def write(self, path: str) -> None:
+        self.rows.write.save(path, self.format, **self.options)
+
 
 class Replace(Change):
     """`rows` become the whole table."""
@@ -48,19 +51,22 @@ class Append(Change):
 
 @dataclass(frozen=True)
 class ReplaceParts(Change):
-    """`rows` are stored in one part "key=value" for each `value`, and parts of other values are kept.
+    """`rows` are partitioned by `levels` into parts such as "week=2025-01-06/bucket=3", and other parts are kept.
 
     A part that any of the tables staged together gets is replaced in all, also where it has no rows any more.
     """
 
-    key: str
-    value: Column
+    levels: Mapping[str, Column]
+
+    def write(self, path: str) -> None:
+        keyed = self.rows.withColumns(dict(self.levels))
+        keyed.write.save(path, self.format, partitionBy=list(self.levels), **self.options)
 
 
 def replace_runs(rows: DataFrame, runs: Iterable[datetime] = ()) -> ReplaceParts:
     """`rows` replace the runs that they belong to, and the given `runs` even if they have no rows."""
     value = F.translate(F.col("run_ts").cast("string"), " -:", "T")
-    return ReplaceParts(rows, "run", value, replacing=run_parts(runs))
+    return ReplaceParts(rows, {"run": value}, replacing=run_parts(runs))
 
 
 def run_parts(runs: Iterable[datetime]) -> list[str]:
@@ -76,7 +82,7 @@ class OutputFolder:
         self.path = str(path or scratch_folder(spark))
         versions = Location(spark, f"{self.path}/versions").children()
         self.version = int(versions[-1].removesuffix(".json")) if versions else 0
-        manifest = json.loads(self._manifest(self.version).read_text()) if versions else {"tables": {}, "notes": {}}
+        manifest = self._read_manifest()
         self._tables: dict[str, dict] = manifest["tables"]
         self.notes: dict[str, Any] = manifest["notes"]
 
@@ -90,7 +96,8 @@ class OutputFolder:
 
     def folders(self, table: str, parts: Collection[str] | None = None) -> list[str]:
         """The folders that hold the table's current files, or those of the named parts."""
-        return [folder for name, folder in self.parts(table).items() if parts is None or name in parts]
+        wanted = None if parts is None else set(parts)
+        return [folder for name, folder in self.parts(table).items() if wanted is None or name in wanted]
 
     def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
         """The rows of a table or of the named parts, read with the schema with which they were written."""
@@ -128,25 +135,30 @@ class OutputFolder:
     def unused_paths(self) -> list[str]:
         """Earlier manifests, replaced parts and abandoned writes, for a retention job to expire."""
         used = {folder for table in self for folder in self.folders(table)}
-        partly_used = {folder.rpartition("/")[0] for folder in used}
+        partly_used = {folder.rsplit("/", levels)[0] for folder in used for levels in range(1, folder.count("/"))}
 
         def below(folder: str) -> list[str]:
             return [f"{folder}/{name}" for name in Location(self.spark, folder).children()]
 
+        def unused(path: str) -> list[str]:
+            if path in partly_used:
+                return [found for child in below(path) for found in unused(child)]
+            return [] if path in used else [path]
+
         written = [path for parent in (*self, "versions") for path in below(f"{self.path}/{parent}")]
         earlier = [path for path in written if path.rpartition("/")[2] < f"{self.version:08d}"]
-        parts = [part for path in earlier for part in (below(path) if path in partly_used else [path])]
-        return [part for part in parts if part not in used]
+        return [found for path in earlier for found in unused(path)]
+
+    def _read_manifest(self) -> dict:
+        return json.loads(self._manifest(self.version).read_text()) if self.version else {"tables": {}, "notes": {}}
 
     def _manifest(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/versions/{version:08d}.json")
 
     def _write(self, change: Change, target: str) -> dict[str, str]:
         """Write one change below `target` and return its parts by name."""
-        path, options = f"{self.path}/{target}", change.options
+        change.write(f"{self.path}/{target}")
         if isinstance(change, ReplaceParts):
-            keyed = change.rows.withColumn(change.key, change.value)
-            keyed.write.save(path, change.format, partitionBy=change.key, **options)
-            return {name: f"{target}/{name}" for name in Location(self.spark, path).children()}
-        change.rows.write.save(path, change.format, **options)
+            names = Location(self.spark, f"{self.path}/{target}").matches("/".join(f"{n}=*" for n in change.levels))
+            return {name: f"{target}/{name}" for name in names}
         return {change.name if isinstance(change, Append) else target: target}

@@ -21,13 +21,14 @@ _CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+CSV_FORMAT = {"format": "csv", "options": _CSV}
 
 
 def csv_export(rows: DataFrame, columns: Iterable[str] = SHEET_FIELDS) -> Replace:
     """The columns as a CSV table with a header; times are cut to whole seconds."""
     kinds = dict(rows.dtypes)
     cells = {c: timestamp_text(F.col(c)) if kinds[c] == TIME else F.col(c).cast("string") for c in columns}
-    return Replace(rows.select(*(cell.alias(name) for name, cell in cells.items())), format="csv", options=_CSV)
+    return Replace(rows.select(*(cell.alias(name) for name, cell in cells.items())), **CSV_FORMAT)
 
 
 def read_csv_sheet(spark: SparkSession, path: str, table: str) -> DataFrame:

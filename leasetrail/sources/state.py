@@ -1,28 +1,54 @@
 """The stored Live and Lost state."""
 
-from collections.abc import Collection
+import re
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import asdict
 from datetime import datetime
+from functools import cached_property, partial
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasetrail.functions.times import week_start
 from leasetrail.operators.reconcile import State, state_of_sheets
-from leasetrail.schemas import LIVE_STATE, LOST_STATE, empty_table
-from leasetrail.sources.outputs import Append, Change, OutputFolder, Replace, ReplaceParts
-from leasetrail.sources.sheet_csv import csv_export
+from leasetrail.schemas import LIVE_STATE, LOSS_FIELDS, LOST_STATE, SHEET_FIELDS, empty_table
+from leasetrail.session import in_parallel, materialize, shuffle_partitions
+from leasetrail.sources import buckets
+from leasetrail.sources.bucketed_tables import ReplaceBucketedParts, read_bucketed
+from leasetrail.sources.exports import Exports, export_location, export_table
+from leasetrail.sources.files import Location
+from leasetrail.sources.outputs import Append, Change, OutputFolder, Replace
+from leasetrail.sources.sheet_csv import CSV_FORMAT, csv_export
 from leasetrail.sources.tables import Tables
 
+_REQUIRED_COLUMNS = {"live": SHEET_FIELDS, "lost": SHEET_FIELDS | LOSS_FIELDS}
+_WEEK_OF_LOSS = "coalesce(string(trunc(to_date(lost_date), 'week')), 'unknown')"
+
+# The only part of a Lost without rows: a file that gives readers its columns.
+_EMPTY = "schema"
+
 
 class OutdatedRun(RuntimeError):
     """A run is older than the state, so merging it would lose listings before they were first seen."""
 
 
+class ForeignState(RuntimeError):
+    """A folder holds a Live or a Lost that is not in this library's form. Nothing is ever written there."""
+
+
+class DamagedState(RuntimeError):
+    """A state folder's manifest or files are missing or unreadable; `state_recovery` restores it."""
+
+
 class StateFolder(OutputFolder):
-    """An output folder whose `live` and `lost` tables always describe the same run.
+    """An output folder whose `live`, `lost` and `live_csv` always describe the same run.
 
     Until it has a state of its own, it has that of the sheets in `start`, or else an empty one. Lost only grows, so it
-    is kept in one part per week of loss, and a run rewrites just the weeks that gain or lose a listing.
+    is partitioned by week of loss and url bucket, and a run rewrites just the partitions that gain or lose a listing.
+    A Lost that is partitioned otherwise is read whole, and converted by the next run.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None, start: Tables | None = None):
@@ -39,35 +65,139 @@ class StateFolder(OutputFolder):
     def is_pending(self, run_ts: datetime) -> bool:
         return self.last_run is None or run_ts > self.last_run
 
-    def load(self, weeks: Collection[str] | None = None) -> State:
-        """The current state. With `weeks`, a stored Lost is cut down to those parts."""
+    def load(self, parts: Collection[str] | None = None) -> State:
+        """The current state. With `parts`, a stored Lost is cut down to those."""
         if "live" in self:
-            return State(self.read("live"), self.read("lost", weeks)).conformed()
+            return State(self.read("live"), self.read("lost", parts)).conformed()
+        return self._first_state
+
+    def preload(self) -> None:
+        """Where the state is still that of the sheets, clean them once for a job that reads it several times."""
+        if "live" not in self and self._start:
+            self._first_state = State(*in_parallel(self.spark, [partial(materialize, t) for t in self._first_state]))
+
+    def verify(self) -> None:
+        """Read every stored cell, and raise `DamagedState` if a file is missing or cannot be read."""
+        for table in _REQUIRED_COLUMNS:
+            if missing := [folder for folder in self.folders(table) if not Location(self.spark, folder).children()]:
+                raise DamagedState(f"The files of {missing[0]} are missing.")
+            try:
+                self.read(table).write.format("noop").mode("append").save()
+            except (Py4JJavaError, PySparkException) as failure:
+                if "FAILED_READ_FILE" not in str(failure):
+                    raise
+                raise DamagedState(f"A file of {self.path}/{table} cannot be read.") from failure
+
+    @contextmanager
+    def lost_among(self, urls: DataFrame) -> Iterator[DataFrame]:
+        """The `url`, `week` and `bucket` of those urls that the stored Lost holds.
+
+        Lost's own files serve as this index. They are bucketed by url, so the history is never shuffled.
+        """
+        parts = {name: str(Location(self.spark, folder)) for name, folder in self.parts("lost").items()}
+        with read_bucketed(self.spark, parts, "url", buckets.bucket_count(self)) as index:
+            yield index.join(urls.select("url"), "url", "left_semi")
+
+    def parts_touched(self, urls: DataFrame, losses: DataFrame) -> list[str] | None:
+        """The parts of Lost that hold any of `urls` or gain any of `losses`; None if it must be written whole."""
+        layout = self._lost_layout()
+        if not self._is_bucketed():
+            return None
+        gaining = losses.selectExpr(*(f"string({value}) AS {level}" for level, value in layout.items()))
+        with self.lost_among(urls) as losing:
+            return buckets.parts_of(losing.select(*layout).union(gaining), {level: level for level in layout})
+
+    def stage_state(
+        self, state: State, run_ts: datetime | None, parts: Collection[str] | None = None, **others: Change
+    ) -> None:
+        """Stage the state after the run `run_ts`, with other tables that belong to it. `parts` is as in `load`."""
+        writes = [partial(self._stage_live, state.live), partial(self._stage_lost, state.lost, parts)]
+        in_parallel(self.spark, [*writes, partial(self.stage, others)])
+        self.stage({}, **({"last_run": str(run_ts)} if run_ts else {}))
+
+    def stage_live(self, live: DataFrame, **others: Change) -> None:
+        """Stage other cells for the same live urls. Lost and the last run stay as they are."""
+        parts = [] if "live" in self else None
+        self.stage_state(State(live.select(*LIVE_STATE), self.load(parts).lost), self.last_run, parts, **others)
+
+    def keep_exports(self, exports: Exports | None) -> None:
+        """From now on keep copies at these paths, whichever job changes the state. Completes a stopped export."""
+        paths = exports and {table: str(path) for table, path in asdict(exports).items()}
+        if paths and paths != self.notes.get("exports"):
+            for path in paths.values():
+                export_location(self, path)
+            self.publish(exports=paths)
+        else:
+            self._export()
+
+    def publish(self, changes: Mapping[str, Change] | None = None, **notes: Any) -> None:
+        super().publish(changes, **notes)
+        self._export()
+
+    def _read_manifest(self) -> dict:
+        """The latest manifest, after making sure that the folder holds a whole state in this form, or none."""
+        folder = Location(self.spark, self.path)
+        written = [name for table in _REQUIRED_COLUMNS for name in (folder / table).children()]
+        if folder.matches("{live,lost}.*") or not all(re.fullmatch(r"\d{8}-\w{8}", name) for name in written):
+            raise ForeignState(f"{self.path} holds a Live or Lost that something else wrote; name another folder.")
+        try:
+            manifest = super()._read_manifest()
+            stored = {table: entry["columns"] for table, entry in manifest["tables"].items()}
+        except (ValueError, LookupError, TypeError, Py4JJavaError) as failure:
+            raise DamagedState(f"The latest manifest in {self.path}/versions cannot be read.") from failure
+        if stored.keys() & _REQUIRED_COLUMNS.keys():
+            if not all(columns.items() <= stored.get(t, {}).items() for t, columns in _REQUIRED_COLUMNS.items()):
+                raise ForeignState(f"Live and Lost in {self.path} lack columns of the sheets; name another folder.")
+        elif any(int(name[:8]) > self.version + 1 for name in written):
+            raise DamagedState(f"{self.path} holds a state whose manifests are missing.")
+        return manifest
+
+    @cached_property
+    def _first_state(self) -> State:
         if self._start is None:
             return State(empty_table(self.spark, LIVE_STATE), empty_table(self.spark, LOST_STATE))
         return state_of_sheets(*self._start.read_sheets())
 
-    def weeks_of(self, losses: DataFrame) -> list[str]:
-        """The parts of the stored Lost to which rows with these `lost_date`s belong."""
-        return [f"week={week}" for (week,) in losses.select(_week()).distinct().collect()] if "lost" in self else []
-
-    def stage_state(
-        self, state: State, run_ts: datetime | None, weeks: Collection[str] | None = None, **others: Change
-    ) -> None:
-        """Stage the state after the run `run_ts`, with other tables that belong to it. `weeks` is as in `load`."""
-        if weeks is None:
-            weeks = self.parts("lost") if "lost" in self else ()
-        lost = state.lost.withColumn("week", _week()).hint("rebalance", "week").drop("week")
-        tables = {"live": Replace(state.live), "lost": ReplaceParts(lost, "week", _week(), replacing=weeks), **others}
-        self.stage(tables, **({"last_run": str(run_ts)} if run_ts else {}))
+    def _lost_layout(self) -> buckets.Layout:
+        return {"week": _WEEK_OF_LOSS, **buckets.by_bucket(self, "url")}
+
+    def _is_bucketed(self) -> bool:
+        return buckets.has_layout(self, "lost", self._lost_layout()) and _EMPTY not in self.parts("lost")
+
+    def _stage_live(self, live: DataFrame) -> None:
+        """An empty Live leaves the previous CSV in place."""
+        self.stage({"live": Replace(live)})
+        if not (stored := self.read("live")).isEmpty():
+            self.stage({"live_csv": csv_export(stored)})
+
+    def _stage_lost(self, lost: DataFrame, parts: Collection[str] | None) -> None:
+        if parts is None:
+            parts = self.parts("lost") if "lost" in self else ()
+        elif not parts:
+            return
+        layout = self._lost_layout()
+        levels = {level: F.expr(value) for level, value in layout.items()}
+        rows = lost.repartition(shuffle_partitions(self.spark), *levels.values())
+        self.stage({"lost": ReplaceBucketedParts(rows, levels, "url", buckets.bucket_count(self), replacing=parts)})
+        buckets.note_layout(self, "lost", layout)
         if not self.parts("lost"):
-            self.stage({"lost": Append(empty_table(self.spark, LOST_STATE), "schema")})
+            self.stage({"lost": Append(empty_table(self.spark, LOST_STATE), _EMPTY)})
+
+    def _export(self) -> None:
+        def export(table: str, path: str) -> None:
+            layout = self._lost_layout() if table == "lost" and self._is_bucketed() else {}
+            export_table(self, table, path, layout, **(CSV_FORMAT if table == "live_csv" else {}))
+
+        wanted = self.notes.get("exports", {})
+        in_parallel(self.spark, [partial(export, table, path) for table, path in wanted.items() if table in self])
 
-    def publish_with_export(self) -> None:
-        """Publish the staged state together with its Live as `live_csv`, unless that is empty."""
-        live = self.read("live")
-        self.publish({} if live.isEmpty() else {"live_csv": csv_export(live)})
 
+class RebuiltStateFolder(StateFolder):
+    """A state folder whose next version starts from nothing but its export paths. Earlier versions stay on disk."""
 
-def _week() -> Column:
-    return F.coalesce(week_start("lost_date").cast("string"), F.lit("unknown"))
+    def _read_manifest(self) -> dict:
+        try:
+            notes = super()._read_manifest()["notes"]
+        except DamagedState:
+            notes = {}
+        return {"tables": {}, "notes": {name: notes[name] for name in ("exports", "buckets") if name in notes}}

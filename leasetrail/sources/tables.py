@@ -66,6 +66,8 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         if folder := self.maintained(name):
             stored = folder.read(name.removesuffix("_listings"))
+            if missing := [column for column in TABLES[name] if column not in ("row_no", *stored.columns)]:
+                raise SchemaMismatch(f"{folder.path} cannot take the place of {name}: it lacks {', '.join(missing)}.")
             # A state has one row per url and no order, so any number that tells its rows apart will do.
             return stored.select(*(F.xxhash64("url").alias(c) if c == "row_no" else c for c in TABLES[name]))
         return self.spark.read.schema(ddl(TABLES[name])).parquet(self.path(name))

@@ -64,7 +64,10 @@ def trips(body: str | None) -> dict:
         return no_trips("NO_ROUTE", "No Route")
     if not all(map(is_sound, options)):
         return no_trips("ERROR")
+    return best_of(options)
 
+
+def best_of(options: list[dict]) -> dict:
     rides = [
         (position, route_of(leg), leg)
         for position, option in enumerate(options)
@@ -138,7 +141,7 @@ def replay(tables: dict) -> list[tuple[dict, dict, dict]]:
     return steps
 
 
-def _listed(steps: list[tuple[dict, dict, dict]]) -> list[dict]:
+def listed(steps: list[tuple[dict, dict, dict]]) -> list[dict]:
     return [
         {"state": state, **pick(row, *SHEET_FIELDS, *LOSS_FIELDS)}
         for step in steps
@@ -148,11 +151,11 @@ def _listed(steps: list[tuple[dict, dict, dict]]) -> list[dict]:
 
 
 def incremental_run(tables: dict) -> list[dict]:
-    return _listed(replay(tables)[:1])
+    return listed(replay(tables)[:1])
 
 
 def catch_up_runs(tables: dict) -> list[dict]:
-    return _listed(replay(tables)[-1:])
+    return listed(replay(tables)[-1:])
 
 
 def first_run_bootstrap(tables: dict) -> list[dict]:

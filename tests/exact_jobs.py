@@ -2,11 +2,12 @@
 
 from leasetrail.catalog import jobs
 from leasetrail.definitions import has_definition
-from tests.brute_force import pages, places, runs, upkeep
+from tests.brute_force import mending, pages, places, runs, upkeep
 from tests.support import read_tables, run_definition
 
 JOBS = jobs()
-BRUTE_FORCE = {name: vars(kind)[name] for kind in (pages, places, runs, upkeep) for name in JOBS if name in vars(kind)}
+_KINDS = mending, pages, places, runs, upkeep
+BRUTE_FORCE = {name: vars(kind)[name] for kind in _KINDS for name in JOBS if name in vars(kind)}
 EXACT_JOBS = [name for name in JOBS if name in BRUTE_FORCE or has_definition(name)]
 
 

@@ -1,5 +1,6 @@
 """Building small input tables and comparing results."""
 
+import json
 import math
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
@@ -67,6 +68,29 @@ def crawl(folder: Path, runs: list[str], broken: tuple[int, ...] = (), **other_t
     )
 
 
+def hit(number: int, address: str) -> dict:
+    """A geocoder answer that locates the address."""
+    return {"lookup_id": number, "address": address, "http_status": 200, "body": '[{"lat": "1", "lon": "2"}]'}
+
+
+def plan(number: int, listing: str, run_ts: datetime) -> dict:
+    """A planner answer with one bus trip of 25 minutes."""
+    body = json.dumps({"data": {"plan": {"itineraries": [{"duration": 1500, "legs": [{"mode": "BUS"}]}]}}})
+    return {"plan_id": number, "url": listing, "run_ts": run_ts, "dest_code": "main", "body": body}
+
+
+def plain_rows(*paths: str | Path) -> list[dict]:
+    """The rows of Parquet files or folders, as a reader gets them who knows nothing of this library."""
+    return [row for path in paths for row in pq.read_table(path, partitioning=None).to_pylist()]
+
+
+def damage(*folders: str | Path) -> None:
+    """Make every data file in the folders unreadable, which also shows whether anything reads them."""
+    for folder in folders:
+        for path in (*Path(folder).rglob("*.parquet"), *Path(folder).rglob("*.json")):
+            path.write_text("deliberately corrupted for the test")
+
+
 def deliver(folder: Path, name: str, rows: Iterable[Mapping]) -> None:
     """Add a file to a table that is a folder, as the crawler does for the streams."""
     inbox = folder / f"{name}.parquet"

@@ -7,12 +7,13 @@ from pyspark.errors import PySparkException
 from leasetrail.plans.crawl_run import IncompleteSnapshot, apply_run, catch_up_runs, incremental_run, run_summary
 from leasetrail.plans.state import live_csv_export, lost_csv_export, state_reconcile
 from leasetrail.schemas import LIVE_STATE, LOST_STATE
+from leasetrail.sources.buckets import BUCKETS_SETTING
 from leasetrail.sources.files import Location
 from leasetrail.sources.state import OutdatedRun, StateFolder
 from leasetrail.sources.tables import Inputs, MissingTable
 from tests.awkward_tables import CAPTURED_RUNS
 from tests.exact_jobs import expected_rows
-from tests.support import assert_same_rows, crawl, day, records, url, write_tables
+from tests.support import assert_same_rows, crawl, day, frame, plain_rows, records, url, write_tables
 
 
 def lifetimes(state) -> dict[str, tuple]:
@@ -59,7 +60,8 @@ def test_only_the_weeks_of_lost_that_change_are_rewritten(spark, tmp_path):
     for run in (0, 1):
         before = apply_run(spark, data, state, day(run), sheets_dir=data).parts("lost")
     folder = apply_run(spark, data, state, day(2))
-    assert {week for week, _ in before.items() & folder.parts("lost").items()} == {"week=2024-12-02", "week=unknown"}
+    kept = {name.split("/")[0] for name, _ in before.items() & folder.parts("lost").items()}
+    assert kept >= {"week=2024-12-02", "week=unknown"} and "week=2024-12-23" not in kept
     unused = tuple(folder.unused_paths())
     assert all(path.startswith(unused) != (path in folder.folders("lost")) for path in before.values())
     lost = {row.url[-1]: row.lost_date for row in folder.read("lost").collect()}
@@ -67,6 +69,28 @@ def test_only_the_weeks_of_lost_that_change_are_rewritten(spark, tmp_path):
     assert [row.lost_history_count for row in sorted(folder.read("summary").collect())] == [5, 6, 5]
 
 
+def test_one_returning_url_is_found_without_shuffling_lost_and_rewrites_one_bucket(spark, tmp_path, configured):
+    sheet = [{"row_no": n, "url": url(name), "lost_date": day(-20)} for n, name in enumerate(["X", *range(99)])]
+    data, state = crawl(tmp_path, ["A", "AX", "A"], lost_listings=sheet), tmp_path / "it's 100% state"
+    folder = apply_run(spark, data, state, day(0), sheets_dir=data)
+    before = folder.parts("lost")
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with folder.lost_among(frame(spark, url=[url("X"), url("A")])) as found:
+            ((_, week, bucket),) = found.collect()
+            plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        after = apply_run(spark, data, state, day(1)).parts("lost")
+    history, active = plan.split("Exchange")
+    assert "Bucketed: true" in history and "FileScan" not in active
+    (changed,) = dict(after.items() ^ before.items())
+    assert changed == f"week={week}/bucket={bucket}" and len(before) > 1
+    assert len(plain_rows(after[changed])) == len(plain_rows(before[changed])) - 1 < 50
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("leasetrail")]
+
+    with configured({BUCKETS_SETTING: "3"}):
+        folder = apply_run(spark, data, state, day(2))
+    assert (len(folder.parts("lost")), folder.read("lost").count()) == (3 + 1, 100)
+
+
 def test_an_empty_snapshot_loses_everything_and_is_not_exported(spark, tmp_path):
     data = crawl(tmp_path, [""], live_listings=[{"row_no": 1, "url": url("A")}])
     assert lifetimes(incremental_run(spark, data, tmp_path / "state")) == {"A": (None, None, day(0))}

@@ -1,25 +1,14 @@
 """A crawler that answers only the queues ends up with real commutes. The site and all answers are made up."""
 
-import json
-
 from leasetrail.plans.crawl_run import apply_run, catch_up_runs
 from leasetrail.plans.requests import commute_backfill, detail_fetch_queue, new_listing_requests
 from leasetrail.schemas import TRANSIT_CELLS
 from leasetrail.sources.state import StateFolder
-from tests.support import crawl, day, url, write_tables
+from tests.support import crawl, day, hit, plan, url, write_tables
 
 DESTINATIONS = [{"dest_code": "main", "lat": 43.0, "lon": -79.0}]
 
 
-def hit(number: int, address: str) -> dict:
-    return {"lookup_id": number, "address": address, "http_status": 200, "body": '[{"lat": "1", "lon": "2"}]'}
-
-
-def plan(number: int, listing: str, run_ts) -> dict:
-    body = json.dumps({"data": {"plan": {"itineraries": [{"duration": 1500, "legs": [{"mode": "BUS"}]}]}}})
-    return {"plan_id": number, "url": listing, "run_ts": run_ts, "dest_code": "main", "body": body}
-
-
 def test_the_queues_serve_the_pending_run_until_its_listings_have_commutes(spark, tmp_path):
     data, state = crawl(tmp_path, ["AB", "BC"], destinations=DESTINATIONS), tmp_path / "state"
     catch_up_runs(spark, data, state)
