@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from leasetrail.functions.binding import with_bound_column
-from leasetrail.functions.times import timestamp
+from leasetrail.functions.times import timestamp, timestamps
 from leasetrail.toolkit import bitsets
 from leasetrail.toolkit.keyed import attach, latest
 
@@ -107,6 +107,23 @@ def latest_spells(seen: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def with_latest_spell(rows: DataFrame, finished: Sequence[datetime]) -> DataFrame:
+    """Add `first_seen`, `lost_date` and `state` of the latest spell that the runs in the array `sighted` make up.
+
+    `finished` is the ordered crawl calendar. All three are null if no finished run is among the sighted ones.
+    """
+    calendar = timestamps(finished)
+
+    def number_of_latest(runs: Column) -> Column:
+        return F.array_position(calendar, F.array_max(runs)).cast("int")
+
+    last = F.col("_last_run")
+    last_missed = F.zeroifnull(number_of_latest(F.array_except(F.slice(calendar, 1, last), "sighted")))
+    spell = {"first_seen": F.when(last.isNotNull(), F.get(calendar, last_missed)), "lost_date": F.get(calendar, last)}
+    dated = rows.withColumn("_last_run", number_of_latest(F.array_intersect(calendar, "sighted"))).withColumns(spell)
+    return dated.withColumn("state", F.when(last.isNotNull(), spell_state())).drop("_last_run")
+
+
 def with_first_sighting(spans: DataFrame, sightings: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add the given fields of the counted sighting with which each spell began."""
     # The time comes first because urls share a long prefix, which makes them slow to sort by.

@@ -5,19 +5,21 @@ gives the same result for any order of arrival, and resumes from the checkpoint
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasetrail.functions.times import epoch_seconds, seconds_between, timestamp
+from leasetrail.functions.times import epoch_seconds, seconds_between
 from leasetrail.functions.web import succeeded
 from leasetrail.operators import extraction
+from leasetrail.session import materialize
 from leasetrail.settings import MAIN_DESTINATION
+from leasetrail.sources.buckets import by_bucket, by_day, parts_of, stage_merge, upserted
 from leasetrail.sources.outputs import OutputFolder
 from leasetrail.sources.tables import DataDir, Tables
-from leasetrail.streaming.feeds import deduplicate, for_each_batch, read_feed
-from leasetrail.streaming.upserts import UpsertTable
-from leasetrail.toolkit.keyed import stack
+from leasetrail.streaming.feeds import deduplicate, for_each_batch, merge_each_batch, read_feed
+from leasetrail.toolkit.keyed import latest, stack
 
 HEALTH_WINDOW = "10 minutes"
 PLAN_FOLLOWS_WITHIN = timedelta(hours=1)
@@ -35,7 +37,11 @@ def stream_listing_upsert(spark: SparkSession, data_dir: DataDir, out_dir: str |
     tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
     fetched = extraction.fetches(read_feed(tables, "detail_pages", [*_FETCH, "run_ts", "url", "html"], out))
     records = extraction.listing_records(extraction.parse_pages(fetched))
-    return UpsertTable(out, "listings", ["url"], version="fetch_id").follow(records, "append")
+
+    def merge(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+        return latest(_together(stored, batch), ["url"], "fetch_id")
+
+    return merge_each_batch(records, out, "listings", by_bucket(out, "url"), merge)
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
@@ -53,34 +59,43 @@ def stream_fetch_health(spark: SparkSession, data_dir: DataDir, out_dir: str | N
         .groupBy(F.window("fetched_ts", HEALTH_WINDOW)["start"].alias("window_start"))
         .agg(F.count("*").alias("fetch_count"), *(F.count_if(outcomes[name]).alias(name) for name in outcomes))
     )
-    return UpsertTable(out, "fetch_health", ["window_start"]).follow(windows, "update")
+    merge = partial(upserted, keys=["window_start"])
+    return merge_each_batch(windows, out, "fetch_health", by_day("window_start"), merge, "update")
 
 
 def stream_listing_plan_join(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Pair each fetched listing page with the main-destination plans that follow within an hour; null if none does.
 
     A stream-to-stream outer join would have to declare by a watermark that no plan can come any more. Instead both
-    sides are kept in `requests`, and each batch is joined with the stored ones of about its own time. `page_plans`
+    sides are kept by day in `requests`, and each batch is joined with the stored ones of its own days. `page_plans`
     records a fetch as unmatched at once, and a pair that turns up at any later time takes that row back.
     """
     tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
     pages = extraction.fetches(read_feed(tables, "detail_pages", [*_FETCH, "url"], out)).where("ok")
     plans = read_feed(tables, "plan_responses", ["plan_id", "url", "dest_code", "fetched_ts"], out)
     arrivals = stack(pages, plans.where(F.col("dest_code") == MAIN_DESTINATION)).select(*_PAIR, "fetched_ts", "url")
-    requests, pairs = UpsertTable(out, "requests", [*_PAIR, "fetched_ts"]), UpsertTable(out, "page_plans", _PAIR)
-
-    def match(batch: DataFrame, batch_id: int) -> None:
-        fresh, moment = batch.distinct(), F.col("fetched_ts")
-        requests.upsert(fresh)
-        earliest, latest = map(timestamp, batch.agg(F.min(moment), F.max(moment)).first())
-        known = requests.read().where(moment.between(earliest - PLAN_FOLLOWS_WITHIN, latest + PLAN_FOLLOWS_WITHIN))
-        of_new_pages = _pair(fresh, known, "left").withColumn("_hidden", F.lit(False))
-        # Each pair with a new plan comes twice: as itself, and without its plan to take back the unmatched row.
-        of_new_plans = _pair(known, fresh, "inner").withColumn("_hidden", F.explode(F.lit([False, True])))
-        pairs.upsert(of_new_pages.union(of_new_plans.withColumn("plan_id", F.expr("IF(_hidden, NULL, plan_id)"))))
+
+    def match(batch: DataFrame) -> None:
+        fresh, moment, days = materialize(batch.distinct()), F.col("fetched_ts"), by_day("fetched_ts")
+        stage_merge(out, "requests", fresh, days, lambda stored, rows: _together(stored, rows).distinct())
+        reach = F.explode(F.array(moment - PLAN_FOLLOWS_WITHIN, moment + PLAN_FOLLOWS_WITHIN))
+        known = out.read("requests", parts_of(fresh.select(reach.alias("fetched_ts")), days))
+        pairs = _pair(fresh, known, "left").union(_pair(known, fresh, "inner"))
+        stage_merge(out, "page_plans", pairs, by_bucket(out, "url"), _merge_pairs)
 
     for_each_batch(arrivals, out, match)
-    return pairs.read()
+    return out.read("page_plans")
+
+
+def _together(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    return batch if stored is None else batch.unionByName(stored)
+
+
+def _merge_pairs(stored: DataFrame | None, pairs: DataFrame) -> DataFrame:
+    """All pairs once, without the unmatched row of any fetch that now has a plan."""
+    matched = pairs.where(F.isnotnull("plan_id")).select(F.col("fetch_id").alias("matched_id")).distinct()
+    is_taken_back = (F.col("fetch_id") == F.col("matched_id")) & F.isnull("plan_id")
+    return _together(stored and stored.join(matched, is_taken_back, "left_anti"), pairs).distinct()
 
 
 def _pair(with_pages: DataFrame, with_plans: DataFrame, how: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from leasetrail.schemas import TABLES, ddl, empty_table
+from leasetrail.sources.buckets import Layout, Merge, stage_merge
 from leasetrail.sources.files import Location
 from leasetrail.sources.outputs import Append, OutputFolder
 from leasetrail.sources.tables import Tables
@@ -55,17 +56,30 @@ def deduplicate(stream: DataFrame) -> DataFrame:
 
 
 def for_each_batch(
-    stream: DataFrame, out: OutputFolder, store: Callable[[DataFrame, int], None], mode: str = "append"
+    stream: DataFrame, out: OutputFolder, stage: Callable[[DataFrame], object], mode: str = "append"
 ) -> None:
-    """Hand each new batch to `store`, which publishes to `out`. After a stop the last batch may come again.
+    """Hand each new batch to `stage`, and publish what that staged in `out`. After a stop a batch may come again.
 
-    As long as nothing has ever arrived, `store` gets one empty batch, so that readers find its tables.
+    As long as nothing has ever arrived, `stage` gets one empty batch, so that readers find its tables.
     """
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        stage(batch)
+        out.publish()
+
     _catch_up(stream.writeStream.outputMode(mode).foreachBatch(store), out)
     if not out.version:
         store(empty_table(out.spark, dict(stream.dtypes)), -1)
 
 
+def merge_each_batch(
+    stream: DataFrame, out: OutputFolder, table: str, layout: Layout, merge: Merge, mode: str = "append"
+) -> DataFrame:
+    """Merge each new batch into the partitions of `table` that it touches, and return the table."""
+    for_each_batch(stream, out, lambda batch: stage_merge(out, table, batch, layout, merge), mode)
+    return out.read(table)
+
+
 def append_to_files(stream: DataFrame, out: OutputFolder, name: str) -> DataFrame:
     """Append the stream's new rows exactly once to the Parquet folder `name`, and return all that it holds."""
     path = f"{out.path}/{name}"

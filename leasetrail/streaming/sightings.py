@@ -15,10 +15,10 @@ from leasetrail.functions.times import day_number, timestamp
 from leasetrail.operators import history
 from leasetrail.schemas import MONEY
 from leasetrail.session import materialize
-from leasetrail.sources.outputs import Append, OutputFolder, Replace
-from leasetrail.sources.tables import DataDir, Tables
-from leasetrail.streaming.feeds import append_to_files, deduplicate, for_each_batch, read_feed
-from leasetrail.streaming.upserts import MAX_PARTS, UpsertTable
+from leasetrail.sources.buckets import by_bucket, stage_merge, stage_parts, upserted
+from leasetrail.sources.outputs import OutputFolder, Replace
+from leasetrail.sources.tables import DataDir, SchemaMismatch, Tables
+from leasetrail.streaming.feeds import append_to_files, deduplicate, for_each_batch, merge_each_batch, read_feed
 from leasetrail.toolkit import bitsets
 from leasetrail.toolkit.keyed import stack
 
@@ -29,29 +29,37 @@ SUPPLY_WINDOW_DAYS = 7
 def stream_snapshot_reconcile(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Keep Live and Lost, as the one table `listings`, up to date as sightings arrive; only finished runs count.
 
-    The table remembers in which runs each url was sighted, and a batch rewrites the rows of its own urls only. So a
-    late sighting undoes a loss. When runs have finished since the last start, just the urls that were live or sighted
-    since the first of them are judged again.
+    `sighted_runs` remembers in which runs each url was seen, finished or not, so a late sighting undoes a loss. Both
+    tables are bucketed by url, and a batch reads and rewrites the buckets of its own urls only. When runs have finished
+    since the last start, just the urls that were live or sighted since the first of them are judged again.
     """
     tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
-    runs = materialize(history.finished_runs(tables.read("crawl_runs")))
-    calendar = sorted(str(run.run_ts) for run in runs.collect())
-    listings = UpsertTable(out, "listings", ["url"])
-
-    def merge(sightings: DataFrame, batch_id: int | None = None) -> None:
-        seen = sightings.where(F.col("url").isNotNull())
-        if "listings" in out:
-            seen = seen.union(listings.stored(seen.select("url").distinct()).select("url", F.explode("_sighted")))
-        spells = history.latest_spells(seen.join(runs, "run_ts", "left"), ["url"])
-        rows = spells.select("url", "state", "first_seen", "lost_date", F.col("sighted").alias("_sighted"))
-        listings.upsert(rows.withColumn("_hidden", F.isnull("state")), finished_runs=calendar)
+    if "listings" in out and "sighted_runs" not in out:
+        raise SchemaMismatch(f"{out.path} holds a table listings that this job cannot go on from; name a new folder.")
+    finished = sorted(run.run_ts for run in tables.read("crawl_runs").where("finished_ts IS NOT NULL").collect())
+    calendar, layout = list(map(str, finished)), by_bucket(out, "url")
+
+    def merge(stored: DataFrame | None, sightings: DataFrame) -> DataFrame:
+        seen = sightings.groupBy("url").agg(F.collect_set("run_ts").alias("sighted"))
+        if stored is not None:
+            runs = F.array_union(*(F.coalesce(name, F.array()) for name in ("earlier", "sighted")))
+            earlier = stored.select("url", F.col("sighted").alias("earlier"))
+            seen = seen.join(earlier, "url", "full").select("url", runs.alias("sighted"))
+        return history.with_latest_spell(seen, finished)
+
+    def stage(sightings: DataFrame) -> None:
+        parts = stage_merge(out, "sighted_runs", sightings.where(F.col("url").isNotNull()), layout, merge)
+        counted = out.read("sighted_runs", parts).where(F.col("state").isNotNull())
+        stage_parts(out, "listings", counted.select("url", "state", "first_seen", "lost_date"), layout, parts)
+        out.stage({}, finished_runs=calendar)
 
     if changed := set(calendar).symmetric_difference(out.notes.get("finished_runs", calendar)):
         since = timestamp(datetime.fromisoformat(min(changed)))
-        is_open = F.isnull("lost_date") | (F.greatest("lost_date", F.array_max("_sighted")) >= since)
-        merge(out.read("listings").where(is_open).select("url", F.array_max("_sighted").alias("run_ts")))
-    for_each_batch(read_feed(tables, "sightings", ["url", "run_ts"], out), out, merge)
-    return listings.read()
+        is_open = F.isnull("lost_date") | (F.greatest("lost_date", F.array_max("sighted")) >= since)
+        stage(out.read("sighted_runs").where(is_open).select("url", F.array_max("sighted").alias("run_ts")))
+        out.publish()
+    for_each_batch(read_feed(tables, "sightings", ["url", "run_ts"], out), out, stage)
+    return out.read("listings")
 
 
 def stream_new_listings(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
@@ -88,42 +96,46 @@ def stream_price_drops(spark: SparkSession, data_dir: DataDir, out_dir: str | No
             current.alias("current_rent"),
             (peak - current).cast(MONEY).alias("drop_amount"),
             F.col("newest.run_ts").alias("last_seen"),
-            (current > peak * PRICE_DROP_LEVEL).alias("_hidden"),
         )
     )
-    return UpsertTable(out, "price_watch", ["url"]).follow(watch, "update")
+
+    def merge(stored: DataFrame | None, updates: DataFrame) -> DataFrame:
+        return upserted(stored, updates, ["url"]).where(F.col("current_rent") <= peak * PRICE_DROP_LEVEL)
+
+    return merge_each_batch(watch, out, "price_watch", by_bucket(out, "url"), merge, "update")
 
 
 def stream_weekly_supply(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Keep `weekly_supply`: the exact number of distinct listings per neighbourhood in every seven-day window.
 
-    `counted` holds as bitmaps the windows in which each url has been counted. A batch adds to the counts only what
-    those lack, and both tables are published together, so a batch that comes twice adds nothing.
+    `counted` holds as bitmaps the windows in which each url has been counted, partitioned by period and url bucket. A
+    batch adds to the counts only what those lack, and both tables are published together, so a batch that comes twice
+    adds nothing.
     """
     out = OutputFolder(spark, out_dir)
     feed = read_feed(Tables(spark, data_dir), "sightings", ["neighbourhood", "url", "run_ts"], out)
-    for_each_batch(feed, out, lambda sightings, batch_id: _add_supply(out, sightings))
+    for_each_batch(feed, out, lambda sightings: _stage_supply(out, sightings))
     return out.read("weekly_supply")
 
 
-def _add_supply(out: OutputFolder, sightings: DataFrame) -> None:
-    member, day, part = ["neighbourhood", "url", "word"], day_number("run_ts"), f"after version {out.version}"
+def _stage_supply(out: OutputFolder, sightings: DataFrame) -> None:
+    member, day = ["neighbourhood", "url", "word"], day_number("run_ts")
+
+    def merge(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+        return batch if stored is None else stack(batch, stored).groupBy(*member).agg(F.bit_or("bits").alias("bits"))
+
     windows = sightings.withColumn("window", F.explode(F.sequence(day - (SUPPLY_WINDOW_DAYS - 1), day)))
-    fresh = bitsets.pack(windows.where(F.col("url").isNotNull()), ["neighbourhood", "url"], "window")
-    if "counted" in out:
-        oldest_word = sightings.agg(bitsets.word_of(F.min(day) - SUPPLY_WINDOW_DAYS)).scalar()
-        both = stack(fresh, out.read("counted").where(F.col("word") >= oldest_word).withColumnRenamed("bits", "known"))
+    packed = bitsets.pack(windows.where(F.col("url").isNotNull()), ["neighbourhood", "url"], "window")
+    published = OutputFolder(out.spark, out.path)
+    parts = stage_merge(out, "counted", packed, {"period": "word", **by_bucket(out, "url")}, merge)
+    fresh = out.read("counted", parts)
+    if "counted" in published:
+        both = stack(fresh, published.read("counted", parts).withColumnRenamed("bits", "known"))
         unknown = F.bit_or("bits").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("known"))))
         fresh = both.groupBy(*member).agg(unknown.alias("bits")).where(F.col("bits") != 0)
-    out.stage({"counted": Append(fresh, part)})
 
     starts = F.transform(bitsets.unpack(F.col("word"), F.col("bits")), F.date_from_unix_date)
-    added = out.read("counted", [part]).select(
-        F.explode(starts).alias("window_start"), "neighbourhood", F.lit(1).alias("listing_count")
-    )
+    added = fresh.select(F.explode(starts).alias("window_start"), "neighbourhood", F.lit(1).alias("listing_count"))
     counts = stack(added, out.read("weekly_supply")) if "weekly_supply" in out else added
     counts = counts.groupBy("window_start", "neighbourhood").agg(F.sum("listing_count").alias("listing_count"))
-    out.publish({"weekly_supply": Replace(counts)})
-
-    if len(out.folders("counted")) > MAX_PARTS:
-        out.save("counted", out.read("counted").groupBy(*member).agg(F.bit_or("bits").alias("bits")))
+    out.stage({"weekly_supply": Replace(counts)})

@@ -5,10 +5,9 @@ from pyspark.errors import StreamingQueryException
 
 from leasetrail.sources.outputs import OutputFolder
 from leasetrail.streaming.captures import stream_listing_plan_join
-from leasetrail.streaming.sightings import stream_price_drops, stream_snapshot_reconcile, stream_weekly_supply
-from leasetrail.streaming.upserts import UpsertTable
+from leasetrail.streaming.sightings import stream_price_drops, stream_snapshot_reconcile
 from tests.exact_jobs import JOBS, expected_rows
-from tests.support import assert_same_rows, day, deliver, frame, read_tables, records, url, write_tables
+from tests.support import assert_same_rows, damage, day, deliver, plain_rows, read_tables, records, url, write_tables
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 WITH_FILE_SINK = ["stream_new_listings"]
@@ -34,8 +33,8 @@ def test_a_restart_loses_and_doubles_nothing(spark, folders, tmp_path, monkeypat
 
     publish = OutputFolder.publish
 
-    def stop_before_the_checkpoint_hears_of_it(folder, changes, **notes):
-        publish(folder, changes, **notes)
+    def stop_before_the_checkpoint_hears_of_it(folder):
+        publish(folder)
         raise RuntimeError("stopped")
 
     for name in FEEDS:
@@ -61,12 +60,8 @@ def test_a_single_file_that_grows_is_read_again_and_the_stored_table_is_the_resu
     JOBS[job](spark, data, out)
     write_tables(tmp_path, **{name: tables[name] for name in FEEDS})
     JOBS[job](spark, data, out)
-    folder, table = OutputFolder(spark, out), STORED_AS[job]
-    if job in WITH_FILE_SINK:
-        stored = spark.read.parquet(str(out / table))
-    else:
-        stored = UpsertTable.open(folder, table).read() if table in folder.notes else folder.read(table)
-    assert_same_rows(records(stored), expected_rows(job, folders["awkward"]))
+    stored = [out / STORED_AS[job]] if job in WITH_FILE_SINK else OutputFolder(spark, out).folders(STORED_AS[job])
+    assert_same_rows(plain_rows(*stored), expected_rows(job, folders["awkward"]))
 
 
 def test_an_archive_file_is_read_in_several_batches_and_only_once(spark, folders, tmp_path):
@@ -89,21 +84,25 @@ def test_a_run_counts_once_it_finishes_and_a_late_sighting_undoes_the_loss(spark
     assert state() == [("live", day(0), None)]
 
 
-def test_a_batch_of_one_url_rewrites_no_other(spark, tmp_path):
+def test_a_batch_of_one_url_reads_and_rewrites_one_bucket(spark, tmp_path):
     data = write_tables(tmp_path, crawl_runs=[{"run_ts": day(number), "finished_ts": day(2)} for number in range(2)])
-    deliver(tmp_path, "sightings", [{"run_ts": day(0), "url": url(number)} for number in range(5)])
+    deliver(tmp_path, "sightings", [{"run_ts": day(0), "url": url(number)} for number in range(50)])
     stream_snapshot_reconcile(spark, data, tmp_path / "out")
-    earlier = OutputFolder(spark, tmp_path / "out").folders("listings")
+    before, tables = OutputFolder(spark, tmp_path / "out"), ("listings", "sighted_runs")
+    folders = {folder for table in tables for folder in before.folders(table)}
+    others = {folder for folder in folders if url(3) not in (row["url"] for row in plain_rows(folder))}
+    damage(*others)
+
     deliver(tmp_path, "sightings", [{"run_ts": day(1), "url": url(3)}])
-    assert stream_snapshot_reconcile(spark, data, tmp_path / "out").where("state = 'lost'").count() == 4
-    *kept, added = OutputFolder(spark, tmp_path / "out").folders("listings")
-    assert (kept, spark.read.parquet(added).select("url", "state").collect()) == (earlier, [(url(3), "live")])
+    stream_snapshot_reconcile(spark, data, tmp_path / "out")
+    after = OutputFolder(spark, tmp_path / "out")
+    (rewritten,), (_,) = (set(after.folders(table)) - others for table in tables)
+    assert others and [row["url"] for row in plain_rows(rewritten) if row["state"] == "live"] == [url(3)]
 
 
 def test_a_plan_that_arrives_months_late_still_finds_its_page(spark, tmp_path):
     def pairs() -> list:
-        stream_listing_plan_join(spark, str(tmp_path), tmp_path / "out")
-        return UpsertTable.open(OutputFolder(spark, tmp_path / "out"), "page_plans").read().drop("url").collect()
+        return stream_listing_plan_join(spark, str(tmp_path), tmp_path / "out").drop("url").collect()
 
     plan = {"url": url(1), "dest_code": "main"}
     deliver(tmp_path, "detail_pages", [{"fetch_id": 1, "url": url(1), "fetched_ts": day(0), "http_status": 200}])
@@ -111,18 +110,3 @@ def test_a_plan_that_arrives_months_late_still_finds_its_page(spark, tmp_path):
     assert pairs() == [(1, None, None)]
     deliver(tmp_path, "plan_responses", [{**plan, "plan_id": 9, "fetched_ts": day(1 / 24)}])
     assert pairs() == [(1, 9, 3600)]
-
-
-def test_supply_counts_survive_compaction(spark, folders, monkeypatch):
-    monkeypatch.setattr("leasetrail.streaming.sightings.MAX_PARTS", 1)
-    counts = stream_weekly_supply(spark, folders["awkward"])
-    assert_same_rows(records(counts), expected_rows("stream_weekly_supply", folders["awkward"]))
-
-
-def test_upserts_survive_compaction_and_a_repeated_batch(spark, tmp_path):
-    table = UpsertTable(OutputFolder(spark, tmp_path), "latest", ["key"], max_parts=2)
-    for batch_id in (0, 1, 2, 2, 3):
-        table.upsert(frame(spark, key=["always", f"only {batch_id}"], value=[batch_id] * 2))
-        assert len(table.out.folders("latest")) <= 2
-    stored = UpsertTable.open(OutputFolder(spark, tmp_path), "latest").read()
-    assert dict(stored.collect()) == {"always": 3, **{f"only {number}": number for number in range(4)}}
