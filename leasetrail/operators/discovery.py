@@ -134,6 +134,32 @@ def track_searches(links: DataFrame, scans: DataFrame) -> DataFrame:
     return spells.select("search_id", "url", "state", change.alias("change"), "first_seen", "lost_date")
 
 
+def continue_tracking(tracked: DataFrame, last_scans: DataFrame, links: DataFrame, scans: DataFrame) -> DataFrame:
+    """The result of `track_searches` after further `scans`, from the result `tracked` up to each search's last scan.
+
+    The listings that were live then stand in for that scan, so no earlier one is read.
+    """
+    key, moving = ["search_id", "url"], last_scans.join(scans, "search_id", "left_semi")
+    before = attach(tracked, moving, ["search_id"])
+    still_up = before.where(F.isnotnull("run_ts") & (F.col("state") == "live"))
+    last_links = still_up.select(*SCAN, F.array("url").alias("links"))
+    after = track_searches(stack(last_links, links), stack(moving, scans.select(*SCAN)))
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*key, F.struct(*rows.drop(*key).columns).alias(name))
+
+    has_returned = (F.col("new.change") == "new") & F.isnotnull("old")
+    if_unseen = F.when(F.isnull("old.run_ts"), F.col("old.change")).otherwise("still_lost")
+    new_start = F.nullif(F.col("new.first_seen"), F.col("old.run_ts"))
+    return packed(before, "old").join(packed(after, "new"), key, "full").select(
+        *key,
+        F.coalesce("new.state", "old.state").alias("state"),
+        F.when(has_returned, "returned").otherwise(F.coalesce("new.change", if_unseen)).alias("change"),
+        F.coalesce(new_start, "old.first_seen").alias("first_seen"),
+        F.when(F.isnull("new"), F.col("old.lost_date")).otherwise(F.col("new.lost_date")).alias("lost_date"),
+    )
+
+
 def _on_page_grid(offset: Column) -> Column:
     return (offset >= 0) & (offset % PAGE_SIZE == 0)
 

@@ -107,8 +107,8 @@ def cached_places(cache: DataFrame) -> DataFrame:
     return cache.where(F.col("hit_id").isNotNull()).select("address", F.col("hit_id").alias("lookup_id"), "lat", "lon")
 
 
-def upsert_cache(cache: DataFrame | None, responses: DataFrame) -> DataFrame:
-    """The cache after one more load of answers. It keeps each hit's id, so loads may repeat and come in any order."""
+def cache_entries(responses: DataFrame) -> DataFrame:
+    """What some answers say about each address: its latest hit, if any, and when it was last tried."""
     is_hit = F.col("outcome") == "hit"
     entries = parse_answers(responses).select(
         "address",
@@ -118,6 +118,11 @@ def upsert_cache(cache: DataFrame | None, responses: DataFrame) -> DataFrame:
         F.col("fetched_ts").alias("last_tried_ts"),
         F.when(is_hit, F.col("lookup_id")).alias("hit_id"),
     )
+    return merge_entries(None, entries)
+
+
+def merge_entries(cache: DataFrame | None, entries: DataFrame) -> DataFrame:
+    """The cache with more entries. It keeps each hit's id, so loads may repeat and come in any order."""
     merged = entries if cache is None else entries.unionByName(cache)
     return merged.groupBy("address").agg(
         *(F.max_by(name, "hit_id").alias(name) for name in ("lat", "lon", "hit_ts")),

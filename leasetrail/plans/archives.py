@@ -6,21 +6,23 @@ Name these jobs' output folders as the `history_dir` and `archive_dir` of `Input
 
 from collections.abc import Collection, Mapping
 from datetime import datetime
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leasetrail.functions.times import EPOCH, timestamp
-from leasetrail.operators import extraction, history, itineraries, planner
+from leasetrail.operators import history, itineraries, planner
 from leasetrail.operators.itineraries import PLAN
 from leasetrail.operators.reconcile import Runs
-from leasetrail.plans.crawl_run import Snapshots
 from leasetrail.plans.inputs import of_run
+from leasetrail.plans.run_steps import Snapshots
 from leasetrail.plans.turnover import weekly_flow
 from leasetrail.schemas import TABLES, conform
 from leasetrail.session import materialize
 from leasetrail.sources.loads import changed_runs, run_digests
 from leasetrail.sources.outputs import OutputFolder, Replace, replace_runs, run_parts
+from leasetrail.sources.page_versions import read_page_versions, stage_page_versions
 from leasetrail.sources.tables import DataDir, Tables
 from leasetrail.toolkit.keyed import stack
 from leasetrail.toolkit.ordered import with_row_numbers
@@ -39,11 +41,23 @@ def crawl_history_append(
     An incomplete one is recorded as unfinished. `sightings` and `crawl_runs` hold the logged and the added history,
     and are published together with `weekly_new_listings`; adding a run again replaces that run only.
 
+    Pages are parsed once, into `page_versions`. A run that was added before is left alone unless it is named, or late
+    captures have arrived: search pages of its own, or listing pages of any run up to it.
+
     Returns all added sightings with their `page_run_ts` and their `change`: kept, returned or new.
     """
     tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
     _stage_logged_runs(tables, out)
-    _stage_captured_runs(tables, out, run_ts)
+    stamps = _capture_stamps(tables, out, run_ts)
+    made_from = {run: stamp for run, stamp in out.notes.get("added_from", {}).items() if run in out.notes["added_runs"]}
+    outdated = Runs(changed_runs(stamps, {} if run_ts else made_from))
+    calendar = tables.read("crawl_runs")
+    if outdated or "added_sightings" not in out:
+        calendar = calendar.union(_stage_captured_runs(tables, out, outdated))
+    if "crawl_runs" in out:
+        calendar = calendar.union(out.read("crawl_runs").join(calendar, "run_ts", "left_anti"))
+    out.stage({"crawl_runs": Replace(calendar.coalesce(1))}, added_from=made_from | stamps)
+
     sightings, runs = out.read("sightings"), history.finished_runs(out.read("crawl_runs"))
     spells = materialize(history.spells(sightings, runs))
     out.publish({"weekly_new_listings": Replace(weekly_flow(spells, runs))})
@@ -86,26 +100,40 @@ def _stage_logged_runs(tables: Tables, out: OutputFolder) -> None:
     finished = tables.read("crawl_runs").where(F.col("finished_ts").isNotNull())
     log = tables.read("sightings").join(finished, "run_ts", "left_semi")
     digests = run_digests(log, "sighting_id")
-    changed = Runs(changed_runs(digests, out.notes.get("logged_runs", {}))).select(log).select(*TABLES["sightings"])
+    runs = Runs(changed_runs(digests, out.notes.get("logged_runs", {})))
     # A run that was added from its captures gives way if the log registers it after all.
     registered = {str(run_ts) for (run_ts,) in tables.read("crawl_runs").select("run_ts").collect()}
     added = out.notes.get("added_runs", {})
     overtaken = [datetime.fromisoformat(run) for run in added if run in registered]
+    if not (runs or overtaken) and "sightings" in out:
+        return
+    changed = runs.select(log).select(*TABLES["sightings"])
     changes = {"sightings": replace_runs(changed.hint("rebalance", "run_ts"), overtaken)}
     if overtaken:
         changes["added_sightings"] = replace_runs(out.read("added_sightings", []), overtaken)
     out.stage(changes, logged_runs=digests, added_runs={run: added[run] for run in added.keys() - registered})
 
 
-def _stage_captured_runs(tables: Tables, out: OutputFolder, run_ts: datetime | None) -> None:
-    """Stage the captured runs' sightings and their rows in `crawl_runs`. The note `added_runs` has their ids."""
-    logged = tables.read("crawl_runs")
-    captured = of_run(tables.read("search_pages"), run_ts).groupBy("run_ts").agg(F.max("fetched_ts").alias("logged_ts"))
-    captured = materialize(captured.join(logged, "run_ts", "left_anti"))
-    runs = Runs(sorted(row.run_ts for row in captured.collect()))
+def _capture_stamps(tables: Tables, out: OutputFolder, run_ts: datetime | None) -> dict[str, str]:
+    """Bring `page_versions` up to date, and give each captured run that the log lacks a stamp of all it depends on."""
+    unlogged = of_run(tables.read("search_pages"), run_ts).join(tables.read("crawl_runs"), "run_ts", "left_anti")
+    scans, pages = run_digests(unlogged, "capture_id"), stage_page_versions(tables, out, run_ts)
+    stamps, pages_so_far = {}, sha256()
+    for run in sorted(scans.keys() | pages.keys()):
+        pages_so_far.update(pages.get(run, "").encode())
+        if run in scans:
+            stamps[run] = f"{scans[run]} {pages_so_far.hexdigest()[:16]}"
+    return stamps
+
+
+def _stage_captured_runs(tables: Tables, out: OutputFolder, runs: Runs) -> DataFrame:
+    """Stage these runs' sightings, and return their rows for `crawl_runs`. The note `added_runs` has their ids."""
+    captures = runs.select(tables.read("search_pages"))
+    captured = materialize(captures.groupBy("run_ts").agg(F.max("fetched_ts").alias("logged_ts")))
     snapshots = Snapshots(runs.select(tables.read_spread("search_pages")))
     complete = Runs(snapshots.complete)
-    seen = _described(tables, complete.select(snapshots.links()).distinct(), max(snapshots.complete, default=None))
+    versions = read_page_versions(out, since=min(runs.times, default=None))
+    seen = _described(tables, complete.select(snapshots.links()).distinct(), versions)
     seen = with_row_numbers(materialize(seen), "number", F.asc("run_ts"), F.asc("url")).join(captured, "run_ts")
 
     others = {run: ids for run, ids in out.notes["added_runs"].items() if run not in map(str, runs.times)}
@@ -114,20 +142,17 @@ def _stage_captured_runs(tables: Tables, out: OutputFolder, run_ts: datetime | N
     ids = _free_ids({run: sizes.get(run, 0) for run in runs.times}, [*others.values(), *logged_ids])
     sightings = seen.withColumn("sighting_id", F.col("number") + _id_offset(complete, ids)).select(*TABLES["sightings"])
 
-    is_complete = F.col("run_ts").isin(list(map(timestamp, snapshots.complete)))
-    calendar = logged.union(captured.select("run_ts", F.when(is_complete, F.col("logged_ts"))))
-    if "crawl_runs" in out:
-        calendar = calendar.union(out.read("crawl_runs").join(calendar, "run_ts", "left_anti"))
     added = seen.select("run_ts", "url", *history.TRACKED_FIELDS, "page_run_ts")
     by_run = {"sightings": replace_runs(sightings, runs.times), "added_sightings": replace_runs(added, runs.times)}
-    out.stage({**by_run, "crawl_runs": Replace(calendar)}, added_runs=others | {str(run): ids[run] for run in ids})
+    out.stage(by_run, added_runs=others | {str(run): ids[run] for run in ids})
+    is_complete = F.col("run_ts").isin(list(map(timestamp, snapshots.complete)))
+    return captured.select("run_ts", F.when(is_complete, F.col("logged_ts")))
 
 
-def _described(tables: Tables, seen: DataFrame, through: datetime | None) -> DataFrame:
-    """Add to each `run_ts` and `url` the neighbourhood, and the fields of the url's latest page up to that run."""
-    fetched = extraction.fetches(tables.read_spread("detail_pages").where(F.col("run_ts") <= timestamp(through)))
+def _described(tables: Tables, seen: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add to each `run_ts` and `url` the neighbourhood, and the fields of the url's page as of that run."""
     page = F.struct(*_PAGE_FIELDS, F.col("run_ts").alias("page_run_ts")).alias("page")
-    pages = extraction.extract_listings(fetched).select("url", "run_ts", page)
+    pages = versions.select("url", "run_ts", page)
     so_far = stack(seen, pages).withColumn("page", F.last("page", ignorenulls=True).over(history.url_timeline()))
     described = so_far.where(F.col("run_no").isNotNull()).select(*seen.columns, "page.*")
     return described.join(tables.read("listing_attrs").select("url", "neighbourhood"), "url", "left")

@@ -10,7 +10,7 @@ from leasetrail.operators.reconcile import Runs
 from leasetrail.plans.inputs import of_run
 from leasetrail.session import materialize
 from leasetrail.sources.loads import changed_runs, run_digests
-from leasetrail.sources.outputs import OutputFolder, Replace, replace_runs
+from leasetrail.sources.outputs import OutputFolder, Replace, replace_runs, run_parts
 from leasetrail.sources.tables import DataDir, Tables
 from leasetrail.toolkit.keyed import stack
 
@@ -44,23 +44,54 @@ def saved_search_tracking(spark: SparkSession, data_dir: DataDir, out_dir: str |
     """Keep a Live and a Lost for every scanned search, and tell what its latest complete scan changed.
 
     Each search advances by its own complete scans, so a broken scan delays no other search. Publishes together
-    `search_live`, `search_lost`, each search's `last_scans` applied and the incomplete `skipped_scans`. What the scans
-    found is stored by run, and a later call parses only the runs that have new captures, however late.
+    `search_live`, `search_lost`, each search's `last_scans` applied and the incomplete `skipped_scans`.
+
+    A later call parses only the runs that have new captures, and folds new scans into the stored state. A search with a
+    late capture for a scan that it has already passed is rebuilt, from the links that are stored by run.
     """
     tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
     digests = run_digests(tables.read("search_pages"), "capture_id")
-    changed = Runs(changed_runs(digests, out.notes.get("parsed_runs", {})))
-    pages, ends = discovery.read_scans(changed.select(tables.read_spread("search_pages")))
-    is_complete = F.col("outcome") == "complete"
-    links = discovery.pages_read(pages, ends.where(is_complete)).select(*discovery.SCAN, "links")
-    out.stage({"scans": replace_runs(ends), "scan_links": replace_runs(links)}, parsed_runs=digests)
-
-    scans = out.read("scans")
-    tracked = materialize(discovery.track_searches(out.read("scan_links"), scans.where(is_complete)))
-    sheets = {f"search_{state}": Replace(tracked.where(F.col("state") == state)) for state in ("live", "lost")}
-    last_scans = scans.where(is_complete).groupBy("search_id").agg(F.max("run_ts").alias("run_ts"))
-    out.publish({**sheets, "last_scans": Replace(last_scans), "skipped_scans": Replace(scans.where(~is_complete))})
-    return stack(*map(out.read, sheets))
+    is_resumed = "scan_digests" in out
+    changed = Runs(changed_runs(digests, out.notes["parsed_runs"] if is_resumed else {}))
+    if changed or not is_resumed:
+        checksum = F.struct(F.count("*").alias("captures"), F.sum(F.hash("capture_id")).alias("checksum"))
+        by_scan = changed.select(tables.read("search_pages")).groupBy(*discovery.SCAN).agg(checksum.alias("digest"))
+        late = _searches_with_late_captures(out, by_scan, changed) if is_resumed else None
+        pages, ends = discovery.read_scans(changed.select(tables.read_spread("search_pages")))
+        complete, skipped = ends.where("outcome = 'complete'"), ends.where("outcome != 'complete'")
+        links = discovery.pages_read(pages, complete).select(*discovery.SCAN, "links")
+        parsed = {"scans": complete, "skipped_scans": skipped, "scan_links": links, "scan_digests": by_scan}
+        out.stage({name: replace_runs(rows) for name, rows in parsed.items()}, parsed_runs=digests)
+
+        tracked, scans = _resumed(out, links, complete, late) if is_resumed else _tracked(links, complete)
+        tracked, last_scans = materialize(tracked), scans.groupBy("search_id").agg(F.max("run_ts").alias("run_ts"))
+        sheets = {f"search_{state}": Replace(tracked.where(F.col("state") == state)) for state in ("live", "lost")}
+        out.publish({**sheets, "last_scans": Replace(last_scans)})
+    return stack(out.read("search_live"), out.read("search_lost"))
+
+
+def _searches_with_late_captures(out: OutputFolder, by_scan: DataFrame, runs: Runs) -> DataFrame:
+    touched = by_scan.join(out.read("scan_digests", run_parts(runs.times)), by_scan.columns, "left_anti")
+    passed = out.read("last_scans").withColumnRenamed("run_ts", "last_scan")
+    return materialize(touched.join(passed, "search_id").where("run_ts <= last_scan").select("search_id").distinct())
+
+
+def _tracked(links: DataFrame, scans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The searches' listings after these complete scans alone, and the scans."""
+    return discovery.track_searches(links, scans), scans.select(*discovery.SCAN)
+
+
+def _resumed(out: OutputFolder, links: DataFrame, scans: DataFrame, late: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Like `_tracked`, going on from the stored state. Only for the `late` searches is the history read."""
+    stored = stack(out.read("search_live"), out.read("search_lost")), out.read("last_scans"), scans
+    before, last_scans, scans = (rows.join(late, "search_id", "left_anti") for rows in stored)
+    scans = scans.join(last_scans.withColumnRenamed("run_ts", "last_scan"), "search_id", "left")
+    scans = scans.where("last_scan IS NULL OR run_ts > last_scan").select(*discovery.SCAN)
+    folded = discovery.continue_tracking(before, last_scans, links, scans), stack(last_scans, scans)
+    if late.isEmpty():
+        return folded
+    rebuilt = _tracked(out.read("scan_links"), out.read("scans").join(late, "search_id", "left_semi"))
+    return tuple(map(stack, folded, rebuilt))
 
 
 def _scans(spark: SparkSession, data_dir: DataDir, run_ts: datetime | None = None) -> tuple[DataFrame, DataFrame]:

@@ -8,6 +8,8 @@ from leasetrail.functions.geo import distance_m, valid_position
 from leasetrail.operators import geocoding
 from leasetrail.session import materialize
 from leasetrail.settings import MISSING
+from leasetrail.sources.buckets import by_bucket, stage_merge
+from leasetrail.sources.loads import stage_unseen
 from leasetrail.sources.outputs import OutputFolder
 from leasetrail.sources.tables import DataDir, Tables
 from leasetrail.toolkit.keyed import attach
@@ -23,9 +25,17 @@ def geocode_parse(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def upsert_geocodes(out: OutputFolder, responses: DataFrame) -> DataFrame:
-    """Merge one load of answers into the folder's `geocode_cache`."""
-    cache = out.read("geocode_cache") if "geocode_cache" in out else None
-    return out.save("geocode_cache", geocoding.upsert_cache(cache, responses))
+    """Merge one load of answers into the folder's `geocode_cache`, and return the cache.
+
+    Only answers that are not among the `cached_lookups` are parsed, and only their addresses' buckets are rewritten.
+    A load without new answers changes nothing.
+    """
+    unseen = stage_unseen(out, "cached_lookups", responses, "lookup_id")
+    if unseen is not None or "geocode_cache" not in out:
+        entries = geocoding.cache_entries(responses.limit(0) if unseen is None else unseen)
+        stage_merge(out, "geocode_cache", entries, by_bucket(out, "address"), geocoding.merge_entries)
+        out.publish()
+    return out.read("geocode_cache")
 
 
 def geocode_cache_upsert(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:

@@ -8,10 +8,13 @@ from leasetrail.plans.trips import commute_history
 from leasetrail.plans.turnover import weekly_new_listings
 from leasetrail.schemas import TABLES
 from leasetrail.sources.outputs import OutputFolder, run_parts
-from leasetrail.sources.tables import Inputs
+from leasetrail.sources.page_versions import read_page_versions, stage_page_versions
+from leasetrail.sources.tables import Inputs, Tables
 from leasetrail.streaming.sightings import stream_snapshot_reconcile
+from tests.awkward_tables import CAPTURED_RUNS
+from tests.brute_force import upkeep
 from tests.exact_jobs import expected_rows
-from tests.support import assert_same_rows, crawl, day, read_tables, records, url, write_tables
+from tests.support import assert_same_rows, crawl, damage, day, plain_rows, read_tables, records, url, write_tables
 
 
 def test_captured_runs_extend_the_history_one_by_one_and_feed_the_reports(spark, tmp_path):
@@ -42,6 +45,51 @@ def test_captured_runs_extend_the_history_one_by_one_and_feed_the_reports(spark,
     assert streamed.where("state = 'lost'").collect() == [(url("C"), "lost", day(0), day(2))]
 
 
+def test_no_page_is_parsed_twice_and_earlier_runs_are_left_alone(spark, tmp_path):
+    data = crawl(tmp_path, ["AB", "Ab", "Ab"], sightings=[], crawl_runs=[], listing_attrs=[])
+    crawl_history_append(spark, data, tmp_path / "out")
+    before = OutputFolder(spark, tmp_path / "out")
+    ended = [folder for name, folder in before.parts("page_versions").items() if "open" not in name]
+    damage(*ended)
+
+    crawl(tmp_path, ["AB", "Ab", "Ab", "abC"])
+    # Parsed again, these blanked pages would lose their prices.
+    pages = plain_rows(tmp_path / "detail_pages.parquet")
+    write_tables(tmp_path, detail_pages=[page if page["run_ts"] == day(3) else page | {"html": ""} for page in pages])
+    for _ in range(2):
+        added = crawl_history_append(spark, data, tmp_path / "out").sort("run_ts", "url").collect()
+        assert [row.price for row in added] == ["$0", "$0", "$1", "$0", "$2", "$0", "$2", "$0", "$3"]
+        after = OutputFolder(spark, tmp_path / "out")
+        assert ended and set(before.folders("sightings")) <= set(after.folders("sightings"))
+        before = after
+
+
+def test_late_pages_and_scans_give_the_history_of_a_fresh_build(spark, folders, tmp_path):
+    tables = read_tables(folders["awkward"])
+    on_time = {
+        "detail_pages": [page for page in tables["detail_pages"] if page["fetch_id"] % 3],
+        "search_pages": [page for page in tables["search_pages"] if page["run_ts"] != CAPTURED_RUNS[2]],
+    }
+    for load in (tables | on_time, tables):
+        added = crawl_history_append(spark, write_tables(tmp_path, **load), tmp_path / "out")
+    assert_same_rows(records(added), expected_rows("crawl_history_append", folders["awkward"]))
+
+
+def test_page_versions_are_the_same_for_any_order_of_arrival(spark, folders, tmp_path):
+    pages, out = read_tables(folders["awkward"])["detail_pages"], OutputFolder(spark, tmp_path / "out")
+    for late in ({1, 2, 4}, {2, 4}, {2}, set()):
+        arrived = [page for page in pages if CAPTURED_RUNS.index(page["run_ts"]) not in late or page["fetch_id"] % 2]
+        stage_page_versions(Tables(spark, write_tables(tmp_path, detail_pages=arrived)), out)
+        out.publish()
+    expected = expected_rows("listing_extract", folders["awkward"])
+    for row in expected:
+        later = [page["run_ts"] for page in expected if page["url"] == row["url"] and page["run_ts"] > row["run_ts"]]
+        row["valid_to"] = min(later, default=None)
+    assert_same_rows(records(read_page_versions(out).drop("fetch_id")), expected)
+    recent = [row for row in expected if not row["valid_to"] or row["valid_to"] > CAPTURED_RUNS[3]]
+    assert_same_rows(records(read_page_versions(out, CAPTURED_RUNS[3]).drop("fetch_id")), recent)
+
+
 def test_the_trip_archive_is_the_same_for_any_loads_and_keeps_untouched_runs(spark, folders, tmp_path):
     tables, expected = read_tables(folders["awkward"]), expected_rows("trip_archive_merge", folders["awkward"])
     run = max(row["run_ts"] for row in expected if row["plan_id"] is not None)
@@ -57,6 +105,16 @@ def test_the_trip_archive_is_the_same_for_any_loads_and_keeps_untouched_runs(spa
     assert commute_history(spark, Inputs(data, archive_dir=tmp_path / "out")).count() == len(expected)
 
 
+def test_search_tracking_folds_in_new_scans_without_reading_earlier_ones(spark, folders, tmp_path):
+    tables = read_tables(folders["awkward"])
+    for through in (1, 2, 3, 5, 5):
+        load = {"search_pages": [page for page in tables["search_pages"] if page["run_ts"] <= CAPTURED_RUNS[through]]}
+        tracked = saved_search_tracking(spark, write_tables(tmp_path, **load), tmp_path / "out")
+        assert_same_rows(records(tracked), upkeep.saved_search_tracking(load))
+        damage(tmp_path / "out" / "scan_links", tmp_path / "out" / "scans")
+    assert OutputFolder(spark, tmp_path / "out").version == 4
+
+
 def test_search_tracking_takes_in_late_captures(spark, folders, tmp_path):
     captures = read_tables(folders["awkward"])["search_pages"]
     late_run = sorted({capture["run_ts"] for capture in captures})[1]

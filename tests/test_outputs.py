@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from leasetrail.functions.times import timestamp
 from leasetrail.operators import history
 from leasetrail.plans.discovery import snapshot_discover
-from leasetrail.plans.geocoding import upsert_geocodes
+from leasetrail.plans.geocoding import geocode_cache_upsert, upsert_geocodes
 from leasetrail.plans.history import listing_versions_merge, merge_runs, sightings_ingest
 from leasetrail.plans.inputs import read_log
 from leasetrail.plans.listings import listing_extract
@@ -24,7 +24,7 @@ from leasetrail.sources.outputs import Append, OutputFolder, Replace, replace_ru
 from leasetrail.sources.tables import SchemaMismatch, Tables
 from tests.awkward_tables import LOGGED_RUNS
 from tests.exact_jobs import JOBS, expected_rows
-from tests.support import assert_same_rows, day, records, run_definition, url, write_tables
+from tests.support import assert_same_rows, day, hit, records, run_definition, url, write_tables
 
 
 def stored(spark, folder, table: str, *columns: str) -> list:
@@ -158,6 +158,22 @@ def test_geocode_cache_is_the_same_for_any_order_of_loads(spark, folders, tmp_pa
     assert_same_rows(records(cache.drop("hit_id")), run_definition("geocode_cache_upsert", folders["awkward"]))
 
 
+def test_the_geocode_cache_parses_no_answer_twice(spark, tmp_path):
+    def load(answers: list[dict]) -> dict:
+        cache = geocode_cache_upsert(spark, write_tables(tmp_path, geocode_responses=answers), tmp_path / "out")
+        return dict(cache.select("address", "lat").collect())
+
+    answers = [{**hit(number, f"{number} Elm Street"), "fetched_ts": day(number % 3)} for number in range(20)]
+    # Parsed again, a failure whose body has become a hit would show as one.
+    assert set(load([{**answer, "body": "[]"} for answer in answers[1:]]).values()) == {None}
+    before = OutputFolder(spark, tmp_path / "out")
+    assert set(load(answers[1:]).values()) == {None}
+    assert OutputFolder(spark, tmp_path / "out").version == before.version
+    assert [address for address, lat in load(answers).items() if lat] == ["0 Elm Street"]
+    rewritten = set(OutputFolder(spark, tmp_path / "out").folders("geocode_cache"))
+    assert len(rewritten - set(before.folders("geocode_cache"))) == 1
+
+
 def test_versions_are_the_same_for_any_split_of_the_runs(spark, folders, tmp_path):
     (sightings, runs), out = read_log(spark, folders["awkward"]), OutputFolder(spark, tmp_path)
     for through in (0, 4, 4, 2, 9):
