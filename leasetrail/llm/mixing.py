@@ -4,33 +4,27 @@ Each source is shuffled and cut into blocks. With weight w, its block j (from 0)
 is due before slot ceil((j + 1) / w). Every slot takes the released block with the earliest deadline. After any number
 t of slots, a source has then had less than one block more or fewer than w * t.
 
-The schedule repeats once every source has had its whole-number weight in slots. One such period depends on the
-weights alone and becomes a literal table. The documents meet only built-in functions.
+Weights are exact fractions, and windows and slots are computed in Spark, with built-in functions only. The schedule
+repeats once every source has had its whole-number share of slots, so one such period at most is worked out.
 
-A lane is what is scheduled as one: a source that the weights name, or all `OTHERS` together.
+A lane is what competes for slots: one source, or a crowd of many with the same weight, which take turns. A turn lies
+within the source's own window, so each keeps its bound, and a period of P slots has at most sqrt(128 * P) lanes.
 """
 
-import heapq
 import json
-from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from fractions import Fraction
 from math import ceil, gcd, lcm
-from statistics import fmean
 from types import EllipsisType
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leasetrail.llm.earliest_deadline import earliest_deadline_first
 from leasetrail.llm.frames import row_hash
+from leasetrail.session import materialize, shuffle_partitions
 from leasetrail.toolkit.keyed import attach
-
-# The most slots in a period. It bounds the broadcast table and the number of sources that have a share.
-MAX_PERIOD = 2**16
-
-# Half a period is for full blocks, and half for the last, partial block of each lane.
-MAX_LANES = MAX_PERIOD // 2
+from leasetrail.toolkit.ordered import with_sum_before
 
 # Documents in a block of the damped mixture, whatever the size of the corpus.
 BLOCK_SIZE = 4
@@ -38,195 +32,179 @@ BLOCK_SIZE = 4
 # As a key of the weights: all sources that they do not name, shuffled together.
 OTHERS = ...
 
+# More sources than this with one weight are a crowd.
+_CROWD = 64
+
 # A source is ranked in 2^12 bands of hashes, so that no task gets much of even the largest one.
 _BAND_BITS = 12
 
-Lane = str | None | EllipsisType
-Weights = Mapping[Lane, float]
+_NEGLIGIBLE = 2**-15
+_TURNS_PER_ROW = 2**14
+_LARGEST = 2**62
+
+Weights = Mapping[str | None | EllipsisType, float] | DataFrame
 
 
-def schedule_sources(
-    docs: DataFrame, weights: Weights, block_size: int = 1, size: Column | None = None, min_slots: int = 0
-) -> DataFrame:
+def schedule_sources(docs: DataFrame, weights: Weights, block_size: int = 1, size: Column | None = None) -> DataFrame:
     """Every row of `docs` with its place in the mixture.
 
-    A block holds `block_size` documents, or that much of `size`, such as a token count; a document then belongs to
-    the block in which it starts, and counts as 1 at least. These columns are added, or replaced if they exist:
+    `weights` maps sources to numbers, or is a table of `source` and whole-number `weight`. A block holds `block_size`
+    documents, or that much of `size`, such as a token count; a document then belongs to the block in which it starts,
+    and counts as 1 at least. These columns are added, or replaced if they exist:
 
-    - `weight`: the source's share, after `whole_weights`.
+    - `weight`: the source's share of all weights.
     - `source_offset`: how much of its source precedes the row. Rows are ordered by a hash of `doc_id`.
-    - `block`, `release`, `deadline`, `slot`: the row's block, the window in which it must run, and where it does.
+    - `block`, `release`, `deadline`, `slot`: the row's block, the window in which it must run, and where it does. Of
+      equal deadlines the first source by name wins. A slot beyond the corpus's number of blocks may be left null.
     - `selected`: whether the slot comes before the first one whose source has run out, where the mixture ends.
-      Within the first `min_slots`, a source that has run out leaves its slots empty and the mixture goes on.
 
     A null source is a source like any other, under the key None. With a weight for `OTHERS`, all unnamed sources count
     as one. Sources without a positive weight are never selected and have null in the other added columns. Weights of
     sources without rows are ignored. Repeated rows and rows with equal or null ids are separate documents, ordered by
     their other columns. Texts pass through whatever their length, and an empty table gives an empty one.
     """
-    lanes = _in_order(weights)
-    rows = _in_lanes(docs, lanes, size)
-    totals = rows.where("lane IS NOT NULL").groupBy("lane").sum("size").collect()
-    available = {lanes[number]: _blocks(total, block_size) for number, total in totals}
-    shares = whole_weights({lane: weights[lane] for lane in available})
-    slots, period = period_slots(shares), sum(shares.values())
-    full_laps, rest = divmod(min_slots, period or 1)
-    assured = {lane: full_laps * share + bisect_left(slots[lane], rest) for lane, share in shares.items()}
-    laps_and_turns = {lane: divmod(max(available[lane], assured[lane]), share) for lane, share in shares.items()}
-    end = min((laps * period + slots[lane][turn] for lane, (laps, turn) in laps_and_turns.items()), default=0)
-    listed = [
-        {"lane": number, "share": shares[lane], "slots": " ".join(map(str, slots[lane]))}
-        for number, lane in enumerate(lanes)
-        if lane in shares
-    ]
-    table = _literal_table(docs.sparkSession, listed, "lane int, share long, slots string")
-    turns = table.select("lane", F.posexplode(F.split("slots", " ").cast("array<long>")).alias("turn", "at"))
-
-    rows = _with_offsets(rows).join(F.broadcast(table.drop("slots")), "lane", "left")
-    rows = rows.withColumn("offset", F.when(F.isnotnull("share"), F.col("offset")))
-    rows = rows.withColumn("block", F.expr(f"offset div {block_size}")).withColumn("turn", F.expr("block % share"))
-    lap_start = F.expr(f"(block div share) * {period}")
+    names, shares = _named_shares(docs, weights)
+    content = row_hash(docs).alias("content")
+    shuffled = F.when(F.isnull("doc_id"), content).otherwise(F.xxhash64(F.lit("mix"), "doc_id")).alias("shuffled")
+    keys = names, F.shiftright(shuffled, 64 - _BAND_BITS), F.struct(shuffled, content)
+    rows = docs.select(*keys, _size(size), F.struct("*")).toDF("name", "band", "order", "size", "row")
+    bands = materialize(rows.groupBy("name", "band").agg(F.sum("size").alias("size")))
+    available = bands.groupBy("name").agg(_blocks(F.sum("size"), block_size).alias("blocks"))
+    sources = materialize(_in_lanes(materialize(available.join(shares, "name").where("share > 0"))))
+    period, blocks = sources.agg(F.coalesce(F.sum("share"), F.lit(1)), F.zeroifnull(F.sum("blocks"))).first()
+    turns = materialize(_turns(sources, period, min(period, blocks + 1)))
+
+    def with_slot(of_blocks: DataFrame) -> DataFrame:
+        in_lane = F.col("block") * F.col("members") + F.col("member")
+        lap, turn = F.call_function("div", in_lane, F.col("lane_share")), in_lane % F.col("lane_share")
+        placed = of_blocks.withColumn("turn", turn).join(turns, ["lane", "turn"], "left")
+        return placed.withColumn("slot", F.try_multiply(lap, F.lit(period)) + F.col("slot"))
+
+    end = with_slot(sources.withColumn("block", F.col("blocks"))).agg(F.min("slot")).first()[0]
+    starts = attach(bands.select("name", "band", _size_before(["name"], "band").alias("start")), sources, ["name"])
+    offset = F.when(F.isnotnull("share"), F.col("start") + _size_before(["name", "band"], "order"))
+    rows = rows.join(starts, ["name", "band"]).withColumn("offset", offset)
+    release, deadline = _window(F.col("block"), F.col("share"), period)
     added = {
-        "weight": F.try_divide("share", F.lit(period)),
+        "weight": F.col("share") / period,
         "source_offset": F.col("offset"),
         "block": F.col("block"),
-        "release": lap_start + F.expr(f"(turn * {period}) div share"),
-        "deadline": lap_start + F.expr(f"((turn + 1) * {period} + share - 1) div share"),
-        "slot": lap_start + F.col("at"),
-        "selected": F.coalesce(lap_start + F.col("at") < end, F.lit(False)),
+        "release": release,
+        "deadline": deadline,
+        "slot": F.col("slot"),
+        "selected": F.coalesce(F.col("slot") < end, F.lit(False)),
     }
     own = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
-    scheduled = rows.join(F.broadcast(turns), ["lane", "turn"], "left")
+    scheduled = with_slot(rows.withColumn("block", F.expr(f"offset div {block_size}")))
     return scheduled.select(*own, *(column.alias(name) for name, column in added.items()))
 
 
-def mix_sources(
-    docs: DataFrame, weights: Weights, block_size: int = 1, size: Column | None = None, min_slots: int = 0
-) -> DataFrame:
-    """The rows that `schedule_sources` selects, unchanged and in the order of the schedule."""
-    packed = docs.select("doc_id", "source", _size(size).alias("size"), F.struct("*").alias("whole"))
-    scheduled = schedule_sources(packed, weights, block_size, F.col("size"), min_slots)
-    return scheduled.where("selected").orderBy("slot", "source_offset").select("whole.*")
+def mix_sources(docs: DataFrame, weights: Weights, block_size: int = 1, size: Column | None = None) -> DataFrame:
+    """The rows that `schedule_sources` selects, unchanged and in the order of the schedule.
 
-
-def fitting_block_size(docs: DataFrame, size: Column | None = None, at_least: int = 4) -> int:
-    """A block size at which all of `docs` fits in one period, so that its `damped_weights` are followed exactly.
-
-    Blocks then grow with the corpus. To keep their size fixed instead, use `repeating_weights`.
+    Written as files, they keep that order by file name and row.
     """
-    return max(at_least, -(-_total_size(docs, size) // MAX_LANES))
+    packed = docs.select("doc_id", "source", _size(size).alias("size"), F.struct("*").alias("whole"))
+    scheduled = schedule_sources(packed, weights, block_size, F.col("size"))
+    return scheduled.where("selected").orderBy("slot", "source_offset").select("whole.*")
 
 
-def damped_weights(docs: DataFrame, block_size: int = 1, size: Column | None = None, power: float = 0.5) -> Weights:
-    """Target weights that tame large sources, cover all sources, and never need a document twice.
+def damped_weights(docs: DataFrame, block_size: int = 1, size: Column | None = None, power: float = 0.5) -> DataFrame:
+    """A `weight` for every `source`, however many there are, that tames large ones and never needs a document twice.
 
     A source of up to the mean size weighs its number of blocks. One that is x times larger weighs x ** `power` times
-    the mean. Sources with less than one part in `MAX_LANES` of the corpus do not count towards the mean and are
-    taken whole, as `OTHERS`. That bounds the result however many sources there are.
-    """
-    totals = docs.groupBy("source").agg(F.sum(_size(size)).alias("total"))
-    everything = _total_size(docs, size)
-    named = dict(totals.where(F.col("total") >= -(-everything // MAX_LANES)).collect())
-    blocks = {source: _blocks(total, block_size) for source, total in named.items()}
-    mean = fmean(blocks.values() or [1])
-    weights = {source: min(count, ceil((count / mean) ** power * mean)) for source, count in blocks.items()}
-    rest = _blocks(everything - sum(named.values()), block_size)
-    return {**weights, OTHERS: rest} if rest else weights
-
-
-def repeating_weights(blocks: Mapping[Lane, int]) -> tuple[Weights, int]:
-    """Weights that fit in a period, and the `min_slots` within which every lane gets its number of `blocks`.
-
-    More blocks than a period holds are dealt over several laps, and each lane's blocks per lap are rounded up. So a
-    weight is less than one slot per period too high and never too low, and the rounding costs no lane a block.
+    the mean. Sources below `_NEGLIGIBLE` of the corpus do not count towards the mean, or a long tail would set it.
     """
-    total = sum(blocks.values())
-    if total <= MAX_PERIOD:
-        return dict(blocks), total
-    if len(blocks) >= MAX_PERIOD:
-        raise ValueError(f"Name fewer than {MAX_PERIOD} sources, and leave the rest to OTHERS.")
-    laps = -(-total // (MAX_PERIOD - len(blocks)))
-    weights = {lane: -(-count // laps) for lane, count in blocks.items()}
-    return weights, laps * sum(weights.values())
+    totals = materialize(docs.groupBy("source").agg(F.sum(_size(size)).alias("total")))
+    blocks, everything = _blocks(F.col("total"), block_size), totals.agg(F.zeroifnull(F.sum("total"))).first()[0]
+    counted = F.when(F.col("total") >= everything * _NEGLIGIBLE, blocks)
+    mean = totals.agg(F.coalesce(F.avg(counted), F.avg(blocks), F.lit(1))).first()[0]
+    return totals.select("source", F.least(blocks, F.ceil(F.pow(blocks / mean, power) * mean)).alias("weight"))
 
 
-def whole_weights(weights: Weights) -> dict[Lane, int]:
-    """The positive weights as slots per period: exact if they fit in `MAX_PERIOD`, otherwise rounded down.
+def whole_weights(weights: Mapping) -> dict:
+    """The positive weights as the least whole numbers in the same proportions.
 
-    One part in `MAX_LANES` of the total always gets a slot. A weight that would get none is refused.
+    Only if those exceed 2^62 together are they rounded up, by less than a block in 10^18 slots.
     """
-    exact = {lane: Fraction(str(weight)) for lane, weight in weights.items() if weight}
+    exact = {source: Fraction(str(weight)) for source, weight in weights.items() if weight}
     if any(weight < 0 for weight in exact.values()):
         raise ValueError("Weights must not be negative.")
     unit = Fraction(gcd(*(w.numerator for w in exact.values())), lcm(*(w.denominator for w in exact.values())))
-    unit *= -(-sum(weight // unit for weight in exact.values()) // MAX_PERIOD)
-    if too_light := [lane for lane, weight in exact.items() if weight < unit]:
-        raise ValueError(f"The weight of {too_light[0]!r} is too small for a slot; leave such sources to OTHERS.")
-    return {lane: exact[lane] // unit for lane in _in_order(exact)}
-
-
-def period_slots(shares: Mapping[Lane, int]) -> dict[Lane, list[int]]:
-    """Each source's slots in one period, earliest deadline first; of equal deadlines the source listed first wins."""
-    period, sources = sum(shares.values()), list(shares)
-    slots = {source: [] for source in sources}
-    released_at, ready = defaultdict(list, {0: list(range(len(sources)))}), []
-    for slot in range(period):
-        for rank in released_at.pop(slot, ()):
-            block, share = len(slots[sources[rank]]), shares[sources[rank]]
-            heapq.heappush(ready, (-(-(block + 1) * period // share), rank))
-        _, rank = heapq.heappop(ready)
-        taken = slots[sources[rank]]
-        taken.append(slot)
-        released_at[max(slot + 1, len(taken) * period // shares[sources[rank]])].append(rank)
-    return slots
+    unit = max(unit, Fraction(sum(exact.values()), _LARGEST))
+    return {source: ceil(weight / unit) for source, weight in exact.items()}
 
 
 def _size(size: Column | None) -> Column:
     return (F.lit(1) if size is None else F.greatest(size, F.lit(1))).cast("long")
 
 
-def _total_size(docs: DataFrame, size: Column | None) -> int:
-    return docs.agg(F.zeroifnull(F.sum(_size(size)))).first()[0]
-
-
-def _blocks(total: int, block_size: int) -> int:
+def _blocks(total: Column, block_size: int) -> Column:
     if block_size < 1:
         raise ValueError("block_size must be 1 at least.")
-    return -(-total // block_size)
-
-
-def _in_order(weights: Weights) -> list[Lane]:
-    """The null source first, then the others by name, and `OTHERS` last."""
-    if len(weights) > MAX_PERIOD:
-        raise ValueError(f"Name at most {MAX_PERIOD} sources, and leave the rest to OTHERS.")
-    return sorted(weights, key=lambda lane: (lane is OTHERS, lane is not None, lane))
-
-
-def _in_lanes(docs: DataFrame, lanes: Sequence[Lane], size: Column | None) -> DataFrame:
-    """Each whole `row` with its `size`, its `order` in the shuffle, and the number of its `lane` if it has one."""
-    content = row_hash(docs).alias("content")
-    shuffled = F.when(F.isnull("doc_id"), content).otherwise(F.xxhash64(F.lit("mix"), "doc_id")).alias("shuffled")
-    order = F.struct(shuffled, content).alias("order")
-    rows = docs.select("source", _size(size).alias("size"), order, F.struct("*").alias("row"))
-    named = [{"source": lane, "lane": number} for number, lane in enumerate(lanes) if lane is not OTHERS]
-    numbers = F.broadcast(_literal_table(docs.sparkSession, named, "source string, lane int"))
-    unnamed = F.lit(lanes.index(OTHERS) if OTHERS in lanes else None)
-    return attach(rows, numbers, ["source"]).withColumn("lane", F.coalesce("lane", unnamed)).drop("source")
-
-
-def _with_offsets(rows: DataFrame) -> DataFrame:
-    """`lane`, the whole `row`, and its `offset` in the shuffled lane. The rows are shuffled once, by band."""
-    rows = rows.withColumn("band", F.struct("lane", F.shiftright("order.shuffled", 64 - _BAND_BITS).alias("number")))
-
-    def size_before(group: str, place: str) -> Column:
-        earlier = Window.partitionBy(group).orderBy(place).rowsBetween(Window.unboundedPreceding, -1)
-        return F.zeroifnull(F.sum("size").over(earlier))
-
-    bands = rows.groupBy("band").agg(F.sum("size").alias("size"))
-    starts = bands.select("band", size_before("band.lane", "band.number").alias("start"))
-    offset = F.col("start") + size_before("band", "order")
-    return rows.join(starts, "band").select("band.lane", "row", offset.alias("offset"))
-
-
-def _literal_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")))
+    return F.call_function("div", total + (block_size - 1), F.lit(block_size))
+
+
+def _size_before(group: list[str], place: str) -> Column:
+    earlier = Window.partitionBy(*group).orderBy(place).rowsBetween(Window.unboundedPreceding, -1)
+    return F.zeroifnull(F.sum("size").over(earlier))
+
+
+def _named_shares(docs: DataFrame, weights: Weights) -> tuple[Column, DataFrame]:
+    """The name under which a row is scheduled, and each `name`'s whole `share`. Null sorts first and `OTHERS` last."""
+    name = F.coalesce(F.concat(F.lit("s"), F.col("source").cast("string")), F.lit("n"))
+    if isinstance(weights, DataFrame):
+        if dict(weights.dtypes)["weight"] not in ("int", "bigint"):
+            raise ValueError("Weights in a table must be whole numbers.")
+        return name, weights.groupBy(name.alias("name")).agg(F.sum("weight").alias("share"))
+    names = {source: {None: "n", OTHERS: "z"}.get(source, f"s{source}") for source in weights}
+    listed = json.dumps([{"name": names[source], "share": share} for source, share in whole_weights(weights).items()])
+    shares = F.inline(F.from_json(F.lit(listed), "array<struct<name:string,share:bigint>>"))
+    name = F.when(name.isin(list(names.values())), name).otherwise("z")
+    return name, docs.sparkSession.range(0, 1, 1, 1).select(shares)
+
+
+def _in_lanes(sources: DataFrame) -> DataFrame:
+    """Add each source's `lane`, that lane's number of `members` and `lane_share`, and which `member` the source is."""
+    equals = sources.groupBy("share").agg(F.count("*").alias("members"), F.min("name").alias("lane"))
+    band = F.shiftright(F.xxhash64("name"), 64 - _BAND_BITS)
+    ranked = with_sum_before(sources.withColumn("one", F.lit(1)), "member", "one", ["share"], F.col("name"), band)
+    members = F.coalesce("members", F.lit(1))
+    return attach(ranked, equals.where(F.col("members") > _CROWD), ["share"]).select(
+        *sources.columns,
+        F.coalesce("lane", "name").alias("lane"),
+        members.alias("members"),
+        (members * F.col("share")).alias("lane_share"),
+        (F.col("member") % members).alias("member"),
+    )
+
+
+def _turns(sources: DataFrame, period: int, slots: int) -> DataFrame:
+    """`lane`, `turn` and `slot` of the blocks that run in the first `slots` slots."""
+    lanes = sources.where("member = 0").select("lane", "lane_share")
+    count, share = lanes.count() or 1, F.col("lane_share")
+    released = _scaled(share, slots, F.lit(period), round_up=True)
+    first_turns, last_turn = F.sequence(F.lit(0), released - 1, F.lit(_TURNS_PER_ROW)), F.col("first") + _TURNS_PER_ROW
+    release, deadline = _window(F.col("turn"), share, period)
+    blocks = materialize(
+        lanes.withColumn("rank", F.row_number().over(Window.orderBy("lane")) - 1)
+        .withColumn("first", F.explode(first_turns))
+        .repartition(shuffle_partitions(sources.sparkSession), "rank", "first")
+        .withColumn("turn", F.explode(F.sequence("first", F.least(last_turn, released) - 1)))
+        .withColumns({"release": release, "deadline": deadline})
+        .withColumn("key", F.least("deadline", F.lit(_LARGEST // count)) * count + F.col("rank"))
+        .select("lane", "turn", "release", "deadline", "key")
+    )
+    return blocks.join(earliest_deadline_first(blocks, slots), "key").select("lane", "turn", "slot")
+
+
+def _window(block: Column, share: Column, period: int) -> tuple[Column, Column]:
+    """The release and the deadline of a block whose source has `share` of every `period` slots."""
+    return _scaled(block, period, share), _scaled(block + 1, period, share, round_up=True)
+
+
+def _scaled(value: Column, factor: int, divisor: Column, round_up: bool = False) -> Column:
+    """`value` * `factor` / `divisor` in exact arithmetic; null where even the result exceeds 2^62."""
+    product = value.cast("decimal(19,0)") * F.lit(factor).cast("decimal(19,0)")
+    quotient = F.call_function("div", product + (divisor - 1) if round_up else product, divisor)
+    return F.when(value / divisor * factor <= float(_LARGEST), quotient)

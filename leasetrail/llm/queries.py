@@ -13,7 +13,7 @@ from leasetrail.llm.frames import read_table
 from leasetrail.llm.jaccard_join import similarity_classes
 from leasetrail.llm.language_model import score_texts, train_language_model
 from leasetrail.llm.licence_scan import scan_licences
-from leasetrail.llm.mixing import BLOCK_SIZE, damped_weights, repeating_weights, schedule_sources
+from leasetrail.llm.mixing import BLOCK_SIZE, damped_weights, schedule_sources
 from leasetrail.llm.personal_data import STRICT_FORMATS, find_personal_data
 from leasetrail.llm.secret_scan import BASE_RULES, find_secrets
 from leasetrail.llm.sharding import shard_count, write_shards
@@ -48,8 +48,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its block, window and slot in a mixture that damps large sources, and whether it is selected."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source")
-    weights, slots = repeating_weights(damped_weights(docs, BLOCK_SIZE))
-    return schedule_sources(docs, weights, BLOCK_SIZE, min_slots=slots)
+    return schedule_sources(docs, damped_weights(docs, BLOCK_SIZE), BLOCK_SIZE)
 
 
 def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,22 +5,13 @@ from collections import Counter
 from fractions import Fraction
 from itertools import accumulate
 from math import ceil, floor
+from random import Random
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from leasetrail.llm.mixing import (
-    MAX_PERIOD,
-    OTHERS,
-    damped_weights,
-    fitting_block_size,
-    mix_sources,
-    period_slots,
-    schedule_sources,
-    whole_weights,
-)
+from leasetrail.llm.earliest_deadline import earliest_deadline_first
+from leasetrail.llm.mixing import OTHERS, damped_weights, mix_sources, schedule_sources, whole_weights
 from leasetrail.llm.queries import source_mixture
 from tests.llm.corpora import corpus, plan_of, with_clashing_columns
 
@@ -40,13 +31,27 @@ def slot_by_slot(weights: dict, slots: int) -> list[tuple]:
     return order
 
 
-@given(st.lists(st.integers(1, 40), min_size=1, max_size=12))
-@settings(deadline=None, database=None)
-def test_no_source_is_ever_a_block_ahead_or_behind(shares):
-    period = sum(shares)
-    for source, slots in period_slots(dict(enumerate(shares))).items():
-        for elapsed in range(period + 1):
-            assert abs(sum(slot < elapsed for slot in slots) - Fraction(elapsed * shares[source], period)) < 1
+def worst_deviation(scheduled, weights) -> float:
+    """The most blocks by which any source is ahead of its exact target just after a slot, or behind just before."""
+    period = weights.agg(F.sum("weight")).first()[0]
+    blocks = scheduled.where("selected").select("source", "block", "slot").distinct().join(weights, "source")
+    ahead, behind = F.expr(f"(block + 1) * {period} - (slot + 1) * weight"), F.expr(f"slot * weight - block * {period}")
+    worst, *counts = blocks.agg(
+        F.max(F.greatest(ahead, behind)), F.count("*"), F.count_distinct("slot"), F.max("slot") + 1
+    ).first()
+    assert len(set(counts)) == 1, "every slot holds exactly one block"
+    return worst / period
+
+
+@pytest.mark.parametrize("fan_out", [6, 1000])
+def test_ranges_side_by_side_give_the_order_of_going_slot_by_slot(spark, fan_out):
+    random = Random(fan_out)
+    weights = dict(enumerate([300, 131, *(random.randint(1, 3) ** random.randint(1, 3) for _ in range(40))]))
+    period = sum(weights.values())
+    expected = [(due * 100 + source, release, due) for source, _, release, due in slot_by_slot(weights, period)]
+    jobs = spark.createDataFrame(sorted(expected), "key long, release long, deadline long")
+    placed = earliest_deadline_first(jobs, period - 50, fan_out).sort("slot").collect()
+    assert placed == [(key, slot) for slot, (key, _, _) in enumerate(expected[:-50])]
 
 
 def test_the_schedule_equals_earliest_deadline_first(spark):
@@ -87,20 +92,20 @@ def test_odd_rows_each_get_a_place(spark):
 
 def test_damped_weights_cut_only_large_sources(spark):
     docs = sources(spark, {"hot": 90, "a": 20, "b": 9, None: 1})
-    assert damped_weights(docs) == {"hot": 52, "a": 20, "b": 9, None: 1}
+    assert dict(damped_weights(docs).collect()) == {"hot": 52, "a": 20, "b": 9, None: 1}
     taken = Counter(row.source for row in mix_sources(docs, damped_weights(docs)).collect())
     assert abs(taken["hot"] - taken.total() * 52 / 82) < 1
     assert (taken["a"], taken["b"], taken[None]) == (20, 9, 1)
 
 
-def test_weights_become_a_bounded_period():
+def test_weights_are_followed_exactly_however_fine(spark):
     assert whole_weights({"a": 0.5, "b": 0.3, "c": 0.2, "d": None}) == {"a": 5, "b": 3, "c": 2}
-    rounded = whole_weights({"a": 10**12 + 1, "b": 10**11})
-    assert set(rounded) == {"a", "b"} and MAX_PERIOD - 3 < sum(rounded.values()) <= MAX_PERIOD
+    weights = {"a": 10**12 + 1, "b": 3 * 10**11, "tiny": 1}
+    assert whole_weights(weights) == weights
+    mixed = [row.source for row in mix_sources(sources(spark, {"a": 300, "b": 99, "tiny": 2}), weights).collect()]
+    assert mixed.count("a") == 300 and mixed == [source for source, *_ in slot_by_slot(weights, len(mixed))]
     with pytest.raises(ValueError):
         whole_weights({"a": -1})
-    with pytest.raises(ValueError, match="tiny"):
-        whole_weights({"a": 10**12 + 1, "b": 10**11, "tiny": 1})
 
 
 def test_unnamed_sources_can_share_one_weight(spark):
@@ -110,25 +115,18 @@ def test_unnamed_sources_can_share_one_weight(spark):
     assert Counter(mixed) == {"a": 14, "b": 3, "c": 2, None: 1}
 
 
-@pytest.mark.parametrize("small_sources", [1, 3 * MAX_PERIOD])
-def test_no_source_is_too_small_and_no_sources_are_too_many(spark, small_sources):
-    source = F.expr(f"CASE WHEN id < {small_sources} THEN string(id) WHEN id % 4 = 0 THEN 'mid' ELSE 'hot' END")
-    docs = spark.range(6 * MAX_PERIOD).select(F.col("id").alias("doc_id"), source.alias("source"))
-    block_size = fitting_block_size(docs)
-    weights = damped_weights(docs, block_size)
-    assert set(weights) == {"hot", "mid", OTHERS} and sum(weights.values()) <= MAX_PERIOD
-    scheduled = schedule_sources(docs, weights, block_size)
-    assert scheduled.where("NOT selected").select("source").distinct().collect() == [("hot",)]
-    slots, hot = scheduled.where("selected").agg(F.max("slot") + 1, F.count_if(F.col("source") == "hot")).first()
-    assert abs(hot / block_size - slots * weights["hot"] / sum(weights.values())) < 1
-
-
-def test_blocks_keep_their_size_in_a_corpus_of_several_periods(spark, tmp_path):
-    source = F.expr("CASE WHEN id < 1 THEN 'tiny' WHEN id < 26 THEN 'small' WHEN id % 4 = 0 THEN 'mid' ELSE 'hot' END")
-    docs = spark.range(9 * MAX_PERIOD).select(F.col("id").alias("doc_id"), source.alias("source"))
+@pytest.mark.parametrize(
+    "rows, source",
+    [
+        (2_000_000, "IF(id % 3 = 0, 'hot', string(int(700 * pow(id / 2000000, 0.4))))"),
+        (400_000, "CASE WHEN id < 200000 THEN string(id) WHEN id % 4 = 0 THEN 'mid' ELSE 'hot' END"),
+    ],
+    ids=["700 unequal sources", "200,000 tiny sources"],
+)
+def test_every_source_of_a_large_corpus_stays_within_one_block(spark, tmp_path, rows, source):
+    docs = spark.range(rows).select(F.col("id").alias("doc_id"), F.expr(source).alias("source"))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    by_source = source_mixture(spark, str(tmp_path)).groupBy("source")
-    on_time = F.expr("every(block = source_offset div 4 AND release <= slot AND slot < deadline)")
-    rows = by_source.agg(on_time.alias("on_time"), F.every("selected").alias("whole")).collect()
-    assert all(row.on_time for row in rows)
-    assert {row.source for row in rows if row.whole} == {"tiny", "small", "mid"}
+    scheduled, weights = source_mixture(spark, str(tmp_path)), damped_weights(docs, 4)
+    assert worst_deviation(scheduled, weights) < 1
+    outcomes = scheduled.groupBy("source").agg(F.count("*").alias("rows"), F.every("selected").alias("whole"))
+    assert outcomes.where("NOT whole").agg(F.min("rows") > 1000, F.bool_or(F.col("source") == "hot")).first() == (1, 1)
