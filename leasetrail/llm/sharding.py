@@ -4,6 +4,7 @@ Every shard prefers the slots of a prime-sized table in an order of its own, and
 next free choice. All get the same number of slots, give or take one, and adding or removing a shard moves few others.
 """
 
+import json
 from hashlib import sha256
 from itertools import count, cycle, islice
 from math import isqrt
@@ -13,10 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasetrail.llm.frames import unused_name
+from leasetrail.sources.files import Location
 
-# Table sizes, all prime. Each serves up to a fiftieth as many shards, which keeps their shares within 2%.
-TABLE_SIZES = (65_537, 655_373, 6_553_621)
-_SLOTS_PER_SHARD = 50
+# The default table size, a prime. Almost every key moves when the size changes, so it never changes by itself. For more
+# than 6,553 shards choose a larger one from the start, such as 655,373 or the largest allowed.
+TABLE_SIZE = 65_537
+MAX_TABLE_SIZE = 6_553_621
+TABLE_SIZE_SETTING = "spark.leasetrail.corpus.shardTableSize"
+
+# With fewer slots each, the shards' shares would differ by more than a tenth.
+_MIN_SLOTS_PER_SHARD = 10
 
 
 def shard_count(docs: DataFrame, rows_per_shard: int = 250_000, at_least: int = 32) -> int:
@@ -24,11 +31,10 @@ def shard_count(docs: DataFrame, rows_per_shard: int = 250_000, at_least: int =
     return max(at_least, -(-docs.count() // rows_per_shard))
 
 
-def lookup_table(shards: int, table_size: int | None = None) -> list[int]:
-    """The shard of each slot. Placement is stable across shard counts for as long as `table_size` stays the same."""
-    size = table_size or next((size for size in TABLE_SIZES if size >= shards * _SLOTS_PER_SHARD), TABLE_SIZES[-1])
-    if not 1 <= shards <= size <= TABLE_SIZES[-1]:
-        raise ValueError(f"Need 1 <= shards <= table size <= {TABLE_SIZES[-1]}, not {shards} and {size}.")
+def lookup_table(shards: int, size: int = TABLE_SIZE) -> list[int]:
+    """The shard of each slot. Placement is stable across shard counts for as long as `size` stays the same."""
+    if not 1 <= shards <= size <= MAX_TABLE_SIZE:
+        raise ValueError(f"Need 1 <= shards <= table size <= {MAX_TABLE_SIZE}, not {shards} and {size}.")
     if size < 2 or any(size % factor == 0 for factor in range(2, isqrt(size) + 1)):
         raise ValueError(f"The table size must be prime, so that every step visits all slots; {size} is not.")
     preferences = [count(*_first_choice_and_step(shard, size)) for shard in range(shards)]
@@ -43,9 +49,16 @@ def assign_shards(docs: DataFrame, shards: int, key: Column | None = None, table
 
     The default key is `doc_id`, so copies of a text and the rows of a large source spread over all shards. A row
     without an id is placed by its text. Rows with equal keys, repeated rows among them, share a shard. No row is
-    dropped, and a column that is already called `shard` is replaced.
+    dropped, and a column that is already called `shard` is replaced. Texts pass through whatever their length, and an
+    empty table gives an empty one.
+
+    `table_size` is by default `spark.leasetrail.corpus.shardTableSize`, or else `TABLE_SIZE`. Shards that have outgrown
+    it are refused.
     """
-    table = lookup_table(shards, table_size)
+    size = _table_size(docs, table_size)
+    if shards * _MIN_SLOTS_PER_SHARD > size:
+        raise ValueError(f"{shards} shards need a table of more than {size} slots. A new size moves nearly all rows.")
+    table = lookup_table(shards, size)
     slot, owner = unused_name(docs, "slot"), unused_name(docs, "owner")
     if key is None:
         key = F.struct("doc_id", F.when(F.isnull("doc_id"), F.col("text")))
@@ -54,20 +67,44 @@ def assign_shards(docs: DataFrame, shards: int, key: Column | None = None, table
     return placed.withColumn("shard", F.col(owner)).drop(slot, owner)
 
 
-def gather_shards(docs: DataFrame, shards: int, key: Column | None = None, table_size: int | None = None) -> DataFrame:
-    """`assign_shards`, with one partition per shard in which the rows of each input partition keep their order."""
+def gather_shards(
+    docs: DataFrame, shards: int, key: Column | None = None, table_size: int | None = None, order: Column | None = None
+) -> DataFrame:
+    """`assign_shards`, with one partition per shard and each row's `shard_position` in it, from 0.
+
+    Rows are sorted by `order`, and otherwise keep the order that they have in `docs`.
+    """
     arrival = unused_name(docs, "arrival")
-    placed = assign_shards(docs, shards, key, table_size).withColumn(arrival, F.monotonically_increasing_id())
-    return placed.repartitionById(shards, "shard").sortWithinPartitions("shard", arrival).drop(arrival)
+    numbered = docs.withColumn(arrival, F.struct(F.lit(0) if order is None else order, F.monotonically_increasing_id()))
+    placed = assign_shards(numbered, shards, key, table_size).repartitionById(shards, "shard")
+    # The lower 33 bits of this id count the rows of a partition.
+    position = F.monotonically_increasing_id() % 2**33
+    return placed.sortWithinPartitions("shard", arrival).withColumn("shard_position", position).drop(arrival)
+
+
+def stored_order() -> Column:
+    """The `order` of a sorted table that was written and read back. Spark reads its files by size, not by name."""
+    file = F.substring_index(F.input_file_name(), "/", -1)
+    return F.struct(F.length(file), file, F.input_file_block_start())
 
 
 def write_shards(docs: DataFrame, shards: int, path: str, table_size: int | None = None) -> DataFrame:
-    """Write one Parquet file per shard that has rows, in `shard=N` below the new folder `path`, and read them back."""
-    gathered = gather_shards(docs, shards, table_size=table_size)
-    gathered.write.partitionBy("shard").parquet(path, compression="zstd")
+    """Write one Parquet file per shard that has rows, in `shard=N` below the new folder `path`, and read them back.
+
+    `_sharding.json` there records the number of shards and the table size, with which later rows can be placed alike.
+    """
+    settings = {"shards": shards, "table_size": _table_size(docs, table_size)}
+    gathered = gather_shards(docs, **settings)
+    ordered = gathered.sortWithinPartitions("shard", "shard_position")
+    ordered.write.partitionBy("shard").parquet(path, compression="zstd")
+    Location(docs.sparkSession, f"{path}/_sharding.json").create_text(json.dumps(settings))
     return docs.sparkSession.read.schema(gathered.schema).parquet(path)
 
 
+def _table_size(docs: DataFrame, chosen: int | None) -> int:
+    return chosen or int(docs.sparkSession.conf.get(TABLE_SIZE_SETTING, str(TABLE_SIZE)))
+
+
 def _first_choice_and_step(shard: int, size: int) -> tuple[int, int]:
     rest, first = divmod(int.from_bytes(sha256(f"shard-{shard}".encode()).digest()), size)
     return first, rest % (size - 1) + 1

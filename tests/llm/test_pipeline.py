@@ -4,6 +4,7 @@ from collections import Counter
 from random import Random
 
 import corpus_pipeline
+from leasetrail.llm.queries import source_mixture
 from leasetrail.session import materialize
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, with_clashing_columns
 
@@ -34,13 +35,27 @@ def test_each_stage_removes_what_it_should(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES:
         before, docs = Counter(row.doc_id for row in docs.collect()), materialize(stage(spark, docs, folder))
         removed[name] = set(before - Counter(row.doc_id for row in docs.collect()))
-        assert docs.columns == columns + ["shard"] * (name == "sharding")
+        assert docs.columns == columns + ["shard", "shard_position"] * (name == "sharding")
     surplus = removed.pop("mixing")
     assert not removed.pop("sharding")
     assert removed == {"toxicity": {*toxic}, "jaccard_join": {*copies, None}, "decontamination": {*leaks}}
     assert len(surplus) > 50 and all(sources[number] == "hot" for number in surplus)
 
 
+def test_every_shard_is_in_the_order_of_the_mixture(spark, tmp_path, monkeypatch, configured):
+    random = Random(2)
+    sources = random.choices(["hot", "warm", "cool", None], [20, 6, 3, 1], k=1500)
+    docs = corpus(spark, [" ".join(prose(random, random.randrange(60))) for _ in sources], sources=sources)
+    folder = write_tables(spark, tmp_path, docs.repartition(5), [], [])
+    places = {row.doc_id: (row.slot, row.source_offset) for row in source_mixture(spark, folder).collect()}
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = corpus_pipeline.run(spark, folder).collect()
+    for shard in range(32):
+        own = [(row.shard_position, places[row.doc_id]) for row in rows if row.shard == shard]
+        assert len(own) > 10 and own == list(enumerate(sorted(place for _, place in own)))
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, corpus(spark, []), [], []))
     assert (result.columns, result.count()) == (["doc_id", "text", "source", "shard"], 0)

@@ -1,25 +1,57 @@
 """Shards are even, stable and complete."""
 
+import json
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 
-from leasetrail.llm.sharding import assign_shards, gather_shards, lookup_table, shard_count, write_shards
+from leasetrail.llm.sharding import assign_shards, gather_shards, lookup_table, shard_count, stored_order, write_shards
 from tests.llm.corpora import ODD_TEXTS, corpus, plan_of, with_clashing_columns
 
 
-@pytest.mark.parametrize("shards, size", [(1, 2), (7, 7), (12, 101), (100, None)])
+@pytest.mark.parametrize("shards, size", [(1, 2), (7, 7), (12, 101), (100, 65_537)])
 def test_shards_own_the_same_number_of_slots_give_or_take_one(shards, size):
     owned = Counter(lookup_table(shards, size))
     assert set(owned) == set(range(shards)) and max(owned.values()) - min(owned.values()) <= 1
 
 
+@pytest.mark.parametrize("shards, size", [(1, 2), (3, 7), (12, 101), (9, 1009)])
+def test_the_table_is_that_of_striking_taken_slots_from_whole_preference_lists(shards, size):
+    wishes, owners = [], {}
+    for shard in range(shards):
+        number = int(sha256(f"shard-{shard}".encode()).hexdigest(), 16)
+        wishes.append([(number + rank * (number // size % (size - 1) + 1)) % size for rank in range(size)])
+        assert sorted(wishes[-1]) == list(range(size))
+    for turn in range(size):
+        slot = wishes[turn % shards][0]
+        owners[slot] = turn % shards
+        wishes = [[wish for wish in own if wish != slot] for own in wishes]
+    assert dict(enumerate(lookup_table(shards, size))) == owners
+
+
+def test_the_table_keeps_its_size_until_the_shards_outgrow_it(spark):
+    before, after = lookup_table(1310), lookup_table(1311)
+    assert len(before) == len(after) and sum(old != new for old, new in zip(before, after)) < len(before) / 100
+    with pytest.raises(ValueError, match="moves nearly all rows"):
+        assign_shards(corpus(spark, ["a"]), 6554)
+
+
+def test_shards_keep_the_order_of_a_sorted_table_in_files_of_any_size(spark, tmp_path):
+    docs = corpus(spark, [sha256(bytes(number)).hexdigest() * (number // 40) for number in range(400)])
+    docs.repartitionByRange(7, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/sorted")
+    rows = gather_shards(spark.read.parquet(f"{tmp_path}/sorted"), 3, order=stored_order()).sort("doc_id").collect()
+    for shard in range(3):
+        positions = [row.shard_position for row in rows if row.shard == shard]
+        assert positions == list(range(len(positions)))
+
+
 def test_adding_a_shard_moves_little_more_than_its_share():
     before, after = lookup_table(40), lookup_table(41)
     assert sum(old != new for old, new in zip(before, after)) < 1.5 * len(before) / 41
 
 
-@pytest.mark.parametrize("shards, size", [(0, None), (3, 100), (8, 7), (1, 1)])
+@pytest.mark.parametrize("shards, size", [(0, 7), (3, 100), (8, 7), (1, 1)])
 def test_impossible_tables_are_refused(shards, size):
     with pytest.raises(ValueError):
         lookup_table(shards, size)
@@ -36,7 +68,8 @@ def test_rows_go_where_the_table_says_without_a_shuffle(spark):
 def test_written_shards_give_back_every_row(spark, tmp_path):
     texts = [*ODD_TEXTS, "twice", "twice", *map(str, range(40))]
     docs = corpus(spark, texts, [*range(len(ODD_TEXTS)), 9, 9, *[None] * 40])
-    written = write_shards(docs, 4, str(tmp_path / "shards"))
+    written = write_shards(docs, 4, str(tmp_path / "shards")).drop("shard_position")
+    assert json.loads((tmp_path / "shards" / "_sharding.json").read_text()) == {"shards": 4, "table_size": 65_537}
     assert Counter(written.drop("shard").collect()) == Counter(docs.collect())
     assert Counter(written.collect()) == Counter(assign_shards(docs, 4).collect())
     assert written.where("doc_id IS NULL").select("shard").distinct().count() == 4
@@ -45,7 +78,7 @@ def test_written_shards_give_back_every_row(spark, tmp_path):
 
 def test_extra_columns_and_empty_tables(spark, tmp_path):
     docs = with_clashing_columns(corpus(spark, ["a", "b"]))
-    assert gather_shards(docs, 3).drop("shard").sort("doc_id").collect() == docs.collect()
+    assert gather_shards(docs, 3).drop("shard", "shard_position").sort("doc_id").collect() == docs.collect()
     assert assign_shards(assign_shards(docs, 3), 1).select("shard").collect() == [(0,), (0,)]
     assert write_shards(corpus(spark, []), 2, str(tmp_path / "none")).isEmpty()
     assert (shard_count(docs), shard_count(docs, rows_per_shard=1, at_least=1)) == (32, 2)
