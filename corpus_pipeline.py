@@ -1,8 +1,9 @@
 """From raw documents to training shards: filter abuse, deduplicate, decontaminate, mix and shard.
 
 A stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the `labels` and `benchmark` tables. It works
-on everything that the stage before it kept, and returns rows with the columns of `docs`; the last adds `shard`. Extra
-columns pass through, whatever their names, and an empty table gives an empty one.
+on everything that the stage before it kept, and returns rows with the columns of `docs`; the last adds `shard` and
+`shard_position`. In every stage extra columns pass through, whatever their names, texts of any length are taken whole,
+and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,39 +11,50 @@ from pyspark.sql import DataFrame, SparkSession
 from leasetrail.llm.decontamination import drop_contaminated
 from leasetrail.llm.frames import read_table
 from leasetrail.llm.jaccard_join import drop_near_duplicates
-from leasetrail.llm.mixing import BLOCK_SIZE, damped_weights, mix_sources, repeating_weights
-from leasetrail.llm.sharding import gather_shards, shard_count
+from leasetrail.llm.mixing import BLOCK_SIZE, damped_weights, mix_sources
+from leasetrail.llm.sharding import gather_shards, shard_count, stored_order
 from leasetrail.llm.toxicity import drop_toxic, train_toxicity
 from leasetrail.session import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier fitted to the labelled documents rejects. A null text is scored as an empty one."""
+    """Drop what a classifier fitted to the labelled documents rejects.
+
+    A null text is scored as an empty one, a long one whole, and repeated rows stay or go together.
+    """
     return drop_toxic(docs, train_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group linked by a Jaccard similarity of 0.8 on 5-word shingles.
 
-    Documents without words are in no group and stay. Of repeated rows one stays.
+    Documents without words are in no group and stay. Long texts are compared whole. Of repeated rows one stays.
     """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item, with up to a fifth of its words changed. Null texts stay."""
+    """Drop the documents that quote a benchmark item, with up to a fifth of its words changed.
+
+    Null and empty texts stay, long ones are searched whole, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources at weights that damp the large ones, and drop their surplus. Null is a source too."""
-    weights, slots = repeating_weights(damped_weights(docs, BLOCK_SIZE))
-    return mix_sources(docs, weights, BLOCK_SIZE, min_slots=slots)
+    """Interleave the sources at weights that damp the large ones, and drop their surplus.
+
+    Null is a source too. Every row counts as one document, be it repeated, and whatever the length of its text.
+    """
+    return mix_sources(docs, damped_weights(docs, BLOCK_SIZE), BLOCK_SIZE)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's `shard`, by its id or else its text, and gather every shard in one partition."""
-    return gather_shards(docs, shard_count(docs))
+    """Add each document's `shard`, and gather every shard in one partition, in the order of the mixture.
+
+    A row is placed by its id or else its text, of any length, so repeated rows share a shard. None is dropped.
+    """
+    return gather_shards(docs, shard_count(docs), order=stored_order())
 
 
 STAGES = [
