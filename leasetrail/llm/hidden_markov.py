@@ -1,14 +1,15 @@
 """The recursions of a hidden Markov model, advancing all sequences of a batch one step at a time."""
 
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from leasetrail.llm.arrays import bounds_of, owners_of, places_of, slices
+from leasetrail.llm.arrays import slices
 
-# Training keeps one vector per token for the backward pass. To bound that, a longer sequence trains as consecutive
-# pieces of this length, all of which count. Scoring never cuts a sequence.
+# The backward pass needs one vector per token. To bound that, only the vectors at multiples of this length are kept,
+# and the piece after each is computed again when the backward pass reaches it. The counts are those of one whole pass.
 PIECE_TOKENS = 4096
 _TOKENS_AT_ONCE = 2**19
 
@@ -52,26 +53,27 @@ class HiddenMarkov:
         """The exact probability of each whole sequence, as the product of the forward recursion's scales."""
         order = np.argsort(-np.diff(bounds), kind="stable")
         totals = np.zeros(len(order))
-        for *_, scales in self._forward(symbols, bounds[order], np.diff(bounds)[order], np.float64):
+        for *_, scales in self._forward(symbols, bounds[order], np.diff(bounds)[order], float, self.start[:, None]):
             totals[: len(scales)] += np.log10(scales)
         return totals[np.argsort(order)]
 
     def add_expected_counts(self, symbols: np.ndarray, bounds: np.ndarray, counts: np.ndarray) -> float:
         """The expectation step: add to `counts` what these sequences imply, and return their log10 likelihood."""
-        pieces = bounds_of(-(-np.diff(bounds) // PIECE_TOKENS))
-        starts = bounds[owners_of(pieces)] + PIECE_TOKENS * places_of(pieces)
-        lengths = np.diff(starts, append=bounds[-1])
-        order = np.argsort(-lengths, kind="stable")
-        parts = (order[part] for part in slices(lengths[order], _TOKENS_AT_ONCE))
+        starts, lengths = bounds[:-1], np.diff(bounds)
+        order = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
+        parts = (order[part] for part in slices(np.minimum(lengths[order], PIECE_TOKENS), _TOKENS_AT_ONCE))
         return sum(self._forward_backward(symbols, starts[part], lengths[part], counts) for part in parts)
 
-    def _forward(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, precision: type) -> Iterator:
+    def _forward(
+        self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, precision: type, predicted: np.ndarray
+    ) -> Iterator:
         """Per step the symbols, their emissions, the scaled beliefs and the scales of the unfinished sequences.
 
         Sequences come longest first. Each is a column, so that NumPy's inner loops run over the many and not the few.
+        `predicted` holds the probabilities of their first states.
         """
         emissions, arrivals = (np.ascontiguousarray(table.T, precision) for table in (self.emissions, self.transitions))
-        predicted, ones = self.start[:, None].astype(precision), np.ones(self.states, precision)
+        predicted, ones = predicted.astype(precision), np.ones(self.states, precision)
         for step, unfinished in enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0))).tolist()):
             seen = symbols[step:].take(starts[:unfinished])
             emitted = emissions.take(seen, axis=1)
@@ -84,18 +86,34 @@ class HiddenMarkov:
     def _forward_backward(
         self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, counts: np.ndarray
     ) -> float:
-        seen, emitted, beliefs, scales = zip(*self._forward(symbols, starts, lengths, np.float32))
+        def forward(offset: int) -> Iterator:
+            remaining = np.minimum(lengths[lengths > offset] - offset, PIECE_TOKENS)
+            return self._forward(symbols, starts + offset, remaining, np.float32, entering[offset])
+
+        entering = {0: self.start[:, None]}
+        for offset in range(PIECE_TOKENS, lengths[0], PIECE_TOKENS):
+            ((_, _, beliefs, _),) = deque(forward(offset - PIECE_TOKENS), maxlen=1)
+            entering[offset] = self.transitions.T.dot(beliefs)
+
+        onward, likelihood = np.empty((self.states, 0), np.float32), 0.0
+        for offset in reversed(entering):
+            seen, emitted, beliefs, scales = zip(*forward(offset))
+            onward = self._backward(emitted, beliefs, scales, onward, counts)
+            seen = np.concatenate(seen, dtype=np.intp)
+            for state, posteriors in enumerate(np.concatenate(beliefs, axis=1)):
+                counts[1 + self.states :, state] += np.bincount(seen, posteriors, len(self.emissions))
+            likelihood += float(np.log10(np.concatenate(scales)).sum(dtype=float))
+        counts[0] += beliefs[0].sum(axis=1)
+        return likelihood
+
+    def _backward(self, emitted: tuple, beliefs: tuple, scales: tuple, onward: np.ndarray, counts: np.ndarray):
+        """Turn one piece's beliefs into posteriors and count its transitions. Takes and gives the message `onward`."""
         moves, transitions = np.zeros_like(self.transitions), self.transitions.astype(np.float32)
-        onward = np.empty((self.states, 0), np.float32)
-        for step in reversed(range(len(seen))):
+        for step in reversed(range(len(beliefs))):
             going_on, hindsight = beliefs[step][:, : onward.shape[1]], transitions.dot(onward)
             moves += going_on.dot(onward.T)
             going_on *= hindsight
             onward = emitted[step] / scales[step]
             onward[:, : hindsight.shape[1]] *= hindsight
-        counts[0] += beliefs[0].sum(axis=1)
         counts[1 : 1 + self.states] += moves * self.transitions
-        seen = np.concatenate(seen, dtype=np.intp)
-        for state, posteriors in enumerate(np.concatenate(beliefs, axis=1)):
-            counts[1 + self.states :, state] += np.bincount(seen, posteriors, len(self.emissions))
-        return float(np.log10(np.concatenate(scales)).sum(dtype=float))
+        return onward

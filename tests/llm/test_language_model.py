@@ -18,7 +18,9 @@ def tokens(text: str | None) -> list:
     return [*re.findall(rb"[^ \t-\r]+", (text or "").encode().lower()), "end"]
 
 
-def test_recursions_equal_sums_over_all_paths():
+@pytest.mark.parametrize("piece_tokens", [1, 2, 3, 4096])
+def test_recursions_equal_sums_over_all_paths(monkeypatch, piece_tokens):
+    monkeypatch.setattr("leasetrail.llm.hidden_markov.PIECE_TOKENS", piece_tokens)
     chain = HiddenMarkov.from_counts(np.random.default_rng(0).random((8, 3)) * 9000, np.ones(4))
     sequences, expected, totals = [[2], [0, 3, 3, 1, 2], [1, 0, 1]], chain.no_counts(), []
     for symbols in sequences:
@@ -34,6 +36,15 @@ def test_recursions_equal_sums_over_all_paths():
     assert np.allclose(counts, expected)
 
 
+def test_a_long_text_trains_as_it_would_in_one_piece(monkeypatch):
+    chain, symbols = HiddenMarkov.initial(4, np.ones(9)), np.random.default_rng(1).integers(9, size=14_100)
+    bounds, in_pieces, whole = np.array([0, 10_000, 14_096, 14_096, 14_100]), chain.no_counts(), chain.no_counts()
+    likelihood = chain.add_expected_counts(symbols, bounds, in_pieces)
+    monkeypatch.setattr("leasetrail.llm.hidden_markov.PIECE_TOKENS", 10**6)
+    assert chain.add_expected_counts(symbols, bounds, whole) == pytest.approx(likelihood)
+    assert np.allclose(in_pieces, whole, rtol=1e-3) and in_pieces[0].sum() == pytest.approx(3, rel=1e-3)
+
+
 @pytest.mark.parametrize("lexicon_size", [500, 2**20])
 def test_counts_and_base_scores_equal_plain_counting(spark, lexicon_size):
     random = Random(1)
