@@ -1,21 +1,23 @@
 """Finding the documents that quote a benchmark, verbatim or with a few words changed.
 
-Texts are compared as words, without regard to case and punctuation. The benchmark's `EditIndex` goes to the documents,
-which are not shuffled; every collision of keys is then verified by the exact edit distance.
+Texts are compared as words, without regard to case and punctuation; in scripts without spaces each character is a word.
+The benchmark's `EditIndex` goes to the documents, and every collision of keys is verified by the exact edit distance.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasetrail.llm.arrays import lists, struct
 from leasetrail.llm.edit_index import EditIndex
 from leasetrail.llm.frames import unused_name
-from leasetrail.llm.text import map_texts, plain_words, readable
+from leasetrail.llm.text import Words, map_texts, plain_words, readable
 from leasetrail.session import materialize
+from leasetrail.toolkit.keyed import attach, stack
 
 MAX_EDIT_RATIO = 0.2
 RECALL = 0.99
@@ -24,6 +26,9 @@ RECALL = 0.99
 BLOCK_BYTES = 8 * 2**20
 _BYTES_PER_ITEM = 200
 
+# Scripts that put no spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
 
 def find_leaks(
     docs: DataFrame,
@@ -39,7 +44,8 @@ def find_leaks(
     `recall`, and nothing further away is reported.
 
     Null and empty texts quote nothing. Items without words are never quoted, repeated items are reported once, and
-    a null `item_id` is reported as null. Rows with null or repeated ids are each searched on their own.
+    a null `item_id` is reported as null. Rows with null or repeated ids are each searched on their own. Texts of any
+    length are searched whole, other columns are ignored, and an empty table gives an empty one.
     """
     texts = docs.select("doc_id", "text")
     return _with_leaks(texts, "leaks", benchmark, max_edit_ratio, recall, block_bytes).drop("text")
@@ -61,12 +67,20 @@ def drop_contaminated(
 def _with_leaks(
     docs: DataFrame, name: str, benchmark: DataFrame, max_edit_ratio: float, recall: float, block_bytes: int
 ) -> DataFrame:
-    for block, found in enumerate(_searches(benchmark, max_edit_ratio, recall, block_bytes)):
-        if block:
-            # The pass before is finished first, so that a task never holds more than one block.
-            docs, found = materialize(docs), F.concat(name, found)
-        docs = docs.withColumn(name, F.sort_array(found))
-    return docs
+    """One pass per block, so that a task never holds more than one. All but the last store their hits and no text."""
+    searches, digest, hits = _searches(benchmark, max_edit_ratio, recall, block_bytes), unused_name(docs, "digest"), []
+    keyed, found = docs.withColumn(digest, F.unhex(F.sha2(readable("text"), 256))), next(searches)
+    for following in searches:
+        hits.append(materialize(keyed.select(digest, F.explode(found).alias(name))))
+        found = following
+    if hits:
+        earlier = stack(*hits).groupBy(digest).agg(F.collect_set(name).alias(name))
+        docs, found = attach(keyed, earlier, [digest]).drop(digest), F.concat(F.coalesce(name, F.array()), found)
+    return docs.withColumn(name, F.sort_array(F.array_distinct(found)))
+
+
+def _words(texts: pa.Array) -> Words:
+    return plain_words(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
 
 
 def _searches(benchmark: DataFrame, max_edit_ratio: float, recall: float, block_bytes: int) -> Iterator[Column]:
@@ -80,11 +94,11 @@ def _searches(benchmark: DataFrame, max_edit_ratio: float, recall: float, block_
 def _search(items: DataFrame, max_edit_ratio: float, recall: float) -> Column:
     """The leaks of one block of items in the column `text`."""
     table = items.toArrow().sort_by("text")
-    item_ids, item_words = table["item_id"].combine_chunks(), plain_words(table["text"].combine_chunks())
+    item_ids, item_words = table["item_id"].combine_chunks(), _words(table["text"].combine_chunks())
     index = EditIndex(item_words.hashes(), item_words.bounds, max_edit_ratio, recall)
 
     def leaks(texts: pa.Array) -> pa.Array:
-        words = plain_words(texts)
+        words = _words(texts)
         found = sorted((*pair, edits) for pair, edits in index.search(words.hashes(), words.bounds).items())
         text, item, edits = np.array(found, np.int32).reshape(-1, 3).T
         return lists(struct(item_id=item_ids.take(item), edits=edits), np.searchsorted(text, np.arange(len(texts) + 1)))

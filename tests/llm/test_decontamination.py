@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from leasetrail.llm.decontamination import drop_contaminated, find_leaks
 from leasetrail.llm.edit_index import EditIndex, substring_distance
 from leasetrail.llm.text import plain_words
+from leasetrail.session import materialize
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, prose, with_clashing_columns
 
 
@@ -90,6 +91,25 @@ def test_leaks_among_odd_rows_in_any_number_of_blocks(spark, block_bytes):
     assert (kept.columns, kept.count()) == (docs.columns, len(texts) - 3)
 
 
+def test_a_benchmark_of_several_blocks_stores_no_texts(spark, monkeypatch):
+    items, stored = [" ".join(prose(Random(number), 20)) for number in range(12)], []
+
+    def noting_columns(rows):
+        stored.append(rows.columns)
+        return materialize(rows)
+
+    monkeypatch.setattr("leasetrail.llm.decontamination.materialize", noting_columns)
+    kept = drop_contaminated(corpus(spark, [*items, "clean"]), benchmark(spark, items), block_bytes=1000)
+    assert len(stored) >= 3 and not any("text" in columns for columns in stored)
+    assert [row.text for row in kept.collect()] == ["clean"]
+
+
+def test_a_quote_is_found_in_a_script_without_spaces(spark):
+    item = "一列火车每小时行驶六十公里"
+    found = find_leaks(corpus(spark, [f"题目说{item}请问多久到达", "今天天气很好"]), benchmark(spark, [item]))
+    assert [len(row.leaks) for row in sorted(found.collect())] == [1, 0]
+
+
 def test_empty_tables(spark):
     assert find_leaks(corpus(spark, []), benchmark(spark, ["a b c"])).isEmpty()
     assert find_leaks(corpus(spark, ["a b c", None]), benchmark(spark, [])).collect() == [(0, []), (1, [])]
