@@ -4,7 +4,8 @@ Sets meet in tiles within a size band. There each gets a hashed bitmap, the bits
 overlap from above, and only pairs that pass are intersected (Sandes et al., "Bitmap Filter", 2020).
 
 Tiling whole bands would be quadratic in the corpus. So equal sets are collapsed, and the rest is first divided into
-pools by the keys that similar sets must share. No link crosses pools, and most documents are in none.
+pools by the keys that similar sets must share. No link crosses pools, and most documents are in none. A pool that
+would still take many tiles, such as one of pages from a template, is divided again by its sets' rarest shingles.
 
 A document's words are the runs between ASCII white space, with A-Z in lower case. Its set holds the distinct runs of
 `width` words, or all its words as one shingle if they are fewer. Shingles are told apart by 64-bit hashes. A null text
@@ -33,6 +34,9 @@ THRESHOLD = 0.8
 BLOCK_SHINGLES = 2**20
 _EXTRA_PER_SET = 512
 
+# More blocks than this are not all paired with each other before their pool has been divided.
+_MAX_BLOCKS = 2
+
 _GROUP = ["pool", "band"]
 
 
@@ -43,7 +47,7 @@ def similarity_classes(
 
     Pairs that other links already connect are not compared, so a huge group of near copies costs linear time. Rows
     with null or repeated ids are separate documents; `component_id` is null if no member of the class has an id.
-    Other columns are ignored.
+    Texts of any length are compared whole, other columns are ignored, and an empty table gives an empty one.
     """
     classes = _classes(docs, width, Similarity(threshold), block_shingles)
     return classes.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
@@ -58,7 +62,7 @@ def similar_pairs(
     """
     similarity = Similarity(threshold)
     rows, members = _pooled_sets(docs, width, similarity)
-    blocks = _in_blocks(members, _GROUP, block_shingles)
+    blocks = _in_blocks(_divided(members, members, similarity, block_shingles), _GROUP, block_shingles)
     pairs = _compare(blocks, F.sequence(F.lit(0), F.col("blocks") - 1), similarity, spanning=False)
     return pairs, rows.select("doc_id", "n_shingles", "set_id")
 
@@ -148,8 +152,7 @@ def _pools(sets: DataFrame) -> DataFrame:
     commonest_first = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("count"), "key"))
     rarer = materialize(shared.withColumn("rank", commonest_first).where("rank >= must_share").select("set_id", "key"))
     hubs = rarer.groupBy("key").agg(F.min("set_id").alias("b"))
-    pools = connected_components(attach(rarer, hubs, ["key"], "inner").select(F.col("set_id").alias("a"), "b"))
-    return pools.union(pools.select("component", "component").distinct()).toDF("set_id", "pool")
+    return _pools_around(attach(rarer, hubs, ["key"], "inner"))
 
 
 def _components(members: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
@@ -164,9 +167,7 @@ def _components(members: DataFrame, similarity: Similarity, block_shingles: int)
     if blocks.where("block > 0").isEmpty():
         return components
     remaining = materialize(_with_component(blocks.where("block > 0").drop("block", "blocks"), components))
-    sizes = remaining.groupBy(*_GROUP, "component").count()
-    cores = sizes.groupBy(*_GROUP).agg(F.max(F.struct("count", "component"))["component"].alias("core"))
-    sided = attach(remaining, cores, _GROUP).withColumn("in_core", F.col("component") == F.col("core"))
+    sided = _with_core(_divided(remaining, _with_core(remaining).where("NOT in_core"), similarity, block_shingles))
     blocks = _in_blocks(sided, [*_GROUP, "in_core"], block_shingles)
     per_side = (F.zeroifnull(F.max(F.when(F.col("in_core") == side, F.col("blocks")))) for side in (True, False))
     blocks = attach(blocks, blocks.groupBy(*_GROUP).agg(*per_side).toDF(*_GROUP, "inner", "outer"), _GROUP)
@@ -176,6 +177,41 @@ def _components(members: DataFrame, similarity: Similarity, block_shingles: int)
     return connected_components(components.toDF("a", "b").union(links.select("a", "b")))
 
 
+def _with_core(members: DataFrame) -> DataFrame:
+    """Add whether each set is `in_core`, the largest `component` of its group."""
+    sizes = members.groupBy(*_GROUP, "component").count()
+    cores = sizes.groupBy(*_GROUP).agg(F.max(F.struct("count", "component"))["component"].alias("core"))
+    return attach(members, cores, _GROUP).withColumn("in_core", F.col("component") == F.col("core"))
+
+
+def _divided(members: DataFrame, unsettled: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+    """The members, with smaller pools in place of each group whose `unsettled` sets fill more than a few blocks.
+
+    With shingles ordered from the rarest, a set shares one of its first few with the first of each larger partner (Xiao
+    et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). Those few are all a page's own as soon as
+    its template alone is too little for a link. Sets that such shingles connect form a pool; the others have no link.
+    """
+    crowded = materialize(_block_counts(unsettled, _GROUP, block_shingles).where(F.col("blocks") > _MAX_BLOCKS))
+    if crowded.isEmpty():
+        return members
+    sets, key = attach(members, crowded, _GROUP, "left_semi"), [*_GROUP, "shingle"]
+    held = sets.select(*_GROUP, "set_id", "size", F.explode("shingles").alias("shingle"))
+    shared = attach(held, held.groupBy(*key).count().where("count > 1"), key, "inner")
+    commonest_first = F.row_number().over(Window.partitionBy("set_id", "band").orderBy(F.desc("count"), "shingle"))
+    rank, (for_larger, for_any) = F.col("rank"), similarity.prefix_lengths(F.col("size"))
+    prefixes = materialize(shared.withColumn("rank", F.col("size") + 1 - commonest_first).where(rank <= for_any))
+    hubs = prefixes.where(rank <= for_larger).groupBy(*key).agg(F.min("set_id").alias("b"))
+    pools = _pools_around(attach(prefixes, hubs, key, "inner"))
+    divided = sets.drop("pool").join(pools, "set_id")
+    return materialize(attach(members, crowded, _GROUP, "left_anti").unionByName(divided))
+
+
+def _pools_around(spokes: DataFrame) -> DataFrame:
+    """The `pool` of each `set_id` that is tied to another through the hubs `b`."""
+    pools = connected_components(spokes.select(F.col("set_id").alias("a"), "b"))
+    return pools.union(pools.select("component", "component").distinct()).toDF("set_id", "pool")
+
+
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     labelled = attach(rows, components.withColumnRenamed("node", "set_id"), ["set_id"])
     return labelled.withColumn("component", F.coalesce("component", "set_id"))
@@ -183,11 +219,14 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def _in_blocks(members: DataFrame, group: list[str], block_shingles: int) -> DataFrame:
     """Deal each group's sets by hash into as many `blocks` as its size calls for."""
-    needed = F.ceil(F.sum(F.col("size") + _EXTRA_PER_SET) / block_shingles).alias("blocks")
-    counted = attach(members, members.groupBy(*group).agg(needed), group)
+    counted = attach(members, _block_counts(members, group, block_shingles), group)
     return counted.withColumn("block", F.pmod(F.xxhash64("set_id", *group), F.col("blocks")))
 
 
+def _block_counts(members: DataFrame, group: list[str], block_shingles: int) -> DataFrame:
+    return members.groupBy(*group).agg(F.ceil(F.sum(F.col("size") + _EXTRA_PER_SET) / block_shingles).alias("blocks"))
+
+
 def _compare(blocks: DataFrame, against: Column, similarity: Similarity, spanning: bool) -> DataFrame:
     """The links in the tiles that pair each set's `block` with the blocks `against`."""
 

@@ -5,6 +5,8 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from leasetrail.llm.arrays import GOLDEN, bounds_of, combine, owners_of, places_of, scramble, spread, sums
 from leasetrail.llm.text import spaced_words
@@ -75,6 +77,12 @@ class Similarity:
     def smallest_partner(self, sizes: np.ndarray) -> np.ndarray:
         return -(-sizes * self.shared // self.whole)
 
+    def prefix_lengths(self, size: Column) -> tuple[Column, Column]:
+        """In any fixed order, how many first shingles of a set hold one of each larger partner, and of each partner."""
+        shares = Fraction(2 * self.shared, self.shared + self.whole), Fraction(self.shared, self.whole)
+        lacking = ((size * (1 - share).numerator, F.lit(share.denominator)) for share in shares)
+        return tuple(F.call_function("div", *ratio) + 1 for ratio in lacking)
+
     def max_difference(self, sizes: np.ndarray) -> np.ndarray:
         """How many shingles can be in only one of a set and its partner."""
         return sizes * (self.whole - self.shared) // self.shared

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from leasetrail.llm import jaccard_join
 from leasetrail.llm.frames import BROADCAST_ROWS_SETTING
 from leasetrail.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
 from leasetrail.llm.shingles import ShingleSets, Similarity
@@ -83,3 +84,19 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark):
 
 def test_no_rows_give_none(spark):
     assert similarity_classes(corpus(spark, [])).isEmpty()
+
+
+def test_pages_of_one_template_are_not_all_tiled_against_each_other(spark, monkeypatch):
+    random, compare, tiled = Random(4), jaccard_join._compare, []
+
+    def counting(blocks, against, *arguments, **options):
+        tiled.append(blocks.select(F.explode(against)).count())
+        return compare(blocks, against, *arguments, **options)
+
+    template = prose(random, 180)
+    pages = [template + prose(random, 15, 10**9) for _ in range(600)]
+    texts = [" ".join(words) for page in pages for words in (page, [*page, "more"])]
+    monkeypatch.setattr(jaccard_join, "_compare", counting)
+    found = similarity_classes(corpus(spark, texts), 3, 0.9, block_shingles=20_000).collect()
+    assert all(row.component_id == row.doc_id - row.doc_id % 2 for row in found)
+    assert len(tiled) == 2 and sum(tiled) < 4 * len(texts)
