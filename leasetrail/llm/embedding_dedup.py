@@ -51,7 +51,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, blo
 
     A vector that is null, empty or zero, or has a null or non-finite component, is linked with nothing; nor are vectors
     of different lengths. Rows with null or repeated ids are separate vectors, so repeated rows are linked with each
-    other. Other columns are ignored. `block` is the number of vectors in a block; the default is `block_size`.
+    other. Other columns are ignored, and an empty table gives an empty one. `block` is the number of vectors in a
+    block; the default is `block_size`.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")

@@ -91,7 +91,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     `score` is the log10 probability of the whole text, summed over all state sequences by the scaled forward
     recursion. `base_score` is that of a unigram model with add-one smoothing, as a yardstick. A null or empty text is
-    the end token alone. Rows with null or repeated ids are scored one by one, and other columns are ignored.
+    the end token alone. Rows with null or repeated ids are scored one by one, other columns are ignored, and an empty
+    table gives an empty one.
     """
     lexicon, chain, log_shares = model.lexicon, model.chain, np.log10(model.symbol_shares)
 

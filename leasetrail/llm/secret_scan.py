@@ -64,7 +64,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
 
     `index` is a stored `trigram_index` of the same documents; without one, the trigrams that the rules need are
     indexed now. Null and empty texts have no spans. Rows with null or repeated ids are each scanned on their own.
-    Other columns are ignored.
+    Texts of any length are scanned whole, other columns are ignored, and an empty table gives an empty one.
     """
     queries = {f"rule{n}": query for n, rule in enumerate(rules) if (query := trigram_query(rule.pattern)) != ANY_TEXT}
     rows = docs.select("doc_id", "text", *_place(docs))

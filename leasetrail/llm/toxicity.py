@@ -98,7 +98,10 @@ def train_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """`doc_id`, `score` and `predicted` (0 or 1) for each row of `docs`, whatever its id and other columns."""
+    """`doc_id`, `score` and `predicted` (0 or 1) for each row of `docs`, whatever its id and other columns.
+
+    A null text counts as empty, a long one is scored whole, and repeated rows score alike. An empty table gives none.
+    """
     scored = docs.select("doc_id", model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

@@ -2,9 +2,11 @@
 
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from leasetrail.llm.text import plain_words
 from leasetrail.llm.toxicity import THRESHOLD, drop_toxic, score_toxicity, swap_identities, train_toxicity
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, with_clashing_columns
 
@@ -36,6 +38,32 @@ def test_pairing_clears_neutral_mentions_and_still_catches_abuse(spark, biased):
     assert abs(paired[0] - paired[1]) < 0.01 and abs(paired[2] - paired[3]) < 0.01
 
 
+def test_the_fit_is_the_minimum_of_the_penalised_loss_and_scores_follow_from_it(spark):
+    # Words of up to four letters have no stems, so the features are just their counts.
+    random, words = Random(2), ["vile", "foul", "red", "blue", "tea", "cup"]
+    toxic = np.arange(400) % 3 == 0
+    texts = [random.choices(words, [3, 2, 4, 1, 6, 6] if bad else [1, 1, 1, 3, 8, 8], k=8) for bad in toxic]
+    docs, known = corpus(spark, list(map(" ".join, texts))), labels(spark, enumerate(map(int, toxic)))
+    model = train_toxicity(docs, known, pairing=0.05, sparsity=0.5, identity_terms=[("red", "blue")])
+    own = np.array([list(map(text.count, words)) for text in texts]) / 1.08**0.5
+    swapped = own[:, [0, 1, 3, 2, 4, 5]]
+
+    def loss(weights: np.ndarray) -> float:
+        logits, changes = own @ weights[:-1] + weights[-1], (own - swapped)[(own != swapped).any(axis=1)] @ weights[:-1]
+        mean_loss = np.logaddexp(0, np.where(toxic, -logits, logits)).mean() + 0.05 * (changes**2).mean()
+        return len(texts) * mean_loss + 0.5 * weights[:-1].sum()
+
+    best = np.zeros(len(words) + 1)
+    for step in np.repeat(0.5 ** np.arange(10), 50):
+        moves = [best + sign * step * np.eye(len(best))[at] for at in (0, 1, 2, -1) for sign in (-1, 0, 1)]
+        best = min((move for move in moves if move[:-1].min() >= 0), key=loss)
+    by_hash = dict(zip(model.features.tolist(), model.weights))
+    fitted = np.array([*(by_hash.get(word, 0) for word in plain_words(pa.array(words)).hashes().tolist()), model.bias])
+    assert fitted == pytest.approx(best, abs=0.02) and loss(fitted) == pytest.approx(loss(best), abs=0.02)
+    expected = 1 / (1 + np.exp(-own @ fitted[:-1] - model.bias))
+    assert scores(spark, model, list(map(" ".join, texts))) == pytest.approx(expected, abs=1e-6)
+
+
 def test_swaps_stay_within_a_group_and_leave_other_words_alone():
     swapped = swap_identities(pa.array(["Red and blue, not reddish", "none"]), 0, [("red", "blue"), ("none",)])
     assert swapped.to_pylist() == ["blue and red, not reddish", "none"]
