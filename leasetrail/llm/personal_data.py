@@ -6,9 +6,7 @@ The model chooses the boundaries and kinds of entities: `name`, `address`, `birt
 """
 
 import re
-from collections.abc import Iterator
 from functools import cache
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,18 +14,11 @@ from pyspark.sql import functions as F
 
 from leasetrail.llm.span_crf import Span, SpanModel
 from leasetrail.llm.span_examples import made_up_examples
-from leasetrail.llm.span_features import token_cuts
 from leasetrail.llm.text import map_texts, readable
 
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
-# A long text is decoded in windows, to bound memory. The model sees this many tokens on either side of a window, which
-# is more than two of the longest entities. A window is a whole number of such contexts long.
-_CONTEXT_TOKENS = 32
-_CONTEXTS_PER_WINDOW = 16
-_WINDOWS_AT_ONCE = 32
-
 
 def _is_ip(found: str) -> bool:
     return all(part.lstrip("0").zfill(3) <= "255" and len(part.lstrip("0")) <= 3 for part in found.split("."))
@@ -55,8 +46,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
     its leftmost matches that do not overlap, and drops those that fail its check. Only strict spans can overlap.
 
     `redacted` has "[kind]" for each span, or for each run of overlapping ones. A null text counts as empty. Rows with
-    null or repeated ids are each searched on their own, and other columns are ignored. The model, be it the default
-    or one from `fit_span_model`, decodes all of every text.
+    null or repeated ids are each searched on their own, other columns are ignored, and an empty table gives an
+    empty one. The model, be it the default or one from `fit_span_model`, decodes a text of any length in one pass.
     """
     model = model or default_model()
     rows = docs.select("doc_id", "text", map_texts("text", lambda texts: _find(texts, model), _SPANS).alias("spans"))
@@ -75,33 +66,18 @@ def fit_span_model(examples: DataFrame, max_rows: int = 10_000) -> SpanModel:
     rows = examples.select(readable("text").alias("text"), F.coalesce(complete, F.array()).alias("spans"))
     sample = rows.orderBy(F.xxhash64("text"), "spans").limit(max_rows).collect()
     labelled = [(text, [(span.kind, span.start, span.end) for span in spans]) for text, spans in sample]
-    return SpanModel.fit(labelled, plain_words=True)
+    return SpanModel.fit(labelled)
 
 
 @cache
 def default_model() -> SpanModel:
     """A model fitted to made-up sentences. One fitted to labelled sentences of the corpus will do better on names."""
-    return SpanModel.fit(made_up_examples(4000), plain_words=False)
+    return SpanModel.fit(made_up_examples(6000), epochs=2)
 
 
 def _find(texts: pa.Array, model: SpanModel) -> pa.Array:
     rows = texts.to_pylist()
-    proposed = [[] for _ in rows]
-    windows = ((row, *window) for row, text in enumerate(rows) for window in _windows(text))
-    while batch := list(islice(windows, _WINDOWS_AT_ONCE)):
-        decoded = model.decode([rows[row][seen] for row, _, seen in batch])
-        for (row, own, seen), spans in zip(batch, decoded):
-            placed = ((kind, start + seen.start, end + seen.start) for kind, start, end in spans)
-            proposed[row] += [span for span in placed if span[1] in own]
-    return pa.array(map(_settle, rows, proposed), _ARROW_SPANS)
-
-
-def _windows(text: str) -> Iterator[tuple[range, slice]]:
-    """Disjoint ranges that hold every token of a text, each also widened by its context."""
-    cuts = token_cuts(text, _CONTEXT_TOKENS)
-    for first in range(0, len(cuts) - 1, _CONTEXTS_PER_WINDOW):
-        stop, after = (cuts[min(first + _CONTEXTS_PER_WINDOW + more, len(cuts) - 1)] for more in (0, 1))
-        yield range(cuts[first], stop), slice(cuts[max(first - 1, 0)], after)
+    return pa.array(map(_settle, rows, model.decode(rows)), _ARROW_SPANS)
 
 
 def _settle(text: str, proposed: list[Span]) -> list[Span]:

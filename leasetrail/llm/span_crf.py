@@ -3,15 +3,20 @@
 A text is divided into segments: single tokens outside any entity, and entities of up to `MAX_TOKENS` tokens. A
 division scores the sum of its entities' whole-segment features and of the transitions between neighbouring labels.
 One dynamic program over segment ends gives the best division, or with sums for maxima the total of all.
+
+Decoding weighs every segment, but one that scores less than its tokens would outside, whatever its neighbours, is in no
+best division. So the program steps only through the few others, and a text of any length is decoded exactly, whole.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from heapq import heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 
-from leasetrail.llm.arrays import HashIndex
-from leasetrail.llm.span_features import MAX_TOKENS, Segments, candidate_segments
+from leasetrail.llm.span_features import FEATURE_BITS, MAX_TOKENS, Segments, candidate_segments
 
 Span = tuple[str, int, int]
 
@@ -19,36 +24,35 @@ _TEXTS_AT_ONCE = 32
 _IMPOSSIBLE = -1e4
 _OUTSIDE = 0
 
+# More than the rounding of a sum of ceilings in single precision.
+_MARGIN = 1e-3
+
 
 @dataclass(frozen=True)
 class SpanModel:
-    """Label 0 is outside; label k is `kinds[k - 1]`. The last row of `weights` is zero and serves unknown features.
-
-    With `plain_words`, an entity may consist of words in lower case or in a script without capitals.
-    """
+    """Label 0 is outside; label k is `kinds[k - 1]`. `weights` has a row per feature, then zeros for unknown ones."""
 
     kinds: tuple[str, ...]
-    features: HashIndex
+    features: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
-    plain_words: bool
+
+    def __getstate__(self) -> dict:
+        """The lookup tables are large and quick to build, so they do not travel with a task."""
+        return {name: vars(self)[name] for name in ("kinds", "features", "weights", "transitions")}
 
     @classmethod
-    def fit(
-        cls, examples: Sequence[tuple[str, Sequence[Span]]], plain_words: bool, epochs: int = 3, rate: float = 0.4
-    ) -> "SpanModel":
+    def fit(cls, examples: Sequence[tuple[str, Sequence[Span]]], epochs: int = 3, rate: float = 0.4) -> "SpanModel":
         """Maximise the conditional likelihood of short labelled texts with AdaGrad.
 
         A span that is no candidate segment, or that overlaps an earlier one, counts as outside.
         """
         kinds = tuple(sorted({kind for _, spans in examples for kind, _, _ in spans}))
         groups = [examples[at : at + _TEXTS_AT_ONCE] for at in range(0, len(examples), _TEXTS_AT_ONCE)]
-        batches = [candidate_segments([text for text, _ in group], plain_words) for group in groups]
-        seen = np.concatenate([np.zeros(0, np.uint64), *(np.sort(batch.features, axis=None) for batch in batches)])
-        hashes, counts = np.unique(seen, return_counts=True)
-        index = HashIndex(hashes[counts > 2])
-        weights, transitions = np.zeros((len(index.hashes) + 1, len(kinds))), np.zeros((len(kinds) + 1,) * 2)
-        model = cls(kinds, index, weights, transitions, plain_words)
+        batches = [candidate_segments([text for text, _ in group]) for group in groups]
+        seen = np.concatenate([np.zeros(0, np.uint32), *(batch.features.ravel() for batch in batches)])
+        features = np.flatnonzero(np.bincount(seen) > 2)
+        model = cls(kinds, features, np.zeros((len(features) + 1, len(kinds))), np.zeros((len(kinds) + 1,) * 2))
         prepared = [(batch, model._rows(batch), _truth(batch, group, kinds)) for batch, group in zip(batches, groups)]
         weight_squares, transition_squares = np.full_like(model.weights, 0.1), np.full_like(model.transitions, 0.1)
         for segments, rows, (true_labels, true_moves) in prepared * epochs:
@@ -64,36 +68,63 @@ class SpanModel:
         return model
 
     def decode(self, texts: Sequence[str]) -> list[list[Span]]:
-        """The entities in the best division of each short text."""
-        segments = candidate_segments(texts, self.plain_words)
-        scores = self._lattice(segments, self._rows(segments))
-        ending, entering = self._forward(scores, np.max)
-        numbers = np.full(scores.shape[:-1], -1)
-        numbers[_cells(segments)] = np.arange(len(segments.text))
-        # Only texts whose best division beats the one without entities need to be traced back.
-        plain = (len(scores) - 1) * self.transitions[_OUTSIDE, _OUTSIDE]
-        found = [[] for _ in texts]
-        for text in np.flatnonzero(ending[-1, :, _OUTSIDE] > plain + 1e-6).tolist():
-            end, label = len(scores) - 1, _OUTSIDE
-            while end:
-                length = 1
-                if label != _OUTSIDE:
-                    options = entering[end : end + MAX_TOKENS, text, label] + scores[end, :, text, label]
-                    number = numbers[end, options.argmax(), text]
-                    length, kind = segments.length[number], self.kinds[label - 1]
-                    found[text].insert(0, (kind, int(segments.start[number]), int(segments.end[number])))
-                end -= length
-                label = (ending[end, text] + self.transitions[:, label]).argmax()
+        """The entities in the best division of each text."""
+        staying = self.transitions[_OUTSIDE, _OUTSIDE]
+        entering = (self.transitions[:, 1:] - self.transitions[:, :1]).max(axis=0)
+        leaving = (self.transitions[1:] - self.transitions[:1]).max(axis=1)
+        needed = np.arange(MAX_TOKENS)[:, None] * staying - entering - leaving
+        segments = candidate_segments(texts, self._ceilings, needed.min(axis=1, initial=np.inf) - _MARGIN)
+        scores = self._scores(self._rows(segments))
+        number, kind = np.nonzero(scores >= needed[segments.length - 1])
+        first, length = segments.first[number], segments.length[number]
+        columns = first, first + length, kind + 1, scores[number, kind] - length * staying
+        entities, found = list(zip(*(column.tolist() for column in columns))), []
+        for low, high in pairwise(np.searchsorted(segments.text[number], np.arange(len(texts) + 1)).tolist()):
+            chosen = [(kind[low + at], number[low + at]) for at in self._best_division(entities[low:high])]
+            found.append([(self.kinds[k], int(segments.start[n]), int(segments.end[n])) for k, n in chosen])
         return found
 
+    def _best_division(self, entities: Sequence[tuple[int, int, int, float]]) -> list[int]:
+        """Viterbi over entities, given in order as first token, end, label and score beyond that of outside tokens."""
+        moves, before, under_way = self.transitions, [], []
+        closing = moves[:, _OUTSIDE] - moves[_OUTSIDE, _OUTSIDE]
+        # The best division that is back outside, as its gain over no entities at all, and its last entity.
+        outside = 0.0, -1
+        for number, (first, end, label, score) in enumerate(entities):
+            while under_way and under_way[0][0] < first:
+                _, ended, gain, earlier = heappop(under_way)
+                outside = max(outside, (gain + closing[ended], earlier))
+            adjoining = [(gain + moves[own, label], other) for until, own, gain, other in under_way if until == first]
+            gain, earlier = max([(outside[0] + moves[_OUTSIDE, label], outside[1]), *adjoining])
+            before.append(earlier)
+            heappush(under_way, (end, label, gain + score, number))
+        path = [max([outside, *((gain + closing[label], number) for _, label, gain, number in under_way)])[1]]
+        while path[-1] >= 0:
+            path.append(before[path[-1]])
+        return path[-2::-1]
+
+    @cached_property
+    def _row_of_feature(self) -> np.ndarray:
+        rows = np.full(2**FEATURE_BITS, -1, np.int32)
+        rows[self.features] = np.arange(len(self.features))
+        return rows
+
+    @cached_property
+    def _ceilings(self) -> np.ndarray:
+        """The most that each feature adds to the score of any kind."""
+        return self.weights.max(axis=1, initial=_IMPOSSIBLE).astype(np.float32)[self._row_of_feature]
+
     def _rows(self, segments: Segments) -> np.ndarray:
-        return self.features.find(segments.features.ravel()).reshape(segments.features.shape)
+        return self._row_of_feature[segments.features]
+
+    def _scores(self, rows: np.ndarray) -> np.ndarray:
+        return sum(self.weights.take(column, axis=0) for column in rows.T)
 
     def _lattice(self, segments: Segments, rows: np.ndarray) -> np.ndarray:
         """Scores by segment end, length (longest first), text and label. Outside tokens pad all texts alike."""
         scores = np.full((*_extent(segments), len(self.transitions)), _IMPOSSIBLE)
         scores[1:, -1, :, _OUTSIDE] = 0
-        scores[*_cells(segments), 1:] = sum(self.weights.take(column, axis=0) for column in rows.T)
+        scores[*_cells(segments), 1:] = self._scores(rows)
         return scores
 
     def _forward(self, scores: np.ndarray, total: Callable) -> tuple[np.ndarray, np.ndarray]:

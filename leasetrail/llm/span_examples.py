@@ -6,15 +6,29 @@ look-alikes that are nobody's personal data.
 
 import re
 from random import Random
-from string import ascii_lowercase, ascii_uppercase, digits
+from string import ascii_lowercase, digits
 
 from leasetrail.llm.span_crf import Span
-from leasetrail.llm.span_features import GIVEN_NAMES
+from leasetrail.llm.span_tokens import STREET_ENDINGS, WORD_CLASSES
 
-# In a format, 9 is any digit, <a|b> is a choice and {name} is drawn by `_field`.
-_DATES = "{day} {month} {year}", "{month} {day}, {year}", "{year}-99-99", "99/99/{year}", "99.99.{year}"
+# In a format, 9 is any digit, <a|b> is a choice, {name} is drawn by `_field`, and what follows a ~ is context.
+_DATES = "{day} {Month} {year}", "{Month} {day}, {year}", "{year}-99-99", "99/99/{year}", "99.99.{year}"
 _DOMAIN = "{word}<|9>.<||{word}.><com|org|net|edu|de|fr|es|io|co.uk|{word}>"
-_STREET = "<9|99|999|9999> {Word} <||{Word} ><Street|St|Avenue|Ave|Road|Rd|Drive|Lane|Boulevard|Court|Way>"
+_ADDRESSES = (
+    "<9|99|999|9999> {Word} <||{Word} >{Street}",
+    "<9|99|999|9999> {Word} <||{Word} >{Street}",
+    "<9|99|999><|,> <{via}|avenue|boulevard> <|de |du |des |de la >{Word}<|| {Word}>",
+    "{Via} <||de |del |de la >{Word}<|,> <9|99|999>",
+    "{Word}{ending} <9|9|99|99|999|99a>",
+)
+_FAMILY_NAME = "<{Word}|{Word}|{Word}|{Surname}|{Word}-{Word}|{particle} {Word}|van der {Word}|de la {Word}>"
+_ANY_NAME = f"<{{Given}}|{{Word}}|{{Word}}> <|||||{{A}}. >{_FAMILY_NAME}"
+_UNCASED_NAMES = "{given} <{word}|{surname}>", "{GIVEN} <{WORD}|{SURNAME}>"
+
+# Words that announce a person, and words that follow one.
+_NAMING = "my name is", "name:", "signed by", "sincerely,", "regards,", "written by", "author:", "attn:", "patient"
+_ADDRESSING = "contact", "dear", "ask", "thanks to", "call", "email", "met", "according to", "spoke with", "sent by"
+_REPORTING = "said", "says", "wrote", "told", "asked", "replied", "explained", "lives", "died"
 
 # For each kind of entity: the words that may come before it, and its formats. An empty cue means any context.
 _ENTITIES = (
@@ -28,15 +42,20 @@ _ENTITIES = (
     ("telephone", ("call", "tel:", "phone:", "fax", "mobile"), ("999-9999", "9999999999", "999 9999 9999")),
     ("ssn", ("", "ssn", "social security number"), ("999-99-9999",)),
     ("birthdate", ("born", "born on", "dob:", "date of birth:", "birthday is"), _DATES),
-    ("address", ("", "at", "lives at", "address:"), (_STREET,)),
-    ("name", ("", "", "by", "contact"), ("{Given} {Word}", "{Given} <{A}.|{Given}> {Word}")),
-    ("name", ("Mr", "Dr."), ("<|{Given} |{Word} >{Word}",)),
-    ("name", ("my name is", "name:", "signed by", "sincerely,"), ("<{Given}|{Word}> {Word}",)),
+    ("address", ("", "", "at", "lives at", "address:"), _ADDRESSES),
+    ("address", ("",), _ADDRESSES),
+    ("name", ("", "", "by"), (f"{{Given}} {_FAMILY_NAME}", "{Given} <||{A}. |{Given} >{Word}")),
+    ("name", ("",), ("{Word} {Surname}", "{given} {surname}", "{GIVEN} {SURNAME}", f"{{Given}} {_FAMILY_NAME}")),
+    ("name", ("Mr", "Dr."), (f"<||{{Given}} |{{Word}} >{_FAMILY_NAME}",)),
+    ("name", _NAMING, (_ANY_NAME, _ANY_NAME, _ANY_NAME, *_UNCASED_NAMES)),
+    ("name", _ADDRESSING, (_ANY_NAME,)),
+    ("name", _ADDRESSING, (_ANY_NAME, _ANY_NAME, *_UNCASED_NAMES)),
+    ("name", ("",), tuple(f"{_ANY_NAME}~ {verb}" for verb in _REPORTING)),
 )
 
 _LOOK_ALIKES = (
     *_DATES,
-    "<on|since|published|updated> <{day} {month} {year}|{year}-99-99|99/99/{year}>",
+    "<on|since|published|updated> <{day} {Month} {year}|{year}-99-99|99/99/{year}>",
     "<9|99|999|9999|99999|999999|99999999|9999999999>",
     "<version|Version|v|section|{Word}> 9<|.9|.99|.9.9|.99.999>",
     "<$|€|>9<9|,999|,999,999><|.99|%>",
@@ -53,15 +72,19 @@ _LOOK_ALIKES = (
     "<@|#>{word}",
     f"<www.|https://|at >{_DOMAIN}",
     "{word} at {word} {word}",
+    "<{given} {word}|{GIVEN} {WORD}|{word} {surname}|{Word} {particle} {word}>",
+    "{WORD} {WORD} {WORD} {WORD}",
+    f"<{'|'.join(_ADDRESSING)}> <{{common}}|{{word}}> <{{word}}|{{Word}}>",
+    f"<{{Word}}|{{common}}> {{word}} <{'|'.join(_REPORTING)}>",
 )
 
 _CHOICES = {
     "common": "the of and to a in is it at by on for from with that was de la der und".split(),
-    "Given": sorted(name.title() for name in GIVEN_NAMES),
-    "A": ascii_uppercase,
+    **WORD_CLASSES,
+    "ending": STREET_ENDINGS,
+    "a": ascii_lowercase,
     "byte": range(256),
     "day": range(1, 29),
-    "month": "January February March April May June July August September October November December".split(),
     "year": range(1930, 2030),
 }
 
@@ -80,8 +103,9 @@ def _sentence(random: Random) -> tuple[str, list[Span]]:
         if is_entity:
             kind, cues, formats = random.choice(_ENTITIES)
             text += f"{random.choice(cues)} ".lstrip()
-            entity = _fill(random.choice(formats), random)
+            entity, _, context = _fill(random.choice(formats), random).partition("~")
             spans.append((kind, len(text), len(text) + len(entity)))
+            entity += context
         else:
             entity = _fill(random.choice(_LOOK_ALIKES), random)
         text += entity + _fill("< {word} | {word} | {common} |, |. |.\n|\n|!! |; >", random)
@@ -94,13 +118,7 @@ def _fill(template: str, random: Random) -> str:
 
 
 def _field(name: str, random: Random) -> str:
-    match name:
-        case "word":
-            return "".join(random.choices(ascii_lowercase, k=random.randint(2, 9)))
-        case "Word":
-            return _field("word", random).title()
-        case "WORD":
-            return _field("word", random).upper()
-        case "hex":
-            return random.randbytes(20).hex()
-    return str(random.choice(_CHOICES[name]))
+    """A meaningless word or one of the `_CHOICES`, in the case in which `name` is written."""
+    meaningless = ["".join(random.choices(ascii_lowercase, k=random.randint(2, 9)))]
+    drawn = str(random.choice(_CHOICES.get(name.lower(), meaningless)))
+    return drawn.upper() if name.isupper() else drawn.title() if name.istitle() else drawn

@@ -1,38 +1,25 @@
-"""The candidate segments of short texts, and the features by which a whole segment is judged."""
+"""The candidate segments of texts, and the hashed features by which a whole segment is judged."""
 
-import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 
-from leasetrail.llm.arrays import bounds_of, combine, owners_of, places_of
+from leasetrail.llm.span_tokens import ALPHANUMERIC, BREAK, CAPITALISED, MARK, OPENING, Tokens, tokenize
 
 # The longest entity, in words, numbers and punctuation marks.
 MAX_TOKENS = 14
 
-# Common given names. A name outside this list is recognised by the words before it.
-GIVEN_NAMES = frozenset(
-    """ahmed alice ana andrea anna antonio barbara carlos carmen charles chen claire daniel david elena elizabeth emily
-    emma fatima francisco george hans hiroshi isabel ivan james jane javier jean jennifer jessica john jose joseph juan
-    julia karen klaus laura linda lisa lucas luis manuel maria marie mary matthew michael michelle miguel mohammed
-    nicolas olga patricia paul pedro peter pierre priya richard robert sandra sarah sofia sophie stefan susan thomas
-    ursula wei william wolfgang yuki""".split()
-)
+# Features are hashed to this many bits.
+FEATURE_BITS = 22
 
-# Forms of address. They all count as the same word.
-TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra")
-
-_TOKEN = re.compile(r"[^\W_]+|\S|\n")
-_WORD, _CAPITALISED, _NUMBER, _MIXED, _AT, _DOT, _OPENING, _BREAK, _MARK = (1 << bit for bit in range(9))
-_ALPHANUMERIC = _WORD | _CAPITALISED | _NUMBER | _MIXED
-_SPECIAL = {"@": _AT, "at": _WORD | _AT, ".": _DOT, "dot": _WORD | _DOT, "+": _OPENING, "(": _OPENING, "\n": _BREAK}
+_FIRST_TOKENS_AT_ONCE = 2**14
+_MIX = np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
 class Segments:
-    """Candidates, ordered by `text`: the `first` of their `length` tokens, their characters and hashed `features`."""
+    """Candidates, ordered by `text`: the `first` of their `length` tokens, their characters and their `features`."""
 
     text: np.ndarray
     first: np.ndarray
@@ -42,80 +29,80 @@ class Segments:
     features: np.ndarray
 
 
-def candidate_segments(texts: Sequence[str], plain_words: bool = False) -> Segments:
-    """The runs of up to `MAX_TOKENS` tokens on one line that end with a word or number.
+def candidate_segments(texts: Sequence[str], ceilings: np.ndarray | None = None, needed: Sequence = ()) -> Segments:
+    """All runs of up to `MAX_TOKENS` tokens on one line that end with a word or number, in any case and script.
 
-    Unless `plain_words` count too, a run must hold a capitalised word, a digit or an at sign.
+    Given the most that each feature can add to a score, its `ceilings`, runs are left out that cannot reach what is
+    `needed` at their length.
     """
-    telling = _CAPITALISED | _NUMBER | _MIXED | _AT | (_WORD if plain_words else 0)
-    found = [list(_TOKEN.finditer(f"{text}\n")) for text in texts]
-    tokens = [token for text in found for token in text]
-    described = {token: _describe(token) for token in {token[0] for token in tokens}}
-    kind, word, shape, digits = np.array([described[token[0]] for token in tokens], np.int64).reshape(-1, 4).T
-    start, end = np.array([token.span() for token in tokens], np.int64).reshape(-1, 2).T
-    bounds, numbers = bounds_of(np.array([len(text) for text in found], int)), np.arange(len(tokens))
-    spaced = (start != np.roll(end, 1)) | (kind == _BREAK) | (np.roll(kind, 1) == _BREAK)
-    # Every text ends with a line break, which also stands before the first token of the next.
-    word_before = np.roll(np.maximum.accumulate(np.where(kind & (_ALPHANUMERIC | _BREAK), numbers, -1)), 1)
-
-    grown, first = [], np.flatnonzero(kind & (_ALPHANUMERIC | _OPENING))
-    shapes = kinds = np.zeros(len(first), np.uint64)
-    held = gaps = digit_count = np.zeros(len(first), np.int64)
-    for extra in range(MAX_TOKENS):
-        open_line = kind[first + extra] != _BREAK
-        first, shapes, kinds, held, gaps, digit_count = (
-            values[open_line] for values in (first, shapes, kinds, held, gaps, digit_count)
-        )
-        last = first + extra
-        gap = spaced[last] & (extra > 0)
-        shapes, kinds = combine(shapes, 2 * shape[last] + gap), combine(kinds, 2 * kind[last] + gap)
-        held, gaps, digit_count = held | kind[last], gaps + gap, digit_count + digits[last]
-        wanted = (kind[last] & _ALPHANUMERIC > 0) & (held & telling > 0)
-        grown.append([values[wanted] for values in (first, last, shapes, kinds, held, gaps, digit_count)])
-    columns = [np.concatenate(values) for values in zip(*grown)]
-    first, last, shapes, kinds, held, gaps, digit_count = (c[np.argsort(columns[0], kind="stable")] for c in columns)
-
-    cue, earlier_cue = word[word_before[first]], word[word_before[word_before[first]]]
-    after_next = np.minimum(last + 2, len(tokens) - 1)
-    features = [
-        (shapes,),
-        (kinds,),
-        (held, gaps),
-        (held, digit_count),
-        (shape[first], spaced[first], kind[first - 1]),
-        (shape[last], spaced[last + 1], kind[last + 1]),
-        (spaced[first], spaced[first - 1], kind[first - 1], spaced[last + 1], spaced[after_next], kind[last + 1]),
-        (spaced[first] | spaced[first - 1], spaced[last + 1] | spaced[after_next] | (kind[after_next] == _MARK)),
-        (word[first],),
-        (word[last],),
-        (cue, kind[first]),
-        (earlier_cue, cue, kind[first]),
-        (cue, kinds),
-    ]
-    hashed = np.stack([combine(*parts, number) for number, parts in enumerate(features)], axis=1)
-    text, place = owners_of(bounds)[first], places_of(bounds)[first]
-    return Segments(text, place, last - first + 1, start[first], end[last], hashed)
-
-
-def token_cuts(text: str, tokens: int) -> list[int]:
-    """Where each run of so many tokens starts, followed by the end of the text."""
-    runs = re.finditer(rf"(?:(?:{_TOKEN.pattern})[^\S\n]*){{1,{tokens}}}", text)
-    return [*(run.start() for run in runs), len(text)]
-
-
-def _describe(token: str) -> tuple[int, int, int, int]:
-    """A token's kind, its hashed word and shape, and its number of digits. A number's word is its shape."""
-    word = token.lower()
-    if token.isdecimal():
-        kind, shape = _NUMBER, "9" * min(len(token), 20) + ("+" if len(token) == 3 and token > "255" else "")
-    elif token in TITLES:
-        kind, word, shape = _CAPITALISED, "Title", "Title"
-    elif token.isalpha():
-        kind = _CAPITALISED if token.istitle() else _WORD
-        shape = "Given" if token.istitle() and word in GIVEN_NAMES else f"{kind} {token.isupper()} {len(token) > 1}"
-    elif token.isalnum():
-        kind, shape = _MIXED, re.sub(r"\d", "9", re.sub(r"\D", "A" if token.isupper() else "a", token[:4]))
-    else:
-        kind, shape = _MARK, token
-    word = shape if kind & (_NUMBER | _MIXED) else word
-    return _SPECIAL.get(token, kind), crc32(word.encode()), crc32(shape.encode()), sum(map(str.isdecimal, token))
+    tokens = tokenize([*texts, "\n" * MAX_TOKENS])
+    context, found = _Context(tokens), []
+    if ceilings is not None:
+        at_start, at_end = (ceilings.take(features).sum(axis=0) for features in (context.opening, context.closing))
+    for low in range(0, tokens.bounds[-2] or 1, _FIRST_TOKENS_AT_ONCE):
+        firsts = slice(low, min(low + _FIRST_TOKENS_AT_ONCE, tokens.bounds[-2]))
+        for extra, (lasts, wanted, whole) in enumerate(context.runs_from(firsts)):
+            if ceilings is not None:
+                wanted &= sum(map(ceilings.take, whole), at_start[firsts] + at_end[lasts]) >= needed[extra]
+            first = (chosen := np.flatnonzero(wanted)) + low
+            ends = context.opening[:, first], context.closing[:, first + extra]
+            found.append((first, first + extra, np.vstack([*(feature[chosen] for feature in whole), *ends]).T))
+    first, last, features = map(np.concatenate, zip(*found))
+    first, last, features = (values[np.argsort(first, kind="stable")] for values in (first, last, features))
+    text = np.searchsorted(tokens.bounds, first, "right") - 1
+    place, length = first - tokens.bounds[text], last - first + 1
+    return Segments(text, place, length, tokens.start[first], tokens.end[last], features)
+
+
+class _Context:
+    """What each token contributes to a run that it opens, closes or lies in. Line breaks keep texts apart."""
+
+    def __init__(self, tokens: Tokens):
+        kind, word, shape, spaced = tokens.kind, tokens.word, tokens.shape, tokens.spaced
+        kind_before, spaced_before = np.roll(kind, 1), np.roll(spaced, 1)
+        kind_after, spaced_after, spaced_later = np.roll(kind, -1), np.roll(spaced, -1), np.roll(spaced, -2)
+        numbers = np.where(kind & (ALPHANUMERIC | BREAK), np.arange(len(kind)), -1)
+        word_before = np.roll(np.maximum.accumulate(numbers), 1)
+        cue, verb = word[word_before], np.where(kind == CAPITALISED, np.roll(word, -1), 0)
+
+        self.tokens = tokens
+        self.opening = _features(10, (shape, spaced, kind_before), (word,), (cue, kind), (cue[word_before], cue, kind))
+        self.closing = _features(20, (shape, spaced_after, kind_after), (word,), (verb,))
+        self.can_open, self.can_close = kind & (ALPHANUMERIC | OPENING) > 0, kind & ALPHANUMERIC > 0
+        self.first_codes = _hash(30, shape), _hash(31, kind)
+        self.later_codes = _hash(32, shape, spaced), _hash(33, kind, spaced)
+        self.cue = _hash(34, cue)
+        self.left = _hash(35, spaced, spaced_before, kind_before), _hash(36, spaced | spaced_before)
+        stands_free = spaced_after | spaced_later | (np.roll(kind, -2) == MARK)
+        self.right = _hash(37, spaced_after, spaced_later, kind_after), _hash(38, stands_free)
+
+    def runs_from(self, firsts: slice) -> Iterator[tuple[slice, np.ndarray, list[np.ndarray]]]:
+        """Per length: the runs' last tokens, which runs are candidates, and the features that depend on all of one."""
+        shapes, kinds = (codes[firsts] for codes in self.first_codes)
+        held, digits, gaps = self.tokens.kind[firsts], self.tokens.digits[firsts], np.uint32(0)
+        for extra in range(MAX_TOKENS):
+            lasts = slice(firsts.start + extra, firsts.stop + extra)
+            if extra:
+                shapes, kinds = (h * _MIX + codes[lasts] for h, codes in zip((shapes, kinds), self.later_codes))
+                held, digits = held | self.tokens.kind[lasts], digits + self.tokens.digits[lasts]
+                gaps = gaps + self.tokens.spaced[lasts]
+            surroundings = (left[firsts] + right[lasts] for left, right in zip(self.left, self.right))
+            counted = (((held << 22) + count) * _MIX for count in (gaps, ~digits))
+            whole = shapes, kinds, self.cue[firsts] + kinds, *map(_stirred, counted), *surroundings
+            wanted = self.can_open[firsts] & self.can_close[lasts] & (held & BREAK == 0)
+            yield lasts, wanted, [hashed >> (32 - FEATURE_BITS) for hashed in whole]
+
+
+def _features(first_salt: int, *templates: tuple) -> np.ndarray:
+    return np.stack([_hash(salt, *parts) for salt, parts in enumerate(templates, first_salt)]) >> (32 - FEATURE_BITS)
+
+
+def _hash(salt: int, *parts: np.ndarray) -> np.ndarray:
+    hashed = np.uint32(salt * 0x01000193)
+    for part in parts:
+        hashed = _stirred((hashed + part.astype(np.uint32)) * _MIX)
+    return hashed
+
+
+def _stirred(hashed: np.ndarray) -> np.ndarray:
+    return (hashed ^ hashed >> 15) * _MIX

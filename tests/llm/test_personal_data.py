@@ -5,11 +5,13 @@ from dataclasses import replace
 from random import Random
 
 import numpy as np
+import pytest
 
 from leasetrail.llm.personal_data import STRICT_FORMATS, default_model, find_personal_data, fit_span_model
 from leasetrail.llm.span_examples import made_up_examples
 from leasetrail.llm.span_features import candidate_segments
 from tests.llm.corpora import ODD_TEXTS, corpus, with_clashing_columns
+from tests.llm.written_sentences import written_sentences
 
 
 def strict_spans(text: str) -> list[tuple]:
@@ -81,8 +83,32 @@ def test_accuracy_on_unseen_sentences():
     assert right >= 0.95 * sum(map(len, truths)) and right >= 0.95 * sum(map(len, decoded))
 
 
-def test_the_dynamic_program_agrees_with_listing_all_divisions():
-    random, text = np.random.default_rng(0), "Anna Bell 12 of 7"
+def test_accuracy_on_sentences_that_no_generator_wrote():
+    texts, truths = zip(*written_sentences())
+    decoded = default_model().decode(texts)
+    right = sum(len(set(found) & set(truth)) for found, truth in zip(decoded, truths))
+    assert right >= 0.9 * sum(map(len, truths)) and right >= 0.95 * sum(map(len, decoded))
+
+
+def test_leaving_out_hopeless_segments_changes_no_division_of_a_long_text():
+    model, text = default_model(), " ".join(text for text, _ in made_up_examples(900, seed=5)).replace("\n", " ")
+    segments = candidate_segments([text])
+    scores = model._scores(model._rows(segments))
+    ending, _ = model._forward(model._lattice(segments, model._rows(segments)), np.max)
+    numbers = {span: number for number, span in enumerate(zip(segments.start.tolist(), segments.end.tolist()))}
+    labels, reached, total = [0], 0, 0.0
+    for kind, *span in model.decode([text])[0]:
+        number, label = numbers[tuple(span)], model.kinds.index(kind) + 1
+        labels += [0] * (segments.first[number] - reached) + [label]
+        reached, total = segments.first[number] + segments.length[number], total + scores[number, label - 1]
+    labels += [0] * (len(ending) - 1 - reached)
+    assert len(ending) > 2**14
+    assert total + model.transitions[labels[:-1], labels[1:]].sum() == pytest.approx(ending[-1, 0, 0], abs=1e-6)
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_the_dynamic_program_agrees_with_listing_all_divisions(seed):
+    random, text = np.random.default_rng(seed), "Anna Bell 12 of 7"
     model = default_model()
     weights = random.normal(size=(len(model.weights), 2)) / 3
     model = replace(model, kinds=("x", "y"), weights=weights, transitions=random.normal(size=(3, 3)))
