@@ -40,7 +40,10 @@ class Hashed(NamedTuple):
 def recurring_sites(
     texts: DataFrame, hash_chunk: Callable[[pa.RecordBatch], Hashed], print_type: type, buckets: int
 ) -> DataFrame:
-    """`doc`, `check` and `at` of the asking sites whose hash occurs twice or more in all that `hash_chunk` gives."""
+    """`doc`, `check` and `at` of the asking sites whose hash occurs twice or more in all that `hash_chunk` gives.
+
+    `texts` has `doc`, `check` and `text`, and whatever else `hash_chunk` needs.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -56,7 +59,9 @@ def recurring_sites(
         found = np.concatenate([sites[np.isin(asked, recurring)], from_bytes(parcels["answered"], SITE)[0]])
         return pa.table({name: np.ascontiguousarray(found[name]) for name in SITE.names})
 
-    parcels = texts.mapInArrow(send, "bucket long, prints binary, asking binary, answered binary")
+    # Where a site is sent depends on its chunk, so a task that is run again must cut the same chunks.
+    in_order = texts.sortWithinPartitions("doc", "check")
+    parcels = in_order.mapInArrow(send, "bucket long, prints binary, asking binary, answered binary")
     return parcels.groupBy("bucket").applyInArrow(answer, "doc long, check int, at int")
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from leasetrail.llm.arrays import GOLDEN, bounds_of, lists, owners_of, places_of, scramble, spread, struct, unpack
 from leasetrail.llm.recurrence import SITE, Hashed, recurring_sites
 from leasetrail.llm.text import Words, chunks, exact_words, readable
-from leasetrail.session import materialize
+from leasetrail.session import materialize, shuffle_partitions
 
 # Text per bucket of the index. A bucket holds a fingerprint per word, so at most half as many.
 BUCKET_TEXT_BYTES = 2**24
@@ -49,7 +49,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     identity = "doc_id", readable("text")
     texts = docs.select(*identity, F.xxhash64(*identity), F.hash(*identity)).toDF("doc_id", "text", *_DOC)
     size = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    buckets = max(-(-size // BUCKET_TEXT_BYTES), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    buckets = max(-(-size // BUCKET_TEXT_BYTES), shuffle_partitions(docs.sparkSession))
 
     hits = recurring_sites(texts.drop("doc_id"), partial(_blocks_and_probes, window), np.uint32, buckets)
     anchored = texts.drop("doc_id").join(_by_document(hits), _DOC)
