@@ -29,7 +29,7 @@ def by_document(job, spark, folder: str) -> list[tuple[str, dict]]:
     return [(texts[row["doc_id"]], row) for row in rows]
 
 
-@pytest.mark.parametrize("name", ["jaccard_classes", "embedding_duplicates", "repeated_passages"])
+@pytest.mark.parametrize("name", ["jaccard_classes", "embedding_duplicates", "repeated_passages", "embedding_clusters"])
 def test_jobs_equal_their_sql(spark, sample, name):
     with duckdb.connect() as database:
         for table in ("documents", "embeddings"):
