@@ -68,6 +68,22 @@ def crawl_history_append(
     return added.select("run_ts", "url", change.alias("change"), *history.TRACKED_FIELDS, "page_run_ts")
 
 
+def page_versions_merge(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, run_ts: datetime | None = None
+) -> DataFrame:
+    """Keep `page_versions`, what each url's page said from one run until `valid_to`, parsing only new captures.
+
+    With `run_ts`, later runs are left for another call. `crawl_history_append` and `live_listing_refresh` keep the same
+    table in their folders, so this job can do their parsing ahead, while a crawl is still going on.
+    """
+    out = OutputFolder(spark, out_dir)
+    loaded = dict(out.notes)
+    stage_page_versions(Tables(spark, data_dir), out, run_ts)
+    if out.notes != loaded:
+        out.publish()
+    return read_page_versions(out)
+
+
 def trip_archive_merge(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Merge the captured planner answers into the archive `trip_legs`, and describe each plan that it then holds.
 

@@ -32,9 +32,10 @@ def detail_fetch_queue(
     """
     tables = Tables(spark, data_dir)
     folder = StateFolder(spark, out_dir, tables)
-    _, new_urls = _new_urls(tables, folder, run_ts)
-    lost = folder.load().lost.select("url", F.lit(True).alias("was_lost"))
-    return folder.save("fetch_queue", new_urls.join(lost, "url", "left").fillna(False, "was_lost"))
+    new_urls = materialize(_new_urls(tables, folder, run_ts)[1])
+    with folder.lost_among(new_urls) as returning:
+        lost = returning.select("url", F.lit(True).alias("was_lost"))
+        return folder.save("fetch_queue", new_urls.join(lost, "url", "left").fillna(False, "was_lost"))
 
 
 def new_listing_requests(

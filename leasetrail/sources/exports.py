@@ -6,6 +6,7 @@ renamed into place. What it replaces is kept, in `<path>.replaced`.
 """
 
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 from hashlib import sha256
 
@@ -19,6 +20,8 @@ _OWNER_MARK = "_LEASETRAIL"
 _SOURCE_MARK = "_SOURCE-"
 _WHOLE = "."
 
+Rename = tuple[Location, Location]
+
 
 class ForeignExport(RuntimeError):
     """An export path holds something that this library did not put there."""
@@ -45,14 +48,14 @@ def export_location(out: OutputFolder, path: str) -> Location:
     return target
 
 
-def export_table(out: OutputFolder, table: str, path: str, layout: Layout, **file_format: object) -> None:
-    """Bring the copy at `path` up to date: partition by partition with a `layout`, and otherwise as a whole."""
+def draft_export(out: OutputFolder, table: str, path: str, layout: Layout, **file_format: object) -> list[Rename]:
+    """Write what the copy at `path` lacks, by partition with a `layout`, and return the renames that finish it."""
     target, parts = export_location(out, path), out.parts(table)
     wanted = {name: _mark(folder) for name, folder in parts.items()} if layout else {_WHOLE: _mark(*parts.values())}
     marks = target.matches("/".join([*(f"{level}=*" for level in layout), f"{_SOURCE_MARK}*"]))
     present = {name or _WHOLE: mark for name, _, mark in (found.rpartition("/") for found in marks)}
     if present == wanted:
-        return
+        return []
 
     aside = Location(out.spark, f"{target}.replaced/{out.version:08d}-{uuid.uuid4().hex[:8]}")
     draft, changed = aside / "_draft", [name for name in wanted if present.get(name) != wanted[name]]
@@ -60,11 +63,15 @@ def export_table(out: OutputFolder, table: str, path: str, layout: Layout, **fil
     ReplaceParts(out.read(table, changed if layout else None), levels, **file_format).write(str(draft))
     for mark in (_OWNER_MARK, *(f"{name}/{wanted[name]}" for name in changed)):
         (draft / mark).create_text("")
-    for name in [*(present.keys() - wanted.keys()), *changed] if present else [_WHOLE]:
-        if (target / name).exists():
-            (target / name).move_to(aside / table / name)
-        if (draft / name).exists():
-            (draft / name).move_to(target / name)
+    names = [*(present.keys() - wanted.keys()), *changed] if present else [_WHOLE]
+    return [move for n in names for move in ((target / n, aside / table / n), (draft / n, target / n))]
+
+
+def finish_exports(renames: Iterable[Rename]) -> None:
+    """Put drafts in place. Done for all tables at once, this leaves them out of step for the renames only."""
+    for source, target in renames:
+        if source.exists():
+            source.move_to(target)
 
 
 def _mark(*folders: str) -> str:

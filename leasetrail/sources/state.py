@@ -6,10 +6,12 @@ from contextlib import contextmanager
 from dataclasses import asdict
 from datetime import datetime
 from functools import cached_property, partial
+from itertools import chain
+from operator import itemgetter
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from leasetrail.schemas import LIVE_STATE, LOSS_FIELDS, LOST_STATE, SHEET_FIELDS
 from leasetrail.session import in_parallel, materialize, shuffle_partitions
 from leasetrail.sources import buckets
 from leasetrail.sources.bucketed_tables import ReplaceBucketedParts, read_bucketed
-from leasetrail.sources.exports import Exports, export_location, export_table
+from leasetrail.sources.exports import Exports, draft_export, export_location, finish_exports
 from leasetrail.sources.files import Location
 from leasetrail.sources.outputs import Append, Change, OutputFolder, Replace
 from leasetrail.sources.sheet_csv import CSV_FORMAT, csv_export
@@ -67,9 +69,10 @@ class StateFolder(OutputFolder):
 
     def load(self, parts: Collection[str] | None = None) -> State:
         """The current state. With `parts`, a stored Lost is cut down to those."""
-        if "live" in self:
-            return State(self.read("live"), self.read("lost", parts)).conformed()
-        return self._first_state
+        if "live" not in self:
+            return self._first_state
+        lost = self._read_whole("lost") if parts is None else self.read("lost", parts)
+        return State(self._read_whole("live"), lost).conformed()
 
     def preload(self) -> None:
         """Where the state is still that of the sheets, clean them once for a job that reads it several times."""
@@ -79,10 +82,8 @@ class StateFolder(OutputFolder):
     def verify(self) -> None:
         """Read every stored cell, and raise `DamagedState` if a file is missing or cannot be read."""
         for table in _REQUIRED_COLUMNS:
-            if missing := [folder for folder in self.folders(table) if not Location(self.spark, folder).children()]:
-                raise DamagedState(f"The files of {missing[0]} are missing.")
             try:
-                self.read(table).write.format("noop").mode("append").save()
+                self._read_whole(table).write.format("noop").mode("append").save()
             except (Py4JJavaError, PySparkException) as failure:
                 if "FAILED_READ_FILE" not in str(failure):
                     raise
@@ -90,22 +91,23 @@ class StateFolder(OutputFolder):
 
     @contextmanager
     def lost_among(self, urls: DataFrame) -> Iterator[DataFrame]:
-        """The `url`, `week` and `bucket` of those urls that the stored Lost holds.
+        """The `url`, `week` and `bucket` of those urls that Lost holds, for use within the context.
 
-        Lost's own files serve as this index. They are bucketed by url, so the history is never shuffled.
+        The files of a stored Lost serve as this index. They are bucketed by url, so the history is never shuffled.
         """
+        if not self._is_bucketed():
+            yield self._with_partitions(self.load().lost).join(urls.select("url"), "url", "left_semi")
+            return
         parts = {name: str(Location(self.spark, folder)) for name, folder in self.parts("lost").items()}
         with read_bucketed(self.spark, parts, "url", buckets.bucket_count(self)) as index:
             yield index.join(urls.select("url"), "url", "left_semi")
 
     def parts_touched(self, urls: DataFrame, losses: DataFrame) -> list[str] | None:
         """The parts of Lost that hold any of `urls` or gain any of `losses`; None if it must be written whole."""
-        layout = self._lost_layout()
         if not self._is_bucketed():
             return None
-        gaining = losses.selectExpr(*(f"string({value}) AS {level}" for level, value in layout.items()))
-        with self.lost_among(urls) as losing:
-            return buckets.parts_of(losing.select(*layout).union(gaining), {level: level for level in layout})
+        with self.lost_among(urls) as leaving:
+            return buckets.parts_of(leaving.union(self._with_partitions(losses)), {"week": "week", "bucket": "bucket"})
 
     def stage_state(
         self, state: State, run_ts: datetime | None, parts: Collection[str] | None = None, **others: Change
@@ -113,12 +115,13 @@ class StateFolder(OutputFolder):
         """Stage the state after the run `run_ts`, with other tables that belong to it. `parts` is as in `load`."""
         writes = [partial(self._stage_live, state.live), partial(self._stage_lost, state.lost, parts)]
         in_parallel(self.spark, [*writes, partial(self.stage, others)])
-        self.stage({}, **({"last_run": str(run_ts)} if run_ts else {}))
+        files = {table: len(self.read(table).inputFiles()) for table in _REQUIRED_COLUMNS}
+        self.stage({}, files=files, **({"last_run": str(run_ts)} if run_ts else {}))
 
     def stage_live(self, live: DataFrame, **others: Change) -> None:
         """Stage other cells for the same live urls. Lost and the last run stay as they are."""
         parts = [] if "live" in self else None
-        self.stage_state(State(live.select(*LIVE_STATE), self.load(parts).lost), self.last_run, parts, **others)
+        self.stage_state(State(live.select(*LIVE_STATE), self.load().lost), self.last_run, parts, **others)
 
     def keep_exports(self, exports: Exports | None) -> None:
         """From now on keep copies at these paths, whichever job changes the state. Completes a stopped export."""
@@ -141,8 +144,8 @@ class StateFolder(OutputFolder):
         if folder.matches("{live,lost}.*") or not all(re.fullmatch(r"\d{8}-\w{8}", name) for name in written):
             raise ForeignState(f"{self.path} holds a Live or Lost that something else wrote; name another folder.")
         try:
-            manifest = super()._read_manifest()
-            stored = {table: entry["columns"] for table, entry in manifest["tables"].items()}
+            tables, notes = itemgetter("tables", "notes")(super()._read_manifest())
+            stored = {table: dict(tables[table]["columns"]) for table in tables}
         except (ValueError, LookupError, TypeError, Py4JJavaError) as failure:
             raise DamagedState(f"The latest manifest in {self.path}/versions cannot be read.") from failure
         if stored.keys() & _REQUIRED_COLUMNS.keys():
@@ -150,7 +153,17 @@ class StateFolder(OutputFolder):
                 raise ForeignState(f"Live and Lost in {self.path} lack columns of the sheets; name another folder.")
         elif any(int(name[:8]) > self.version + 1 for name in written):
             raise DamagedState(f"{self.path} holds a state whose manifests are missing.")
-        return manifest
+        return {"tables": tables, "notes": notes}
+
+    def _read_whole(self, table: str) -> DataFrame:
+        """Spark would not notice that a file has gone from a folder, and its listings would vanish for good."""
+        try:
+            rows = self.read(table)
+        except AnalysisException as failure:
+            raise DamagedState(f"A folder of {self.path}/{table} is missing.") from failure
+        if "files" in self.notes and len(rows.inputFiles()) != self.notes["files"][table]:
+            raise DamagedState(f"The files of {self.path}/{table} are not the ones that were published.")
+        return rows
 
     @cached_property
     def _first_state(self) -> State:
@@ -161,6 +174,9 @@ class StateFolder(OutputFolder):
     def _lost_layout(self) -> buckets.Layout:
         return {"week": _WEEK_OF_LOSS, **buckets.by_bucket(self, "url")}
 
+    def _with_partitions(self, losses: DataFrame) -> DataFrame:
+        return losses.selectExpr("url", *(f"string({value}) AS {name}" for name, value in self._lost_layout().items()))
+
     def _is_bucketed(self) -> bool:
         return buckets.has_layout(self, "lost", self._lost_layout()) and _EMPTY not in self.parts("lost")
 
@@ -184,12 +200,13 @@ class StateFolder(OutputFolder):
             self.stage({"lost": Append(empty_table(self.spark, LOST_STATE), _EMPTY)})
 
     def _export(self) -> None:
-        def export(table: str, path: str) -> None:
+        def draft(table: str, path: str) -> list:
             layout = self._lost_layout() if table == "lost" and self._is_bucketed() else {}
-            export_table(self, table, path, layout, **(CSV_FORMAT if table == "live_csv" else {}))
+            return draft_export(self, table, path, layout, **(CSV_FORMAT if table == "live_csv" else {}))
 
         wanted = self.notes.get("exports", {})
-        in_parallel(self.spark, [partial(export, table, path) for table, path in wanted.items() if table in self])
+        drafts = in_parallel(self.spark, [partial(draft, table, wanted[table]) for table in wanted if table in self])
+        finish_exports(chain(*drafts))
 
 
 class RebuiltStateFolder(StateFolder):

@@ -78,6 +78,15 @@ def crawl_history_append(tables: dict) -> list[dict]:
     return rows
 
 
+def page_versions_merge(tables: dict) -> list[dict]:
+    fetches, rows = newest(pages.good_fetches(tables), "fetch_id", lambda row: (row["url"], row["run_ts"])), []
+    for versions in grouped(sorted(fetches), lambda key: key[0]).values():
+        for key, (_, valid_to) in zip(versions, [*versions[1:], (None, None)]):
+            record = pick(fetches[key], "run_ts", "url", "fetch_id") | pages.record(fetches[key]["html"])
+            rows.append({**record, "valid_to": valid_to})
+    return rows
+
+
 def saved_search_tracking(tables: dict) -> list[dict]:
     rows, complete = [], (scan for scan in pages.scans(tables) if scan["outcome"] == "complete")
     for search_id, scans in grouped(complete, lambda scan: scan["search_id"]).items():

@@ -2,14 +2,14 @@
 
 from datetime import UTC
 
-from leasetrail.plans.archives import crawl_history_append, trip_archive_merge
+from leasetrail.plans.archives import crawl_history_append, page_versions_merge, trip_archive_merge
 from leasetrail.plans.discovery import saved_search_tracking
 from leasetrail.plans.trips import commute_history
 from leasetrail.plans.turnover import weekly_new_listings
 from leasetrail.schemas import TABLES
 from leasetrail.sources.outputs import OutputFolder, run_parts
-from leasetrail.sources.page_versions import read_page_versions, stage_page_versions
-from leasetrail.sources.tables import Inputs, Tables
+from leasetrail.sources.page_versions import read_page_versions
+from leasetrail.sources.tables import Inputs
 from leasetrail.streaming.sightings import stream_snapshot_reconcile
 from tests.awkward_tables import CAPTURED_RUNS
 from tests.brute_force import upkeep
@@ -76,18 +76,15 @@ def test_late_pages_and_scans_give_the_history_of_a_fresh_build(spark, folders,
 
 
 def test_page_versions_are_the_same_for_any_order_of_arrival(spark, folders, tmp_path):
-    pages, out = read_tables(folders["awkward"])["detail_pages"], OutputFolder(spark, tmp_path / "out")
-    for late in ({1, 2, 4}, {2, 4}, {2}, set()):
+    pages = read_tables(folders["awkward"])["detail_pages"]
+    expected = expected_rows("page_versions_merge", folders["awkward"])
+    for late in ({1, 2, 4}, {2, 4}, {2}, set(), set()):
         arrived = [page for page in pages if CAPTURED_RUNS.index(page["run_ts"]) not in late or page["fetch_id"] % 2]
-        stage_page_versions(Tables(spark, write_tables(tmp_path, detail_pages=arrived)), out)
-        out.publish()
-    expected = expected_rows("listing_extract", folders["awkward"])
-    for row in expected:
-        later = [page["run_ts"] for page in expected if page["url"] == row["url"] and page["run_ts"] > row["run_ts"]]
-        row["valid_to"] = min(later, default=None)
-    assert_same_rows(records(read_page_versions(out).drop("fetch_id")), expected)
+        versions = page_versions_merge(spark, write_tables(tmp_path, detail_pages=arrived), tmp_path / "out")
+    assert_same_rows(records(versions), expected)
+    assert (out := OutputFolder(spark, tmp_path / "out")).version == 4
     recent = [row for row in expected if not row["valid_to"] or row["valid_to"] > CAPTURED_RUNS[3]]
-    assert_same_rows(records(read_page_versions(out, CAPTURED_RUNS[3]).drop("fetch_id")), recent)
+    assert_same_rows(records(read_page_versions(out, CAPTURED_RUNS[3])), recent)
 
 
 def test_the_trip_archive_is_the_same_for_any_loads_and_keeps_untouched_runs(spark, folders, tmp_path):

@@ -6,7 +6,7 @@ from leasetrail.catalog import jobs
 from leasetrail.schemas import SHEET_FIELDS
 from tests.awkward_tables import CAPTURED_RUNS
 from tests.exact_jobs import expected_rows
-from tests.support import assert_same_rows, day, run_definition, url
+from tests.support import assert_same_rows, crawl, day, plain_rows, run_definition, url
 
 
 @pytest.fixture
@@ -45,6 +45,15 @@ def test_a_chosen_run_is_applied(leasetrail, folders, tmp_path):
         leasetrail("run", "state_reconcile", "--data", folders["awkward"], "--state", tmp_path, "--out", tmp_path / "x")
 
 
+def test_limits_refuse_a_run_and_exports_go_to_the_named_folder(leasetrail, tmp_path):
+    options = ["--data", crawl(tmp_path, ["AB"]), "--out", tmp_path / "state", "--export", tmp_path / "shared"]
+    with pytest.raises(SystemExit, match="refused as bad_geocodes"):
+        leasetrail("run", "incremental_run", *options, "--max-unparsed", 0)
+    assert not (tmp_path / "shared").exists()
+    leasetrail("run", "incremental_run", *options, "--max-unlocated", 1)
+    assert sorted(row["url"] for row in plain_rows(tmp_path / "shared" / "live")) == [url("A"), url("B")]
+
+
 def test_a_sheet_saved_as_csv_becomes_an_input_table(leasetrail, tmp_path):
     # A made-up sheet.
     headings = ",".join(name.title().replace("n_T", "nT") for name in SHEET_FIELDS)

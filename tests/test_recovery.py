@@ -59,6 +59,14 @@ def test_a_damaged_state_is_restored_beside_its_files_and_a_sound_one_is_left(sp
     assert lifetimes(state_recovery(spark, data, state)) == RESTORED and files(state) == after
 
 
+def test_the_main_job_stops_if_a_file_of_the_state_is_missing(spark, tmp_path):
+    data, state = logged_site(tmp_path), tmp_path / "state"
+    lifecycle_rebuild(spark, data, state)
+    next(state.glob("lost/**/*.parquet")).unlink()
+    with pytest.raises(DamagedState, match="not the ones that were published"):
+        catch_up_runs(spark, data, state)
+
+
 def test_a_state_whose_manifests_are_gone_is_not_taken_for_a_new_one(spark, tmp_path):
     (tmp_path / "live" / "00000007-0123abcd").mkdir(parents=True)
     with pytest.raises(DamagedState, match="manifests are missing"):
