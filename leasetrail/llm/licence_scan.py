@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasetrail.llm.frames import lookup_side
-from leasetrail.llm.licence_texts import known_licences
+from leasetrail.llm.licence_texts import FULL_TEXT_DIGESTS, known_licences
 from leasetrail.llm.text import fold, map_texts
 
 # Spellings that mean the same in a licence, and the one that stands for them.
@@ -45,15 +45,30 @@ EQUIVALENT_SPELLINGS = {
 }
 
 _MARGIN = r"(?m)^[^\pL\pN\n]*"
-_COPYRIGHT_LINE = (
-    rf"(?i){_MARGIN}(?:copyright[^\pL\pN\n]*(?:\(c\)|©|\d{{4}}|year\b|yyyy)|(?:©|\(c\)) *\d{{4}}).*"
-    r"(?:\n[^\pL\pN\n]*all rights reserved)?"
+_NOTICE_START = r"(?i:copyright[^\w\n]*(?:\(c\)|©|\d{4}|year\b|yyyy)|(?:©|\(c\)) *\d{4})"
+_NOTICE = re.compile(rf"(?m)^[^\w\n]*?{_NOTICE_START}(.*(?:\n[^\w\n]*(?i:(?:all )?(?:rights )?reserved))?)")
+# A notice ends with its sentence, but not at an initial or within a company's name; or where a licence's text begins.
+_NOTICE_END = re.compile(
+    r"(?<!\b\w)\. +(?=[A-Z])(?!Inc\b|Ltd\b|KG\b)|;|\n|(?=Permission |Redistribution |(?i:all\W+rights\W+reserved))"
+)
+_RESERVATION = re.compile(r"^\W*all\W+rights\W+reserved", re.IGNORECASE)
+# Words in lower case that belong to the naming of a holder. More than two others start a statement.
+_HOLDER_WORDS = """affiliates and author authors by contributors copyright da de der developers et file holder holders
+individual its name of other others owner present project see team the van von year""".split()
+_TITLE_WORDS = "the|licen[cs]e|mit|expat|isc|bsd|clause|zero|two|three|new|revised|modified|simplified|[0-9]"
+
+# A short licence's title, and the holder's name where the standard wording leaves room for one.
+_VARIABLE_PARTS = (
+    (rf"\A[^\pL\pN]*(?:(?:{_TITLE_WORDS})[^\pL\pN\n]*)+\s*\W*(permission |redistribution )", r"\1"),
+    (r"(neither\W+the\W+name\W+of)(?s:.{1,100}?)(nor\W+the\W+names)", r"\1 \2"),
+    (r"(software\W+is\W+provided\W+by)(?s:.{1,100}?)\b(as\W+is)\b", r"\1 \2"),
+    (r"(in\W+no\W+event\W+shall)(?s:.{1,100}?)\b(be\W+liable)", r"\1 \2"),
 )
 # List marks, ampersands, the word before a version number, and a version's trailing zero.
 _REWRITES = (
     (rf"{_MARGIN}(?:\d\d?[.)]|[a-z]\)|[ivx]+\)) +(\pL)", r"\1"),
     (r"(\s)&(\s)", r"\1and\2"),
-    (r"\b(?:version|v)\.?\s*(\d)", r"\1"),
+    (r"\b(?:version|v\.?)[^\w.]*(\d)", r"\1"),
     (r"(\d)\.0\b", r"\1"),
 )
 _VARIANTS = "|".join(variant.replace(" ", r"\W+") for variant in EQUIVALENT_SPELLINGS)
@@ -65,13 +80,16 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
     The entire text is looked up, which recognises licence files (`is_licence`). So is each entire paragraph and line,
     which recognises a notice within other text. `catalogue` has a `licence` and its `text` per row, for example the
-    SPDX list; the default is `licence_catalogue`. `licences` is sorted, and names all that share a matching digest.
+    SPDX list; a row may bring its `digest` instead. The default is `licence_catalogue`. `licences` is sorted, and names
+    all that share a matching digest. A licence file states only itself, whatever notices it quotes.
 
     Null and empty texts have the digest of the empty text and no licence. Repeated rows give one row, a null id is
-    kept like any other, and other columns are ignored. Catalogue rows with a null name or no words are ignored.
+    kept like any other, and other columns are ignored. Texts of any length are read whole, and an empty table gives an
+    empty one. Catalogue rows with a null name or no words are ignored.
     """
     catalogue = licence_catalogue(docs.sparkSession) if catalogue is None else catalogue
-    known = catalogue.where("licence IS NOT NULL").select("licence", _digest(canonical_text("text")).alias("digest"))
+    digest = F.coalesce(*{"digest"}.intersection(catalogue.columns), _digest(canonical_text("text")))
+    known = catalogue.where("licence IS NOT NULL").select("licence", digest.alias("digest"))
     known = lookup_side(known.where(F.col("digest") != _digest(F.lit(""))).distinct())
 
     def parts(separator: str) -> Column:
@@ -83,26 +101,31 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     units = texts.withColumn("part", F.explode(F.concat(F.array(F.lit(None)), parts("\n\n"), parts("\n"))))
     units = units.select("doc_id", "whole", F.coalesce(_digest(F.col("part")), "whole").alias("digest"))
     is_whole, is_known = F.col("digest") == F.col("whole"), F.isnotnull("licence")
-    licences = F.sort_array(F.collect_set("licence"))
+    is_licence, of_whole = F.bool_or(is_whole & is_known), F.collect_set(F.when(is_whole, F.col("licence")))
+    licences = F.sort_array(F.when(is_licence, of_whole).otherwise(F.collect_set("licence")))
     return (
         units.join(known, "digest", "left")
         .where(is_whole | is_known)
         .groupBy("doc_id", "whole")
-        .agg(licences.alias("licences"), F.bool_or(is_whole & is_known).alias("is_licence"))
+        .agg(licences.alias("licences"), is_licence.alias("is_licence"))
         .select("doc_id", F.col("whole").alias("digest"), "licences", "is_licence")
     )
 
 
 def licence_catalogue(spark: SparkSession, texts: Iterable[tuple[str, str]] | None = None) -> DataFrame:
-    """A table of `licence` and `text` from such pairs; by default the built-in standard texts and notices."""
+    """A table of `licence` and `text` from such pairs; by default the built-in texts, notices and `digest`s."""
     rows = [{"licence": licence, "text": text} for licence, text in (known_licences() if texts is None else texts)]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema({"licence": pa.string(), "text": pa.string()})))
+    if texts is None:
+        rows += [{"licence": name, "digest": digest} for name, own in FULL_TEXT_DIGESTS.items() for digest in own]
+    columns = pa.schema(dict.fromkeys(["licence", "text", "digest"], pa.string()))
+    return spark.createDataFrame(pa.Table.from_pylist(rows, columns))
 
 
 def canonical_text(text: Column | str) -> Column:
     """Only the letters, digits and line breaks of a text, in lower case and in one spelling.
 
-    Copyright lines and list marks go. "&" reads "and", and "Version 2.0", "v2.0" and "2" are the same.
+    Copyright notices, list marks, a short licence's title and the holder's name within it go. "&" reads "and", and
+    "Version 2.0", "v2.0" and "2" are the same.
     """
     return map_texts(text, _canonical, "string")
 
@@ -112,8 +135,11 @@ def _digest(canonical: Column) -> Column:
 
 
 def _canonical(texts: pa.Array) -> pa.Array:
-    texts = fold(pc.replace_substring_regex(pc.replace_substring_regex(texts, r"\r\n?", "\n"), _COPYRIGHT_LINE, ""))
-    for pattern, replacement in _REWRITES:
+    texts = pc.replace_substring_regex(texts, r"\r\n?", "\n")
+    has_notice = pc.match_substring_regex(texts, _NOTICE_START)
+    without = [_NOTICE.sub(_after_notice, text) for text in texts.filter(has_notice).to_pylist()]
+    texts = fold(pc.replace_with_mask(texts, has_notice, pa.array(without, texts.type)))
+    for pattern, replacement in (*_VARIABLE_PARTS, *_REWRITES):
         texts = pc.replace_substring_regex(texts, pattern, replacement)
     has_variant = pc.match_substring_regex(texts, _VARIANTS).to_pylist()
     encoded = texts.cast(pa.large_binary()).to_pylist()
@@ -121,5 +147,13 @@ def _canonical(texts: pa.Array) -> pa.Array:
     return pa.array([text.translate(None, _PUNCTUATION) for text in respelled], pa.string())
 
 
+def _after_notice(notice: re.Match) -> str:
+    """What a line goes on to say once it has named the years and the holder."""
+    holder, rest, *_ = *_NOTICE_END.split(notice[1], maxsplit=1), ""
+    plain = [word for word in re.finditer(r"(?<!\S)[a-z]+(?![\w@:-])", holder) if word[0] not in _HOLDER_WORDS]
+    statement = holder[plain[0].start() :] if len(plain) > 2 else ""
+    return f"{statement} {_RESERVATION.sub('', rest)}"
+
+
 def _respell(text: str) -> str:
     return re.sub(_VARIANTS, lambda found: EQUIVALENT_SPELLINGS[re.sub(r"\W+", " ", found[0])], text)

@@ -1,4 +1,4 @@
-"""The licences that a scan knows by default: short standard texts in full, and the usual one-sentence notices."""
+"""The licences that a scan knows by default: short texts in full, long ones by digest, and the usual notices."""
 
 from collections.abc import Iterator
 from itertools import product
@@ -77,6 +77,48 @@ STANDARD_TEXTS = {
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
 
+# The digests that `scan_licences` gives for the published texts of long licences. Where an appendix follows "END OF
+# TERMS AND CONDITIONS", the second is that of the text without it, and the third also lacks that line.
+FULL_TEXT_DIGESTS = {
+    "Apache-2.0": [
+        "45932509c4efb0a0d123e788b6190fb88cd4f828cd0f04d11e70243e8ada3166",
+        "65cdf8cb425cd3033bc094dadcd7de0eebdbc1228b49289580c6bfc0411e0f75",
+        "73a663f703ddb85acdc5a8d09728ab2ce7b795a888ad14da4faee425a5b41802",
+    ],
+    "Artistic-1.0-Perl": ["e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c"],
+    "CC0-1.0": ["3f9ef3dc2b126f1deab15deef5653df09f5d6642121f23795e9dc8903cb9c57c"],
+    "GFDL-1.2": ["1a6fc6bb3844d52e7795e3bf7202a687bed12d3051aa7f33e91b09b8bb1faa9b"],
+    "GFDL-1.3": ["3c393542a1ac584f2ba32d9bf432ca444d99cf710c07da0b12517928b79389e2"],
+    "GPL-1.0": [
+        "8c54d12cbf27236309a88593357023b0b251798569f57d763a51349d7b3c3f6e",
+        "983e552ac10ae967208c640a58d4a9bb1b771498ceb3b90e2c47b89a8ba75669",
+        "115ade2211ae2d4a7f37b2af9c16045007c97ba37fedc14f001dae649f6e6d1f",
+    ],
+    "GPL-2.0": [
+        "0afa81124092908564ed189638116d64f259f000d3623b0b480bfc89ba86b528",
+        "02ba2c2f254aaf713c1199285f3b7992314905e7d9e51c0cebe2d60fabf60926",
+        "19757066ec7ea8a3267a2d846be0352b6030c1f512b14859cbc8a67b6fea30b4",
+    ],
+    "GPL-3.0": [
+        "855be35f6fc69200c88726c912f617822f07597086bf8d5d478b13bfcdfcf54a",
+        "8bbb184fe38cae9e226ec7c24b841f152ef471e21384cac495137940ab141723",
+        "5b4056ce59fd84fca9aa5115a7a7f9b63647016c45a8425d4d1a10702d261728",
+    ],
+    "LGPL-2.0": [
+        "42ae11ad86646e76f294e876ee1ffe06d316315706d154b1e08f8c66efcf3c52",
+        "3a01433785db2b54def189b2ff31d0814cd0e468732f54a8452e0524a4c93f0f",
+        "e593285cad003880ceb0ce738c0cca43dd67f00761569276e5bbd6549422c71e",
+    ],
+    "LGPL-2.1": [
+        "41f4d7e27dd539fb6da42aff257851bdcd1bc0949a542df96892e4f240cc79e0",
+        "a864aa225282ed7206f31f61cb6e89df47d564b4253fc697589711e63c1d2e65",
+        "b44d8ff2dfb429461141ffafa4cbcdb0b785d89e3dd9ec60947aedb548746b64",
+    ],
+    "LGPL-3.0": ["c5827aee274a62149a79a22556f6bc4ef548bb510b8012aa1af0367cf43ab513"],
+    "MPL-1.1": ["567101c657f99f27794124733b36fa27c9bccf2be70d2cef6282e49ed297535f"],
+    "MPL-2.0": ["612f3d54bc6165dc8e36cefabd668f5af0b1f3e4c8de2fb8c81b9b07bb96aaa4"],
+}
+
 # The elements of the Creative Commons licences, and the combinations and versions that exist.
 _CC_ELEMENTS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 _CC_LICENCES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
@@ -124,7 +166,4 @@ def known_licences() -> Iterator[tuple[str, str]]:
     yield from STANDARD_TEXTS.items()
     for licence, others in names.items():
         for words in product(("", "the", "a"), (licence, *others), ("", "License")):
-            title = " ".join(words)
-            yield from ((licence, notice.format(title)) for notice in _NOTICES)
-            if licence in STANDARD_TEXTS:
-                yield licence, f"{title}\n\n{STANDARD_TEXTS[licence]}"
+            yield from ((licence, notice.format(" ".join(words))) for notice in _NOTICES)

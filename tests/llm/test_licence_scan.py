@@ -1,10 +1,16 @@
 """Licences are recognised however they are laid out, and only if every word is there."""
 
+import os
+import re
 import textwrap
 from hashlib import sha256
+from pathlib import Path
 
-from leasetrail.llm.licence_scan import licence_catalogue, scan_licences
-from leasetrail.llm.licence_texts import STANDARD_TEXTS
+import pyarrow.parquet as pq
+import pytest
+
+from leasetrail.llm.licence_scan import EQUIVALENT_SPELLINGS, licence_catalogue, scan_licences
+from leasetrail.llm.licence_texts import STANDARD_TEXTS, known_licences
 from tests.llm.corpora import ODD_TEXTS, corpus, with_clashing_columns
 
 MIT, BSD = STANDARD_TEXTS["MIT"], STANDARD_TEXTS["BSD-3-Clause"]
@@ -20,6 +26,13 @@ def test_layout_copyright_lines_and_spellings_do_not_matter_but_words_do(spark):
         f"© 2020 Acme\n{respelled}": (["MIT"], True),
         f"Copyright 1999-2004 Acme.\nAll rights reserved.\n\n{bulleted}": (["BSD-3-Clause"], True),
         STANDARD_TEXTS["BSD-2-Clause"]: (["BSD-2-Clause"], True),
+        f"The MIT License (MIT)\n\nCopyright (c) 2015-present jdoe and contributors\n\n{MIT}": (["MIT"], True),
+        f"Copyright (c) 2020 J. R. Doe, Acme Co. Ltd. {' '.join(MIT.split())}": (["MIT"], True),
+        f"Copyright 2020 Acme {' '.join(MIT.split())}": (["MIT"], True),
+        f"BSD 3-Clause License\n\n{BSD.replace('the copyright holder', 'Acme Inc.')}": (["BSD-3-Clause"], True),
+        f"Copyright 2020 Acme. Commercial use is forbidden.\n\n{MIT}": ([], False),
+        f"Copyright 2020 Acme, commercial use is forbidden\n\n{MIT}": ([], False),
+        f"MIT License for schools only\n\n{MIT}": ([], False),
         MIT.replace("free of charge", "for a fee"): ([], False),
         MIT + " The Software shall be used for good.": ([], False),
         "Some prose.\nLicenced under the Apache Licence, v2.0\nMore prose.": (["Apache-2.0"], False),
@@ -31,6 +44,39 @@ def test_layout_copyright_lines_and_spellings_do_not_matter_but_words_do(spark):
     assert [(row.licences, row.is_licence) for row in found] == list(cases.values())
 
 
+def test_the_published_texts_of_long_licences_are_recognised(spark):
+    names = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1"}
+    names |= {"LGPL-3": "LGPL-3.0", "MPL-1.1": "MPL-1.1", "MPL-2.0": "MPL-2.0", "BSD": "BSD-3-Clause"}
+    files = {licence: Path("/usr/share/common-licenses", name) for name, licence in names.items()}
+    if not all(path.exists() for path in files.values()):
+        pytest.skip("this system does not ship the texts of common licences")
+    texts = {licence: path.read_text(encoding="utf-8") for licence, path in files.items()}
+    cases = {textwrap.indent(text, "# ").replace("\n", "\r\n"): [licence] for licence, text in texts.items()}
+    apache = texts["Apache-2.0"]
+    cases[apache.replace("[yyyy] [name of copyright owner]", "2021 Acme Inc.")] = ["Apache-2.0"]
+    cases[apache.partition("APPENDIX")[0]] = ["Apache-2.0"]
+    cases[apache.replace("royalty-free", "royalty-bearing")] = False
+    found = sorted(scan_licences(corpus(spark, list(cases))).collect())
+    assert [row.is_licence and row.licences for row in found] == list(cases.values())
+
+
+def test_a_whole_table_equals_comparing_the_words_of_every_line_and_paragraph(spark):
+    def words(text: str) -> str:
+        plain = re.sub(r"(?<=\d)\.0\b|\bv(ersion)? ?(?=\d)", "", text.lower())
+        return "".join(EQUIVALENT_SPELLINGS.get(word, word) for word in re.findall(r"[^\W_]+", plain))
+
+    def stated(text: str) -> list[str]:
+        lines = [line for line in text.split("\n") if not re.match(r"(?i)\W*copyright\W+(c\b|\d{4})", line)]
+        parts = set(map(words, ["\n".join(lines), *"\n".join(lines).split("\n\n"), *lines]))
+        return sorted({known[part] for part in parts if part in known})
+
+    known = {words(text): licence for licence, text in known_licences()}
+    path = f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet"
+    expected = {row["doc_id"]: stated(row["text"]) for row in pq.read_table(path).to_pylist()}
+    assert any(expected.values())
+    assert {row.doc_id: row.licences for row in scan_licences(spark.read.parquet(path)).collect()} == expected
+
+
 def test_odd_rows_and_an_own_catalogue(spark):
     own = [("Own", "Take it."), ("Twin", "take it"), ("Twin", "take it")]
     own += [(None, "word"), ("Blank", "..."), ("Null", None)]
