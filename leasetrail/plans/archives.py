@@ -47,20 +47,14 @@ def crawl_history_append(
     Returns all added sightings with their `page_run_ts` and their `change`: kept, returned or new.
     """
     tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
+    published = dict(out.notes)
     _stage_logged_runs(tables, out)
-    stamps = _capture_stamps(tables, out, run_ts)
-    made_from = {run: stamp for run, stamp in out.notes.get("added_from", {}).items() if run in out.notes["added_runs"]}
-    outdated = Runs(changed_runs(stamps, {} if run_ts else made_from))
-    calendar = tables.read("crawl_runs")
-    if outdated or "added_sightings" not in out:
-        calendar = calendar.union(_stage_captured_runs(tables, out, outdated))
-    if "crawl_runs" in out:
-        calendar = calendar.union(out.read("crawl_runs").join(calendar, "run_ts", "left_anti"))
-    out.stage({"crawl_runs": Replace(calendar.coalesce(1))}, added_from=made_from | stamps)
-
-    sightings, runs = out.read("sightings"), history.finished_runs(out.read("crawl_runs"))
-    spells = materialize(history.spells(sightings, runs))
-    out.publish({"weekly_new_listings": Replace(weekly_flow(spells, runs))})
+    _stage_added_runs(tables, out, run_ts)
+    runs = history.finished_runs(out.read("crawl_runs"))
+    spells = history.spells(out.read("sightings"), runs)
+    if run_ts or out.notes != published:
+        spells = materialize(spells)
+        out.publish({"weekly_new_listings": Replace(weekly_flow(spells, runs))})
 
     starts = spells.select("url", F.col("first_seen").alias("run_ts"), "spell_no")
     change = F.when(F.isnull("spell_no"), "kept").when(F.col("spell_no") == 1, "new").otherwise("returned")
@@ -130,6 +124,20 @@ def _stage_logged_runs(tables: Tables, out: OutputFolder) -> None:
     out.stage(changes, logged_runs=digests, added_runs={run: added[run] for run in added.keys() - registered})
 
 
+def _stage_added_runs(tables: Tables, out: OutputFolder, run_ts: datetime | None) -> None:
+    """Stage the captured runs that are named or outdated, and the calendar of all runs if it may have changed."""
+    stamps, calendar = _capture_stamps(tables, out, run_ts), tables.read("crawl_runs")
+    made_from = {run: stamp for run, stamp in out.notes.get("added_from", {}).items() if run in out.notes["added_runs"]}
+    outdated, logged = Runs(changed_runs(stamps, {} if run_ts else made_from)), run_digests(calendar, "finished_ts")
+    if outdated or "added_sightings" not in out:
+        calendar = calendar.union(_stage_captured_runs(tables, out, outdated))
+    elif logged == out.notes.get("logged_calendar"):
+        return
+    if "crawl_runs" in out:
+        calendar = calendar.union(out.read("crawl_runs").join(calendar, "run_ts", "left_anti"))
+    out.stage({"crawl_runs": Replace(calendar.coalesce(1))}, added_from=made_from | stamps, logged_calendar=logged)
+
+
 def _capture_stamps(tables: Tables, out: OutputFolder, run_ts: datetime | None) -> dict[str, str]:
     """Bring `page_versions` up to date, and give each captured run that the log lacks a stamp of all it depends on."""
     unlogged = of_run(tables.read("search_pages"), run_ts).join(tables.read("crawl_runs"), "run_ts", "left_anti")

@@ -84,7 +84,7 @@ def live_listing_refresh(spark: SparkSession, data_dir: DataDir, out_dir: str |
         "refetch_queue": Replace(listings.where("needs_fetch").select("url")),
         "stale_commutes": Replace(listings.where(F.col("commute") == "stale").select(*stay, "lat", "lon")),
     }
-    if changed.get["rows"] or "field_changes" not in folder:
+    if changed["rows"] or "field_changes" not in folder:
         logged = Append(listings.select("url", F.inline("changes")), f"after version {folder.version}")
         folder.stage_live(listings, field_changes=logged, **queues)
     else:

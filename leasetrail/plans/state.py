@@ -44,7 +44,8 @@ def state_reconcile(spark: SparkSession, data_dir: DataDir, out_dir: str | None
     """Merge the latest finished run of the sightings log into Live and Lost, and tell what happened to each url.
 
     `change` is kept, lost, returned, new or still_lost. The state starts from the sheets, and merging the same run
-    again leaves it unchanged. A run that is older than the state is refused.
+    again leaves it unchanged. A run that is older than the state is refused. The table `changes` holds all but the still
+    lost urls, and only the partitions of Lost that change are rewritten.
     """
     tables = Tables(spark, data_dir)
     folder = StateFolder(spark, out_dir, tables)
@@ -54,10 +55,18 @@ def state_reconcile(spark: SparkSession, data_dir: DataDir, out_dir: str | None
     if run_ts and folder.is_pending(run_ts):
         records = with_address_parts(history.snapshot(tables.read("sightings"), run_ts, _SIGHTED_FIELDS))
         records = records.withColumn("included_count", F.size(display.included_list(F.col("included"))))
-        merged = materialize(reconcile.merge_snapshot(folder.load(), records, run_ts))
-        folder.stage_state(State.split(merged), run_ts, changes=Replace(merged.select(*_CHANGES)))
+        live, seen = folder.load(parts=[]).live.select("url"), records.select("url")
+        losses = live.join(seen, "url", "left_anti").withColumn("lost_date", timestamp(run_ts))
+        parts = folder.parts_touched(live.union(seen), losses)
+        merged = materialize(reconcile.merge_snapshot(folder.load(parts), records, run_ts))
+        changes = Replace(merged.where(F.col("change") != "still_lost").select(*_CHANGES))
+        folder.stage_state(State.split(merged), run_ts, parts, changes=changes)
         folder.publish()
-    return folder.read("changes") if "changes" in folder else empty_table(spark, _CHANGES)
+    if "changes" not in folder:
+        return empty_table(spark, _CHANGES)
+    unchanged = folder.read("lost").join(folder.read("changes"), "url", "left_anti")
+    still_lost = unchanged.withColumns({"state": F.lit("lost"), "change": F.lit("still_lost")})
+    return folder.read("changes").union(still_lost.select(*_CHANGES))
 
 
 def state_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:

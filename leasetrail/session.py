@@ -55,7 +55,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_observing(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_observing(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """`materialize`, and the values of some aggregates of bounded size, which are taken during the write."""
     observation = Observation()
     return materialize(rows.observe(observation, *(measures[name].alias(name) for name in measures))), observation.get

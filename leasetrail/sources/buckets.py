@@ -54,6 +54,9 @@ def note_layout(out: OutputFolder, table: str, layout: Layout) -> None:
 
 def gathered(rows: DataFrame, layout: Layout) -> DataFrame:
     """The rows of each partition in one task, or in several where they are too many, so that files are few and full."""
+    # Spark ignores the hint without adaptive execution, which it turns off in a stream that has state.
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") != "true":
+        return rows.repartition(*map(F.expr, layout.values()))
     keyed = rows.withColumns({f"_{level}": F.expr(value) for level, value in layout.items()})
     return keyed.hint("rebalance", *(f"_{level}" for level in layout)).select(*rows.columns)
 

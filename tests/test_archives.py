@@ -61,7 +61,7 @@ def test_no_page_is_parsed_twice_and_earlier_runs_are_left_alone(spark, tmp_path
         assert [row.price for row in added] == ["$0", "$0", "$1", "$0", "$2", "$0", "$2", "$0", "$3"]
         after = OutputFolder(spark, tmp_path / "out")
         assert ended and set(before.folders("sightings")) <= set(after.folders("sightings"))
-        before = after
+        assert after.version == before.version + 1
 
 
 def test_late_pages_and_scans_give_the_history_of_a_fresh_build(spark, folders, tmp_path):
