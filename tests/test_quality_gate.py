@@ -73,7 +73,7 @@ def test_a_refused_run_changes_nothing_until_its_answers_arrive(spark, tmp_path)
     assert exported(tmp_path / "for others") == ("BC", "A", "BC")
 
 
-@pytest.mark.parametrize("name, limits, runs_per_version", [("awkward", Limits(1, 1), 30), ("sample", Limits(), 4)])
+@pytest.mark.parametrize("name, limits, runs_per_version", [("awkward", Limits(1, 1), 30), ("sample", Limits(0.2), 4)])
 def test_the_state_is_that_of_the_published_runs_alone(spark, folders, tmp_path, name, limits, runs_per_version):
     tables = read_tables(folders[name])
     expected = mending.run_quality_gate(tables, limits.unparsed, limits.unlocated)
