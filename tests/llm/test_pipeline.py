@@ -58,4 +58,4 @@ def test_every_shard_is_in_the_order_of_the_mixture(spark, tmp_path, monkeypatch
 
 def test_empty_tables_give_no_rows(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, corpus(spark, []), [], []))
-    assert (result.columns, result.count()) == (["doc_id", "text", "source", "shard"], 0)
+    assert (result.columns, result.count()) == (["doc_id", "text", "source", "shard", "shard_position"], 0)
