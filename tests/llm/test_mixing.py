@@ -86,6 +86,7 @@ def test_odd_rows_each_get_a_place(spark):
     rows = schedule_sources(with_clashing_columns(docs), {"a": 1}).collect()
     assert sorted(row.slot for row in rows if row.selected) == list(range(5))
     assert [(row.slot, row.weight, row.selected) for row in rows if row.source == "other"] == [(None, None, False)]
+    assert Counter(mix_sources(docs, {"a": 1}).collect()) == Counter(docs.where("source = 'a'").collect())
     assert mix_sources(docs, {}).isEmpty()
     assert mix_sources(corpus(spark, []), damped_weights(corpus(spark, []))).isEmpty()
 
