@@ -44,8 +44,8 @@ def state_reconcile(spark: SparkSession, data_dir: DataDir, out_dir: str | None
     """Merge the latest finished run of the sightings log into Live and Lost, and tell what happened to each url.
 
     `change` is kept, lost, returned, new or still_lost. The state starts from the sheets, and merging the same run
-    again leaves it unchanged. A run that is older than the state is refused. The table `changes` holds all but the still
-    lost urls, and only the partitions of Lost that change are rewritten.
+    again leaves it unchanged. A run that is older than the state is refused. The table `changes` holds all but the
+    still lost urls, and only the partitions of Lost that change are rewritten.
     """
     tables = Tables(spark, data_dir)
     folder = StateFolder(spark, out_dir, tables)
