@@ -71,14 +71,27 @@ def headways(legs: DataFrame) -> DataFrame:
 
 
 def features(legs: DataFrame) -> DataFrame:
-    """One row per itinerary: its duration, its transfers, and its routes with their frequencies, as display texts."""
-    frequencies = headways(legs).select(*PLAN, "route", "frequency")
-    described = attach(with_routes(legs), frequencies, [*PLAN, "route"])
-    return itineraries(described, rides=rides_in_order("route", "frequency")).select(
+    """One row per itinerary: its duration, its transfers, and its routes with their frequencies, as display texts.
+
+    The legs are read once. One shuffle removes copies and folds an itinerary's street legs into one row; a second
+    brings each plan together, and serves both its routes' headways and its itineraries.
+    """
+    of_ride = {"leg_pos": F.col("leg_pos"), "departure_sec": trips.departure_second(F.col("start_ms"))}
+    if_ridden = (F.when(F.isnotnull("route"), value).alias(name) for name, value in of_ride.items())
+    plans = with_routes(legs).select(*ITINERARY, "duration_sec", "route", *if_ridden).distinct().repartition(*PLAN)
+    departures = F.col("departures")
+    headway = trips.headway_minutes(F.array_min(departures), F.array_max(departures), F.size(departures))
+    rolled_up = (
+        plans.withColumn("departures", F.collect_set("departure_sec").over(Window.partitionBy(*PLAN, "route")))
+        .withColumn("frequency", trips.headway_text(headway))
+        .groupBy(*ITINERARY)
+        .agg(F.min("duration_sec").alias("duration_sec"), rides_in_order("route", "frequency").alias("rides"))
+    )
+    return rolled_up.select(
         *ITINERARY,
         "duration_sec",
         trips.duration_text(F.col("duration_sec")).alias("duration_text"),
-        "transfers",
+        trips.transfers(F.size("rides")).alias("transfers"),
         trips.routes_text(F.col("rides.route")).alias("routes"),
         trips.frequency_text(F.col("rides.frequency")).alias("frequency"),
     )

@@ -58,6 +58,11 @@ def test_exact_quantiles_read_their_input_once(plan_of):
     assert plan_of("market_weekly").count("sightings.parquet") == 1
 
 
+def test_itinerary_features_read_the_legs_once_and_join_nothing(plan_of):
+    plan = plan_of("itinerary_features")
+    assert plan.count("trip_legs.parquet") == 1 and plan.count("Exchange ") == 2 and "Join" not in plan
+
+
 def test_a_shortlist_is_cut_before_the_shuffle(plan_of):
     assert "row_number(), 5, Partial" in plan_of("commute_shortlist")
 
