@@ -145,6 +145,12 @@ def days_until_lost() -> Column:
     return F.datediff("lost_date", "first_seen")
 
 
+def versions_before(versions: DataFrame, run_ts: datetime) -> DataFrame:
+    """The version table as it was before that run: later versions go, and those that they closed are open again."""
+    start, valid_to = timestamp(run_ts), F.col("valid_to")
+    return versions.where(F.col("valid_from") < start).withColumn("valid_to", F.when(valid_to < start, valid_to))
+
+
 def merge_versions(versions: DataFrame | None, counted_sightings: DataFrame) -> DataFrame:
     """The version table after merging in the sightings of later runs.
 

@@ -9,10 +9,10 @@ from leasetrail.functions.display import rent
 from leasetrail.functions.times import timestamp
 from leasetrail.operators import history
 from leasetrail.operators.history import TRACKED_FIELDS
-from leasetrail.operators.reconcile import Runs
 from leasetrail.plans.inputs import of_run, read_log
 from leasetrail.schemas import MONEY
 from leasetrail.session import materialize
+from leasetrail.sources import buckets
 from leasetrail.sources.loads import changed_runs, run_digests
 from leasetrail.sources.outputs import OutputFolder, Replace, replace_runs
 from leasetrail.sources.tables import DataDir, Tables
@@ -20,6 +20,9 @@ from leasetrail.toolkit.keyed import attach
 
 LATE_AFTER = timedelta(hours=24)
 
+_VERSIONS = "listing_versions"
+_BY_WEEK_CLOSED = {"closed": "coalesce(string(trunc(to_date(valid_to), 'week')), 'never')"}
+
 
 def sightings_ingest(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, run_ts: datetime | None = None
@@ -152,22 +155,26 @@ def merge_runs(out: OutputFolder, sightings: DataFrame, runs: DataFrame, through
     """Bring the folder's `listing_versions` up to the run `through`.
 
     Runs after those already merged just continue the open versions. If an earlier run has gained sightings or has
-    finished only now, the versions of its urls are rebuilt from their whole history.
+    finished only now, the table is wound back to it and the runs from there on are merged again. Versions are stored by
+    the week in which they closed, and the weeks before the first such run are neither read nor written.
     """
     merged = out.notes.get("merged_runs", {})
     horizon = max(map(datetime.fromisoformat, merged), default=None)
     log = sightings.where(F.col("run_ts") <= F.greatest(timestamp(through), timestamp(horizon)))
     digests = run_digests(log.join(runs, "run_ts", "left_semi"), "sighting_id")
     changed = changed_runs(digests, merged)
-    versions = out.read("listing_versions") if "listing_versions" in out else None
-    if versions is not None and not changed:
+    if _VERSIONS in out and not changed:
         return
-    load = Runs(changed).select(log).drop("run_no")
-    if late := [run for run in changed if horizon and run <= horizon]:
-        stale = Runs(late).select(log).select("url").distinct()
-        load, versions = load.union(attach(log, stale, ["url"], "left_semi")), versions.join(stale, "url", "left_anti")
-    versions = history.merge_versions(versions, history.counted(load, runs, TRACKED_FIELDS))
-    out.publish({"listing_versions": Replace(versions)}, merged_runs=merged | digests)
+    versions = parts = None
+    if buckets.has_layout(out, _VERSIONS, _BY_WEEK_CLOSED):
+        start = min(changed)
+        first_week = f"closed={start.date() - timedelta(start.weekday())}"
+        parts = [name for name in out.parts(_VERSIONS) if name == "closed=never" or name >= first_week]
+        versions = history.versions_before(out.read(_VERSIONS, parts), start)
+        log = log.where(F.col("run_ts") >= timestamp(start))
+    versions = history.merge_versions(versions, history.counted(log, runs, TRACKED_FIELDS))
+    buckets.stage_parts(out, _VERSIONS, buckets.gathered(versions, _BY_WEEK_CLOSED), _BY_WEEK_CLOSED, parts)
+    out.publish(merged_runs=merged | digests)
 
 
 def listing_versions_merge(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
@@ -178,10 +185,10 @@ def listing_versions_merge(spark: SparkSession, data_dir: DataDir, out_dir: str
     """
     out, log = OutputFolder(spark, out_dir), read_log(spark, data_dir)
     current, previous = history.last_two_runs(Tables(spark, data_dir).read("crawl_runs"))
-    if "listing_versions" not in out:
+    if _VERSIONS not in out:
         merge_runs(out, *log, through=previous)
     merge_runs(out, *log, through=current)
-    return out.read("listing_versions")
+    return out.read(_VERSIONS)
 
 
 def _with_verdicts(log: DataFrame, crawl_runs: DataFrame) -> DataFrame:

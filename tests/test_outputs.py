@@ -200,6 +200,29 @@ def test_versions_take_in_late_sightings_and_runs_that_finish_late(spark, tmp_pa
         assert_same_rows(versions, run_definition("listing_versions_merge", data))
 
 
+def test_new_and_late_sightings_leave_versions_of_earlier_weeks_alone(spark, tmp_path):
+    prices = {(0, 1): "a", (1, 1): "b", (0, 2): "a", (21, 1): "c", (21, 2): "b", (20, 1): "c", (30, 2): "a"}
+    log = [
+        {"sighting_id": number, "run_ts": day(run), "url": url(name), "price": price}
+        for number, ((run, name), price) in enumerate(prices.items())
+    ]
+    runs = [{"run_ts": day(number), "finished_ts": day(number)} for number in (0, 1, 20, 21, 30)]
+    data = write_tables(tmp_path, sightings=log[:-2], crawl_runs=runs[:-1], live_listings=[], lost_listings=[])
+    listing_versions_merge(spark, data, tmp_path / "out")
+    week, folder = min(OutputFolder(spark, tmp_path / "out").parts("listing_versions").items())
+    saved = {file: file.read_bytes() for file in Path(folder).glob("*.parquet")}
+    for file in saved:
+        # Corrupted for the test, so that reading it would fail.
+        file.write_bytes(b"not parquet")
+
+    listing_versions_merge(spark, write_tables(tmp_path, sightings=log, crawl_runs=runs), tmp_path / "out")
+    for file, content in saved.items():
+        file.write_bytes(content)
+    out = OutputFolder(spark, tmp_path / "out")
+    assert saved and out.parts("listing_versions")[week] == folder
+    assert_same_rows(records(out.read("listing_versions")), run_definition("listing_versions_merge", data))
+
+
 @pytest.mark.parametrize("job", ["snapshot_discover", "listing_extract", "plan_legs_flatten"])
 def test_parsers_can_take_one_run(spark, folders, job):
     expected = expected_rows(job, folders["awkward"])
