@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from leasetrail.llm.earliest_deadline import earliest_deadline_first
 from leasetrail.llm.frames import row_hash
 from leasetrail.session import materialize, shuffle_partitions
-from leasetrail.toolkit.keyed import attach
+from leasetrail.toolkit.keyed import attach, stack
 from leasetrail.toolkit.ordered import with_sum_before
 
 # Documents in a block of the damped mixture, whatever the size of the corpus.
@@ -45,7 +45,9 @@ _LARGEST = 2**62
 Weights = Mapping[str | None | EllipsisType, float] | DataFrame
 
 
-def schedule_sources(docs: DataFrame, weights: Weights, block_size: int = 1, size: Column | None = None) -> DataFrame:
+def schedule_sources(
+    docs: DataFrame, weights: Weights, block_size: int = 1, size: Column | None = None, content: Column | None = None
+) -> DataFrame:
     """Every row of `docs` with its place in the mixture.
 
     `weights` maps sources to numbers, or is a table of `source` and whole-number `weight`. A block holds `block_size`
@@ -61,10 +63,11 @@ def schedule_sources(docs: DataFrame, weights: Weights, block_size: int = 1, siz
     A null source is a source like any other, under the key None. With a weight for `OTHERS`, all unnamed sources count
     as one. Sources without a positive weight are never selected and have null in the other added columns. Weights of
     sources without rows are ignored. Repeated rows and rows with equal or null ids are separate documents, ordered by
-    their other columns. Texts pass through whatever their length, and an empty table gives an empty one.
+    a hash of all their columns; `content` stands in for that hash where bulky columns were left out of `docs`. Texts
+    pass through whatever their length, and an empty table gives an empty one.
     """
     names, shares = _named_shares(docs, weights)
-    content = row_hash(docs).alias("content")
+    content = (row_hash(docs) if content is None else content).alias("content")
     shuffled = F.when(F.isnull("doc_id"), content).otherwise(F.xxhash64(F.lit("mix"), "doc_id")).alias("shuffled")
     keys = names, F.shiftright(shuffled, 64 - _BAND_BITS), F.struct(shuffled, content)
     rows = docs.select(*keys, _size(size), F.struct("*")).toDF("name", "band", "order", "size", "row")
@@ -102,11 +105,15 @@ def schedule_sources(docs: DataFrame, weights: Weights, block_size: int = 1, siz
 def mix_sources(docs: DataFrame, weights: Weights, block_size: int = 1, size: Column | None = None) -> DataFrame:
     """The rows that `schedule_sources` selects, unchanged and in the order of the schedule.
 
-    Written as files, they keep that order by file name and row.
+    Written as files, they keep that order by file name and row. Only keys are scheduled, so whole rows are shuffled
+    twice at any size: to meet their places, and into order.
     """
     packed = docs.select("doc_id", "source", _size(size).alias("size"), F.struct("*").alias("whole"))
-    scheduled = schedule_sources(packed, weights, block_size, F.col("size"))
-    return scheduled.where("selected").orderBy("slot", "source_offset").select("whole.*")
+    rows = packed.select("*", row_hash(packed).alias("content"))
+    keys = rows.drop("whole")
+    scheduled = schedule_sources(keys, weights, block_size, F.col("size"), F.col("content"))
+    places = scheduled.where("selected").select(*keys.columns, F.struct("slot", "source_offset").alias("place"))
+    return _placed_rows(rows, places).orderBy("place.slot", "place.source_offset").select("whole.*")
 
 
 def damped_weights(docs: DataFrame, block_size: int = 1, size: Column | None = None, power: float = 0.5) -> DataFrame:
@@ -150,6 +157,25 @@ def _size_before(group: list[str], place: str) -> Column:
     return F.zeroifnull(F.sum("size").over(earlier))
 
 
+def _placed_rows(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """`whole` and `place` of the rows that have a place, in one shuffle.
+
+    Keys may repeat, so the n-th row of a key takes its n-th place. A join on that number would shuffle the rows once to
+    number them and once more to match them; stacked, both happen in the same partitions.
+    """
+    key = ["doc_id", "source", "stand_in"]
+    marks = {"stand_in": F.when(F.isnull("doc_id"), F.col("content")), "is_place": F.isnotnull("place")}
+    return (
+        stack(rows, places)
+        .withColumns(marks)
+        .repartition(*key)
+        .withColumn("number", F.row_number().over(Window.partitionBy(*key, "is_place").orderBy("content")))
+        .withColumn("place", F.max("place").over(Window.partitionBy(*key, "number")))
+        .where(~F.col("is_place") & F.isnotnull("place"))
+        .select("whole", "place")
+    )
+
+
 def _named_shares(docs: DataFrame, weights: Weights) -> tuple[Column, DataFrame]:
     """The name under which a row is scheduled, and each `name`'s whole `share`. Null sorts first and `OTHERS` last."""
     name = F.coalesce(F.concat(F.lit("s"), F.col("source").cast("string")), F.lit("n"))

@@ -43,6 +43,13 @@ def worst_deviation(scheduled, weights) -> float:
     return worst / period
 
 
+def text_shuffles(plan) -> int:
+    """How many exchanges of a physical plan carry `text`, at any depth of nesting."""
+    children = plan.children()
+    below = sum(text_shuffles(children.apply(index)) for index in range(children.size()))
+    return below + (plan.nodeName() == "Exchange" and "text:string" in plan.schema().catalogString())
+
+
 @pytest.mark.parametrize("fan_out", [6, 1000])
 def test_ranges_side_by_side_give_the_order_of_going_slot_by_slot(spark, fan_out):
     random = Random(fan_out)
@@ -75,6 +82,36 @@ def test_the_mixture_keeps_rows_as_they_are_whatever_the_partitioning(spark):
     assert not re.search("Python|Arrow|Pandas|SinglePartition", plan_of(mixed))
 
 
+def test_texts_are_shuffled_only_twice_when_nothing_can_be_broadcast(spark, configured, tmp_path):
+    sources(spark, {"a": 60, "b": 10}).write.parquet(f"{tmp_path}/docs")
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        mixed = mix_sources(spark.read.parquet(f"{tmp_path}/docs"), {"a": 2, "b": 1})
+        assert [row.source for row in mixed.collect()] == list("aab" * 10 + "aa")
+        assert text_shuffles(mixed._jdf.queryExecution().executedPlan()) == 2
+
+
+def test_rows_that_share_an_id_or_have_none_take_their_own_places(spark):
+    random = Random(1)
+    columns = [None, None, 1, 2, 3], [None, "", "x", "yy", "zzzzz"], [None, "a", "b", "c"]
+    rows = [tuple(map(random.choice, columns)) for _ in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights, size = {"a": 3, None: 1, OTHERS: 2}, F.greatest(F.length("text"), F.lit(1)).cast("long")
+    packed = docs.select("doc_id", "source", size.alias("size"), F.struct("*").alias("whole"))
+    scheduled = schedule_sources(packed, weights, 4, F.col("size")).where("selected").sort("slot", "source_offset")
+    expected = scheduled.select("whole.*").collect()
+    assert len(set(expected)) < len(expected) < len(rows)
+    assert mix_sources(docs, weights, 4, size).collect() == expected
+
+
+def test_no_row_is_lost_when_hashes_collide_or_a_column_changes_between_scans(spark):
+    # Spark's hashes skip nulls, so these rows are equal in pairs by hash.
+    rows = [(doc_id, *rest, "a") for doc_id in (None, 1) for rest in (("en", None), (None, "en"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert Counter(map(tuple, mix_sources(docs, {"a": 1}).collect())) == Counter(rows)
+    stamped = sources(spark, {"a": 20}).withColumn("stamp", F.expr("reflect('java.util.UUID', 'randomUUID')"))
+    assert len({row.doc_id for row in mix_sources(stamped, {"a": 1}).collect()}) == 20
+
+
 def test_blocks_can_be_measured_in_characters(spark):
     rows = schedule_sources(sources(spark, {"a": 50}), {"a": 1}, 10, F.length("text")).sort("source_offset").collect()
     offsets = accumulate((max(len(row.text), 1) for row in rows[:-1]), initial=0)
